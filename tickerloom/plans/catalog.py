@@ -33,19 +33,20 @@ def statements() -> dict[str, str]:
 
 
 def standalone_sql(name: str) -> str:
-    """A statement as one DuckDB query over the landed tables.
+    """The statement of that name as one DuckDB query over the landed tables."""
+    return with_steps(statements()[name])
 
-    A statement may select from others by name. Those are put in front as common table expressions.
-    """
-    needed: dict[str, str] = {}
 
-    def include(statement: str) -> None:
-        text = statements()[statement]
+def with_steps(sql: str) -> str:
+    """Put the statements that `sql` selects from in front of it, as common table expressions."""
+    steps: dict[str, str] = {}
+
+    def include(name: str, text: str) -> None:
         for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if source in statements() and source not in needed:
-                include(source)
-        needed[statement] = text
+            if source in statements() and source not in steps:
+                include(source, statements()[source])
+        steps[name] = text
 
-    include(name)
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in needed.items())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    include("result", sql)
+    clauses = ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM result"

@@ -5,8 +5,8 @@ A response does not say what was asked for or when, so its file name does::
     <fetch id>_<UTC time>_<subject>.<suffix>        4711_20250603T090500_ACME.json
 
 The time may have a fraction of six digits. The subject is the ticker, percent-encoded where
-needed; for a feed it is `<feed id>` or `<feed id>_<ticker>`. Files may lie in any sub-folder, and
-files with other names are ignored.
+needed; for a feed it is `<feed id>` or `<feed id>_<ticker>`. Files may lie in any sub-folder.
+Empty files and files with other names are ignored.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
