@@ -3,9 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.binding import let
+
 _END_MARK = "end of payload"
 _NUMBER_TEXT = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)\z"
 
+# JSON types by the start of a variant's SQL type. All others are numbers.
+_JSON_TYPES = (
+    "map('VOID', 'null', 'BOOL', 'boolean', 'STRI', 'string', 'ARRA', 'array', 'OBJE', 'object')"
+)
+
 
 def json_object(text: Column | str) -> Column:
     """The members of a JSON object as a map of variants, or null for any other text.
@@ -13,14 +20,13 @@ def json_object(text: Column | str) -> Column:
     Spark's parser stops after the first value, so the text is parsed inside an array that ends
     with a mark. Anything after the object then breaks the array or displaces the mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.transform(
-        F.array(wrapped),
+    return let(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))),
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
             F.try_variant_get(parsed, "$[0]", "map<string, variant>"),
         ),
-    )[0]
+    )
 
 
 def json_type(value: Column) -> Column:
@@ -28,25 +34,19 @@ def json_type(value: Column) -> Column:
 
     A missing value counts as 'null'.
     """
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+    sql_type = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 4)
+    return F.coalesce(F.try_element_at(F.expr(_JSON_TYPES), sql_type), F.lit("number"))
 
 
 def json_scalar(value: Column) -> Column:
-    """A variant as a struct of its `type`, its `text` and the `number` that it holds, if any.
+    """A variant as a struct of its `type`, its `text` if it is a string, and its `number` if any.
 
     A string holds a number if it is a decimal number or 'Infinity'.
     """
-    text = value.try_cast("string")
-    return F.struct(
-        json_type(value).alias("type"),
-        text.alias("text"),
-        F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double")).alias("number"),
-    )
+
+    def describe(kind: Column) -> Column:
+        text = F.when(kind == "string", value.cast("string"))
+        number = F.when((kind == "number") | text.rlike(_NUMBER_TEXT), value.try_cast("double"))
+        return F.struct(kind.alias("type"), text.alias("text"), number.alias("number"))
+
+    return let(json_type(value), describe)

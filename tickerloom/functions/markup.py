@@ -7,12 +7,13 @@ things that those cannot do: looking up HTML's named references and tracking ope
 import html
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.text import map_texts
+
 # What stands between a tag's name and its '>'. A quoted value may hold '>'. The repeat count is
 # far above any real tag's and keeps the scan linear on text that is full of unclosed '<'.
 ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|<){0,2000}+"""
@@ -20,13 +21,17 @@ ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|<){0,2000}+"""
 _END = r"(?!.)"
 _COMMENT = rf"!--.*?(?:-->|{_END})"
 _DECLARATION = r"[!?](?:[^<>]++|<){0,2000}+>"
-_CODE = (
-    rf"(script|style)(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^<>]*+>|{_END})"
-)
-_XBRL_DATA = (
-    rf"(ix:hidden|xbrli:xbrl)(?=[\s/>]){ATTRIBUTES}(?<!/)>"
-    rf"(?:[^<]++|<{_COMMENT}|<(?!/\2\s*+>))*+(?:</\2\s*+>)?"
-)
+_CODE = rf"(script|style)(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^<>]*+>|{_END})"
+
+
+def _xbrl_block(nesting: int) -> str:
+    """What follows the name of an XBRL block, which may hold its like `nesting` levels deep."""
+    inner = rf"|<\2{_xbrl_block(nesting - 1)}" if nesting else ""
+    content = rf"(?:[^<]++|<{_COMMENT}{inner}|<(?!/\2\s*+>))*+"
+    return rf"(?=[\s/>]){ATTRIBUTES}(?<!/)>{content}(?:</\2\s*+>)?"
+
+
+_XBRL_DATA = f"(ix:hidden|xbrli:xbrl){_xbrl_block(nesting=3)}"
 _FILING_MARKUP = rf"(?is)<(?:{_COMMENT}|{_DECLARATION}|{_CODE}|{_XBRL_DATA}|/?[a-z]{ATTRIBUTES}>)"
 _PAGE_MARKUP = re.compile(
     rf"<(?:{_COMMENT}|{_DECLARATION}|{_CODE}|(?P<end>/?)(?P<name>[a-z][^\s/<>]*+){ATTRIBUTES}>)",
@@ -40,26 +45,22 @@ _VOID_ELEMENTS = frozenset(
 _LONG_NUMBER_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-def map_texts(convert: Callable[[str], str | None], text: Column | str) -> Column:
-    """Apply a Python function to the non-null texts of a column, in Arrow batches."""
-
-    def convert_batch(texts: pd.Series) -> pd.Series:
-        return texts.map(convert, na_action="ignore")
-
-    return F.pandas_udf(convert_batch, "string")(text)
-
-
-def decode_references(text: Column | str) -> Column:
-    """The text with its HTML character references decoded once."""
-    return map_texts(_unescape, text)
-
-
 def strip_markup(raw: Column | str) -> Column:
     """A filing's visible text, with a space in place of each piece of markup.
 
     Scripts, styles and the machine-readable XBRL blocks go whole; unclosed, they run to the end.
+    Character references are decoded once.
+    """
+    return map_texts(_unescape, F.regexp_replace(raw, _FILING_MARKUP, " "))
+
+
+def plain_text(raw: Column | str) -> Column:
+    """The result of `strip_markup` with its white space collapsed.
+
+    Collapsing while the text is in Python anyway takes a fifth of the time of a JVM regex pass.
     """
-    return decode_references(F.regexp_replace(raw, _FILING_MARKUP, " "))
+    spaced = F.regexp_replace(raw, _FILING_MARKUP, " ")
+    return map_texts(lambda text: " ".join(_unescape(text).split()), spaced)
 
 
 def shows_other_than(raw: Column, characters: str) -> Column:

@@ -5,7 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.markup import ATTRIBUTES, map_texts
+from tickerloom.functions.markup import ATTRIBUTES
+from tickerloom.functions.text import map_texts
 
 # The formatting tags that a summary may keep, and the elements that go with all they contain.
 SAFE_TAGS = """
@@ -28,7 +29,9 @@ _BYTE_OF = {
     for character in chr(byte) + bytes([byte]).decode("cp1252", "ignore")
 }
 _TRAIL = f"[{''.join(character for character, byte in _BYTE_OF.items() if byte < 0xC0)}]"
-_MISREAD = re.compile(f"[\xc2-\xdb]{_TRAIL}|[\xe0-\xef]{_TRAIL}{{2}}|\xf0{_TRAIL}{{3}}")
+# Of the two-byte sequences only those of Latin, Greek and Cyrillic letters count. Others, like the
+# end of “CAFÉ”, are more often meant as they stand.
+_MISREAD = re.compile(f"[\xc2-\xc5\xce-\xd1]{_TRAIL}|[\xe0-\xef]{_TRAIL}{{2}}|\xf0{_TRAIL}{{3}}")
 
 
 def sanitise_html(fragment: Column | str) -> Column:

@@ -1,8 +1,14 @@
 """White space, words and character decoding."""
 
+from collections.abc import Callable
+from typing import AnyStr
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.binding import let
+
 # Unicode white space, the no-break space and U+001C to U+001F included. Spark's `trim` knows only
 # the plain space and Java's `\s` only six characters.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -38,22 +44,21 @@ def letter_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def word_stream(text: Column | str) -> Column:
-    """The runs of ASCII letters in lower case, separated by single spaces."""
-    return F.lower(F.array_join(letter_runs(text), " "))
-
-
 def words(text: Column | str) -> Column:
-    """The runs of ASCII letters in lower case, as an array."""
-    return F.array_remove(F.split(word_stream(text), " "), "")
+    """The runs of ASCII letters in lower case."""
+    return F.array_remove(F.split(F.lower(F.array_join(letter_runs(text), " ")), " "), "")
 
 
 def phrases(text: Column | str, length: int) -> Column:
     """The distinct sequences of `length` successive words."""
-    phrase = " ".join(["[a-z]++"] * length)
-    return F.array_distinct(
-        F.regexp_extract_all(word_stream(text), F.lit(f"(?=({phrase}))[a-z]++ ?"), 1)
-    )
+
+    def sequences(items: Column) -> Column:
+        firsts = F.slice(items, 1, F.greatest(F.size(items) - length + 1, F.lit(0)))
+        return F.transform(
+            firsts, lambda _, n: F.concat_ws(" ", *(F.get(items, n + k) for k in range(length)))
+        )
+
+    return F.array_distinct(let(words(text), sequences))
 
 
 def decode_utf8(data: Column | str) -> Column:
@@ -72,3 +77,12 @@ def unix_newlines(text: Column | str) -> Column:
     """The text with CRLF and lone CR turned into line feeds."""
     line_feed = F.lit("\n")
     return F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
+
+
+def map_texts(convert: Callable[[AnyStr], str | None], text: Column | str) -> Column:
+    """Apply a Python function to the non-null texts or bytes of a column, in Arrow batches."""
+
+    def convert_batch(texts: pd.Series) -> pd.Series:
+        return texts.map(convert, na_action="ignore")
+
+    return F.pandas_udf(convert_batch, "string")(text)

@@ -14,10 +14,6 @@ from tickerloom.schemas import FILINGS, NEWS, STOCKS
 def stock_source() -> Source:
     """Fundamentals with a year of bars. A ticker's latest valid payload replaces its row."""
 
-    def documents(lake: Lake) -> DataFrame:
-        payloads = quotes.distinct_fetches(lake.read("quote_payloads"))
-        return quotes.parse_quotes(payloads.join(lake.symbols(), "ticker"), "spelling")
-
     def flawed_bars(lake: Lake) -> DataFrame:
         flawed = bars.rejected_bars(lake.read("price_bars"))
         return flawed.join(lake.read("quote_payloads"), "fetch_id", "left_semi")
@@ -26,7 +22,7 @@ def stock_source() -> Source:
         name="Stock",
         table=STOCKS,
         landed="quote_payloads",
-        documents=documents,
+        documents=lambda lake: quotes.watched_quotes(lake.read("quote_payloads"), lake.symbols()),
         order=("fetched_at", "fetch_id"),
         complete=lambda lake, latest: bars.with_price_history(latest, lake.read("price_bars")),
         rejects=flawed_bars,

@@ -33,8 +33,9 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], clusters: int) -> Dat
     ]
     points = rows.withColumn("point", F.array(*point)).withColumn("features", array_to_vector("point"))
     if count:
-        k_means = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=0.01, predictionCol="cluster")
-        points = k_means.fit(points).transform(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=0.01, solver="row")
+        points = k_means.setPredictionCol("cluster").fit(points).transform(points)
     else:
         points = points.withColumn("cluster", F.lit(0))
 

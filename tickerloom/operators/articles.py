@@ -97,7 +97,7 @@ def ticker_matches(
 ) -> DataFrame:
     """The distinct articles that each run finds for each ticker, each from its first entry."""
     pairs = ticker_entry_pairs(entries, feeds, symbols, entries_per_feed)
-    return first_per_key(pairs, ["ticker", "run_day", "url"], FEED_ORDER)
+    return first_per_key(pairs, ["run_day", "ticker", "url"], FEED_ORDER)
 
 
 def as_articles(matches: DataFrame) -> DataFrame:

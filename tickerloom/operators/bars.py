@@ -5,12 +5,15 @@ by ticker and day, before the shuffle as well as after it. From there on a ticke
 row per calendar day, which bounds every window that is partitioned by ticker.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.execution import with_column_once
 from tickerloom.functions.dates import leading_date
 from tickerloom.functions.numbers import fits_bigint, is_positive
-from tickerloom.operators.picks import last_per_key
+from tickerloom.operators.joins import lookup
 
 PRICES = ("open", "high", "low", "close")
 TRADING_DAYS_PER_YEAR = 252
@@ -23,9 +26,8 @@ def ticker_timeline() -> WindowSpec:
 
 def usable_bars(bars: DataFrame) -> DataFrame:
     """The bars that have a real exchange-local `trade_date` and a volume, which is made whole."""
-    dated = bars.where(fits_bigint(F.col("volume"))).withColumn(
-        "trade_date", leading_date("bar_time")
-    )
+    traded = bars.where(fits_bigint(F.col("volume")))
+    dated = with_column_once(traded, "trade_date", leading_date("bar_time"))
     return dated.where("trade_date IS NOT NULL").selectExpr(
         "fetch_id",
         "ticker",
@@ -64,35 +66,44 @@ def nest_history(bars: DataFrame) -> DataFrame:
 
 
 def unnest_history(stocks: DataFrame) -> DataFrame:
-    """The stocks' stored bars that have a real date. Of a repeated date the last bar counts."""
-    stored = stocks.selectExpr("ticker", "posexplode(price_history) AS (position, bar)")
-    dated = stored.where("length(bar.date) = 10").withColumn("trade_date", leading_date("bar.date"))
-    last = last_per_key(dated.dropna(subset="trade_date"), ["trade_date", "ticker"], ["position"])
-    return last.select("ticker", "trade_date", "bar.*").drop("date")
+    """The stocks' stored bars that have a real date. Of a repeated date the last bar counts.
+
+    A history lies within one row, so repeats are settled there, without a shuffle.
+    """
+    histories = with_column_once(stocks, "dates", F.reverse(F.col("price_history.date")))
+    lasts = "filter(reverse(price_history), (bar, n) -> array_position(dates, bar.date) = n + 1)"
+    stored = histories.selectExpr(
+        "ticker", f"inline(if(array_distinct(dates) = dates, price_history, {lasts}))"
+    )
+    dated = with_column_once(stored.where("length(date) = 10"), "trade_date", leading_date("date"))
+    return dated.where("trade_date IS NOT NULL").select("ticker", "trade_date", *PRICES, "volume")
 
 
 def with_price_history(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """Add to each quote the last year of bars of its own fetch; [] if that brought none."""
     fetches = quotes.selectExpr("fetch_id", "fetched_at AS quoted_at")
-    recent = usable_bars(bars).join(fetches, "fetch_id").where(
-        in_trailing_year("trade_date", "quoted_at")
-    )
+    fetched = lookup(usable_bars(bars), fetches, "fetch_id")
+    recent = fetched.where(in_trailing_year("trade_date", "quoted_at"))
     return quotes.join(nest_history(recent), "fetch_id", "left").withColumn(
         "price_history", F.expr("coalesce(price_history, array())")
     )
 
 
-def daily_bars(bars: DataFrame) -> DataFrame:
-    """One bar per ticker and day: the last usable one of the latest download."""
-    latest = last_per_key(
-        usable_bars(bars), ["trade_date", "ticker"], ["fetched_at", "fetch_id", "bar_time"]
+def daily_bars(bars: DataFrame, values: Sequence[str] = (*PRICES, "volume")) -> DataFrame:
+    """The `values` of one bar per ticker and day: the last usable one of the latest download."""
+    latest = F.max(F.struct("fetched_at", "fetch_id", "bar_time", *values))
+    # The hash changes no group. It gives the aggregate's sort a first key that seldom ties.
+    return (
+        usable_bars(bars)
+        .groupBy(F.xxhash64("ticker", "trade_date"), "ticker", "trade_date")
+        .agg(latest.alias("bar"))
+        .select("ticker", "trade_date", *(f"bar.{name}" for name in (*values, "fetch_id")))
     )
-    return latest.select("ticker", "trade_date", *PRICES, "volume", "fetch_id")
 
 
 def closes(bars: DataFrame) -> DataFrame:
-    """The daily bars whose close is finite and above 0."""
-    return daily_bars(bars).where(is_positive("close"))
+    """The `close` and `volume` of the daily bars whose close is finite and above 0."""
+    return daily_bars(bars, ["close", "volume"]).where(is_positive("close"))
 
 
 def with_daily_return(daily_closes: DataFrame) -> DataFrame:

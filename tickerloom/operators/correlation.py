@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
+from tickerloom.operators.joins import lookup
 
 _PAIR = "ticker_a string, ticker_b string, common_days bigint, correlation double"
 
@@ -43,7 +44,7 @@ def correlated_pairs(
     buckets = materialize(series.select("ticker", F.explode(signature).alias("bucket")))
     tile_counts = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     meetings = (
-        buckets.join(tile_counts, "bucket")
+        lookup(buckets, tile_counts, "bucket")
         .selectExpr("*", "pmod(xxhash64(ticker), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
         .selectExpr(

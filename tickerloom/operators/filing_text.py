@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import with_column_once
-from tickerloom.functions.markup import shows_other_than, strip_markup
+from tickerloom.functions.markup import plain_text, shows_other_than
 from tickerloom.functions.text import (
     WHITESPACE_CLASS,
-    collapse_whitespace,
     decode_utf8,
     first_filled,
     strip,
@@ -48,11 +47,6 @@ def with_raw_text(files: DataFrame) -> DataFrame:
     return decoded.drop("file_bytes")
 
 
-def plain_text(raw: Column | str) -> Column:
-    """A document's visible text on one line."""
-    return collapse_whitespace(strip_markup(raw))
-
-
 def is_noise(text: Column) -> Column:
     """True if a whole plain text is empty or only figures. Figures within prose are no noise."""
     return ~text.rlike(f"[^{_NOISE_CLASS}]")

@@ -70,7 +70,7 @@ def filing_folders(files: DataFrame) -> DataFrame:
         "file_id",
         "fetched_at",
     )
-    return files.groupBy(*reversed(FILING_KEY)).agg(
+    return files.groupBy(*FILING_KEY).agg(
         F.max("listing_seq").alias("listing_seq"),
         F.min(F.when(is_candidate(), preference)).alias("primary"),
         F.count("*").alias("files"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
+from tickerloom.operators.joins import lookup
 
 _RANK_STEPS_PER_PASS = 12
 
@@ -38,12 +39,10 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     """Add to one row per node its `component` and `component_size`. A lone node is its own."""
     components = connected_components(edges).withColumnRenamed("node", node)
     sizes = components.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
-    return (
-        nodes.join(components, node, "left")
-        .withColumn("component", F.coalesce("component", node))
-        .join(sizes, "component", "left")
-        .fillna({"component_size": 1})
+    labelled = nodes.join(components, node, "left").withColumn(
+        "component", F.coalesce("component", node)
     )
+    return lookup(labelled, sizes, "component", "left").fillna({"component_size": 1})
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -62,7 +61,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     )
     # A loop of share 0 hands each node its own state, so that a step reads the state only once.
     flows = materialize(
-        arcs.join(degrees, "node")
+        lookup(arcs, degrees, "node")
         .selectExpr("node", "to", "weight / strength AS share")
         .union(degrees.selectExpr("node", "node", "0D"))
     )
@@ -78,7 +77,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     state = degrees.selectExpr("node", "1D AS score", "1D AS before")
     for _ in range(_passes_needed(momentum, tolerance)):
         for _ in range(_RANK_STEPS_PER_PASS):
-            state = flows.join(state, "node").groupBy(target).agg(score, before)
+            state = lookup(flows, state, "node").groupBy(target).agg(score, before)
         state = materialize(state)
         if state.where(f"abs(score - before) > {tolerance}D * score").isEmpty():
             break
@@ -105,8 +104,9 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         frontier = reached.where(F.col("hops") == hops)
         if frontier.isEmpty():
             return reached
-        touched = frontier.join(members, "node").groupBy("group_id").agg(F.min("origin").alias("o"))
-        offers = touched.join(members, "group_id").selectExpr("node", str(hops + 1), "o")
+        entered = lookup(members, frontier, "node").groupBy("group_id")
+        groups = entered.agg(F.min("origin").alias("origin"))
+        offers = lookup(members, groups, "group_id").select("node", F.lit(hops + 1), "origin")
         best = reached.union(offers).groupBy("node").agg(F.expr("min(struct(hops, origin)) best"))
         reached = materialize(best.select("node", "best.*"))
 
@@ -124,13 +124,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that node's least neighbour."""
     onward = _least_neighbours(links).toDF("low", "least")
-    return links.join(onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return lookup(links, onward, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and its lower neighbours to the least of them."""
     return (
-        links.join(_least_neighbours(links), "high")
+        lookup(links, _least_neighbours(links), "high")
         .selectExpr("if(low = least, high, low) AS high", "least AS low")
         .distinct()
     )

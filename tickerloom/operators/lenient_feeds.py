@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import with_column_once
 from tickerloom.functions import xml
-from tickerloom.functions.markup import ATTRIBUTES, strip_markup
+from tickerloom.functions.binding import let
+from tickerloom.functions.markup import ATTRIBUTES, plain_text
 from tickerloom.functions.repair import repair_encoding, sanitise_html
-from tickerloom.functions.text import collapse_whitespace, first_filled, strip
+from tickerloom.functions.text import first_filled, strip
 from tickerloom.operators.feeds import DOCUMENT_COLUMNS
 
 # The elements that the three formats use for each column, best first, in lower case.
@@ -57,7 +58,7 @@ def any_feed_entries(documents: DataFrame) -> DataFrame:
         "feed_format",
         _best("link").alias("link"),
         first_filled(_best("guid"), about).alias("guid"),
-        collapse_whitespace(strip_markup(_best("title"))).alias("title"),
+        plain_text(_best("title")).alias("title"),
         strip(sanitise_html(_best("summary"))).alias("summary"),
         F.lit(None).cast("string").alias("description"),
         _best("published").alias("published"),
@@ -95,9 +96,7 @@ def _read_field(field: Column) -> Column:
     )
     # A summary may hold its HTML as elements rather than as escaped text.
     is_inline_html = name.isin(*_ELEMENTS["summary"]) & content.rlike(r"\A[^<]*+<[A-Za-z]")
-    value = F.when(is_inline_html, content).otherwise(
-        F.transform(F.array(source), xml.element_text)[0]
-    )
+    value = F.when(is_inline_html, content).otherwise(let(source, xml.element_text))
     return F.struct(name.alias("name"), strip(value).alias("value"))
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import splittable
 from tickerloom.operators.picks import first_per_key, last_per_key
 from tickerloom.schemas import TableSpec
 
@@ -64,7 +65,8 @@ def with_action(
         return incoming.withColumn("action", F.lit("insert"))
     position = F.struct(*order)
     firsts = incoming.groupBy(*spec.keys).agg(F.min(position).alias("_first"))
-    inserts = _renamed_keys(without_keys(firsts, stored, spec), spec, "_first")
+    new_keys = splittable(without_keys(firsts, stored, spec), spec.keys[0])
+    inserts = _renamed_keys(new_keys, spec, "_first")
     action = F.when(position == F.col("_first"), "insert").otherwise(
         "replace" if spec.replaces else "skip"
     )

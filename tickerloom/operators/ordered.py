@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
+from tickerloom.operators.joins import lookup
 
 Names = Sequence[str]
 
@@ -37,10 +38,9 @@ def value_ranks(rows: DataFrame, keys: Names, value: str) -> DataFrame:
     counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("ties"))
     blocks = _in_blocks(counts, keys, [value])
     totals = blocks.groupBy(*keys).agg(F.sum("ties").alias("_total"))
-    return (
-        _running_total(blocks, keys, [value], "ties", "_through")
-        .join(totals, list(keys))
-        .selectExpr(*keys, value, "_through - ties AS below", "ties", "_total - _through AS above")
+    running = _running_total(blocks, keys, [value], "ties", "_through")
+    return lookup(running, totals, keys).selectExpr(
+        *keys, value, "_through - ties AS below", "ties", "_total - _through AS above"
     )
 
 

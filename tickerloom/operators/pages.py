@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.execution import with_column_once
 from tickerloom.functions.markup import paragraph_text
 from tickerloom.functions.text import first_filled
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import first_per_key
 
 REQUEST_ORDER = ("fetched_at", "request_id")
@@ -33,7 +34,7 @@ def page_texts(requests: DataFrame) -> DataFrame:
 def missing_texts(articles: DataFrame, requests: DataFrame) -> DataFrame:
     """`url` and `page_text` for the articles without `content`. Only their pages are parsed."""
     lacking = articles.where(first_filled("content").isNull()).select("url")
-    texts = page_texts(requests.join(lacking, "url", "left_semi"))
+    texts = page_texts(lookup(requests, lacking, "url", "left_semi"))
     return texts.where("content IS NOT NULL").selectExpr("url", "content AS page_text")
 
 
@@ -75,4 +76,4 @@ def next_page_within_hour(entries: DataFrame, pages: DataFrame) -> DataFrame:
             "url", "instant AS fetched_at", "page.request_id", "page.fetched_at AS page_fetched_at"
         )
     )
-    return entries.join(answers, ["url", "fetched_at"], "left")
+    return lookup(entries, answers, ["url", "fetched_at"], "left")

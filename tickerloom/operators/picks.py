@@ -15,8 +15,10 @@ Columns = Sequence[Column | str]
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, k: int, rank: str) -> DataFrame:
     """The first `k` rows of each key by `order`, numbered from 1 in the column `rank`."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= k)
+    # Given the bare keys, Spark would reuse the partitions of an earlier join on them and drop the
+    # limit before the shuffle. The hash comes first because sorts compare eight bytes cheaply.
+    group = Window.partitionBy(F.xxhash64(*keys), F.struct(*keys))
+    return rows.withColumn(rank, F.row_number().over(group.orderBy(*order))).where(F.col(rank) <= k)
 
 
 def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:

@@ -1,5 +1,7 @@
 """Fundamentals payloads: from the provider's JSON to typed columns."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tickerloom.execution import with_column_once
 from tickerloom.functions.json_values import json_object, json_scalar, json_type
 from tickerloom.functions.numbers import fits_bigint
 from tickerloom.operators.conform import accepted
+from tickerloom.operators.joins import lookup
 
 # The payload keys behind each column. Of several keys the first with a value is taken.
 NAME_KEYS = ("shortName", "longName")
@@ -45,6 +48,7 @@ FUNDAMENTALS = """
     recommendation target_mean_price analyst_count
 """.split()
 
+_READ_KEYS = list(chain(NAME_KEYS, *TEXT_KEYS.values(), *NUMBER_KEYS.values()))
 _REQUEST = ("fetch_id", "ticker", "fetched_at")
 
 
@@ -65,18 +69,16 @@ def identity_problem() -> Column:
     return F.when(members.isNull(), "unreadable").when(~has_identity, "no_identity")
 
 
-def parse_quotes(payloads: DataFrame, fallback_name: str = "ticker") -> DataFrame:
+def parse_quotes(payloads: DataFrame) -> DataFrame:
     """Each payload row with its fundamentals, or with a `reject_reason` and its `raw` text.
 
-    Values are copied as they are, never rescaled. A company without a name is called by the
-    column `fallback_name`.
+    Values are copied as they are, never rescaled. `company_name` is null if the payload has none.
     """
     others = [name for name in payloads.columns if name != "payload"]
-    values = F.transform_values("members", lambda _, value: json_scalar(value))
-    parsed = with_column_once(with_members(payloads), "fields", values)
+    values = F.transform(F.lit(_READ_KEYS), lambda key: F.try_element_at("members", key))
+    parsed = with_column_once(with_members(payloads), "fields", F.transform(values, json_scalar))
 
-    given_name = f"named_struct('type', 'string', 'text', {fallback_name}, 'number', NULL)"
-    choices = [f"{_first_with_value([*map(_field, NAME_KEYS), given_name])} AS company_name"]
+    choices = [f"{_first_with_value([*map(_field, NAME_KEYS), 'NULL'])} AS company_name"]
     for column, keys in (TEXT_KEYS | NUMBER_KEYS).items():
         choices.append(f"{_first_with_value([*map(_field, keys)])} AS {column}")
     chosen = parsed.selectExpr(*others, "payload", "members", *choices)
@@ -91,8 +93,15 @@ def parse_quotes(payloads: DataFrame, fallback_name: str = "ticker") -> DataFram
 
 
 def fundamentals(payloads: DataFrame) -> DataFrame:
-    """One row of fundamentals per valid fetch."""
-    return accepted(parse_quotes(distinct_fetches(payloads))).selectExpr(*_REQUEST, *FUNDAMENTALS)
+    """One row of fundamentals per valid fetch. A company without a name goes by its ticker."""
+    valid = accepted(parse_quotes(distinct_fetches(payloads)))
+    return valid.withColumn("company_name", F.coalesce("company_name", "ticker"))
+
+
+def watched_quotes(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The parsed fetches of watched tickers. A company without a name goes by its spelling there."""
+    parsed = lookup(parse_quotes(distinct_fetches(payloads)), symbols, "ticker")
+    return parsed.withColumn("company_name", F.coalesce("company_name", "spelling"))
 
 
 def officers(payloads: DataFrame) -> DataFrame:
@@ -122,7 +131,7 @@ def officers(payloads: DataFrame) -> DataFrame:
 
 
 def _field(key: str) -> str:
-    return f"fields['{key}']"
+    return f"fields[{_READ_KEYS.index(key)}]"
 
 
 def _first_with_value(choices: list[str]) -> str:
@@ -130,8 +139,11 @@ def _first_with_value(choices: list[str]) -> str:
     first, *rest = choices
     if not rest:
         return first
-    has_value = f"{first}.text != '' AND NOT ({first}.type = 'number' AND {first}.number <=> 0)"
-    return f"if({has_value}, {first}, {_first_with_value(rest)})"
+    is_empty = (
+        f"CASE {first}.type WHEN 'null' THEN true WHEN 'string' THEN {first}.text = '' "
+        f"WHEN 'number' THEN {first}.number = 0 END"
+    )
+    return f"if({is_empty}, {_first_with_value(rest)}, {first})"
 
 
 def _has_wrong_type() -> Column:
@@ -146,5 +158,5 @@ def _has_wrong_type() -> Column:
 
 def _typed(column: str) -> str:
     if column == "analyst_count":
-        return f"coalesce(try_cast({column}.text AS bigint), try_cast({column}.number AS bigint))"
+        return f"try_cast({column}.number AS bigint)"
     return f"{column}.number" if column in NUMBER_KEYS else f"{column}.text"

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import with_column_once
-from tickerloom.operators.filing_text import plain_text, with_raw_text
+from tickerloom.functions.markup import plain_text
+from tickerloom.operators.filing_text import with_raw_text
 
 RAW_EXCERPT_CHARACTERS = 10_000
 

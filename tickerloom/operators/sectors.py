@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tickerloom.operators.joins import lookup
+
 UNKNOWN = "unknown"
 
 # The provider's analyst ratings. Any other value means that the stock is not rated.
@@ -11,4 +13,5 @@ OTHER_RATINGS = ("hold", "underperform", "sell")
 
 def with_sector(rows: DataFrame, stocks: DataFrame) -> DataFrame:
     """Add the `sector` of each row's ticker, or 'unknown'."""
-    return rows.join(stocks.select("ticker", "sector"), "ticker", "left").fillna({"sector": UNKNOWN})
+    joined = lookup(rows, stocks.select("ticker", "sector"), "ticker", "left")
+    return joined.fillna({"sector": UNKNOWN})

@@ -1,12 +1,10 @@
-"""The list of symbols to crawl.
-
-It grows with the data, so no join with it is forced to broadcast. Spark does so while it is small
-and otherwise splits the partitions of hot tickers.
-"""
+"""The list of symbols to crawl. It grows with the data, so it is never forced to broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import lookup
+
 
 def listings(watchlist: DataFrame) -> DataFrame:
     """Every watchlist row beside its `ticker`: the symbol as typed, upper-cased but not trimmed."""
@@ -29,9 +27,9 @@ def watched_symbols(watchlist: DataFrame) -> DataFrame:
 
 def watched(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose `ticker` is one of the symbols."""
-    return rows.join(symbols, "ticker", "left_semi")
+    return lookup(rows, symbols.select("ticker"), "ticker", "left_semi")
 
 
 def with_listings(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The watched rows, with their symbol's `ticker_ord` and number of `listings`."""
-    return rows.join(symbols.select("ticker", "ticker_ord", "listings"), "ticker")
+    return lookup(rows, symbols.select("ticker", "ticker_ord", "listings"), "ticker")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.execution import spread, with_column_once
-from tickerloom.functions.markup import strip_markup
+from tickerloom.functions.markup import plain_text, strip_markup
 from tickerloom.functions.text import collapse_whitespace
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import filing_text
@@ -38,7 +38,7 @@ def filing_plain_text(
 ) -> DataFrame:
     """Reduce every document to plain text, flagging pure noise and text that had to be cut."""
     text = F.col("text")
-    return with_column_once(_raw_texts(spark, data), "text", filing_text.plain_text("raw_text")).select(
+    return with_column_once(_raw_texts(spark, data), "text", plain_text("raw_text")).select(
         "file_id",
         filing_text.truncate(text, max_characters).alias("content"),
         filing_text.is_noise(text).alias("is_noise"),

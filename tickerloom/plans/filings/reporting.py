@@ -55,19 +55,20 @@ def filing_text_changes(spark: SparkSession, data: Data, phrase_length: int = 3)
 def filing_lag_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Summarise by sector and form how many days after the period companies file.
 
-    The median keeps one count per distinct number of days, so its state does not grow with rows.
+    Filings are counted per number of days first, which bounds what the exact median has to hold.
     """
     lake = Lake.open(spark, data)
     days = F.datediff(compact_date("filed_date"), compact_date("period_of_report"))
-    lags = lake.filings().select("ticker", "filing_type", F.when(days >= 0, days).alias("lag"))
+    lag = F.when(days >= 0, days).alias("lag")
+    lags = lake.filings().groupBy("ticker", "filing_type", lag).agg(F.count("*").alias("n"))
     return (
         with_sector(lags, lake.stocks())
         .groupBy("sector", "filing_type")
         .agg(
-            F.count("*").alias("filings"),
-            F.count("lag").alias("dated"),
-            F.avg("lag").alias("mean_lag"),
-            F.median("lag").alias("median_lag"),
+            F.sum("n").alias("filings"),
+            F.expr("sum(nvl2(lag, n, 0)) AS dated"),
+            F.expr("try_divide(sum(lag * n), sum(nvl2(lag, n, 0))) AS mean_lag"),
+            F.percentile("lag", 0.5, F.col("n")).alias("median_lag"),
             F.max("lag").alias("max_lag"),
         )
     )

@@ -7,6 +7,7 @@ from tickerloom.execution import materialize
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import filing_text, filings
 from tickerloom.operators.filings import FILING_KEY, FILINGS_PER_FORM, FORM_KEY
+from tickerloom.operators.joins import lookup
 from tickerloom.schemas import FORMS
 
 _FILE = ("file_name", "file_id", "size_bytes")
@@ -67,7 +68,7 @@ def filing_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     )
     key = list(FILING_KEY)
     return (
-        folders.join(symbols, "ticker", "left")
+        lookup(folders, symbols, "ticker", "left")
         .join(newest.select(*key, "recency_rank"), key, "left")
         .join(verdicts.select(*key, "is_noise"), key, "left")
         .select(*key, "files", "total_bytes", outcome.alias("outcome"))

@@ -1,9 +1,10 @@
 -- Each watched company's officers as last validly reported.
 WITH listed AS (
     SELECT fetch_id, ticker, fetched_at,
-           unnest(json_extract(doc, '$.companyOfficers[*]')) AS officer,
-           generate_subscripts(json_extract(doc, '$.companyOfficers[*]'), 1) AS position
-    FROM payload_objects SEMI JOIN watched_symbols USING (ticker)
+           unnest(json_extract(text, '$[*]')) AS officer,
+           generate_subscripts(json_extract(text, '$[*]'), 1) AS position
+    FROM payload_members SEMI JOIN watched_symbols USING (ticker)
+    WHERE json_key = 'companyOfficers' AND json_type = 'array'
 )
 SELECT ticker, officer ->> '$.name' AS officer_name, officer ->> '$.title' AS title,
        TRY_CAST(officer ->> '$.totalPay' AS DOUBLE) AS total_pay, fetched_at

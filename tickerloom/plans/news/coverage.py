@@ -35,17 +35,17 @@ def recent_news_per_ticker(
         .where(f"published_ts > now - INTERVAL {days:d} DAYS AND published_ts <= now")
     )
     newest_first = [F.desc("published_ts"), "url"]
-    ranked = top_per_key(
-        watched(mentions(recent), lake.symbols()), ["ticker"], newest_first, articles, "recency_rank"
+    ranked = top_per_key(mentions(recent), ["ticker"], newest_first, articles, "recency_rank")
+    return watched(ranked, lake.symbols()).select(
+        "ticker", "recency_rank", "url", "title", "source_name", "published_ts"
     )
-    return ranked.select("ticker", "recency_rank", "url", "title", "source_name", "published_ts")
 
 
 def news_volume_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """Count each watched ticker's articles per day and flag days far above its four-week norm."""
     lake = Lake.open(spark, data)
     daily = (
-        watched(mentions(with_published_time(lake.news())), lake.symbols())
+        mentions(with_published_time(lake.news()))
         .groupBy("ticker", "news_day")
         .agg(F.count("*").alias("articles"), F.count_distinct("source_name").alias("outlets"))
     )
@@ -54,7 +54,8 @@ def news_volume_spikes(spark: SparkSession, data: Data) -> DataFrame:
     is_spike = (F.col("articles") >= _SPIKE_MIN_ARTICLES) & (
         F.col("articles") * _NORM_DAYS > F.col("prior_articles") * _SPIKE_FACTOR
     )
-    return daily.withColumn("prior_articles", prior).withColumn("is_spike", is_spike)
+    with_norm = watched(daily, lake.symbols()).withColumn("prior_articles", prior)
+    return with_norm.withColumn("is_spike", is_spike)
 
 
 def unlisted_symbols(spark: SparkSession, data: Data) -> DataFrame:
@@ -62,7 +63,6 @@ def unlisted_symbols(spark: SparkSession, data: Data) -> DataFrame:
     lake = Lake.open(spark, data)
     return (
         mentions(lake.news())
-        .join(lake.symbols(), "ticker", "left_anti")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("articles"),
@@ -71,6 +71,7 @@ def unlisted_symbols(spark: SparkSession, data: Data) -> DataFrame:
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
+        .join(lake.symbols(), "ticker", "left_anti")
         .join(lake.stocks().selectExpr("ticker", "true AS has_stock"), "ticker", "left")
         .fillna({"has_stock": False})
         .withColumnRenamed("ticker", "tag")

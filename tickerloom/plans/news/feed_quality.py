@@ -9,6 +9,7 @@ from tickerloom.lake import Data, Lake
 from tickerloom.operators import articles
 from tickerloom.operators.articles import ARRIVAL_ORDER, ENTRY_KEY
 from tickerloom.operators.graph import connected_components
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import with_run_number
 
 
@@ -23,12 +24,14 @@ def news_drop_funnel(
         .when(articles.entry_url().isNull(), "no_url")
         .when(articles.entry_title().isNull(), "no_title")
     )
-    entries = (
+    candidates = (
         lake.read("feed_entries")
         .join(lake.read("feeds"), "feed_id", "left")
         .withColumns({"run_day": run_day(), "url": articles.entry_url(), "flaw": flaw})
         .withColumn("ticker", F.explode_outer(articles.candidate_tickers()))
-        .join(lake.symbols(), "ticker", "left")
+    )
+    entries = (
+        lookup(candidates, lake.symbols(), "ticker", "left")
         .groupBy(*ENTRY_KEY, "run_day", "feed_id", "url", "flaw")
         .agg(F.expr("coalesce(flaw, if(count(ticker_ord) = 0, 'unmatched', NULL)) AS dropped"))
     )
@@ -46,8 +49,8 @@ def headline_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """Track how headlines change after an article is first seen, which the news table hides."""
     entries = articles.with_url(Lake.open(spark, data).read("feed_entries"))
     titled = articles.with_clean_title(entries).select("url", *ARRIVAL_ORDER, "title")
-    revised = titled.groupBy("url").agg(F.count_distinct("title").alias("titles")).where("titles > 1")
-    sightings = titled.join(revised, "url", "left_semi").distinct()
+    revised = titled.select("url", "title").distinct().groupBy("url").count().where("count > 1")
+    sightings = lookup(titled, revised, "url", "left_semi").distinct()
     return (
         with_run_number(sightings, ["url"], ARRIVAL_ORDER, ["title"])
         .where("title != previous.title")
@@ -108,7 +111,7 @@ def article_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     )
     # Each URL is tied to one URL of its guid, which connects as much as tying all pairs would.
     hubs = sightings.where("guid != ''").groupBy("guid").agg(F.min("url").alias("hub"))
-    links = sightings.join(hubs, "guid").select("url", "hub")
+    links = lookup(sightings, hubs, "guid").select("url", "hub")
     urls = (
         sightings.groupBy("url")
         .agg(F.min("arrival").alias("arrival"))
@@ -118,7 +121,7 @@ def article_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     groups = urls.groupBy("article").agg(
         F.min_by("url", "arrival").alias("canonical_url"), F.count("*").alias("urls")
     )
-    return urls.join(groups, "article").select("url", "canonical_url", "urls")
+    return lookup(urls, groups, "article").select("url", "canonical_url", "urls")
 
 
 def approx_distinct_articles(spark: SparkSession, data: Data) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import graph
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.mentions import joint_mentions, mentions, pair_counts
 from tickerloom.operators.watchlist import watched
 
@@ -13,13 +14,10 @@ def ticker_co_mentions(spark: SparkSession, data: Data) -> DataFrame:
     """Find which watched tickers are named in the same articles, and how strongly."""
     lake = Lake.open(spark, data)
     totals = mentions(lake.news()).groupBy("ticker").count()
-    return (
-        _pairs(lake)
-        .join(totals.toDF("ticker_a", "total_a"), "ticker_a")
-        .join(totals.toDF("ticker_b", "total_b"), "ticker_b")
-        .withColumn("jaccard", F.expr("articles / (total_a + total_b - articles)"))
-        .select("ticker_a", "ticker_b", "articles", "jaccard", "last_seen")
-    )
+    pairs = lookup(_pairs(lake), totals.toDF("ticker_a", "total_a"), "ticker_a")
+    pairs = lookup(pairs, totals.toDF("ticker_b", "total_b"), "ticker_b")
+    jaccard = "articles / (total_a + total_b - articles) AS jaccard"
+    return pairs.selectExpr("ticker_a", "ticker_b", "articles", jaccard, "last_seen")
 
 
 def co_mention_groups(spark: SparkSession, data: Data, min_articles: int = 2) -> DataFrame:

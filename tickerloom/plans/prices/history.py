@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.execution import materialize
+from tickerloom.execution import materialize, spread
 from tickerloom.functions.dates import leading_date
 from tickerloom.functions.numbers import is_finite
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import bars
+from tickerloom.operators.joins import lookup
 from tickerloom.schemas import TableSpec
 
 _DAY = ("ticker", "trade_date")
@@ -51,10 +52,10 @@ def price_archive_merge(spark: SparkSession, data: Data) -> DataFrame:
     lake = Lake.open(spark, data)
     archive = lake.table(PRICE_ARCHIVE)
     if not archive.version.number:
-        archive.overwrite(bars.unnest_history(lake.stocks()))
+        archive.overwrite(bars.unnest_history(spread(lake.stocks(), "ticker")))
     before = archive.read()
-    added = materialize(bars.daily_bars(lake.read("price_bars")))
-    archive.add(added)
+    archive.add(bars.daily_bars(lake.read("price_bars")))
+    added = archive.last_written()
 
     bar = f"struct({', '.join(bars.PRICES)}, volume)"
     return (
@@ -78,14 +79,14 @@ def price_restatements(spark: SparkSession, data: Data) -> DataFrame:
         .withColumn("day", F.left("bar_time", F.lit(10)))
     )
     # Few days are restated, so a cheap aggregate finds them before the distinct counts are taken.
-    restated = (
+    restated = materialize(
         priced.groupBy("ticker", "day")
         .agg((F.min("close_price") < F.max("close_price")).alias("is_restated"))
         .where("is_restated")
     )
     arrival = F.struct("fetched_at", "fetch_id", "bar_time")
     return (
-        priced.join(restated, ["ticker", "day"], "left_semi")
+        lookup(priced, restated, ["ticker", "day"], "left_semi")
         .groupBy("ticker", leading_date("day").alias("trade_date"))
         .agg(
             F.count_distinct("close_price").alias("versions"),

@@ -10,6 +10,7 @@ from tickerloom.functions.numbers import is_positive
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import bars
 from tickerloom.operators.correlation import correlated_pairs
+from tickerloom.operators.rolling import with_moving_averages, with_trailing_range
 from tickerloom.operators.sectors import with_sector
 
 _DAYS_IN_52_WEEKS = 364
@@ -18,23 +19,9 @@ _DAYS_IN_52_WEEKS = 364
 def price_indicators(spark: SparkSession, data: Data) -> DataFrame:
     """Compute daily returns, the 50- and 200-day averages and the rolling 52-week range."""
     closes = bars.closes(Lake.open(spark, data).read("price_bars"))
-    timeline = bars.ticker_timeline()
-    year = timeline.rangeBetween(1 - _DAYS_IN_52_WEEKS, 0)
-
-    def average(length: int) -> Column:
-        mean = F.avg("close").over(timeline.rowsBetween(1 - length, 0))
-        return F.when(F.row_number().over(timeline) >= length, mean).alias(f"average_{length}")
-
-    return bars.with_daily_return(closes).select(
-        "ticker",
-        "trade_date",
-        "close",
-        "daily_return",
-        average(50),
-        average(200),
-        F.max("close").over(year).alias("high_52w"),
-        F.min("close").over(year).alias("low_52w"),
-    )
+    days = bars.with_daily_return(closes.select("ticker", "trade_date", "close"))
+    averaged = with_moving_averages(days, [50, 200])
+    return with_trailing_range(averaged, _DAYS_IN_52_WEEKS, "high_52w", "low_52w")
 
 
 def price_monthly_bars(spark: SparkSession, data: Data) -> DataFrame:

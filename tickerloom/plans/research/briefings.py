@@ -76,10 +76,10 @@ def context_search(
     )
     filings = lake.filings().selectExpr("'filing'", "accession_number", "array(ticker)", "content")
     scored = _with_bm25_score(spread(news.union(filings), "doc_key"), terms)
-    candidates = mentions(scored).join(lake.stocks(), "ticker", "left_semi")
     best_first = [F.round("score", 6).desc(), "kind", "doc_key"]
-    ranked = top_per_key(candidates, ["ticker"], best_first, hits, "hit_rank")
-    return ranked.select("ticker", "hit_rank", "kind", "doc_key", "score")
+    ranked = top_per_key(mentions(scored), ["ticker"], best_first, hits, "hit_rank")
+    of_stocks = ranked.join(lake.stocks(), "ticker", "left_semi")
+    return of_stocks.select("ticker", "hit_rank", "kind", "doc_key", "score")
 
 
 def _with_bm25_score(documents: DataFrame, terms: Sequence[str]) -> DataFrame:

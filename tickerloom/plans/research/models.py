@@ -9,6 +9,7 @@ from tickerloom.functions.text import WORD, words
 from tickerloom.lake import Data, Lake
 from tickerloom.learning import supervised
 from tickerloom.learning.unsupervised import with_topics
+from tickerloom.operators.joins import lookup
 from tickerloom.plans.research.reactions import news_price_reaction
 
 
@@ -46,11 +47,8 @@ def symbol_disambiguation(spark: SparkSession, data: Data) -> DataFrame:
     lake = Lake.open(spark, data)
     tickers = lake.symbols().select("ticker").union(lake.stocks().select("ticker"))
     known = tickers.select(F.regexp_extract("ticker", WORD, 0).alias("tag")).distinct()
-    uses = (
-        _symbol_uses(lake.news())
-        .join(known.withColumn("is_known", F.lit(True)), "tag", "left")
-        .fillna({"is_known": False})
-    )
+    uses = lookup(_symbol_uses(lake.news()), known.selectExpr("*", "true is_known"), "tag", "left")
+    uses = uses.fillna({"is_known": False})
     uses = materialize(supervised.with_split(uses, "is_known", supervised.is_held_out("tag")))
     featured = supervised.with_term_features(uses, uses.context)
     scored = supervised.with_probability(featured, "is_known", "score")

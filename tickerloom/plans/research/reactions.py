@@ -11,6 +11,7 @@ from tickerloom.execution import materialize
 from tickerloom.functions.dates import compact_date
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import bars
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.mentions import mentions, with_published_time
 from tickerloom.operators.watchlist import watched
 
@@ -25,10 +26,9 @@ def news_price_reaction(spark: SparkSession, data: Data, reach_days: int = 7) ->
     """
     lake = Lake.open(spark, data)
     around = _closes_around_each_day(bars.closes(lake.read("price_bars")), reach_days)
-    return (
-        watched(mentions(with_published_time(lake.news())), lake.symbols())
-        .join(around, ["ticker", "news_day"], "left")
-        .selectExpr("url", *around.columns, "close_after / close_before - 1 AS reaction")
+    articles = watched(mentions(with_published_time(lake.news())), lake.symbols())
+    return lookup(articles, around, ["ticker", "news_day"], "left").selectExpr(
+        "url", *around.columns, "close_after / close_before - 1 AS reaction"
     )
 
 
@@ -46,7 +46,7 @@ def filing_price_reaction(
         .groupBy(_FILING_DAY)
         .agg(F.slice(F.sort_array(F.collect_list(day)), 1, trading_days).alias("days"))
     )
-    return filings.join(events, _FILING_DAY, "left").selectExpr(
+    return lookup(filings, events, _FILING_DAY, "left").selectExpr(
         *filings.columns,
         "coalesce(array_size(days), 0) AS event_days",
         "aggregate(days.own, 0D, (total, r) -> total + r) AS stock_return",
@@ -73,7 +73,7 @@ def filing_news_window(spark: SparkSession, data: Data, reach_days: int = 3) ->
             F.expr("(min(first) FILTER (WHERE news_day >= filed_on)).url AS first_url"),
         )
     )
-    joined = filings.join(coverage, _FILING_DAY, "left")
+    joined = lookup(filings, coverage, _FILING_DAY, "left")
     return joined.select("accession_number", *coverage.columns).fillna(0)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.execution import materialize
 from tickerloom.functions.numbers import finite_or_null, is_finite, is_positive
 from tickerloom.lake import Data, Lake
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.ordered import exact_medians, value_ranks
 from tickerloom.operators.sectors import BUY_RATINGS, UNKNOWN
 
@@ -49,8 +50,9 @@ def peer_ranking(spark: SparkSession, data: Data) -> DataFrame:
     # One row per stock and measure, signed so that more is better, lets one pass rank all three.
     measures = "'value', -trailing_pe, 'growth', revenue_growth, 'quality', return_on_equity"
     marks = comparable.selectExpr("ticker", "sector", f"stack(3, {measures}) AS (measure, mark)")
+    mark_ranks = value_ranks(marks, ["sector", "measure"], "mark")
     wins = materialize(
-        marks.join(value_ranks(marks, ["sector", "measure"], "mark"), ["sector", "measure", "mark"])
+        lookup(marks, mark_ranks, ["sector", "measure", "mark"])
         .groupBy("ticker", "sector")
         .agg(
             F.expr("max(below + ties + above) - 1 AS peers"),
@@ -61,6 +63,8 @@ def peer_ranking(spark: SparkSession, data: Data) -> DataFrame:
             F.sum("below").alias("wins"),
         )
     )
-    return wins.join(value_ranks(wins, ["sector"], "wins"), ["sector", "wins"]).selectExpr(
-        *wins.drop("wins").columns, "try_divide(wins, 3 * peers) AS score", "above + 1 AS sector_rank"
+    return lookup(wins, value_ranks(wins, ["sector"], "wins"), ["sector", "wins"]).selectExpr(
+        *wins.drop("wins").columns,
+        "try_divide(wins, 3 * peers) AS score",
+        "above + 1 AS sector_rank",
     )

@@ -9,10 +9,14 @@ needed; for a feed it is `<feed id>` or `<feed id>_<ticker>`. Files may lie in a
 Empty files and files with other names are ignored.
 """
 
+import codecs
+import re
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import decode_utf8
+from tickerloom.functions.text import decode_utf8, map_texts
 
 _FILE_NAME = r"\A(\d{1,18})_(\d{8}T\d{6}(?:\.\d{6})?)_(.+)\.\w+\z"
 _COMPACT_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
@@ -22,7 +26,7 @@ _BAR_COLUMNS = """
     bar_time string, open_price double, high_price double, low_price double, close_price double,
     volume double, dividends double, stock_splits double
 """
-_LATIN_DECLARATION = r"""(?i)\A\s*<\?xml[^>]*encoding\s*=\s*["'](?:iso-8859-1|latin-?1)["']"""
+_DECLARED_ENCODING = re.compile(rb"""\s*<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)""")
 
 
 def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +63,21 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
         F.get(subject, 0).try_cast("bigint").alias("feed_id"),
         F.upper(F.get(subject, 1)).alias("feed_ticker"),
         "fetched_at",
-        _decode_feed(F.col("content")).alias("rss_text"),
+        map_texts(_decode_feed, "content").alias("rss_text"),
     )
     return documents.where("feed_id IS NOT NULL")
 
 
-def _decode_feed(data: Column) -> Column:
-    """UTF-8 wherever the bytes allow it, since feeds often declare the wrong encoding."""
-    latin = F.decode(data, "ISO-8859-1")
-    is_latin = ~F.is_valid_utf8(data.cast("string")) & latin.rlike(_LATIN_DECLARATION)
-    return F.when(is_latin, latin).otherwise(decode_utf8(data))
+def _decode_feed(data: bytes) -> str:
+    """Feeds often declare the wrong encoding, so the declaration counts only where UTF-8 fails."""
+    if data.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return data.decode("utf-16", "ignore")
+    with suppress(UnicodeError):
+        return data.decode()
+    if declared := _DECLARED_ENCODING.match(data):
+        with suppress(LookupError, UnicodeError):
+            return data.decode(declared[1].decode(), "ignore")
+    return data.decode(errors="ignore")
 
 
 def _load(reader: DataFrameReader, folder: str, glob: str) -> DataFrame:

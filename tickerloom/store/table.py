@@ -72,6 +72,10 @@ class Table:
             return self._scan(*folders)
         return overlay(self._scan(folders[0]), self._newest_rows(folders[1:]), self.spec)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write, which are the whole table if that was a rewrite."""
+        return self._scan(self.version.folders[-1])
+
     def notes(self, ddl: str) -> DataFrame:
         """The notes of every version, read with the columns `ddl`, beside the `version` number."""
         if not self.version.number:
@@ -106,11 +110,12 @@ class Table:
             notes: What to record about this write.
         """
         folders = self.version.folders
-        fragmented = self.spec.replaces and len(folders) >= MAX_REPLACE_FOLDERS
-        if rewrite or fragmented or self._seed is not None:
+        if rewrite or self._seed is not None:
             merged = self.read() if rows is None else overlay(self.read(), rows, self.spec)
             folders = [self._write(merged)]
         elif rows is not None:
+            if self.spec.replaces and len(folders) >= MAX_REPLACE_FOLDERS:
+                folders = [self._write(self.read())]
             folders = [*folders, self._write(rows)]
         self._publish(folders, progress or {}, notes or {})
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_positive
 from tickerloom.lake import Lake
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.merge import without_keys
 from tickerloom.operators.ordered import with_previous
 from tickerloom.operators.picks import last_per_key
@@ -47,10 +48,10 @@ def raise_price_alerts(lake: Lake, payloads: DataFrame, threshold: float = 0.05)
         batch.add_to(lake, _QUOTED_PRICES, new)
 
         touched = landed.groupBy("ticker").agg(F.min("fetched_at").alias("since"))
-        history = lake.table(_QUOTED_PRICES).read().join(touched, "ticker")
-        before = standing(lake, PRICE_ALERTS).join(touched, "ticker").where("fetched_at >= since")
-        alerts = _alerts_since(history, threshold)
-        batch.add_to(lake, PRICE_ALERTS, revisions(before, alerts, PRICE_ALERTS))
+        history = lookup(lake.table(_QUOTED_PRICES).read(), touched, "ticker")
+        raised = lookup(standing(lake, PRICE_ALERTS), touched, "ticker")
+        before, after = raised.where("fetched_at >= since"), _alerts_since(history, threshold)
+        batch.add_to(lake, PRICE_ALERTS, revisions(before, after, PRICE_ALERTS))
 
     process_available(lake, PRICE_ALERTS.name, payloads, revise_alerts)
     return standing(lake, PRICE_ALERTS)

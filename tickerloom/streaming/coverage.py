@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.symbols import capital_words
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import with_url
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.mentions import mentions
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import TableSpec
@@ -113,7 +114,7 @@ def _bursts(slots: DataFrame, quiet_hours: int) -> DataFrame:
         .select("ticker", "slot", F.max("opens_at").over(timeline).alias("burst_start"))
     )
     return (
-        slots.join(starts, ["ticker", "slot"])
+        lookup(slots, starts, ["ticker", "slot"])
         .groupBy("ticker", "burst_start")
         .agg(
             F.max("last_at").alias("burst_end"),

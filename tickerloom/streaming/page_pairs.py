@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import ENTRY_KEY, entry_text, with_url
+from tickerloom.operators.joins import lookup
 from tickerloom.operators.merge import without_keys
 from tickerloom.operators.pages import got_page, next_page_within_hour
 from tickerloom.schemas import TableSpec
@@ -61,4 +62,5 @@ def _within_reach(entries: DataFrame, pages: DataFrame) -> DataFrame:
     spans = pages.groupBy("url").agg(
         F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest")
     )
-    return entries.join(spans, "url").where("fetched_at BETWEEN earliest - INTERVAL 1 HOUR AND latest")
+    in_reach = "fetched_at BETWEEN earliest - INTERVAL 1 HOUR AND latest"
+    return lookup(entries, spans, "url").where(in_reach)
