@@ -77,11 +77,16 @@ def _payload(chance: random.Random, fetch_id: int) -> dict:
         "numberOfAnalystOpinions": [12, 12.0, "12"],
         "companyOfficers": [
             [{"name": "Kim", "title": "Chair", "totalPay": 5}, {"name": "Kim"}, 3, None],
-            [{"name": ""}, {"name": 1}, {"name": "Lee", "totalPay": "5"}, {"name": " ", "title": ""}],
+            [
+                {"name": ""},
+                {"name": 1},
+                {"name": "Lee", "totalPay": "5"},
+                {"name": " ", "title": ""},
+            ],
         ],
     }
     members = [
-        f"{json.dumps(key)}: {json.dumps(chance.choice(odd if chance.random() < 0.08 else options))}"
+        f'"{key}": {json.dumps(chance.choice(odd if chance.random() < 0.08 else options))}'
         for key, options in list(usual.items()) * chance.choice([1, 1, 2])
         if chance.random() < 0.7
     ]
@@ -107,7 +112,14 @@ def _bars(chance: random.Random, fetch_id: int) -> list[dict]:
 
 
 def _entries(chance: random.Random, fetch_id: int) -> list[dict]:
-    titles = [" AAA and BB's Q1 ", "GO C2 aaa", "ÉAAA D.X EEEEEE", "AAAB", "BB BB\x85", *BLANKS[::3]]
+    titles = [
+        " AAA and BB's Q1 ",
+        "GO C2 aaa",
+        "ÉAAA D.X EEEEEE",
+        "AAAB",
+        "BB BB\x85",
+        *BLANKS[::3],
+    ]
     request = dict(
         feed_id=chance.randint(1, 6),
         feed_ticker=chance.choice([*TICKERS, None, "aaa"]),
@@ -139,7 +151,9 @@ def _file(chance: random.Random, file_id: int) -> dict:
         chance.choice(["AAA", "BB", "É", "ZZZ"]),
         chance.choice(["10-K", "10-Q", "8-K", "10-k"]),
         f"acc{accession}",
-        chance.choice(["a.htm", "b.htm", "a.html", "a.txt", "a.HTM", "a.xml", "x/a.htm", "", ".txt"]),
+        chance.choice(
+            ["a.htm", "b.htm", "a.html", "a.txt", "a.HTM", "a.xml", "x/a.htm", "", ".txt"]
+        ),
     ]
     bodies = [
         f"<COMPANY-CONFORMED-NAME>\r\nNext line\r<filed-as-of-date>202505019<p>Report {file_id}",
@@ -187,7 +201,9 @@ def _article(chance: random.Random, number: int) -> dict:
         chance.choices([*TICKERS, None, "aaa", "Q", ""], k=chance.randrange(4)),
         title=chance.choice(["", "Supply of AAA", "SUPPLY supply2tariff", "resupply écall"]),
         content=chance.choice([*BLANKS, "A recall"]),
-        published_at=chance.choice([DATE_TEXTS[number // 3 % len(DATE_TEXTS)], f"{some_day}T00:00:00"]),
+        published_at=chance.choice(
+            [DATE_TEXTS[number // 3 % len(DATE_TEXTS)], f"{some_day}T00:00:00"]
+        ),
         source_name=chance.choice(["Wire", "wire", ""]),
         fetched_at=_time(chance),
     )
@@ -201,6 +217,8 @@ def _filing(chance: random.Random, number: int) -> dict:
         chance.choice(["10-K", "10-Q", "8-K", "10-k"]),
         filed_date=chance.choice(dates),
         period_of_report=chance.choice(dates),
-        content=" ".join(chance.choices(["Supply", "supply,", "fell", "é1"], k=chance.randrange(9))),
+        content=" ".join(
+            chance.choices(["Supply", "supply,", "fell", "é1"], k=chance.randrange(9))
+        ),
         fetched_at=at(chance.choice([1, 2, 9, 1, 1])),
     )

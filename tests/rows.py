@@ -92,7 +92,9 @@ def land(landing: Path | str, name: str, rows: Sequence[dict]) -> None:
     """Add one more file of rows to a landed table."""
     folder = Path(landing, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, LANDED[name]), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(
+        arrow_table(rows, LANDED[name]), folder / f"{len(list(folder.iterdir()))}.parquet"
+    )
 
 
 def write_landing(landing: Path, **tables: Sequence[dict]) -> Path:

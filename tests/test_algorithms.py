@@ -50,7 +50,9 @@ def test_runs_are_numbered_across_block_boundaries(spark, many_blocks, skewed_ro
         last[key] = (value,)
     table = frame(spark, skewed_rows, "key string, n int, value double")
     found = ordered.with_run_number(table, ["key"], ["n"], ["value"]).collect()
-    assert_same_rows([(r.key, r.n, r.previous and tuple(r.previous), r.run) for r in found], expected)
+    assert_same_rows(
+        [(r.key, r.n, r.previous and tuple(r.previous), r.run) for r in found], expected
+    )
 
 
 def test_ranks_and_medians_are_exact_across_blocks(spark, many_blocks, skewed_rows):
@@ -75,10 +77,14 @@ def test_rolling_windows_equal_their_definition(spark):
     closes = [1e200 if n == 9 else chance.uniform(1, 9) for n in range(len(days))]
     expected = []
     for n, day in enumerate(days):
-        means = [statistics.mean(closes[n + 1 - k : n + 1]) if n + 1 >= k else None for k in (7, 123)]
+        means = [
+            statistics.mean(closes[n + 1 - k : n + 1]) if n + 1 >= k else None for k in (7, 123)
+        ]
         recent = [close for d, close in zip(days, closes, strict=True) if 0 <= (day - d).days < 11]
         expected.append(("A", day, closes[n], *means, max(recent), min(recent)))
-    table = frame(spark, [row[:3] for row in expected], "ticker string, trade_date date, close double")
+    table = frame(
+        spark, [row[:3] for row in expected], "ticker string, trade_date date, close double"
+    )
     averaged = rolling.with_moving_averages(table, [7, 123])
     assert_same_rows(values(rolling.with_trailing_range(averaged, 11, "high", "low")), expected)
 
@@ -115,7 +121,8 @@ def test_rank_solves_the_linear_system(spark, make_lake):
     exact = np.linalg.solve(np.eye(60) - 0.85 * weights / weights.sum(0), np.full(60, 0.15 / 60))
 
     news = [rows.article(str(n), tags) for n, tags in enumerate([*tag_lists, ["LONE"]])]
-    found = values(co_mention_rank(spark, make_lake(watchlist=rows.watchlist(*names, "LONE"), stored_news=news)))
+    lake = make_lake(watchlist=rows.watchlist(*names, "LONE"), stored_news=news)
+    found = values(co_mention_rank(spark, lake))
     assert [row[:2] for row in found] == list(zip(names, (weights > 0).sum(0), strict=True))
     assert [row[2] for row in found] == pytest.approx(exact, rel=1e-8)
 
@@ -125,7 +132,9 @@ def test_long_tag_lists_give_every_pair_once(spark, make_lake):
     tag_lists = [names, names[::-1], names[60:130]]
     news = [rows.article(str(n), tags) for n, tags in enumerate(tag_lists)]
     found = ticker_co_mentions(spark, make_lake(watchlist=rows.watchlist(*names), stored_news=news))
-    expected = Counter(pair for tags in tag_lists for pair in itertools.combinations(sorted(tags), 2))
+    expected = Counter(
+        pair for tags in tag_lists for pair in itertools.combinations(sorted(tags), 2)
+    )
     assert {(a, b): n for a, b, n, *_ in values(found)} == expected
 
 
@@ -133,7 +142,8 @@ def test_correlated_pairs_are_true_and_nearly_complete(spark):
     chance = np.random.default_rng(8)
     drivers = chance.normal(size=(120, 12))
     # A third of the series follow one driver, which crowds their buckets beyond one tile.
-    series = drivers[:, np.maximum(np.arange(150) // 10 - 4, 0)] + 0.47 * chance.normal(size=(120, 150))
+    followed = np.maximum(np.arange(150) // 10 - 4, 0)
+    series = drivers[:, followed] + 0.47 * chance.normal(size=(120, 150))
     series[chance.random(series.shape) < 0.03] = np.nan
     series[:40, 0], series[:, 1:3] = np.nan, 0.1
     table = pd.DataFrame(series, pd.date_range("2025-01-01", periods=120).date).add_prefix("T")
@@ -143,14 +153,17 @@ def test_correlated_pairs_are_true_and_nearly_complete(spark):
     given = [(*key, value) for key, value in table.stack().items()]
     returns = frame(spark, given, "trade_date date, ticker string, daily_return double")
     found = values(correlated_pairs(returns, 0.8, 100, tile_size=20))
-    assert len(expected) > 500 and len({row[:2] for row in found}) == len(found) >= 0.97 * len(expected)
+    assert len(expected) > 500
+    assert len({row[:2] for row in found}) == len(found) >= 0.97 * len(expected)
     for a, b, days, correlation in found:
         assert days == (table[a] + table[b]).count()
         assert correlation == pytest.approx(expected[a, b], abs=1e-12)
 
 
 def test_hashing_compares_a_shrinking_share_of_all_pairs():
-    shares = [bands / 2**bits for bits, bands in (hashing_shape(10**n, 0.8, 500) for n in (5, 6, 8))]
+    shares = [
+        bands / 2**bits for bits, bands in (hashing_shape(10**n, 0.8, 500) for n in (5, 6, 8))
+    ]
     assert shares == sorted(shares, reverse=True) and shares[-1] < 0.01
 
 
@@ -168,7 +181,10 @@ def test_seen_urls_filter_is_small_and_never_forgets(spark, make_lake):
 
 
 def test_frequent_symbols_among_far_more_tags_than_the_sketch_tracks(spark, make_lake):
-    tag = "CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id % 600 IN (1, 2, 4) THEN 'EDGE' WHEN id % 300 = 5 THEN 'RARE' ELSE string(id) END"
+    tag = """
+        CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id % 600 IN (1, 2, 4) THEN 'EDGE'
+             WHEN id % 300 = 5 THEN 'RARE' ELSE string(id) END
+    """
     news = spark.range(300_000).selectExpr(f"array({tag}, NULL, {tag}) AS tickers_mentioned")
     found = dict(values(approx_frequent_symbols(spark, make_lake().using(stored_news=news))))
     assert found == pytest.approx({"HOT": 100_000, "EDGE": 1500}, abs=150)
@@ -183,18 +199,24 @@ def test_distinct_articles_per_day_and_trailing_week(spark, make_lake):
         "make_timestamp_ntz(2025, 6, day, 23, 59, 0) AS fetched_at",
     )
     found = approx_distinct_articles(spark, make_lake().using(feed_entries=entries)).collect()
-    assert {r.run_day.day: r.day_urls for r in found} == pytest.approx(dict.fromkeys(days, 30_000), rel=0.03)
+    assert {r.run_day.day: r.day_urls for r in found} == pytest.approx(
+        dict.fromkeys(days, 30_000), rel=0.03
+    )
     weeks = {1: 30_000, 2: 40_000, 7: 70_000, 8: 70_000, 20: 30_000}
     assert {r.run_day.day: r.week_urls for r in found} == pytest.approx(weeks, rel=0.03)
 
 
 def test_turnover_quantiles_lie_within_their_ranks(spark, sample):
     exact = """
-        SELECT coalesce(sector, 'unknown') AS sector, date_trunc('month', trade_date)::DATE AS month,
+        SELECT coalesce(sector, 'unknown') AS sector,
+               date_trunc('month', trade_date)::DATE AS month,
                list_sort(list(close * volume)) AS turnovers
         FROM daily_closes LEFT JOIN stored_stocks USING (ticker) GROUP BY ALL
     """
-    groups = {(g["sector"], g["month"]): g["turnovers"] for g in run_sql(sample, with_steps(exact)).to_pylist()}
+    groups = {
+        (g["sector"], g["month"]): g["turnovers"]
+        for g in run_sql(sample, with_steps(exact)).to_pylist()
+    }
     found = values(approx_turnover_quantiles(spark, sample))
     assert {row[:2]: row[2] for row in found} == {key: len(group) for key, group in groups.items()}
     for sector, month, n, *estimates in found:

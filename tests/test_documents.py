@@ -13,6 +13,7 @@ from tickerloom.plans.filings.extraction import (
     filing_noise_filter,
     filing_plain_text,
 )
+from tickerloom.plans.filings.structure import filing_sections, filing_xbrl_facts
 from tickerloom.plans.news.steps import article_paragraph_text
 
 
@@ -41,7 +42,14 @@ def test_filing_texts_equal_those_of_an_html_parser(spark, sample):
 
 
 def test_quick_noise_test_agrees_with_full_extraction(spark, make_lake):
-    noise = ["", "<p>1,200 (5%)</p>", "&#49;&nbsp;٣", "<!-- word", "<a b='>word'>$", "1\x1c<style>x"]
+    noise = [
+        "",
+        "<p>1,200 (5%)</p>",
+        "&#49;&nbsp;٣",
+        "<!-- word",
+        "<a b='>word'>$",
+        "1\x1c<style>x",
+    ]
     prose = ["<p>Sales</p><p>1,200</p>", "1 < 2", "1 & 2", "&#65;", "1&nbsp;" * 5000 + "x", "1 <b"]
     lake = lake_of(make_lake, noise + prose)
     verdicts = in_file_order(filing_plain_text(spark, lake), "is_noise")
@@ -54,7 +62,7 @@ def test_headers_take_the_first_match_in_the_raw_text(spark, make_lake):
     cases = {
         "<filed-as-of-date>202510319": ("AAA", "20251031"),
         "FILED AS OF DATE: 20251031": ("AAA", ""),
-        "FILED-AS-OF-DATE:1 FILED-AS-OF-DATE:99999999 FILED-AS-OF-DATE:20250101": ("AAA", "99999999"),
+        "FILED-AS-OF-DATE:%d " * 3 % (1, 99999999, 20250101): ("AAA", "99999999"),
         "<COMPANY-CONFORMED-NAME>\r\nNext: line\xa0\rmore": ("Next: line", ""),
         "COMPANY-CONFORMED-NAME: <b>": ("AAA", ""),
         "COMPANY-CONFORMED-NAME::<b>": (":", ""),
@@ -84,3 +92,42 @@ def test_recovery_mends_damage_and_names_it(spark, make_lake):
         ("intact", [], "Sound"),
         ("intact", [], ""),
     ]
+
+
+def test_sections_start_at_item_headings_only(spark, make_lake):
+    parts = ["Cover", "Item 1A. Risks, see Item 7. below or Item 2 Above", "ITEM 8.01 Other"]
+    filings = [rows.filing("a", "AAA", content=" ".join(parts)), rows.filing("b", "B", content="")]
+    found = filing_sections(spark, make_lake(stored_filings=filings))
+    assert values(found, "accession_number", "section_pos", "item", "text") == [
+        ("a", 0, None, parts[0]),
+        ("a", 1, "1A", parts[1]),
+        ("a", 2, "8.01", parts[2]),
+        ("b", 0, None, ""),
+    ]
+
+
+def test_sections_add_up_to_the_whole_text(spark, sample):
+    found = filing_sections(spark, sample).toPandas().sort_values("section_pos")
+    stored = run_sql(sample, "FROM stored_filings").to_pandas().set_index("accession_number")
+    assert dict(found.groupby("accession_number").text.agg(" ".join)) == dict(stored.content)
+    assert {"1", "1A", "8.01"} <= set(found["item"])
+
+
+def test_tagged_figures_are_scaled_and_signed(spark, make_lake):
+    def fact(attributes, shown):
+        return f"<ix:nonFraction {attributes}>{shown}</ix:nonFraction>"
+
+    body = [
+        fact('name="Sales" contextRef="FY" unitRef="usd" scale="6"', " <b>1,234.5</b>"),
+        f"<!-- {fact('name=Draft', 1)} --><ix:nonFraction name='Nil'/><p>9</p>",
+        fact("name='Loss' sign='-' format='ixt:num-comma-decimal' scale='-2'", "1.234,5").upper(),
+        fact("name='Loss' sign='-' format='ixt:num-comma-decimal' scale='-2'", "1.234,5"),
+        fact('name="Words"', "none"),
+        '<ix:nonFraction name="Cut">12',
+    ]
+    assert values(filing_xbrl_facts(spark, lake_of(make_lake, ["".join(body)]))) == [
+        (0, 0, "Sales", "FY", "usd", 1_234_500_000.0),
+        (0, 1, "LOSS", None, None, -12.345),
+        (0, 2, "Loss", None, None, -12.345),
+        (0, 3, "Words", None, None, None),
+    ]

@@ -51,7 +51,9 @@ def test_raw_ingest_equals_ingest_of_parsed_entries(spark, sample, make_lake):
     others = {name: run_sql(sample, f"FROM {name}").to_pylist() for name in names}
     parsed = make_lake(feed_entries=parsed_by_an_xml_parser(sample), **others)
     lake = Lake.open(spark, sample)
-    assert_same(rss_news_ingest(spark, lake), run_sql(parsed.landing, standalone_sql("news_ingest")))
+    assert_same(
+        rss_news_ingest(spark, lake), run_sql(parsed.landing, standalone_sql("news_ingest"))
+    )
     reasons = lake.table(rejects_of(NEWS)).read().select("reason").distinct()
     assert values(reasons) == [("cut_off",), ("unreadable",)]
 
@@ -70,12 +72,18 @@ def test_only_complete_items_outside_comments_and_cdata_count(spark, make_lake):
 def test_field_text(spark, make_lake):
     cases = {
         "<title/><title>second</title>": "",
-        "<m:title>a</m:title><image><title>b</title></image><titles/><title x='/'> c </title>": " c ",
-        "<title>R&D &amp;lt; &nbsp; &AMP; &#39;&#x1F600;&#0065;</title>": "R&D &lt; &nbsp; &AMP; '😀A",
-        "<title>&#0; &#xD800; &#99999999999; &#x; &#65</title>": "&#0; &#xD800; &#99999999999; &#x; &#65",
+        "<m:title>a</m:title><image><title>b</title></image><titles/><title x='/'> c </title>": (
+            " c "
+        ),
+        "<title>R&D &amp;lt; &nbsp; &AMP; &#39;&#x1F600;&#0065;</title>": (
+            "R&D &lt; &nbsp; &AMP; '😀A"
+        ),
+        "<title>&#0; &#xD800; &#99999999999; &#x; &#65</title>": (
+            "&#0; &#xD800; &#99999999999; &#x; &#65"
+        ),
         "<title>a<![CDATA[&amp;<!--]]>b<!-- c -->&lt;i&gt;</title>": "a&amp;<!--b<i>",
         "<title>a <b>b</b> < c</title>": "a b < c",
-        "<br><title>&#xFEFF;&quot;&apos;</title>": "﻿\"'",
+        "<br><title>&#xFEFF;&quot;&apos;</title>": "\ufeff\"'",
         "<!-- <title>no</title> --><Title>no</Title>": None,
         "<title>" + "long &amp; " * 50_000 + "</title>": "long & " * 50_000,
     }
@@ -85,7 +93,9 @@ def test_field_text(spark, make_lake):
 
 
 def test_lenient_reader_takes_atom_rdf_and_bad_nesting(spark, make_lake):
-    documents = [rows.document(n, text) for n, text in enumerate([ATOM, RDF, BADLY_NESTED, "<html>"])]
+    documents = [
+        rows.document(n, text) for n, text in enumerate([ATOM, RDF, BADLY_NESTED, "<html>"])
+    ]
     lake = make_lake(watchlist=rows.watchlist("AAA"), feed_documents=documents)
     atom = ("https://a.example/?a&b", "urn:1", "AAA up & away", "<p>1 &lt; 2</p>")
     assert values(any_format_feed_parse(spark, lake), "feed_format", "entry_pos", *FIELDS) == [

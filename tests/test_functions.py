@@ -39,7 +39,7 @@ def batches_of(pieces, empty=""):
 
 
 @in_batches
-@given(batches_of([*SPACES, "a", "é", "​", "᠎", "﻿", "😀"]))
+@given(batches_of([*SPACES, "a", "é", "\u200b", "\u180e", "\ufeff", "😀"]))
 def test_white_space_is_pythons(spark, texts):
     assert evaluate(spark, text.strip, texts) == [value.strip() for value in texts]
     collapsed = [" ".join(value.split()) for value in texts]
@@ -47,17 +47,19 @@ def test_white_space_is_pythons(spark, texts):
 
 
 @in_batches
-@given(batches_of([bytes([b]) for b in "aé€�😀".encode() + b"\xed\xa0\xc0\xf4\x90\xff"], b""))
+@given(batches_of([bytes([b]) for b in "aé€\ufffd😀".encode() + b"\xed\xa0\xc0\xf4\x90\xff"], b""))
 def test_decoding_drops_exactly_the_invalid_bytes(spark, samples):
-    samples = [*samples, b"a\xffb", "�".encode() + b"\xff"]
+    samples = [*samples, b"a\xffb", "\ufffd".encode() + b"\xff"]
     expected = [sample.decode("utf-8", "ignore") for sample in samples]
     assert evaluate(spark, text.decode_utf8, samples, "binary") == expected
 
 
 @in_batches
-@given(batches_of(["a", "B", "cd ", " ", "1", "é", "K", "İ", ", "]))
+@given(batches_of(["a", "B", "cd ", " ", "1", "é", "\u212a", "İ", ", "]))
 def test_phrases_are_runs_of_ascii_words(spark, texts):
-    for value, found in zip(texts, evaluate(spark, lambda x: text.phrases(x, 2), texts), strict=True):
+    for value, found in zip(
+        texts, evaluate(spark, lambda x: text.phrases(x, 2), texts), strict=True
+    ):
         words = [word.lower() for word in re.findall("[A-Za-z]+", value)]
         assert sorted(found) == sorted({" ".join(words[n : n + 2]) for n in range(len(words) - 1)})
 
@@ -72,7 +74,9 @@ def test_markup_is_read_as_an_html_parser_reads_it(spark, pages):
 @in_batches
 @given(
     st.lists(
-        st.tuples(st.datetimes(datetime(1200, 1, 1), datetime(9000, 1, 1)), st.integers(-1080, 1080)),
+        st.tuples(
+            st.datetimes(datetime(1200, 1, 1), datetime(9000, 1, 1)), st.integers(-1080, 1080)
+        ),
         min_size=50,
         max_size=50,
     )
@@ -115,7 +119,9 @@ def test_only_well_formed_json_objects_have_members(spark):
     sound = {
         " {} ": "{}",
         '{"a":1,"a":"x","A":{"b":1,"b":2}}': '{"A":"object","a":"string"}',
-        '{"a":null,"b":true,"c":1e400,"d":[]}': '{"a":"null","b":"boolean","c":"number","d":"array"}',
+        '{"a":null,"b":true,"c":1e400,"d":[]}': (
+            '{"a":"null","b":"boolean","c":"number","d":"array"}'
+        ),
     }
     assert_maps(spark, types, dict.fromkeys(broken) | sound)
 
@@ -142,7 +148,7 @@ def test_filing_markup_edge_cases(spark):
         "a<script src='x'/>b<scripture>c": "a b c",
         "<td title=it's>a</td> it's &lt;b&gt;": "a it's <b>",
         "x <y": "x <y",
-        "a&#" + "9" * 5000 + ";b&#" + "0" * 5000 + "65;": "a�bA",
+        "a&#" + "9" * 5000 + ";b&#" + "0" * 5000 + "65;": "a\ufffdbA",
     }
     assert_maps(spark, markup.plain_text, cases)
 
@@ -173,5 +179,7 @@ def test_sanitising_keeps_formatting_and_nothing_active(spark):
 
 def test_misread_utf8_is_repaired_and_sound_text_is_not(spark):
     sound = ["Börse “up” 5 €", "naïve café…", "„Fuß“", "SÃO", "“CAFÉ”", "日本"]
-    misread = {"Börse – 5 €".encode().decode(codec): "Börse – 5 €" for codec in ("cp1252", "latin-1")}
+    misread = {
+        "Börse – 5 €".encode().decode(codec): "Börse – 5 €" for codec in ("cp1252", "latin-1")
+    }
     assert_maps(spark, repair.repair_encoding, {value: value for value in sound} | misread)

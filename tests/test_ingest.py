@@ -30,7 +30,7 @@ from tickerloom.plans.catalog import standalone_sql
 from tickerloom.plans.loads import tables
 from tickerloom.plans.loads.health import store_validation
 from tickerloom.plans.news.upkeep import news_content_repair
-from tickerloom.plans.prices.history import price_archive_merge
+from tickerloom.plans.prices.history import price_archive_merge, split_adjusted_bars
 from tickerloom.schemas import FILINGS, NEWS, STOCKS
 from tickerloom.store.files import Folder
 
@@ -60,7 +60,11 @@ def test_stock_rules_rejects_and_rerun(make_lake):
             ("abc", None, 9.5, "yfinance", ["2024-06-03", "2025-06-02"], [100, 7]),
         ]
         rejects = values(lake.table(rejects_of(STOCKS)).read(), "fetch_id", "reason", "raw")
-        assert [row[:2] for row in rejects] == [(2, "bad_volume"), (3, "bad_type"), (4, "no_identity")]
+        assert [row[:2] for row in rejects] == [
+            (2, "bad_volume"),
+            (3, "bad_type"),
+            (4, "no_identity"),
+        ]
         assert json.loads(rejects[1][2])["forwardPE"] == "N/A"
     assert values(summaries(lake), "version", "total_saved") == [(1, 4), (2, 4)]
 
@@ -71,7 +75,9 @@ def test_news_is_capped_then_filtered_then_deduplicated(spark, make_lake):
         stored_news=[rows.article("stored", ["OLD"])],
         feed_entries=[
             rows.entry(1, 0, "shared", "\t\xa0", feed_ticker="AAA"),
-            rows.entry(1, 1, "shared", " Markets rise ", feed_ticker="AAA", summary=" ", published=" "),
+            rows.entry(
+                1, 1, "shared", " Markets rise ", feed_ticker="AAA", summary=" ", published=" "
+            ),
             rows.entry(1, 2, "over the cap", "Late", feed_ticker="AAA"),
             rows.entry(0, 0, "shared", "Markets rise", feed_ticker="BBB"),
             rows.entry(0, 1, "stored", "New title", feed_ticker="BBB"),
@@ -206,6 +212,13 @@ def test_merging_the_same_bars_again_changes_no_price(spark, make_lake):
     assert values(second, "action", "close") == [("kept", 1), ("replaced", 10), ("replaced", None)]
 
 
+def test_days_from_before_a_split_was_known_are_adjusted(spark, make_lake):
+    older = [rows.bar(1, "AAA", day, 30.0) for day in ("2025-05-01", "2025-05-02")]
+    newer = [rows.bar(2, "AAA", "2025-05-02"), rows.bar(2, "AAA", "2025-05-03", stock_splits=3.0)]
+    adjusted = split_adjusted_bars(spark, make_lake(price_bars=older + newer))
+    assert values(adjusted, "close", "volume") == [(10, 100), (10, 100), (10, 300)]
+
+
 def test_second_repair_changes_nothing(spark, make_lake):
     lake = make_lake(
         stored_news=[rows.article("a", [], content=""), rows.article("b", [], content=" ")],

@@ -49,7 +49,9 @@ def test_keyless_table_keeps_equal_rows(spark, tmp_path):
 
 
 def test_conform_casts_defaults_and_gives_reasons(spark):
-    spec = TableSpec("t", "id string NOT NULL, n bigint, x double, tag string", defaults={"tag": "'-'"})
+    spec = TableSpec(
+        "t", "id string NOT NULL, n bigint, x double, tag string", defaults={"tag": "'-'"}
+    )
     given = [("a", 12.0, "1.5"), ("b", 1.5, None), ("c", None, "N/A"), (None, None, None)]
     checked = conform(frame(spark, given, "id string, n double, x string"), spec)
     assert values(accepted(checked)) == [("a", 12, 1.5, "-")]
@@ -61,7 +63,11 @@ def test_conform_casts_defaults_and_gives_reasons(spark):
 
 
 def test_conform_stamps_rows_without_a_time_in_utc(spark):
-    bare = frame(spark, [("u", "t", "", "s")], "url string, title string, published_at string, source_name string")
+    bare = frame(
+        spark,
+        [("u", "t", "", "s")],
+        "url string, title string, published_at string, source_name string",
+    )
     (row,) = accepted(conform(bare, NEWS)).collect()
     assert (row.content, row.tickers_mentioned) == (None, [])
     assert abs(datetime.now(UTC).replace(tzinfo=None) - row.fetched_at) < timedelta(minutes=5)
@@ -80,7 +86,9 @@ def test_failed_write_leaves_the_previous_table(spark, tmp_path, mode):
         return Table(spark, spec_of(mode), str(tmp_path))
 
     table().merge(frame(spark, [("x", 1, 0)], COLUMNS))
-    doomed = spark.range(8).selectExpr("'x' a", "int(id) b", "if(id = 7, raise_error('lost'), 1) value")
+    doomed = spark.range(8).selectExpr(
+        "'x' a", "int(id) b", "if(id = 7, raise_error('lost'), 1) value"
+    )
     with pytest.raises(PySparkException):
         table().merge(doomed)
     assert values(table().read()) == [("x", 1, 0)]

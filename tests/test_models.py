@@ -59,7 +59,10 @@ def test_sector_model_ignores_letter_case_and_test_labels(spark, make_lake):
         rows.stock("D", sector="Mining", business_summary=""),
     ]
     found = sector_from_summary(spark, make_lake(stored_stocks=stocks)).where("split != 'train'")
-    assert values(found, "split", "predicted_sector") == [("test", "Mining"), ("unlabelled", "Banking")]
+    assert values(found, "split", "predicted_sector") == [
+        ("test", "Mining"),
+        ("unlabelled", "Banking"),
+    ]
 
 
 def test_buy_rating_is_predicted_for_held_out_stocks(spark, many_stocks):
@@ -75,7 +78,8 @@ def test_models_answer_when_there_is_nothing_to_learn(spark, make_lake):
     lake = make_lake(stored_stocks=[*stocks, rows.stock("E", beta=math.nan, business_summary="1")])
     assert values(rating_from_fundamentals(spark, lake), "buy_probability") == [(0.8,)] * 4
     assert values(sector_from_summary(spark, lake)) == [("E", "unlabelled", None, None)]
-    assert values(fundamental_peer_clusters(spark, lake), "cluster_size", "distance") == [(3, 0)] * 3
+    clusters = fundamental_peer_clusters(spark, lake)
+    assert values(clusters, "cluster_size", "distance") == [(3, 0)] * 3
     assert return_factors(spark, lake).isEmpty() and filing_topics(spark, lake).isEmpty()
 
 
@@ -83,7 +87,8 @@ def test_clusters_are_tight_and_settled(spark, sample):
     stocks = run_sql(sample, f"SELECT ticker, {', '.join(PEER_MEASURES)} FROM stored_stocks")
     points = stocks.to_pandas().set_index("ticker").replace([np.inf, -np.inf], np.nan).dropna()
     points = (points - points.mean()) / points.std(ddof=0)
-    found = fundamental_peer_clusters(spark, sample).toPandas().set_index("ticker").loc[points.index]
+    found = fundamental_peer_clusters(spark, sample).toPandas().set_index("ticker")
+    found = found.loc[points.index]
     groups = points.groupby(found.cluster)
     own = np.linalg.norm(points - groups.transform("mean"), axis=1)
     nearest = np.linalg.norm(points.to_numpy()[:, None] - groups.mean().to_numpy(), axis=2).min(1)
@@ -111,7 +116,10 @@ def test_volatility_forecast_beats_the_mean(spark, sample, sample_returns):
     is_test = sample_returns.trade_date >= sorted(set(sample_returns.trade_date))[-20]
     before, during = (sample_returns[m].groupby("ticker").daily_return for m in (~is_test, is_test))
     expected = pd.DataFrame(
-        {"past_volatility": before.apply(lambda r: r.tail(20).std()), "actual_volatility": during.std()}
+        {
+            "past_volatility": before.apply(lambda r: r.tail(20).std()),
+            "actual_volatility": during.std(),
+        }
     )[(before.size() >= 60) & (during.size() >= 15)]
     found = volatility_forecast(spark, sample).toPandas().set_index("ticker").sort_index()
     pd.testing.assert_frame_equal(found[expected.columns], expected, rtol=1e-9)
@@ -127,7 +135,9 @@ def test_volatility_forecast_does_not_see_the_test_days(spark, make_lake):
             for t in range(6)
             for n, swing in enumerate([1] * 130 + [late_swing] * 20)
         ]
-        return dict(values(volatility_forecast(spark, make_lake(price_bars=bars)), "ticker", "forecast"))
+        return dict(
+            values(volatility_forecast(spark, make_lake(price_bars=bars)), "ticker", "forecast")
+        )
 
     calm = forecasts(1)
     assert len(calm) == 6 and 0 <= calm["T0"] < calm["T1"] < calm["T5"]
@@ -135,8 +145,8 @@ def test_volatility_forecast_does_not_see_the_test_days(spark, make_lake):
 
 
 def test_factors_are_the_leading_singular_vectors(spark, sample, sample_returns):
-    matrix = sample_returns.pivot(index="ticker", columns="trade_date", values="daily_return").fillna(0)
-    _, singular, directions = np.linalg.svd(matrix.to_numpy())
+    matrix = sample_returns.pivot(index="ticker", columns="trade_date", values="daily_return")
+    _, singular, directions = np.linalg.svd(matrix.fillna(0).to_numpy())
     found = return_factors(spark, sample).toPandas()
     weights = found.pivot(index="factor", columns="trade_date", values="weight")[matrix.columns]
     assert np.abs(weights.to_numpy() @ directions[:3].T) == pytest.approx(np.eye(3), abs=1e-6)
@@ -153,9 +163,13 @@ def test_wide_matrices_are_solved_without_their_gram_matrix(spark):
 
 def test_topics_separate_two_vocabularies(spark, make_lake):
     chance = random.Random(9)
-    themes = {stem: [stem + letter * 2 for letter in "abcdefghijklmnop"] for stem in ("ore", "loan")}
+    themes = {
+        stem: [stem + letter * 2 for letter in "abcdefghijklmnop"] for stem in ("ore", "loan")
+    }
     filings = [
-        rows.filing(f"{stem}{n}", stem, content="The board " + " ".join(chance.sample(words, 6) * 4))
+        rows.filing(
+            f"{stem}{n}", stem, content="The board " + " ".join(chance.sample(words, 6) * 4)
+        )
         for stem, words in themes.items()
         for n in range(40)
     ]
@@ -164,4 +178,8 @@ def test_topics_separate_two_vocabularies(spark, make_lake):
     assert found.groupby("accession_number").weight.sum().to_numpy() == pytest.approx(np.ones(81))
     leading = found[found.weight > 0.8]
     assert len(leading) == 80
-    assert all(term.startswith(row.ticker) for row in leading.itertuples() for term in row.topic_terms.split())
+    assert all(
+        term.startswith(row.ticker)
+        for row in leading.itertuples()
+        for term in row.topic_terms.split()
+    )

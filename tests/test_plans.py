@@ -48,7 +48,9 @@ def test_plan_has_no_forced_broadcast_no_product_and_no_python(large_plan, name)
     assert "Scan" in operators and not re.search("Broadcast|Cartesian|Python|Pandas", operators)
 
 
-@pytest.mark.parametrize("name", ["news_ticker_matches", "recent_news_per_ticker", "filings_latest_n"])
+@pytest.mark.parametrize(
+    "name", ["news_ticker_matches", "recent_news_per_ticker", "filings_latest_n"]
+)
 def test_leading_rows_are_picked_before_the_shuffle(large_plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", large_plan(name))
 
@@ -110,7 +112,8 @@ def test_only_scans_of_few_files_are_spread(spark, sample):
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert spark.sparkContext.getCheckpointDir().removeprefix("file:") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:") in file
 
 
 def test_cluster_without_a_shared_folder_is_refused():

@@ -87,9 +87,17 @@ def test_missing_tree_gives_no_rows(spark, tmp_path):
 
 
 def test_ticker_config_keeps_symbols_as_typed(spark, tmp_path):
-    configs = {"full": "tickers:\n  - ON\n  - 0700\n  - on\n", "bare": "tickers:", "bad": "tickers: A"}
+    configs = {
+        "full": "tickers:\n  - ON\n  - 0700\n  - on\n",
+        "bare": "tickers:",
+        "bad": "tickers: A",
+    }
     write_files(tmp_path, configs)
-    assert values(read_ticker_config(spark, tmp_path / "full")) == [(0, "ON"), (1, "0700"), (2, "on")]
+    assert values(read_ticker_config(spark, tmp_path / "full")) == [
+        (0, "ON"),
+        (1, "0700"),
+        (2, "on"),
+    ]
     assert read_ticker_config(spark, tmp_path / "bare").count() == 0
     with pytest.raises(ValueError, match="list of symbols"):
         read_ticker_config(spark, tmp_path / "bad")
@@ -110,7 +118,14 @@ def test_command_line_fills_all_tables_from_raw_downloads(spark, tmp_path, capsy
     )
     rows.land(landing, "feeds", rows.FEEDS)
     lake = Lake(spark, landing, str(tmp_path / "warehouse"))
-    places = ["--landing", landing, "--warehouse", lake.warehouse, "--config", f"{landing}/tickers.yaml"]
+    places = [
+        "--landing",
+        landing,
+        "--warehouse",
+        lake.warehouse,
+        "--config",
+        f"{landing}/tickers.yaml",
+    ]
 
     main(["ingest", *places, "--sources", "Stock", "RSS", "SEC", "--feeds", "rss"])
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]

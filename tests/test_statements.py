@@ -1,4 +1,6 @@
-"""Every job against the SQL that states its result."""
+"""Every job against the SQL that states its result, on generated and on awkward tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,12 +13,23 @@ STATED = sorted(jobs().keys() & statements().keys())
 
 
 @pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_landing(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def comparisons(request, spark, sample, tmp_path_factory):
+    """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
+    awkward = write_landing(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    folders = {"generated": sample, "awkward": awkward}
+
+    def compare(landing, name):
+        expected = run_sql(folders[landing], standalone_sql(name))
+        assert expected.num_rows > 0
+        assert_same(jobs()[name](spark, folders[landing]), expected)
+
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case.id: pool.submit(compare, **case.params) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("landing", ["generated", "awkward"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_statement(spark, awkward, name):
-    expected = run_sql(awkward, standalone_sql(name))
-    assert expected.num_rows > 0
-    assert_same(jobs()[name](spark, awkward), expected)
+def test_job_agrees_with_its_statement(comparisons, name, landing):
+    comparisons[f"{name}-{landing}"].result()

@@ -39,7 +39,11 @@ def test_late_payload_never_overwrites_a_newer_one(make_lake):
         price_bars=[rows.bar(5, "AAA", "2025-06-03"), rows.bar(4, "AAA", "2025-06-02")],
     )
     run_stream(lake, "stocks")
-    late = [rows.quote(4, "AAA", at(3)), rows.quote(9, "AAA", at(2)), rows.payload(6, "AAA", "{", at(9))]
+    late = [
+        rows.quote(4, "AAA", at(3)),
+        rows.quote(9, "AAA", at(2)),
+        rows.payload(6, "AAA", "{", at(9)),
+    ]
     land(lake.landing, "quote_payloads", [*late, rows.quote(2, "BBB", shortName="second")])
     stocks = values(run_stream(lake, "stocks"), "company_name", "price_history.date")
     assert stocks == [("newest", ["2025-06-03"]), ("second", [])]
@@ -50,9 +54,12 @@ def test_replayed_news_batch_adds_no_rows_and_no_summary(make_lake, run_with_cra
     first_run = [rows.entry(1, 0, "u", "BBB first")]
     lake = make_lake(watchlist=rows.watchlist("AAA", "BBB"), feed_entries=first_run)
     assert run_with_crash(lake, "news").count() == 1
-    second_run = [rows.entry(2, n, url, "AAA later", fetched_at=at(3)) for n, url in enumerate("uv")]
+    second_run = [
+        rows.entry(2, n, url, "AAA later", fetched_at=at(3)) for n, url in enumerate("uv")
+    ]
     land(lake.landing, "feed_entries", first_run + second_run)
-    assert values(run_stream(lake, "news"), "url", "title") == [("u", "BBB first"), ("v", "AAA later")]
+    stored = values(run_stream(lake, "news"), "url", "title")
+    assert stored == [("u", "BBB first"), ("v", "AAA later")]
     assert values(summaries(lake), "total_saved") == [(1,), (1,)]
 
 
@@ -60,7 +67,9 @@ def test_filing_is_stored_by_the_first_run_that_yields_text(make_lake):
     first_run = [rows.file(1, "AAA/10-K/k/a.htm", "First"), rows.file(2, "AAA/8-K/e/a.htm", "123")]
     lake = make_lake(watchlist=rows.watchlist("AAA"), filing_files=first_run)
     run_stream(lake, "filings")
-    again = [rows.file(f["file_id"] + 2, f["file_path"], "Again", fetched_at=at(3)) for f in first_run]
+    again = [
+        rows.file(f["file_id"] + 2, f["file_path"], "Again", fetched_at=at(3)) for f in first_run
+    ]
     land(lake.landing, "filing_files", again)
     stored = values(run_stream(lake, "filings"), "accession_number", "content")
     assert stored == [("e", "Again"), ("k", "First")]
@@ -82,7 +91,9 @@ def test_late_article_joins_two_bursts(make_lake, run_with_crash):
     def story(hours, outlet="Wire"):
         return rows.article(str(hours), ["AAA", "AAA"], fetched_at=at(2, hours), source_name=outlet)
 
-    lake = make_lake(watchlist=rows.watchlist("AAA"), stored_news=[story(1), story(25), story(37.01)])
+    lake = make_lake(
+        watchlist=rows.watchlist("AAA"), stored_news=[story(1), story(25), story(37.01)]
+    )
     assert run_stream(lake, "news_bursts").count() == 3
     land(lake.landing, "stored_news", [story(13, "Daily"), story(0), story(25)])
     assert values(run_with_crash(lake, "news_bursts")) == [

@@ -93,8 +93,8 @@ def _ingest(options: argparse.Namespace) -> None:
     registry = Registry().register(
         news[options.feeds], filings_source(options.filings_per_form), OFFICERS, CORPORATE_ACTIONS
     )
-    daily = options.daily or options.until is not None
-    for summary in ingest(_lake(options), options.sources, registry, daily=daily, until=options.until):
+    lake, daily = _lake(options), options.daily or options.until is not None
+    for summary in ingest(lake, options.sources, registry, daily=daily, until=options.until):
         print(json.dumps(asdict(summary), default=str))
 
 

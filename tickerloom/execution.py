@@ -10,30 +10,35 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.store.files import hadoop_path
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder that `spark.checkpoint.dir` points to.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may have no checkpoint folder; it then gets a temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tickerloom-"))
-    return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into the shared scratch folder and return a scan of the result.
+    """Compute `rows` once into a new scratch folder, which lasts until the application ends.
 
     The files outlive any executor, the lineage ends at them, and later joins are planned from
-    their real size instead of an estimate. The scan belongs to `spark` if one is given.
+    their real size instead of an estimate. The returned scan belongs to `spark` if one is given.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    file_system, written_here = hadoop_path(spark, folder)
+    file_system.deleteOnExit(written_here)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

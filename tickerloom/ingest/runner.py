@@ -100,9 +100,10 @@ def apply_daily_runs(lake: Lake, source: Source, until: date | None = None) -> l
     return finished
 
 
-def landed_days(rows: DataFrame) -> list[date]:
-    """The runs that landed rows belong to, oldest first."""
-    return sorted(row.run_day for row in rows.select(run_day()).distinct().collect())
+def landed_days(*tables: DataFrame) -> list[date]:
+    """The runs that the rows of landed tables belong to, oldest first."""
+    days = reduce(DataFrame.union, (rows.select(run_day()) for rows in tables))
+    return sorted(row.run_day for row in days.distinct().collect())
 
 
 def summaries(lake: Lake, tables: Sequence[TableSpec] = (STOCKS, NEWS, FILINGS)) -> DataFrame:

@@ -1 +1 @@
-"""Models fitted with Spark ML. Each also gives a usable answer when there is too little to learn."""
+"""Models fitted with Spark ML. Each also answers when there is too little to learn."""

@@ -30,13 +30,12 @@ def with_split(rows: DataFrame, label: str, held_out: Column) -> DataFrame:
     return rows.withColumn("split", split)
 
 
-def with_term_features(rows: DataFrame, terms: Column) -> DataFrame:
-    """Add `features`: which of the training rows' terms each row holds."""
-    # Every row also holds the empty term, so that the vocabulary is never empty.
+def with_term_features(rows: DataFrame, terms: Column, min_rows: int = 1) -> DataFrame:
+    """Add `features`: which terms each row holds, of those found in `min_rows` training rows."""
+    # Every row also holds the empty term, so that a vocabulary of rare terms is not left empty.
     rows = rows.withColumn("_terms", F.array_append(terms, ""))
-    vectorizer = CountVectorizer(
-        inputCol="_terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    )
+    vectorizer = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=min_rows, binary=True)
+    vectorizer = vectorizer.setInputCol("_terms").setOutputCol("features")
     return vectorizer.fit(rows.where(_IS_TRAIN)).transform(rows).drop("_terms")
 
 
@@ -56,17 +55,17 @@ def with_scaled_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
 
-def with_probability(rows: DataFrame, label: str, name: str, penalty: float = 0.005) -> DataFrame:
+def with_probability(rows: DataFrame, label: str, name: str, penalty: float) -> DataFrame:
     """Add the probability that the boolean `label` is true, by logistic regression on `features`.
 
-    Unless both outcomes occur in training, every row gets their smoothed overall rate.
+    Without features, or unless both outcomes occur in training, every row gets the smoothed rate.
     """
     train = rows.where(_IS_TRAIN).select("features", F.col(label).cast("double").alias("label"))
     total, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives in (0, total):
+    if positives in (0, total) or not train.first().features.size:
         return rows.withColumn(name, F.lit((positives + 1) / (total + 2)))
-    model = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(train)
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    scored = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(train).transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def with_predicted_class(rows: DataFrame, label: str, name: str) -> DataFrame:

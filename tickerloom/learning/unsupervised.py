@@ -31,7 +31,8 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], clusters: int) -> Dat
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(columns, found, strict=True)
     ]
-    points = rows.withColumn("point", F.array(*point)).withColumn("features", array_to_vector("point"))
+    points = rows.withColumn("point", F.array(*point))
+    points = points.withColumn("features", array_to_vector("point"))
     if count:
         # The block solver fails when there are fewer distinct points than clusters.
         k_means = KMeans(k=clusters, seed=_SEED, maxIter=100, tol=0.01, solver="row")

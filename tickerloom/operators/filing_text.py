@@ -102,4 +102,5 @@ def as_filings(
 
 
 def _header_value(label: str, value: str) -> Column:
-    return F.regexp_extract("raw_text", f"(?i){re.escape(label)}[:>{WHITESPACE_CLASS}]+({value})", 1)
+    pattern = f"(?i){re.escape(label)}[:>{WHITESPACE_CLASS}]+({value})"
+    return F.regexp_extract("raw_text", pattern, 1)

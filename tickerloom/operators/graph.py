@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerloom.execution import materialize
 from tickerloom.operators.joins import lookup
 
-_RANK_STEPS_PER_PASS = 12
+_RANK_STEPS_PER_PASS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def any_feed_entries(documents: DataFrame) -> DataFrame:
     )
     fields = F.transform(F.regexp_extract_all("entry", F.lit(_FIELD), 0), _split_field)
     entries = with_column_once(entries, "fields", F.transform(fields, _read_field))
-    about = xml.element_text(_attribute(F.col("entry"), "rdf:about"))
+    about = xml.element_text(xml.attribute(F.col("entry"), "rdf:about"))
     return entries.select(
         "fetch_id",
         "entry_pos",
@@ -71,11 +71,6 @@ def _feed_format(text: Column) -> Column:
     return F.when(root == "feed", "atom").when(root == "", "unknown").otherwise(root)
 
 
-def _attribute(element: Column, name: str) -> Column:
-    """An attribute of the element's start tag; '' if it has none."""
-    return F.regexp_extract(element, rf"""(?is)\A<[^>]*?\s{name}\s*=\s*(["'])(.*?)\1""", 2)
-
-
 def _split_field(element: Column) -> Column:
     return F.struct(
         element.alias("element"),
@@ -87,7 +82,8 @@ def _split_field(element: Column) -> Column:
 def _read_field(field: Column) -> Column:
     """A field's `name` and `value`, minding the places where Atom keeps the value elsewhere."""
     element, name, content = field["element"], field["name"], field["content"]
-    alternate = F.when(_attribute(element, "rel").isin("", "alternate"), _attribute(element, "href"))
+    is_alternate = xml.attribute(element, "rel").isin("", "alternate")
+    alternate = F.when(is_alternate, xml.attribute(element, "href"))
     nested_title = F.regexp_extract(content, rf"(?is)<{_OWN}title\b[^>]*+>(.*?)</", 1)
     source = (
         F.when(name == "link", first_filled(alternate, content))

@@ -99,7 +99,7 @@ def fundamentals(payloads: DataFrame) -> DataFrame:
 
 
 def watched_quotes(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The parsed fetches of watched tickers. A company without a name goes by its spelling there."""
+    """The parsed fetches of watched tickers. A nameless company goes by the symbol as typed."""
     parsed = lookup(parse_quotes(distinct_fetches(payloads)), symbols, "ticker")
     return parsed.withColumn("company_name", F.coalesce("company_name", "spelling"))
 

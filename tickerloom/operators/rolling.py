@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.bars import ticker_timeline
@@ -20,18 +20,15 @@ def with_moving_averages(closes: DataFrame, lengths: Sequence[int]) -> DataFrame
     Sums of 10 closes are added up to sums of 100, and so on, and each length is put together from
     these by its digits. Unlike differences of a running total, this loses no precision.
     """
-    timeline = ticker_timeline()
     places = len(str(max(lengths)))
     rows = closes.withColumn("_sum_1", F.col("close"))
     for span in (10**place for place in range(places - 1)):
-        parts = (F.lag(f"_sum_{span}", n * span).over(timeline) for n in range(10))
-        rows = rows.withColumn(f"_sum_{10 * span}", reduce(add, parts))
+        rows = rows.withColumn(f"_sum_{10 * span}", _joined_sums([span] * 10))
 
     averages = []
     for length in lengths:
         spans = [10**place for place in range(places) for _ in range(length // 10**place % 10)]
-        parts = (F.lag(f"_sum_{span}", sum(spans[:n])).over(timeline) for n, span in enumerate(spans))
-        averages.append((reduce(add, parts) / length).alias(f"average_{length}"))
+        averages.append((_joined_sums(spans) / length).alias(f"average_{length}"))
     return rows.select(*closes.columns, *averages)
 
 
@@ -49,7 +46,8 @@ def with_trailing_range(closes: DataFrame, days: int, high: str, low: str) -> Da
     shadow = F.when(F.col("_shadow") == 1, F.col("close"))
     return (
         closes.withColumn("_shadow", F.explode(F.lit([0, 1])))
-        .withColumns({"_block": F.floor(day / days) + F.col("_shadow"), "_offset": F.pmod(day, days)})
+        .withColumn("_block", F.floor(day / days) + F.col("_shadow"))
+        .withColumn("_offset", F.pmod(day, days))
         .withColumns({"_high": F.max(shadow).over(beyond), "_low": F.min(shadow).over(beyond)})
         .where("_shadow = 0")
         .select(
@@ -58,3 +56,10 @@ def with_trailing_range(closes: DataFrame, days: int, high: str, low: str) -> Da
             F.least("_low", F.min("close").over(up_to)).alias(low),
         )
     )
+
+
+def _joined_sums(spans: Sequence[int]) -> Column:
+    """The sum over adjacent stretches of these lengths, counted back from the current row."""
+    timeline = ticker_timeline()
+    parts = (F.lag(f"_sum_{span}", sum(spans[:n])).over(timeline) for n, span in enumerate(spans))
+    return reduce(add, parts)

@@ -30,7 +30,8 @@ def whitespace_collapse(spark: SparkSession, data: Data) -> DataFrame:
 
 def filing_noise_filter(spark: SparkSession, data: Data) -> DataFrame:
     """Keep the documents that hold more than figures."""
-    return filing_text.with_noise_flag(_raw_texts(spark, data)).where("NOT is_noise").drop("is_noise")
+    flagged = filing_text.with_noise_flag(_raw_texts(spark, data))
+    return flagged.where("NOT is_noise").drop("is_noise")
 
 
 def filing_plain_text(
@@ -50,8 +51,8 @@ def content_truncate(
     spark: SparkSession, data: Data, max_characters: int = MAX_CHARACTERS
 ) -> DataFrame:
     """Hold the stored filings' texts to a size limit, for export to a store that has one."""
-    content = F.col("content")
-    return Lake.open(spark, data).filings().select(
+    stored, content = Lake.open(spark, data).filings(), F.col("content")
+    return stored.select(
         "accession_number",
         filing_text.truncate(content, max_characters).alias("content"),
         filing_text.is_too_long(content, max_characters).alias("truncated"),

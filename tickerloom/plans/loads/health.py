@@ -1,10 +1,11 @@
-"""The state of the watchlist and of the three tables."""
+"""The state of the watchlist, the crawl and the three tables."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import run_day
 from tickerloom.lake import Data, Lake
 from tickerloom.operators.conform import check_schema
 from tickerloom.operators.mentions import mentions
@@ -66,6 +67,23 @@ def watchlist_coverage(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def page_fetch_health(spark: SparkSession, data: Data) -> DataFrame:
+    """Count per run and host how page requests ended, to spot sites that block or time out."""
+    host = F.lower(F.regexp_extract("url", r"\A[A-Za-z]+://([^/?#]*)", 1)).alias("host")
+    return (
+        Lake.open(spark, data)
+        .read("article_pages")
+        .groupBy(run_day(), host)
+        .agg(
+            F.count("*").alias("requests"),
+            F.expr("count_if(http_status BETWEEN 400 AND 499) AS refused"),
+            F.expr("count_if(http_status >= 500) AS server_errors"),
+            F.expr("count_if(http_status IS NULL) AS timeouts"),
+            F.expr("count_if(http_status < 400) / count(*) AS success_rate"),
+        )
+    )
+
+
 def store_validation(spark: SparkSession, data: Data) -> DataFrame:
     """List each stored row once per check that it fails.
 
@@ -79,7 +97,8 @@ def store_validation(spark: SparkSession, data: Data) -> DataFrame:
 def _problems(lake: Lake, spec: TableSpec) -> DataFrame:
     rows = lake.table(spec).read()
     files = rows.inputFiles()
-    check_schema((lake.spark.read.parquet(*files, mergeSchema=True) if files else rows).schema, spec)
+    as_written = lake.spark.read.parquet(*files, mergeSchema=True) if files else rows
+    check_schema(as_written.schema, spec)
 
     (key,) = spec.keys
     checks = ", ".join(f"if({test}, '{name}', NULL)" for name, test in PROBLEMS[spec.name].items())

@@ -37,7 +37,8 @@ def existing_key_split(spark: SparkSession, data: Data) -> DataFrame:
 def ingest_run_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Count per source what a run would be offered and would save."""
     lake = Lake.open(spark, data)
-    totals = merge_preview(spark, lake).groupBy("source").agg(
+    offers = merge_preview(spark, lake)
+    totals = offers.groupBy("source").agg(
         F.count("*").alias("offered"), F.expr("count_if(action != 'skip') AS total_saved")
     )
     sources = (

@@ -74,9 +74,10 @@ def headline_symbols(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def feeds_priority_union(spark: SparkSession, data: Data) -> DataFrame:
-    """Pair tickers with the entries of both kinds of feed, beside the order that settles repeats."""
+    """Pair tickers with the entries of both kinds of feed, with the order that settles repeats."""
     lake = Lake.open(spark, data)
-    pairs = articles.ticker_entry_pairs(lake.read("feed_entries"), lake.read("feeds"), lake.symbols())
+    entries = lake.read("feed_entries")
+    pairs = articles.ticker_entry_pairs(entries, lake.read("feeds"), lake.symbols())
     return pairs.select("ticker", "url", *articles.FEED_ORDER).distinct()
 
 

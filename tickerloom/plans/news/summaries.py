@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.execution import materialize
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import bloom
 from tickerloom.operators.articles import with_url
@@ -13,7 +14,7 @@ from tickerloom.schemas import TableSpec
 
 SEEN_URLS = TableSpec("seen_urls", bloom.BLOOM_COLUMNS, keys=("block",))
 
-# Tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 _MERGE_GROUPS = 64
 
 
@@ -23,19 +24,19 @@ def approx_frequent_symbols(spark: SparkSession, data: Data, share: float = 0.00
     Counts are off by under a tenth of `share` times all mentions. So no such tag is missed, and
     none appears that has less than four fifths of that share.
     """
-    # A frequent-items sketch that tracks m items errs by at most about 2.7 / m of the total.
-    tracked = math.ceil(30 / share)
-    sketch = (
+    # A frequent-items sketch that tracks m items errs by at most about 5.3 / m of what it saw.
+    tracked = math.ceil(60 / share)
+    sketches = materialize(
         mentions(Lake.open(spark, data).news())
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(ticker, {tracked}) AS part"), F.count("*").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(part, {tracked}) AS whole"), F.sum("n").alias("total"))
+        .agg(F.expr(f"approx_top_k(ticker, {tracked}, {tracked}) AS top"), F.count("*").alias("n"))
     )
     return (
-        sketch.selectExpr("total", f"inline(approx_top_k_estimate(whole, {tracked}))")
-        .where(F.col("count") >= 0.9 * share * F.col("total"))
-        .selectExpr("item AS tag", "count AS mentions")
+        sketches.selectExpr("inline(top) AS (tag, estimate)")
+        .groupBy("tag")
+        .agg(F.sum("estimate").alias("mentions"))
+        .where(F.col("mentions") >= 0.9 * share * sketches.agg(F.sum("n")).scalar())
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize, spread
 from tickerloom.functions.dates import leading_date
-from tickerloom.functions.numbers import is_finite
+from tickerloom.functions.numbers import is_finite, is_positive
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import bars
 from tickerloom.operators.joins import lookup
@@ -28,7 +28,8 @@ def price_bars_normalize(spark: SparkSession, data: Data) -> DataFrame:
 
 def price_trailing_year(spark: SparkSession, data: Data) -> DataFrame:
     """Keep the usable bars of the twelve months up to their fetch."""
-    return price_bars_normalize(spark, data).where(bars.in_trailing_year("trade_date", "fetched_at"))
+    usable = price_bars_normalize(spark, data)
+    return usable.where(bars.in_trailing_year("trade_date", "fetched_at"))
 
 
 def price_history_nest(spark: SparkSession, data: Data) -> DataFrame:
@@ -43,6 +44,33 @@ def daily_bars_load(spark: SparkSession, data: Data) -> DataFrame:
     return lake.table(DAILY_BARS).overwrite(bars.daily_bars(lake.read("price_bars")))
 
 
+def split_adjusted_bars(spark: SparkSession, data: Data) -> DataFrame:
+    """Put each ticker's daily bars on its latest share basis.
+
+    The provider restates a download for the splits up to its last bar. Days that only an older
+    download holds lack the later splits and show a false jump. `split_factor` is their product.
+    """
+    landed = Lake.open(spark, data).read("price_bars")
+    dated = landed.withColumn("day", leading_date("bar_time"))
+    splits = (
+        dated.where(is_positive("stock_splits"))
+        .groupBy("ticker", "day")
+        .agg(F.expr("max_by(stock_splits, struct(fetched_at, fetch_id, bar_time)) AS ratio"))
+        .groupBy("ticker")
+        .agg(F.expr("sort_array(collect_list(struct(day, ratio))) AS splits"))
+    )
+    reach = dated.groupBy("fetch_id").agg(F.max("day").alias("restated_through"))
+    daily = lookup(lookup(bars.daily_bars(landed), reach, "fetch_id"), splits, "ticker", "left")
+    missed = "coalesce(filter(splits, s -> s.day > restated_through).ratio, array())"
+    factor = F.expr(f"aggregate({missed}, 1D, (product, ratio) -> product * ratio)")
+    return daily.withColumn("split_factor", factor).selectExpr(
+        *_DAY,
+        *(f"try_divide({price}, split_factor) AS {price}" for price in bars.PRICES),
+        "volume * split_factor AS volume",
+        "split_factor",
+    )
+
+
 def price_archive_merge(spark: SparkSession, data: Data) -> DataFrame:
     """Merge the landed bars into a long archive, since a stock row keeps only the last year.
 

@@ -50,6 +50,7 @@ def risk_profile(spark: SparkSession, data: Data, min_returns: int = 20) -> Data
         .where("daily_return IS NOT NULL")
     )
     market_moves = F.min("market_return") < F.max("market_return")
+    slope = F.regr_slope("daily_return", "market_return")
     profiles = (
         bars.with_market_return(days)
         .groupBy("ticker")
@@ -57,7 +58,7 @@ def risk_profile(spark: SparkSession, data: Data, min_returns: int = 20) -> Data
             F.count("*").alias("return_days"),
             (F.stddev("daily_return") * math.sqrt(bars.TRADING_DAYS_PER_YEAR)).alias("volatility"),
             F.max("drawdown").alias("max_drawdown"),
-            F.when(market_moves, F.regr_slope("daily_return", "market_return")).alias("market_beta"),
+            F.when(market_moves, slope).alias("market_beta"),
         )
         .where(F.col("return_days") >= min_returns)
     )

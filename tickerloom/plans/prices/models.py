@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tickerloom.lake import Data, Lake
 from tickerloom.learning.supervised import with_linear_estimate
 from tickerloom.learning.unsupervised import leading_directions
 from tickerloom.operators import bars
+from tickerloom.store.table import empty_frame
 
 _PERIOD_DAYS = 20
 _TRAINING_PERIODS = 6
@@ -19,6 +22,8 @@ _MIN_DAYS_IN_PERIOD = 15
 # Added before taking logarithms, so that a price that never moves is no problem.
 _CALM = 1e-4
 
+_FACTOR_COLUMNS = "factor int, trade_date date, weight double, explained_share double"
+
 
 def volatility_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Forecast each ticker's volatility over the latest 20 market days from the days before.
@@ -49,7 +54,8 @@ def volatility_forecast(spark: SparkSession, data: Data) -> DataFrame:
             F.count("*").alias("days"),
         )
         .where(f"known.history >= {_MIN_HISTORY} AND days >= {_MIN_DAYS_IN_PERIOD}")
-        .selectExpr("ticker", "known.*", "actual_volatility", "if(period = 0, 'test', 'train') split")
+        .withColumn("split", F.expr("if(period = 0, 'test', 'train')"))
+        .select("ticker", "known.*", "actual_volatility", "split")
     )
     past, usual, actual = (
         F.log(F.coalesce(finite_or_null(name), F.lit(0.0)) + _CALM)
@@ -70,28 +76,34 @@ def return_factors(spark: SparkSession, data: Data, factors: int = 3) -> DataFra
     """
     returns = materialize(bars.returns(Lake.open(spark, data).read("price_bars")))
     days = _market_days(returns)
-    columns = "factor int, trade_date date, weight double, explained_share double"
     if not days:
-        return spark.createDataFrame([], columns)
+        return empty_frame(spark, _FACTOR_COLUMNS)
+
+    calendar = pa.table({"place": range(len(days)), "trade_date": days})
+    matrix = _dense_rows(returns, spark.createDataFrame(calendar, "place int, trade_date date"))
+    padded = matrix.selectExpr(f"concat(cells, array_repeat(0D, {len(days)} - size(cells))) cells")
+    explained, directions = leading_directions(padded, len(days), factors)
+    (total,) = returns.selectExpr("sum(daily_return * daily_return)").first()
+    weights = {
+        "factor": np.repeat(np.arange(1, len(directions) + 1), len(days)),
+        "trade_date": days * len(directions),
+        "weight": directions.ravel(),
+        "explained_share": np.repeat(explained / (total or 1), len(days)),
+    }
+    return spark.createDataFrame(pa.table(weights), _FACTOR_COLUMNS)
 
-    # Each return brings the zeros for the market days since the ticker's previous one.
-    calendar = spark.createDataFrame(list(enumerate(days)), "place int, trade_date date")
+
+def _dense_rows(returns: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each ticker's returns as an array `cells` with one place per market day, up to its last."""
     skipped = F.col("place") - F.lag("place", 1, -1).over(bars.ticker_timeline()) - 1
-    matrix = (
+    since_previous = F.array_append(F.array_repeat(F.lit(0.0), skipped), F.col("daily_return"))
+    # The calendar has one row per day, however many tickers there are.
+    return (
         returns.join(F.broadcast(calendar), "trade_date")
-        .withColumn("cells", F.array_append(F.array_repeat(F.lit(0.0), skipped), returns.daily_return))
+        .withColumn("cells", since_previous)
         .groupBy("ticker")
         .agg(F.expr("flatten(sort_array(collect_list(struct(place, cells))).cells) AS cells"))
-        .selectExpr(f"concat(cells, array_repeat(0D, {len(days)} - size(cells))) AS cells")
     )
-    explained, directions = leading_directions(matrix, len(days), factors)
-    (total,) = returns.selectExpr("sum(daily_return * daily_return)").first()
-    rows = [
-        (factor + 1, day, float(weight), float(explained[factor] / total) if total else 0.0)
-        for factor, weights in enumerate(directions)
-        for day, weight in zip(days, weights, strict=True)
-    ]
-    return spark.createDataFrame(rows, columns)
 
 
 def _market_days(returns: DataFrame) -> list[date]:

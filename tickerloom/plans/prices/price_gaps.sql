@@ -6,5 +6,6 @@ WITH steps AS (
 )
 SELECT ticker, min(trade_date) AS gap_start, max(trade_date) AS gap_end, count(*) AS missing_days
 FROM steps
-JOIN (SELECT DISTINCT trade_date FROM daily_bars_load) ON paused < trade_date AND trade_date < resumed
+JOIN (SELECT DISTINCT trade_date FROM daily_bars_load)
+    ON paused < trade_date AND trade_date < resumed
 GROUP BY ticker, resumed

@@ -13,9 +13,8 @@ from tickerloom.functions.text import WORD
 from tickerloom.lake import Data, Lake
 from tickerloom.operators.mentions import mentions, with_published_time
 from tickerloom.operators.picks import top_per_key
-from tickerloom.schemas import FORMS
 
-_LATEST_REPORTS = dict(zip(("latest_annual", "latest_quarterly", "latest_current"), FORMS, strict=True))
+_LATEST_REPORTS = {"latest_annual": "10-K", "latest_quarterly": "10-Q", "latest_current": "8-K"}
 
 # BM25's usual constants: how fast repeats of a term saturate, and how much length counts.
 _SATURATION = 1.2
@@ -27,19 +26,17 @@ def ticker_dossier(spark: SparkSession, data: Data, headlines: int = 5) -> DataF
     lake = Lake.open(spark, data)
     news = lake.news()
     counts = mentions(news).groupBy("ticker").agg(F.count("*").alias("articles"))
-    newest = top_per_key(
-        mentions(with_published_time(news)), ["ticker"], [F.desc("published_ts"), "url"], headlines, "n"
-    )
+    tagged = mentions(with_published_time(news))
+    newest = top_per_key(tagged, ["ticker"], [F.desc("published_ts"), "url"], headlines, "n")
     stories = newest.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("n", "title", "url"))).alias("stories")
     )
     recency = F.struct("filed_date", "fetched_at", "accession_number")
-    reports = lake.filings().groupBy("ticker").agg(
-        *(
-            F.max(F.when(F.col("filing_type") == form, recency))["accession_number"].alias(name)
-            for name, form in _LATEST_REPORTS.items()
-        )
+    latest = (
+        F.max(F.when(F.col("filing_type") == form, recency))["accession_number"].alias(name)
+        for name, form in _LATEST_REPORTS.items()
     )
+    reports = lake.filings().groupBy("ticker").agg(*latest)
     stocks = lake.stocks().select(
         "ticker",
         "company_name",
@@ -72,7 +69,10 @@ def context_search(
     """Find each stock's articles and filings that best match the search terms, by BM25."""
     lake = Lake.open(spark, data)
     news = lake.news().selectExpr(
-        "'news' AS kind", "url AS doc_key", "tickers_mentioned", "concat_ws(' ', title, content) text"
+        "'news' AS kind",
+        "url AS doc_key",
+        "tickers_mentioned",
+        "concat_ws(' ', title, content) AS text",
     )
     filings = lake.filings().selectExpr("'filing'", "accession_number", "array(ticker)", "content")
     scored = _with_bm25_score(spread(news.union(filings), "doc_key"), terms)

@@ -32,8 +32,9 @@ def headline_tone_model(spark: SparkSession, data: Data, test_days: int = 14) ->
     wording = F.when(_is_all_capitals(), moves.title).otherwise(
         F.regexp_replace("title", r"\b[A-Z]++\b", "")
     )
-    featured = supervised.with_term_features(moves, words(wording))
-    return supervised.with_probability(featured, "rose", "tone").drop("title", "features")
+    featured = supervised.with_term_features(moves, words(wording), min_rows=5)
+    scored = supervised.with_probability(featured, "rose", "tone", penalty=0.1)
+    return scored.drop("title", "features")
 
 
 def symbol_disambiguation(spark: SparkSession, data: Data) -> DataFrame:
@@ -47,11 +48,11 @@ def symbol_disambiguation(spark: SparkSession, data: Data) -> DataFrame:
     lake = Lake.open(spark, data)
     tickers = lake.symbols().select("ticker").union(lake.stocks().select("ticker"))
     known = tickers.select(F.regexp_extract("ticker", WORD, 0).alias("tag")).distinct()
-    uses = lookup(_symbol_uses(lake.news()), known.selectExpr("*", "true is_known"), "tag", "left")
-    uses = uses.fillna({"is_known": False})
+    uses = _symbol_uses(spread(lake.news(), "url"))
+    uses = lookup(uses, known.selectExpr("tag", "true AS is_known"), "tag", "left").fillna(False)
     uses = materialize(supervised.with_split(uses, "is_known", supervised.is_held_out("tag")))
-    featured = supervised.with_term_features(uses, uses.context)
-    scored = supervised.with_probability(featured, "is_known", "score")
+    featured = supervised.with_term_features(uses, uses.context, min_rows=5)
+    scored = supervised.with_probability(featured, "is_known", "score", penalty=0.1)
     (typical,) = scored.where("is_known AND split = 'train'").agg(F.avg("score")).first()
     probability = F.least(F.max("score") / (typical or 1.0), F.lit(1.0))
     return scored.groupBy("url", "tag", "split", "is_known").agg(

@@ -109,10 +109,11 @@ def _closes_around_each_day(closes: DataFrame, reach: int) -> DataFrame:
     )
     first = f"greatest(day - {reach:d}, day_before + 1)"
     last = f"greatest(day, least(day + {reach:d}, day_after - {reach:d} - 1))"
+    earlier = f"if(asked - day_before <= {reach:d}, last_close, NULL)"
     return linked.selectExpr("*", f"explode(sequence({first}, {last})) AS asked").selectExpr(
         "ticker",
         "date_from_unix_date(asked) AS news_day",
-        f"if(asked > day, close, if(asked - day_before <= {reach:d}, last_close, NULL)) close_before",
+        f"if(asked > day, close, {earlier}) AS close_before",
         "if(asked <= day, close, NULL) AS close_after",
         "if(asked <= day, trade_date, NULL) AS reaction_date",
     )

@@ -30,7 +30,7 @@ def rating_from_fundamentals(spark: SparkSession, data: Data) -> DataFrame:
     stocks = Lake.open(spark, data).stocks().withColumn("is_buy", is_buy)
     stocks = supervised.with_split(stocks, "is_buy", supervised.is_held_out("ticker"))
     featured = supervised.with_scaled_features(stocks, RATING_MEASURES)
-    scored = supervised.with_probability(featured, "is_buy", "buy_probability")
+    scored = supervised.with_probability(featured, "is_buy", "buy_probability", penalty=0.01)
     return scored.select("ticker", "split", "is_buy", "buy_probability")
 
 

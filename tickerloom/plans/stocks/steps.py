@@ -35,7 +35,8 @@ def fundamentals_project(spark: SparkSession, data: Data) -> DataFrame:
 def stock_history_join(spark: SparkSession, data: Data) -> DataFrame:
     """Attach to every valid payload the year of bars that came with it."""
     lake = Lake.open(spark, data)
-    named = quote_fundamentals(spark, lake).select("fetch_id", "ticker", "fetched_at", "company_name")
+    valid = quote_fundamentals(spark, lake)
+    named = valid.select("fetch_id", "ticker", "fetched_at", "company_name")
     return with_price_history(named, lake.read("price_bars"))
 
 

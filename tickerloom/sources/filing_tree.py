@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
 from tickerloom.functions.dates import leading_date
+from tickerloom.store.files import Folder
 
 _ENTRY = "path string, size_bytes bigint"
 
@@ -27,7 +28,7 @@ def list_filing_tree(spark: SparkSession, root: str) -> DataFrame:
 
     A missing root gives no rows. No file is opened.
     """
-    cores = spark.sparkContext.defaultParallelism
+    root, cores = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     runs = _descend(start, root, fs.FileType.Directory)
     tickers = _descend(runs.repartition(cores, "path"), root, fs.FileType.Directory)
@@ -48,6 +49,7 @@ def read_filing_tree(spark: SparkSession, root: str) -> DataFrame:
     A file is opened only by plans that use `file_bytes`, after their filters on name and size.
     Folders do not tell the provider's listing order, so the accession number stands in for it.
     """
+    root = Folder(spark, root).uri
 
     def read_bytes(paths: pd.Series) -> pd.Series:
         system, base = open_file_system(root)
@@ -71,11 +73,11 @@ def read_filing_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a URI or local path, and the path within it, for use in tasks."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), location.removeprefix("file:").rstrip("/")
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1).rstrip("/"))
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a URI and the path within it, for use in tasks."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _descend(folders: DataFrame, root: str, wanted: fs.FileType, levels: int = 1) -> DataFrame:

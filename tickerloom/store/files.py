@@ -2,17 +2,28 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as a full path in it."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_class(location)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._root = hadoop_path(spark, location)
+
+    @property
+    def uri(self) -> str:
+        """The location with its file system spelt out, so that it means the same everywhere."""
+        return self._root.toString()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
@@ -49,5 +60,5 @@ class Folder:
         if not self._fs.rename(self._path(old), target):
             raise OSError(f"Could not rename {old} to {new} in {self.location}")
 
-    def _path(self, name: str):
-        return self._path_class(self._root, name)
+    def _path(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

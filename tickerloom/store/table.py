@@ -89,7 +89,7 @@ class Table:
 
         Of the rows that share a key, the first by `order` wins, or the last in a replace table.
         """
-        self.add(rows_to_write(incoming, self.read(), self.spec, order), rewrite=self.spec.replaces)
+        self.add(rows_to_write(incoming, self.read(), self.spec, order))
         return self.read()
 
     def add(

@@ -107,10 +107,11 @@ def _bursts(slots: DataFrame, quiet_hours: int) -> DataFrame:
     """Chain a ticker's slots into bursts. The window holds one row per slot of the calendar."""
     timeline = Window.partitionBy("ticker").orderBy("slot")
     reach = F.lag("last_at").over(timeline) + F.expr(f"INTERVAL {quiet_hours} HOURS")
+    opens_at = F.when(F.col("first_at") <= reach, None).otherwise(F.col("first_at"))
     starts = (
         slots.groupBy("ticker", "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens_at", F.when(F.col("first_at") <= reach, None).otherwise(F.col("first_at")))
+        .withColumn("opens_at", opens_at)
         .select("ticker", "slot", F.max("opens_at").over(timeline).alias("burst_start"))
     )
     return (
