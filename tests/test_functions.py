@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import naive
 from tests.rows import assert_maps, evaluate
 from tickerloom.functions import dates, markup, repair, symbols, text
-from tickerloom.functions.json_values import json_object, json_type
+from tickerloom.functions.json_values import json_object, member_types
 
 # Each example is a whole batch, since a Spark job costs far more than its rows.
 in_batches = settings(
@@ -113,7 +113,7 @@ def test_tags_are_the_ticker_then_probable_symbols_in_title_order(spark):
 
 def test_only_well_formed_json_objects_have_members(spark):
     def types(name):
-        return F.to_json(F.transform_values(json_object(name), lambda _, value: json_type(value)))
+        return F.to_json(member_types(json_object(name)))
 
     broken = ["", "[]", "1", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}', None]
     sound = {

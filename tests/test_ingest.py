@@ -164,6 +164,24 @@ def test_users_source_is_validated_and_merged_by_its_own_keys(spark, make_lake):
     assert values(lake.table(rejects_of(spec)).read(), "reason") == [("bad_type:score",)]
 
 
+def test_rows_that_fail_once_completed_are_set_aside(make_lake):
+    lake = make_lake(
+        watchlist=rows.watchlist("AAA", "BBB"),
+        quote_payloads=[rows.payload(1, "AAA", "7"), rows.payload(2, "BBB", None)],
+    )
+    source = Source(
+        "Sizes",
+        TableSpec("sizes", "ticker string, size int NOT NULL", keys=("ticker",), mode="replace"),
+        landed="quote_payloads",
+        documents=lambda lake: lake.read("quote_payloads"),
+        complete=lambda _, chosen: chosen.withColumn("size", chosen.payload),
+    )
+    assert run_source(lake, source).total_saved == 1
+    assert values(lake.table(source.table).read()) == [("AAA", 7)]
+    rejects = lake.table(rejects_of(source.table)).read()
+    assert values(rejects, "ticker", "reason") == [("BBB", "missing:size")]
+
+
 def test_keyless_source_warns_and_reports_every_batch(make_lake, caplog):
     lake = make_lake(
         watchlist=rows.watchlist("AAA", "aaa"),

@@ -57,7 +57,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Meant for use before costly per-row parsing. A table with many files is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, F.xxhash64(key)) if 0 < len(rows.inputFiles()) < cores else rows
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -15,16 +15,17 @@ _JSON_TYPES = (
 
 
 def json_object(text: Column | str) -> Column:
-    """The members of a JSON object as a map of variants, or null for any other text.
+    """A well-formed JSON object as a variant, or null for any other text.
 
     Spark's parser stops after the first value, so the text is parsed inside an array that ends
     with a mark. Anything after the object then breaks the array or displaces the mark.
     """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     return let(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))),
+        F.when(F.rlike(text, F.lit(r"\A\s*+\{")), F.try_parse_json(wrapped)),
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(parsed, "$[0]", "map<string, variant>"),
+            F.try_variant_get(parsed, "$[0]", "variant"),
         ),
     )
 
@@ -38,6 +39,11 @@ def json_type(value: Column) -> Column:
     return F.coalesce(F.try_element_at(F.expr(_JSON_TYPES), sql_type), F.lit("number"))
 
 
+def member_types(members: Column) -> Column:
+    """The JSON type of each member of an object, by key."""
+    return F.transform_values(members.cast("map<string, variant>"), lambda _, v: json_type(v))
+
+
 def json_scalar(value: Column) -> Column:
     """A variant as a struct of its `type`, its `text` if it is a string, and its `number` if any.
 

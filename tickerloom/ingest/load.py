@@ -78,52 +78,64 @@ def prepare_load(lake: Lake, source: Source, stored: DataFrame, by_day: bool = F
     several days has only its final row.
     """
     spec = source.table
+    offers, tickers_count, stored_rows = in_parallel(
+        lake.spark, lambda: _checked_offers(lake, source), lake.read(
+            "watchlist"
+        ).count, stored.count
+    )
+    flawed = [rejected(offers), *([source.rejects(lake)] if source.rejects else [])]
+    rows, reject_count = in_parallel(
+        lake.spark,
+        lambda: _checked_rows(lake, source, accepted(offers), stored, by_day),
+        lambda: set_aside(lake, spec, *flawed),
+    )
+    counts = _counts_by_day(accepted(offers), rows, stored, spec).collect()
+    if any(day.failed for day in counts):
+        reject_count += set_aside(lake, spec, rejected(rows))
+
     if not spec.keys:
         logger.warning("%s declares no key, so every document is appended", source.label)
+    if not tickers_count:
+        logger.warning("The ticker list is empty, so %s saves nothing", source.label)
+    if reject_count:
+        logger.warning("%s set %d rows aside in %s_rejects", source.label, reject_count, spec.name)
+    offered = {day.run_day: day.offered for day in counts}
+    inserted = {day.run_day: day.inserted for day in counts}
+    return Load(source, accepted(rows), offered, inserted, tickers_count, stored_rows)
 
+
+def _checked_offers(lake: Lake, source: Source) -> DataFrame:
+    """The source's documents, checked in all the columns that they have so far."""
     offers = source.offers(lake)
-    early = offers.columns if source.complete else spec.columns
-    offers = materialize(conform(offers, spec, early).withColumn("run_day", run_day()))
-    rejects = [rejected(offers), *([source.rejects(lake)] if source.rejects else [])]
+    checked = conform(offers, source.table, offers.columns if source.complete else None)
+    return materialize(checked.withColumn("run_day", run_day()))
+
 
-    valid = accepted(offers)
-    rows = rows_to_write(valid, stored, spec, source.order, ["run_day"] if by_day else [])
+def _checked_rows(
+    lake: Lake, source: Source, offers: DataFrame, stored: DataFrame, by_day: bool
+) -> DataFrame:
+    """The offers that go into the table, completed and checked in the columns that this adds."""
+    spec = source.table
+    rows = rows_to_write(offers, stored, spec, source.order, ["run_day"] if by_day else [])
     if source.complete:
-        late = set(spec.columns) - set(early)
-        completed = materialize(conform(source.complete(lake, rows), spec, late))
-        rows = accepted(completed)
-        rejects.append(rejected(completed))
-    elif spec.keys:
-        rows = materialize(rows)
+        rows = source.complete(lake, rows)
     if not spec.keys:
-        rows = rows.withColumn("_listing", F.expr("explode(sequence(1, listings))"))
-
-    counts, tickers_count, stored_rows, reject_count = in_parallel(
-        lake.spark,
-        _counts_by_day(valid, rows, stored, spec).collect,
-        lake.read("watchlist").count,
-        stored.count,
-        lambda: set_aside(lake, spec, *rejects),
-    )
-    if not tickers_count:
-        logger.warning("The ticker list is empty, so %s saves nothing", source.label)
-    if reject_count:
-        logger.warning("%s set %d rows aside in %s_rejects", source.label, reject_count, spec.name)
-    offered = {row.run_day: row.offered for row in counts}
-    inserted = {row.run_day: row.inserted for row in counts}
-    return Load(source, rows, offered, inserted, tickers_count, stored_rows)
+        rows = rows.withColumn("listings", F.expr("explode(array_repeat(1L, int(listings)))"))
+    return materialize(conform(rows, spec, set(spec.columns) - set(offers.columns)))
 
 
 def _counts_by_day(
     offers: DataFrame, rows: DataFrame, stored: DataFrame, spec: TableSpec
 ) -> DataFrame:
-    """One row per run: how many documents it `offered` and how many keys it `inserted`."""
+    """Per run, the documents `offered`, keys `inserted` and rows that `failed` to complete."""
+    inserts = accepted(rows)
     if spec.replaces:
-        first_days = rows.groupBy(*spec.keys).agg(F.min("run_day").alias("_first_day"))
-        rows = without_keys(first_days, stored, spec).selectExpr("_first_day AS run_day")
+        first_days = inserts.groupBy(*spec.keys).agg(F.min("run_day").alias("_first_day"))
+        inserts = without_keys(first_days, stored, spec).selectExpr("_first_day AS run_day")
     return (
-        offers.selectExpr("run_day", "listings AS offered", "0 AS inserted")
-        .union(rows.selectExpr("run_day", "0", "1"))
+        offers.selectExpr("run_day", "listings AS offered", "0 AS inserted", "0 AS failed")
+        .union(inserts.selectExpr("run_day", "0", "1", "0"))
+        .union(rejected(rows).selectExpr("run_day", "-listings", "0", "1"))
         .groupBy("run_day")
-        .agg(F.sum("offered").alias("offered"), F.sum("inserted").alias("inserted"))
+        .agg(*(F.sum(name).alias(name) for name in ("offered", "inserted", "failed")))
     )

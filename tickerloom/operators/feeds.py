@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import with_column_once
 from tickerloom.functions import xml
+from tickerloom.operators.fetches import distinct_fetches
 
 TICKER_FEED = 0
 GENERIC_FEED = 1
@@ -47,7 +48,7 @@ def rss_entries(documents: DataFrame) -> DataFrame:
     A malformed or cut-off document gives the items that are whole. An item's description becomes
     `summary`, which leaves the column `description` null.
     """
-    items = documents.dropDuplicates(["fetch_id"]).select(
+    items = distinct_fetches(documents).select(
         "fetch_id",
         F.posexplode(xml.complete_elements("rss_text", "item")).alias("entry_pos", "item"),
         *DOCUMENT_COLUMNS,

@@ -10,6 +10,7 @@ from tickerloom.functions.markup import ATTRIBUTES, plain_text
 from tickerloom.functions.repair import repair_encoding, sanitise_html
 from tickerloom.functions.text import first_filled, strip
 from tickerloom.operators.feeds import DOCUMENT_COLUMNS
+from tickerloom.operators.fetches import distinct_fetches
 
 # The elements that the three formats use for each column, best first, in lower case.
 _ELEMENTS = {
@@ -40,8 +41,7 @@ def any_feed_entries(documents: DataFrame) -> DataFrame:
 
     Fields are stripped, and null when blank. Titles are plain text and summaries sanitised HTML.
     """
-    distinct = documents.dropDuplicates(["fetch_id"])
-    entries = with_column_once(distinct, "text", repair_encoding("rss_text"))
+    entries = with_column_once(distinct_fetches(documents), "text", repair_encoding("rss_text"))
     entries = entries.withColumn("feed_format", _feed_format(F.col("text"))).select(
         "fetch_id",
         F.posexplode(xml.matches("text", _ENTRY)).alias("entry_pos", "entry"),

@@ -1,6 +1,6 @@
 """Fundamentals payloads: from the provider's JSON to typed columns."""
 
-from itertools import chain
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,13 @@ from tickerloom.execution import with_column_once
 from tickerloom.functions.json_values import json_object, json_scalar, json_type
 from tickerloom.functions.numbers import fits_bigint
 from tickerloom.operators.conform import accepted
+from tickerloom.operators.fetches import distinct_fetches
 from tickerloom.operators.joins import lookup
 
-# The payload keys behind each column. Of several keys the first with a value is taken.
-NAME_KEYS = ("shortName", "longName")
+# The payload keys behind each column. Of several choices the first that is not missing, null, '' or
+# 0 is taken, or else the last as it is.
 TEXT_KEYS = {
+    "company_name": ("shortName", "longName", None),
     "sector": ("sector",),
     "industry": ("industry",),
     "business_summary": ("longBusinessSummary",),
@@ -48,25 +50,19 @@ FUNDAMENTALS = """
     recommendation target_mean_price analyst_count
 """.split()
 
-_READ_KEYS = list(chain(NAME_KEYS, *TEXT_KEYS.values(), *NUMBER_KEYS.values()))
+_BLANK_JSON = ("null", '""', "0", "0.0", "-0.0")
 _REQUEST = ("fetch_id", "ticker", "fetched_at")
 
 
-def distinct_fetches(rows: DataFrame) -> DataFrame:
-    """Landed responses without their redelivered copies."""
-    return rows.dropDuplicates(["fetch_id"])
-
-
 def with_members(payloads: DataFrame) -> DataFrame:
-    """Add `members`, the payload's JSON object as a map; null if it is not a well-formed one."""
+    """Add `members`, the payload's JSON object as a variant; null if it is not well-formed."""
     return with_column_once(payloads, "members", json_object("payload"))
 
 
 def identity_problem() -> Column:
     """Why a payload's `members` describe no company, or null if they do."""
-    members = F.col("members")
-    has_identity = F.arrays_overlap(F.map_keys(members), F.lit(list(IDENTITY_KEYS)))
-    return F.when(members.isNull(), "unreadable").when(~has_identity, "no_identity")
+    identity = F.expr(f"coalesce({', '.join(map(_member, IDENTITY_KEYS))})")
+    return F.when(F.isnull("members"), "unreadable").when(identity.isNull(), "no_identity")
 
 
 def parse_quotes(payloads: DataFrame) -> DataFrame:
@@ -74,21 +70,26 @@ def parse_quotes(payloads: DataFrame) -> DataFrame:
 
     Values are copied as they are, never rescaled. `company_name` is null if the payload has none.
     """
-    others = [name for name in payloads.columns if name != "payload"]
-    values = F.transform(F.lit(_READ_KEYS), lambda key: F.try_element_at("members", key))
-    parsed = with_column_once(with_members(payloads), "fields", F.transform(values, json_scalar))
-
-    choices = [f"{_first_with_value([*map(_field, NAME_KEYS), 'NULL'])} AS company_name"]
-    for column, keys in (TEXT_KEYS | NUMBER_KEYS).items():
-        choices.append(f"{_first_with_value([*map(_field, keys)])} AS {column}")
-    chosen = parsed.selectExpr(*others, "payload", "members", *choices)
-
-    reason = F.coalesce(identity_problem(), F.when(_has_wrong_type(), "bad_type"))
-    return with_column_once(chosen, "reject_reason", reason).selectExpr(
-        *others,
-        *(f"{_typed(column)} AS {column}" for column in FUNDAMENTALS),
-        "reject_reason",
-        "nvl2(reject_reason, payload, NULL) AS raw",
+    mapping = TEXT_KEYS | NUMBER_KEYS
+    chosen = F.expr(f"array({', '.join(map(_first_with_value, mapping.values()))})")
+    typed = {
+        column: f"fields[{n}].{'text' if column in TEXT_KEYS else 'number'}"
+        for n, column in enumerate(mapping)
+    }
+    count = F.expr(typed["analyst_count"])
+    is_mistyped = _has_wrong_type() | ~(fits_bigint(count) & (count == F.rint(count)))
+    reason = F.coalesce(identity_problem(), F.when(is_mistyped, "bad_type"))
+
+    parsed = with_column_once(with_members(payloads), "fields", F.transform(chosen, json_scalar))
+    return (
+        with_column_once(parsed, "reject_reason", reason)
+        .selectExpr(
+            *payloads.drop("payload").columns,
+            *(f"{typed[column]} AS {column}" for column in FUNDAMENTALS),
+            "reject_reason",
+            "nvl2(reject_reason, payload, NULL) AS raw",
+        )
+        .withColumn("analyst_count", F.col("analyst_count").try_cast("bigint"))
     )
 
 
@@ -106,7 +107,7 @@ def watched_quotes(payloads: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def officers(payloads: DataFrame) -> DataFrame:
     """One row per element of a payload's `companyOfficers`, with a `reject_reason` if flawed."""
-    elements = F.expr("try_variant_get(members['companyOfficers'], '$', 'array<variant>')")
+    elements = F.try_variant_get("members", "$.companyOfficers", "array<variant>")
     listed = with_members(distinct_fetches(payloads)).select(
         *_REQUEST, F.posexplode(elements).alias("position", "officer")
     )
@@ -130,33 +131,23 @@ def officers(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _field(key: str) -> str:
-    return f"fields[{_READ_KEYS.index(key)}]"
+def _member(key: str) -> str:
+    """SQL for a payload's member. It is null only if the key is missing, not if it holds null."""
+    return f"try_variant_get(members, '$.{key}')"
 
 
-def _first_with_value(choices: list[str]) -> str:
-    """SQL for the first choice that is not missing, null, '' or 0. The last is taken as it is."""
-    first, *rest = choices
+def _first_with_value(keys: Sequence[str | None]) -> str:
+    first, *rest = keys
+    value = _member(first) if first else "NULL"
     if not rest:
-        return first
-    is_empty = (
-        f"CASE {first}.type WHEN 'null' THEN true WHEN 'string' THEN {first}.text = '' "
-        f"WHEN 'number' THEN {first}.number = 0 END"
-    )
-    return f"if({is_empty}, {_first_with_value(rest)}, {first})"
+        return value
+    return f"if(to_json({value}) NOT IN {_BLANK_JSON}, {value}, {_first_with_value(rest)})"
 
 
 def _has_wrong_type() -> Column:
-    texts, numbers = ", ".join(["company_name", *TEXT_KEYS]), ", ".join(NUMBER_KEYS)
-    count = F.col("analyst_count.number")
-    return (
-        F.expr(f"exists(array({texts}), v -> v.type NOT IN ('null', 'string'))")
-        | F.expr(f"exists(array({numbers}), v -> v.type != 'null' AND v.number IS NULL)")
-        | ~(fits_bigint(count) & (count == F.rint(count)))
+    texts = f"slice(fields, 1, {len(TEXT_KEYS)})"
+    numbers = f"slice(fields, {len(TEXT_KEYS) + 1}, {len(NUMBER_KEYS)})"
+    return F.expr(
+        f"exists({texts}, v -> v.type NOT IN ('null', 'string')) "
+        f"OR exists({numbers}, v -> v.type != 'null' AND v.number IS NULL)"
     )
-
-
-def _typed(column: str) -> str:
-    if column == "analyst_count":
-        return f"try_cast({column}.number AS bigint)"
-    return f"{column}.number" if column in NUMBER_KEYS else f"{column}.text"

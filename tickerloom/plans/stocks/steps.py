@@ -7,12 +7,13 @@ from tickerloom.lake import Data, Lake
 from tickerloom.operators import quotes
 from tickerloom.operators.bars import with_price_history
 from tickerloom.operators.conform import accepted, conform
+from tickerloom.operators.fetches import distinct_fetches
 from tickerloom.schemas import STOCKS
 
 
 def quote_validity_filter(spark: SparkSession, data: Data) -> DataFrame:
     """Keep the payloads that are JSON objects with a `symbol` or `shortName` key."""
-    payloads = quotes.distinct_fetches(Lake.open(spark, data).read("quote_payloads"))
+    payloads = distinct_fetches(Lake.open(spark, data).read("quote_payloads"))
     return quotes.with_members(payloads).where(quotes.identity_problem().isNull()).drop("members")
 
 

@@ -1,6 +1,7 @@
 """Access to small metadata files, through the same file systems that Spark reads and writes."""
 
 import uuid
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +26,10 @@ class Folder:
         """The location with its file system spelt out, so that it means the same everywhere."""
         return self._root.toString()
 
+    def create(self) -> Self:
+        self._fs.mkdirs(self._root)
+        return self
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
