@@ -112,5 +112,8 @@ def test_replacements_are_layered_then_compacted(spark, tmp_path, monkeypatch):
         table.add(frame(spark, [("hot", None, n), ("new", n, n)], COLUMNS))
         reads.append(table.read())
         assert len(table.version.folders) <= 3
+        assert Table(spark, table.spec, table.location).version == table.version
+    table.compact()
+    assert len(table.version.folders) == 1 and values(table.read()) == values(reads[-1])
     for n, rows in enumerate(reads):
         assert values(rows) == [("hot", None, n), *(("new", k, k) for k in range(n + 1))]

@@ -10,6 +10,7 @@ from datetime import date
 from typing import Any
 
 import yaml
+from pyspark.errors import AnalysisException
 
 from tickerloom.ingest import Registry, filings_source, ingest, news_source, rss_source
 from tickerloom.ingest.extras import CORPORATE_ACTIONS, OFFICERS
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         options.command(options)
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(2, f"tickerloom: {problem}\n")
 
 
@@ -73,7 +74,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _setting(text: str) -> tuple[str, Any]:
-    name, value = text.split("=", 1)
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return name, yaml.safe_load(value)
 
 
@@ -117,5 +120,5 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in sorted(jobs().items()):
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+    print("\n".join(f"{name:28}{summaries[name]}" for name in sorted(summaries)))

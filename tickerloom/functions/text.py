@@ -11,7 +11,6 @@ from tickerloom.functions.binding import let
 
 # Unicode white space, the no-break space and U+001C to U+001F included. Spark's `trim` knows only
 # the plain space and Java's `\s` only six characters.
-WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITESPACE_CLASS = r"\s\x1c-\x1f\x85\p{Z}"
 
 WORD = "[A-Za-z]+"
@@ -26,7 +25,7 @@ _UTF8_SEQUENCE = (
 
 def strip(text: Column | str) -> Column:
     """The text without its outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    return F.regexp_extract(text, rf"(?s)\A[{WHITESPACE_CLASS}]*+(.*[^{WHITESPACE_CLASS}])?", 1)
 
 
 def collapse_whitespace(text: Column | str) -> Column:

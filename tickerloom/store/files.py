@@ -33,13 +33,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def names(self) -> list[str]:
-        """The visible files and folders directly inside, sorted."""
-        if not self._fs.exists(self._root):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

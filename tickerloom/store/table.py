@@ -9,6 +9,8 @@ to a new folder, and a small version file, created last, lists the folders that
 Nothing is changed in place or deleted. A table takes one writer at a time.
 """
 
+import bisect
+import itertools
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -59,9 +61,8 @@ class Table:
         self.spec = spec
         self.location = location
         self._versions = Folder(spark, f"{location}/versions")
-        names = self._versions.names()
-        self.version = Version(**json.loads(self._versions.read_text(names[-1])) if names else {})
-        self._seed = None if names else seed
+        self.version = self._latest_version()
+        self._seed = None if self.version.number else seed
 
     def read(self) -> DataFrame:
         """The table's rows. Later writes do not change what the returned frame reads."""
@@ -124,6 +125,22 @@ class Table:
         self._publish([self._write(rows)], {}, notes or {})
         return self.read()
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece, which speeds up reading it after many small writes."""
+        self.add(None, rewrite=True)
+
+    def _latest_version(self) -> Version:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.has(_version_file(number))
+
+        bound = next(2**n for n in itertools.count() if is_missing(2**n))
+        latest = bisect.bisect_left(range(1, bound), True, key=is_missing)
+        if not latest:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(_version_file(latest))))
+
     def _scan(self, *folders: str) -> DataFrame:
         paths = [f"{self.location}/data/{folder}" for folder in folders]
         return self.spark.read.schema(self.spec.ddl).parquet(*paths)
@@ -144,10 +161,14 @@ class Table:
     ) -> None:
         number = self.version.number + 1
         version = Version(number, folders, {**self.version.progress, **progress}, notes)
-        self._versions.create_text(f"{number:08d}.json", json.dumps(asdict(version), default=str))
+        self._versions.create_text(_version_file(number), json.dumps(asdict(version), default=str))
         self.version, self._seed = version, None
 
 
+def _version_file(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], ddl).limit(0)

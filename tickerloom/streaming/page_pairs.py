@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.execution import materialize
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import ENTRY_KEY, entry_text, with_url
 from tickerloom.operators.joins import lookup
@@ -46,21 +47,24 @@ def pair_entries_with_pages(lake: Lake, entries: DataFrame, requests: DataFrame)
         batch.add_to(lake, _PAGE_ARRIVALS, without_keys(new_pages, known_pages, _PAGE_ARRIVALS))
 
         new_entries = landed.where("request_id IS NULL").select(*_ENTRY)
-        revisited = _within_reach(lake.table(ENTRY_PAGES).read(), new_pages).select(*_ENTRY)
-        pairs = next_page_within_hour(
-            new_entries.union(revisited).distinct(), lake.table(_PAGE_ARRIVALS).read()
+        revisited = (
+            lookup(lake.table(ENTRY_PAGES).read(), _spans(new_pages), "url")
+            .where("fetched_at BETWEEN earliest - INTERVAL 1 HOUR AND latest")
+            .select(*_ENTRY)
         )
-        batch.add_to(lake, ENTRY_PAGES, pairs)
+        affected = materialize(new_entries.union(revisited).distinct())
+        candidates = lookup(lake.table(_PAGE_ARRIVALS).read(), _spans(affected), "url").where(
+            "fetched_at BETWEEN earliest AND latest + INTERVAL 1 HOUR"
+        )
+        batch.add_to(lake, ENTRY_PAGES, next_page_within_hour(affected, candidates))
 
     arrivals = waiting.unionByName(pages, allowMissingColumns=True)
     process_available(lake, ENTRY_PAGES.name, arrivals, revise_pairs)
     return lake.table(ENTRY_PAGES).read().drop("fetched_at")
 
 
-def _within_reach(entries: DataFrame, pages: DataFrame) -> DataFrame:
-    """The entries that one of these pages may serve."""
-    spans = pages.groupBy("url").agg(
+def _spans(rows: DataFrame) -> DataFrame:
+    """The `earliest` and `latest` fetch of each URL, which limit what a batch has to revisit."""
+    return rows.groupBy("url").agg(
         F.min("fetched_at").alias("earliest"), F.max("fetched_at").alias("latest")
     )
-    in_reach = "fetched_at BETWEEN earliest - INTERVAL 1 HOUR AND latest"
-    return lookup(entries, spans, "url").where(in_reach)
