@@ -140,10 +140,10 @@ def test_long_tag_lists_give_every_pair_once(spark, make_lake):
 
 def test_correlated_pairs_are_true_and_nearly_complete(spark):
     chance = np.random.default_rng(8)
-    drivers = chance.normal(size=(120, 12))
-    # A third of the series follow one driver, which crowds their buckets beyond one tile.
+    trends = chance.normal(size=(120, 12))
+    # A third of the series follow one trend, which crowds their buckets beyond one tile.
     followed = np.maximum(np.arange(150) // 10 - 4, 0)
-    series = drivers[:, followed] + 0.47 * chance.normal(size=(120, 150))
+    series = trends[:, followed] + 0.47 * chance.normal(size=(120, 150))
     series[chance.random(series.shape) < 0.03] = np.nan
     series[:40, 0], series[:, 1:3] = np.nan, 0.1
     table = pd.DataFrame(series, pd.date_range("2025-01-01", periods=120).date).add_prefix("T")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tickerloom import Lake
 from tickerloom.execution import build_side, materialize, scratch_folder, spread
+from tickerloom.functions.dates import run_day
+from tickerloom.ingest.runner import ingest, landed_days
 from tickerloom.operators.joins import lookup
 from tickerloom.plans.catalog import jobs
 from tickerloom.session import configure
@@ -96,6 +98,21 @@ def test_hot_key_is_split_when_joined_with_an_aggregate(spark):
     assert "skew=true" in plan_of(per_key)
 
 
+def test_daily_runs_open_only_their_own_partitions(spark, sample, tmp_path):
+    tables, landing = Lake.open(spark, sample), str(tmp_path / "a b%")
+    entries = tables.read("feed_entries").withColumn("run_day", run_day())
+    entries.write.partitionBy("run_day").parquet(f"{landing}/feed_entries.parquet")
+    lake = Lake(spark, landing, f"{landing}/warehouse").using(
+        watchlist=tables.read("watchlist"), feeds=tables.read("feeds")
+    )
+    days = landed_days(entries)[:2]
+    pending = lake.read("feed_entries", until=days[-1])
+    assert re.search(r"PartitionFilters: .*run_day#\d+ <=", plan_of(pending))
+    applied = ingest(lake, ["RSS"], daily=True, until=days[-1])
+    assert [summary.run_day for summary in applied] == days
+    assert spread(lake.news(), "url").count() == lake.news().count() > 0
+
+
 def test_build_side_is_broadcast_only_while_it_is_small(spark):
     joined = (spark.range(5).join(build_side(spark.range(100), limit), "id") for limit in (100, 99))
     small, large = (operators_in(plan_of(rows)) for rows in joined)

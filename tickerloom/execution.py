@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.store.files import hadoop_path
 
+# The usual size of the pieces in which a Parquet file can be read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder that `spark.checkpoint.dir` points to.
@@ -52,12 +56,19 @@ def build_side(rows: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few files to keep them all busy.
+    """Give every core a share of rows whose files are too few and small to keep them all busy.
 
-    Meant for use before costly per-row parsing. A table with many files is not shuffled.
+    Meant for use before costly per-row parsing. A large table is never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, F.xxhash64(key)) if 0 < len(rows.inputFiles()) < cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    file_system, typical = hadoop_path(spark, unquote(files[0]))
+    if len(files) * file_system.getFileStatus(typical).getLen() >= cores * _ROW_GROUP_BYTES:
+        return rows
+    # By the bare key, Spark would skip the shuffle after an aggregate on that key.
+    return rows.repartition(cores, F.xxhash64(key))
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

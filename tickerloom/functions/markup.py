@@ -1,7 +1,7 @@
 """Text out of HTML and SGML.
 
 Markup is removed by regular expressions in the JVM. Python is used, in Arrow batches, for the two
-things that those cannot do: looking up HTML's named references and tracking open elements.
+things that those cannot do: looking up HTML's named entities and tracking open elements.
 """
 
 import html
@@ -18,6 +18,7 @@ from tickerloom.functions.text import map_texts
 # far above any real tag's and keeps the scan linear on text that is full of unclosed '<'.
 ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|<){0,2000}+"""
 
+# The kinds of markup, each without its leading '<'. They are valid in both Java and Python.
 _END = r"(?!.)"
 _COMMENT = rf"!--.*?(?:-->|{_END})"
 _DECLARATION = r"[!?](?:[^<>]++|<){0,2000}+>"
@@ -42,14 +43,14 @@ _PAGE_MARKUP = re.compile(
 _VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-_LONG_NUMBER_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_LONG_NUMERIC_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def strip_markup(raw: Column | str) -> Column:
     """A filing's visible text, with a space in place of each piece of markup.
 
     Scripts, styles and the machine-readable XBRL blocks go whole; unclosed, they run to the end.
-    Character references are decoded once.
+    Character entities are decoded once.
     """
     return map_texts(_unescape, F.regexp_replace(raw, _FILING_MARKUP, " "))
 
@@ -67,7 +68,7 @@ def shows_other_than(raw: Column, characters: str) -> Column:
     """True if a filing's visible text surely has a character outside a regex class.
 
     The scan stops at the first such character, which makes it far cheaper than extracting the
-    text. It is false where a character reference comes first, as that may stand for anything.
+    text. It is false where a character entity comes first, as that may stand for anything.
     """
     return raw.rlike(rf"(?is)\A(?:[{characters}]++|{_FILING_MARKUP})*+[^&]")
 
@@ -82,7 +83,7 @@ def _unescape(text: str) -> str:
         return html.unescape(text)
     except ValueError:
         # Python refuses numbers of thousands of digits. Eight are already beyond Unicode.
-        return html.unescape(_LONG_NUMBER_REFERENCE.sub(r"&#\1", text))
+        return html.unescape(_LONG_NUMERIC_ENTITY.sub(r"&#\1", text))
 
 
 def _join_paragraphs(page: str) -> str | None:
@@ -104,11 +105,12 @@ def _paragraphs(page: str) -> Iterator[list[str]]:
             pieces.append(page[position : markup.start()])
         position = markup.end()
         name, is_end = (markup["name"] or "").lower(), bool(markup["end"])
-        if is_end:
-            still_open = open_counts[name] - 1
-            while open_counts[name] > still_open >= 0:
-                open_counts[opened.pop()] -= 1
-        elif name not in ("", "p") and name not in _VOID_ELEMENTS and page[position - 2] != "/":
+        has_content = name not in _VOID_ELEMENTS and not markup[0].endswith("/>")
+        if is_end and open_counts[name]:
+            while (unclosed := opened.pop()) != name:
+                open_counts[unclosed] -= 1
+            open_counts[name] -= 1
+        elif not is_end and has_content and name not in ("", "p"):
             opened.append(name)
             open_counts[name] += 1
         if pieces is not None and (name == "p" or len(opened) < depth):

@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.operators import articles, bars, feeds, filing_text, filings, pages, quotes
+from tickerloom.operators.joins import lookup
 from tickerloom.schemas import FILINGS, NEWS, STOCKS
 
 
 def stock_source() -> Source:
     """Fundamentals with a year of bars. A ticker's latest valid payload replaces its row."""
 
+    def fetched_bars(lake: Lake) -> DataFrame:
+        return bars.in_fetch_range(lake.read("price_bars"), lake.read("quote_payloads"))
+
     def flawed_bars(lake: Lake) -> DataFrame:
-        flawed = bars.rejected_bars(lake.read("price_bars"))
-        return flawed.join(lake.read("quote_payloads"), "fetch_id", "left_semi")
+        fetches = lake.read("quote_payloads").select("fetch_id").distinct()
+        return lookup(bars.rejected_bars(fetched_bars(lake)), fetches, "fetch_id", "left_semi")
 
     return Source(
         name="Stock",
@@ -24,7 +28,7 @@ def stock_source() -> Source:
         landed="quote_payloads",
         documents=lambda lake: quotes.watched_quotes(lake.read("quote_payloads"), lake.symbols()),
         order=("fetched_at", "fetch_id"),
-        complete=lambda lake, latest: bars.with_price_history(latest, lake.read("price_bars")),
+        complete=lambda lake, latest: bars.with_price_history(latest, fetched_bars(lake)),
         rejects=flawed_bars,
     )
 

@@ -79,9 +79,10 @@ def prepare_load(lake: Lake, source: Source, stored: DataFrame, by_day: bool = F
     """
     spec = source.table
     offers, tickers_count, stored_rows = in_parallel(
-        lake.spark, lambda: _checked_offers(lake, source), lake.read(
-            "watchlist"
-        ).count, stored.count
+        lake.spark,
+        lambda: _checked_offers(lake, source),
+        lake.read("watchlist").count,
+        stored.count,
     )
     flawed = [rejected(offers), *([source.rejects(lake)] if source.rejects else [])]
     rows, reject_count = in_parallel(

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -77,12 +77,9 @@ def apply_daily_runs(lake: Lake, source: Source, until: date | None = None) -> l
     nor repeats a day. Rows that land for a finished day are left to `run_source`.
     """
     table = lake.table(source.table)
-    pending = lake.read(source.landed)
-    if _DAILY_RUNS in table.version.progress:
-        first_day = date.fromordinal(table.version.progress[_DAILY_RUNS] + 1)
-        pending = pending.where(f"fetched_at >= timestamp_ntz'{first_day}'")
-    if until:
-        pending = pending.where(f"fetched_at < timestamp_ntz'{until + timedelta(days=1)}'")
+    finished_through = table.version.progress.get(_DAILY_RUNS)
+    since = date.fromordinal(finished_through + 1) if finished_through else None
+    pending = lake.read(source.landed, since, until)
     days = landed_days(pending)
     if not days:
         return []

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.execution import scratch_folder
+from tickerloom.functions.dates import run_day
 from tickerloom.operators.watchlist import watched_symbols
 from tickerloom.schemas import FILINGS, LANDED, NEWS, STOCKS, TableSpec
 from tickerloom.session import configure
 from tickerloom.sources.landing import find_landed
+from tickerloom.store.files import Folder
 from tickerloom.store.table import Table, empty_frame
 
 # A run can do without these: a stock then has no history, an article no text from its page.
@@ -37,6 +40,8 @@ class Lake:
 
     def __post_init__(self) -> None:
         configure(self.spark)
+        if not Folder(self.spark, self.landing).exists():
+            raise FileNotFoundError(f"There is no landing folder {self.landing}")
 
     @classmethod
     def open(cls, spark: SparkSession, data: Data) -> Lake:
@@ -49,12 +54,22 @@ class Lake:
         """The same lake with some inputs replaced, such as a ticker list or one batch of rows."""
         return replace(self, frames={**self.frames, **frames})
 
-    def read(self, name: str) -> DataFrame:
-        """An input, with its declared schema."""
+    def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
+        """An input with its declared schema, optionally only the runs from `since` to `until`.
+
+        If it is partitioned into folders `run_day=<date>`, those of other runs are not opened.
+        """
         rows = self._find(name)
-        if rows is None and name not in _OPTIONAL:
-            raise FileNotFoundError(f"{self.landing} holds no {name}")
-        return empty_frame(self.spark, LANDED[name]) if rows is None else rows
+        if rows is None:
+            if name not in _OPTIONAL:
+                raise FileNotFoundError(f"{self.landing} holds no {name}")
+            return empty_frame(self.spark, LANDED[name])
+        day = rows["run_day"] if "run_day" in rows.columns else run_day()
+        if since:
+            rows = rows.where(day >= since)
+        if until:
+            rows = rows.where(day <= until)
+        return rows.drop("run_day")
 
     def table(self, spec: TableSpec) -> Table:
         """A written table. A new one starts as the input `stored_<name>`, if there is one."""

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -73,11 +72,8 @@ def with_predicted_class(rows: DataFrame, label: str, name: str) -> DataFrame:
     train = rows.where(_IS_TRAIN)
     if train.isEmpty():
         return rows.withColumn(name, F.lit(None).cast("string"))
-    stages = [
-        StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc"),
-        NaiveBayes(smoothing=0.2),
-    ]
-    indexer, model = Pipeline(stages=stages).fit(train).stages
+    indexer = StringIndexer(inputCol=label, outputCol="label").fit(train)
+    model = NaiveBayes(smoothing=0.2).fit(indexer.transform(train))
     predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
     return model.transform(rows).select(*rows.columns, predicted.alias(name))
 

@@ -50,6 +50,15 @@ def rejected_bars(bars: DataFrame) -> DataFrame:
     return marked.where("reject_reason IS NOT NULL").dropDuplicates(["fetch_id", "bar_time"])
 
 
+def in_fetch_range(bars: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The bars between the least and the greatest `fetch_id` of `fetches`.
+
+    The bounds reach the Parquet scan, so a join with one day's fetches skips most older files.
+    """
+    least, greatest = (fetches.agg(bound("fetch_id")).scalar() for bound in (F.min, F.max))
+    return bars.where(bars["fetch_id"].between(least, greatest))
+
+
 def in_trailing_year(day: str, as_of: str) -> Column:
     """True for dates in the twelve months that end on the date of `as_of`."""
     return F.expr(f"{day} > add_months(date({as_of}), -12) AND {day} <= date({as_of})")

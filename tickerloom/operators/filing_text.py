@@ -16,6 +16,7 @@ from tickerloom.functions.text import (
     unix_newlines,
 )
 
+# The longest text that is stored, and what is appended to a text that was cut there.
 MAX_CHARACTERS = 10_000_000
 TRUNCATION_MARK = "\n...[TRUNCATED TO FIT DB LIMIT]..."
 

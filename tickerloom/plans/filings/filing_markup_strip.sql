@@ -1,5 +1,5 @@
--- Each document without its markup. SQL has no table of named references, so this holds for
--- documents that use the references below.
+-- Each document without its markup. SQL has no table of named entities, so this holds for
+-- documents that use the entities below.
 SELECT file_id,
        regexp_replace(raw_text,
            '(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)'

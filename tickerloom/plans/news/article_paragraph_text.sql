@@ -1,6 +1,6 @@
 -- The paragraph text of each page. SQL keeps no stack of open elements and no table of named
--- references, so this holds for pages whose paragraphs sit in block elements, hold only inline
--- ones and use the references below.
+-- entities, so this holds for pages whose paragraphs sit in block elements, hold only inline
+-- ones and use the entities below.
 WITH marked AS (
     SELECT url, request_id, regexp_replace(regexp_replace(regexp_replace(regexp_replace(html,
         '(?is)<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)', '', 'g'),

@@ -43,7 +43,7 @@ def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of CSV price histories, with the columns of `price_bars`.
 
-    A cell that is no number reads as null, so that a flawed line is judged like any other bar.
+    A cell that is no number reads as null, so that a flawed line is checked like any other bar.
     """
     reader = spark.read.format("csv").schema(_BAR_COLUMNS).option("header", True)
     return _load(reader, folder, "*.csv").selectExpr(

@@ -30,6 +30,9 @@ class Folder:
         self._fs.mkdirs(self._root)
         return self
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
