@@ -135,6 +135,15 @@ def test_filing_limit_and_header_labels_are_parameters(make_lake):
     ]
 
 
+def test_filings_can_be_mended_on_the_way_in(make_lake):
+    # A made-up attachment and a comment that is never closed.
+    body = "<p>Report</p>\nbegin 644 logo.jpg\n#86)C\n`\nend\n<!-- <p>goes on"
+    files = [rows.file(1, "AAA/10-K/k/a.txt", body)]
+    lake = make_lake(watchlist=rows.watchlist("AAA"), filing_files=files)
+    run_source(lake, filings_source(mend=True))
+    assert values(lake.filings(), "content") == [("Report goes on",)]
+
+
 def test_unknown_source_is_refused_before_anything_runs(make_lake):
     lake = make_lake()
     with pytest.raises(ValueError, match="Unknown source 'Tweets'"):

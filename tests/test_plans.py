@@ -12,6 +12,7 @@ from tickerloom import Lake
 from tickerloom.execution import build_side, materialize, scratch_folder, spread
 from tickerloom.functions.dates import run_day
 from tickerloom.ingest.runner import ingest, landed_days
+from tickerloom.operators.bars import in_fetch_range
 from tickerloom.operators.joins import lookup
 from tickerloom.plans.catalog import jobs
 from tickerloom.session import configure
@@ -77,6 +78,12 @@ def test_filters_reach_the_scans(large_plan):
     assert "LessThan(http_status,400)" in large_plan("article_paragraph_text")
 
 
+def test_range_of_fetches_reaches_the_scan_of_bars(spark, sample):
+    fetches = spark.range(5, 8).toDF("fetch_id")
+    plan = plan_of(in_fetch_range(Lake.open(spark, sample).read("price_bars"), fetches))
+    assert "GreaterThanOrEqual(fetch_id,5), LessThanOrEqual(fetch_id,7)" in plan
+
+
 def test_costly_expressions_are_evaluated_once(large_plan):
     assert large_plan("quote_fundamentals").count("parseJson") == 1
     for name in ("filing_plain_text", "filing_noise_filter"):

@@ -87,6 +87,18 @@ def test_mention_windows_count_late_rows_and_each_url_once(make_lake, run_with_c
     assert tuple(windows[0]) == ("AAA", at(1, 6), at(2, 6), 1)
 
 
+def test_rows_beyond_the_allowed_delay_are_dropped(make_lake):
+    def seen(day):
+        return rows.entry(day, 0, f"u{day}", "AAA", fetched_at=at(day))
+
+    lake = make_lake(watchlist=rows.watchlist("AAA"), feed_entries=[seen(1), seen(20)])
+    settings = dict(length="1 day", step="1 day", max_delay="4 days")
+    run_stream(lake, "mention_windows", **settings)
+    land(lake.landing, "feed_entries", [seen(2), seen(18)])
+    windows = run_stream(lake, "mention_windows", **settings)
+    assert sorted(values(windows, "window_start")) == [(at(1),), (at(18),), (at(20),)]
+
+
 def test_late_article_joins_two_bursts(make_lake, run_with_crash):
     def story(hours, outlet="Wire"):
         return rows.article(str(hours), ["AAA", "AAA"], fetched_at=at(2, hours), source_name=outlet)

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 from typing import Any
@@ -41,15 +41,25 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--warehouse", required=True, help="folder of the written tables")
     folders.add_argument("--config", help="YAML file whose `tickers` replace the watchlist table")
 
+    tunable = argparse.ArgumentParser(add_help=False, parents=[folders])
+    tunable.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+
     parser = argparse.ArgumentParser(prog="tickerloom")
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("ingest", parents=[folders], help="merge landed data into tables")
-    load.add_argument("--sources", nargs="+", default=DEFAULT_SOURCES, metavar="NAME")
+    load.add_argument(
+        "--sources",
+        nargs="+",
+        default=DEFAULT_SOURCES,
+        metavar="NAME",
+        help="any of Stock, RSS, SEC, Officers and Actions; by default SEC",
+    )
     load.add_argument("--daily", action="store_true", help="go run by run and resume after a stop")
     load.add_argument("--until", type=date.fromisoformat, help="last run to apply; implies --daily")
     load.add_argument("--entries-per-feed", type=int, default=ENTRIES_PER_FEED)
     load.add_argument("--filings-per-form", type=int, default=FILINGS_PER_FORM)
+    load.add_argument("--mend-filings", action="store_true", help="cut out binary attachments")
     load.add_argument(
         "--feeds",
         choices=("entries", "rss", "any"),
@@ -58,14 +68,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.set_defaults(command=_ingest)
 
-    stream = commands.add_parser("stream", parents=[folders], help="process newly landed files")
+    stream = commands.add_parser("stream", parents=[tunable], help="process newly landed files")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
     stream.set_defaults(command=_stream)
 
-    run = commands.add_parser("run", parents=[folders], help="run one job and show or save it")
+    run = commands.add_parser("run", parents=[tunable], help="run one job and show or save it")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--output", help="new folder for the result as Parquet")
     run.set_defaults(command=_run)
 
@@ -80,6 +89,15 @@ def _setting(text: str) -> tuple[str, Any]:
     return name, yaml.safe_load(value)
 
 
+def _checked_settings(options: argparse.Namespace, job: Callable) -> dict[str, Any]:
+    """The values of --set, which must be among the job's optional parameters."""
+    parameters = inspect.signature(job).parameters.values()
+    known = [each.name for each in parameters if each.default is not each.empty]
+    if any(name not in known for name, _ in options.set):
+        raise ValueError(f"{options.job} takes these settings: {', '.join(known) or 'none'}")
+    return dict(options.set)
+
+
 def _lake(options: argparse.Namespace) -> Lake:
     lake = Lake(build_session(), options.landing, options.warehouse)
     if options.config:
@@ -93,24 +111,22 @@ def _ingest(options: argparse.Namespace) -> None:
         "rss": rss_source(options.entries_per_feed),
         "any": rss_source(options.entries_per_feed, any_feed_entries),
     }
-    registry = Registry().register(
-        news[options.feeds], filings_source(options.filings_per_form), OFFICERS, CORPORATE_ACTIONS
-    )
+    filings = filings_source(options.filings_per_form, mend=options.mend_filings)
+    registry = Registry().register(news[options.feeds], filings, OFFICERS, CORPORATE_ACTIONS)
     lake, daily = _lake(options), options.daily or options.until is not None
     for summary in ingest(lake, options.sources, registry, daily=daily, until=options.until):
         print(json.dumps(asdict(summary), default=str))
 
 
 def _stream(options: argparse.Namespace) -> None:
-    table = run_stream(_lake(options), options.job, options.files_per_batch)
+    settings = _checked_settings(options, STREAMS[options.job][0])
+    table = run_stream(_lake(options), options.job, options.files_per_batch, **settings)
     print(json.dumps({"job": options.job, "table_rows": table.count()}))
 
 
 def _run(options: argparse.Namespace) -> None:
-    job, settings = jobs()[options.job], dict(options.set)
-    known = list(inspect.signature(job).parameters)[2:]
-    if not settings.keys() <= set(known):
-        raise ValueError(f"{options.job} takes these settings: {', '.join(known) or 'none'}")
+    job = jobs()[options.job]
+    settings = _checked_settings(options, job)
     lake = _lake(options)
     result = job(lake.spark, lake, **settings)
     if options.output:

@@ -9,6 +9,7 @@ from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.operators import articles, bars, feeds, filing_text, filings, pages, quotes
 from tickerloom.operators.joins import lookup
+from tickerloom.operators.recovery import with_mended_text
 from tickerloom.schemas import FILINGS, NEWS, STOCKS
 
 
@@ -75,15 +76,18 @@ def filings_source(
     filings_per_form: int | None = filings.FILINGS_PER_FORM,
     max_characters: int = filing_text.MAX_CHARACTERS,
     labels: filing_text.HeaderLabels = filing_text.SGML_LABELS,
+    mend: bool = False,
 ) -> Source:
     """Each ticker's newest reports as plain text, or all of them if `filings_per_form` is None.
 
     Most filings of a run are stored already. They get only the quick test for noise; text and
-    headers are extracted for the new ones alone.
+    headers are extracted for the new ones alone. With `mend`, embedded binary files and broken
+    markup are cut out first.
     """
 
     def with_text(lake: Lake, chosen: DataFrame) -> DataFrame:
-        return filing_text.with_raw_text(filings.with_bodies(chosen, lake.read("filing_files")))
+        texts = filing_text.with_raw_text(filings.with_bodies(chosen, lake.read("filing_files")))
+        return with_mended_text(texts) if mend else texts
 
     def documents(lake: Lake) -> DataFrame:
         chosen = filings.chosen_files(lake.read("filing_files"), lake.symbols(), filings_per_form)

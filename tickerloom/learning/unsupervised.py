@@ -8,10 +8,11 @@ from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
+from tickerloom.functions.text import words
 from tickerloom.learning.supervised import VOCABULARY_SIZE
 
 _SEED = 7
@@ -68,14 +69,14 @@ def leading_directions(
     return values[::-1][:count].clip(0), directions.T[::-1][:count]
 
 
-def with_topics(rows: DataFrame, terms: Column, topics: int, passes: int = 20) -> DataFrame:
-    """Give each row once per `topic`, with its `weight` in the row and the `topic_terms`.
+def with_topics(rows: DataFrame, text: str, topics: int, passes: int = 20) -> DataFrame:
+    """Replace the column `text` by one row per `topic`, with its `weight` and `topic_terms`.
 
     Topics are learned by latent Dirichlet allocation, each pass over all rows. Words that most
     rows share are boilerplate and play no part. A row without other words has equal weights.
     """
     remover = StopWordsRemover(inputCol="_words", outputCol="_terms", locale="en_US")
-    rows = remover.transform(rows.withColumn("_words", terms))
+    rows = remover.transform(rows.withColumn("_words", words(text)))
     vectorizer = CountVectorizer(
         inputCol="_terms",
         outputCol="features",
@@ -83,12 +84,12 @@ def with_topics(rows: DataFrame, terms: Column, topics: int, passes: int = 20) -
         maxDF=max(1.0, 0.3 * rows.count()),
     ).fit(rows)
     vocabulary = vectorizer.vocabulary
-    rows = vectorizer.transform(rows).drop("_words", "_terms")
+    rows = materialize(vectorizer.transform(rows).drop(text, "_words", "_terms"))
 
     weights, names = F.lit([0.0] * topics), [""] * topics
     if vocabulary:
         allocation = LDA(k=topics, seed=_SEED, maxIter=passes, subsamplingRate=1, learningOffset=1)
-        model = allocation.fit(materialize(rows.select("features")))
+        model = allocation.fit(rows)
         leading = model.describeTopics(8).orderBy("topic").collect()
         names = [" ".join(vocabulary[n] for n in topic.termIndices) for topic in leading]
         rows, weights = model.transform(rows), vector_to_array("topicDistribution")

@@ -55,8 +55,8 @@ def in_fetch_range(bars: DataFrame, fetches: DataFrame) -> DataFrame:
 
     The bounds reach the Parquet scan, so a join with one day's fetches skips most older files.
     """
-    least, greatest = (fetches.agg(bound("fetch_id")).scalar() for bound in (F.min, F.max))
-    return bars.where(bars["fetch_id"].between(least, greatest))
+    least, greatest = fetches.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    return bars.where(F.col("fetch_id").between(least, greatest))
 
 
 def in_trailing_year(day: str, as_of: str) -> Column:
@@ -90,9 +90,8 @@ def unnest_history(stocks: DataFrame) -> DataFrame:
 
 def with_price_history(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """Add to each quote the last year of bars of its own fetch; [] if that brought none."""
-    fetches = quotes.selectExpr("fetch_id", "fetched_at AS quoted_at")
-    fetched = lookup(usable_bars(bars), fetches, "fetch_id")
-    recent = fetched.where(in_trailing_year("trade_date", "quoted_at"))
+    fetched = lookup(bars.drop("fetched_at"), quotes.select("fetch_id", "fetched_at"), "fetch_id")
+    recent = usable_bars(fetched).where(in_trailing_year("trade_date", "fetched_at"))
     return quotes.join(nest_history(recent), "fetch_id", "left").withColumn(
         "price_history", F.expr("coalesce(price_history, array())")
     )

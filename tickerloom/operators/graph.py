@@ -8,7 +8,7 @@ keeps plans short and lets a lost executor cost one pass at most.
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
@@ -52,10 +52,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     eigenvalues are real, so a momentum term (second-order Richardson) is safe and cuts the steps
     to under a third. It stops when no value moves by more than `tolerance` of itself.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    arcs = edges.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, to)", "weight")
-    arcs = materialize(arcs)
+    if not 0 <= damping < 1 or tolerance < 1e-12:
+        raise ValueError("PageRank converges only for 0 <= damping < 1 and tolerance >= 1e-12")
+    both_ways = "stack(2, a, b, b, a) AS (node, to)"
+    arcs = materialize(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
     degrees = arcs.groupBy("node").agg(
         F.sum("weight").alias("strength"), F.count("*").alias("neighbours")
     )
@@ -66,21 +66,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         .union(degrees.selectExpr("node", "node", "0D"))
     )
 
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    own = "max(if(node = to, {}, NULL))".format
-    plain_step = f"{1 - damping}D + {damping}D * sum(score * share)"
-    score = F.expr(f"{momentum}D * ({plain_step}) + {1 - momentum}D * {own('before')} AS score")
-    before = F.expr(f"{own('score')} AS before")
-    target = F.col("to").alias("node")
-
     # Scores average 1 rather than sum to 1, which keeps the node count out of the steps.
     state = degrees.selectExpr("node", "1D AS score", "1D AS before")
-    for _ in range(_passes_needed(momentum, tolerance)):
+    step, is_settled = _rank_step(damping), False
+    while not is_settled:
         for _ in range(_RANK_STEPS_PER_PASS):
-            state = lookup(flows, state, "node").groupBy(target).agg(score, before)
+            state = lookup(flows, state, "node").groupBy(F.col("to").alias("node")).agg(*step)
         state = materialize(state)
-        if state.where(f"abs(score - before) > {tolerance}D * score").isEmpty():
-            break
+        movement = F.abs(state.score - state.before)
+        is_settled = state.where(movement > tolerance * state.score).isEmpty()
     total = state.agg(F.sum("score")).scalar()
     return state.join(degrees, "node").select(
         "node", "neighbours", (F.col("score") / total).alias("centrality")
@@ -111,10 +105,12 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         reached = materialize(best.select("node", "best.*"))
 
 
-def _passes_needed(momentum: float, tolerance: float) -> int:
-    """Passes after which the error is far below `tolerance`, whatever rounding makes it look."""
-    rate = math.sqrt(max(momentum - 1, 1e-3))
-    return math.ceil(3 * math.log(tolerance, rate) / _RANK_STEPS_PER_PASS)
+def _rank_step(damping: float) -> tuple[Column, Column]:
+    """The aggregates that turn the flows into a node into its new `score` and the one `before`."""
+    score, before = (F.expr(f"max(if(node = to, {name}, NULL))") for name in ("score", "before"))
+    plain = 1 - damping + damping * F.expr("sum(score * share)")
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    return (before + momentum * (plain - before)).alias("score"), score.alias("before")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

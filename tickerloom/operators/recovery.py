@@ -27,6 +27,14 @@ DAMAGE = {
 }
 
 
+def with_mended_text(documents: DataFrame) -> DataFrame:
+    """Cut every known kind of damage out of `raw_text`."""
+    mended = F.col("raw_text")
+    for pattern in DAMAGE.values():
+        mended = F.regexp_replace(mended, pattern, " ")
+    return with_column_once(documents, "raw_text", mended)
+
+
 def recover_texts(files: DataFrame) -> DataFrame:
     """Replace `file_bytes` by the best `content` to be had, the `damage` found and an `outcome`.
 

@@ -37,7 +37,11 @@ def filing_noise_filter(spark: SparkSession, data: Data) -> DataFrame:
 def filing_plain_text(
     spark: SparkSession, data: Data, max_characters: int = MAX_CHARACTERS
 ) -> DataFrame:
-    """Reduce every document to plain text, flagging pure noise and text that had to be cut."""
+    """Reduce every document to plain text, flagging pure noise and text that had to be cut.
+
+    Noise is a text of nothing but figures, as in a table exhibit. Noise is decided on the whole
+    text, before the limit of `max_characters` is applied.
+    """
     text = F.col("text")
     return with_column_once(_raw_texts(spark, data), "text", plain_text("raw_text")).select(
         "file_id",
@@ -60,7 +64,11 @@ def content_truncate(
 
 
 def filing_header_fields(spark: SparkSession, data: Data) -> DataFrame:
-    """Read the company name, filed date and report period from every document's header."""
+    """Read the company name, filed date and report period from every document's header.
+
+    Dates are taken as written, unchecked, and are '' if absent. A missing name falls back on the
+    ticker.
+    """
     fields = filing_text.header_fields(fallback_name=F.substring_index("file_path", "/", 1))
     return _raw_texts(spark, data).withColumns(fields).select("file_id", *fields)
 

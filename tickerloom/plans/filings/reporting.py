@@ -14,8 +14,9 @@ from tickerloom.operators.sectors import with_sector
 def filing_text_changes(spark: SparkSession, data: Data, phrase_length: int = 3) -> DataFrame:
     """Measure how many phrases each 10-K or 10-Q added and removed since the one before it.
 
-    Reports are put in order without their texts. The two texts of a pair then meet in one row, so
-    the phrases, several times their size, are never shuffled.
+    Most of a report is carried over, so a high `change_share` marks one worth reading. Reports are
+    put in order without their texts. The two texts of a pair then meet in one row, so the phrases,
+    several times their size, are never shuffled.
     """
     reports = (
         Lake.open(spark, data)
@@ -29,10 +30,9 @@ def filing_text_changes(spark: SparkSession, data: Data, phrase_length: int = 3)
     )
     new_texts = reports.selectExpr("accession_number", "content AS new_text")
     old_texts = reports.selectExpr("accession_number AS previous_accession", "content AS old_text")
-    texts = (
-        new_texts.join(pairs.hint("shuffle_hash"), "accession_number")
-        .join(old_texts.hint("merge"), "previous_accession")
-    )
+    # Texts compress so well that, without hints, Spark may take them for small and broadcast them.
+    texts = new_texts.join(pairs.hint("shuffle_hash"), "accession_number")
+    texts = texts.join(old_texts.hint("merge"), "previous_accession")
     both = F.struct(
         phrases("old_text", phrase_length).alias("old"),
         phrases("new_text", phrase_length).alias("new"),
@@ -55,7 +55,8 @@ def filing_text_changes(spark: SparkSession, data: Data, phrase_length: int = 3)
 def filing_lag_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Summarise by sector and form how many days after the period companies file.
 
-    Filings are counted per number of days first, which bounds what the exact median has to hold.
+    `dated` counts the filings whose two dates are real and in the right order; the lags cover only
+    those. Filings are counted per number of days first, which bounds what the median has to hold.
     """
     lake = Lake.open(spark, data)
     days = F.datediff(compact_date("filed_date"), compact_date("period_of_report"))

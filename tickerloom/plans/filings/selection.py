@@ -44,14 +44,22 @@ def filings_latest_n(
 def filing_primary_files(
     spark: SparkSession, data: Data, filings_per_form: int = FILINGS_PER_FORM
 ) -> DataFrame:
-    """Pick per run each watched ticker's newest filing of each form and the file to read of it."""
+    """Pick per run each watched ticker's newest filing of each form and the file to read of it.
+
+    That file is the largest document, which is the report itself rather than an exhibit or an
+    index. No file is opened to make the choice.
+    """
     lake = Lake.open(spark, data)
     chosen = filings.chosen_files(lake.read("filing_files"), lake.symbols(), filings_per_form)
     return chosen.select(*FORM_KEY, "ticker_ord", "accession_number", *_FILE, "fetched_at")
 
 
 def filing_outcomes(spark: SparkSession, data: Data) -> DataFrame:
-    """Explain for every downloaded filing whether it was offered to the table, or why not."""
+    """Explain for every downloaded filing whether it was offered to the table, or why not.
+
+    `outcome` is the first test that the filing fails: 'unwatched', 'other_form', 'not_newest',
+    'no_candidate' or 'noise'. Otherwise it is 'offered'.
+    """
     lake = Lake.open(spark, data)
     symbols = lake.symbols()
     folders = materialize(filings.filing_folders(_located(lake)))

@@ -40,7 +40,11 @@ def watchlist_scan(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def watchlist_coverage(spark: SparkSession, data: Data) -> DataFrame:
-    """Show per watched ticker what the tables hold and how fresh it is, to plan the next crawl."""
+    """Show per watched ticker what the tables hold and how fresh it is, to plan the next crawl.
+
+    `listings` counts how often the symbol is on the watchlist, and `missing_forms` names the report
+    types of which none is stored.
+    """
     lake = Lake.open(spark, data)
     stocks = lake.stocks().selectExpr("ticker", "fetched_at AS stock_fetched_at")
     news = (

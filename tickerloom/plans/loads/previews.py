@@ -1,8 +1,8 @@
 """What the sources offer and what a merge would do with it. No table changes."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.execution import in_parallel, materialize
@@ -24,7 +24,7 @@ def merge_preview(spark: SparkSession, data: Data) -> DataFrame:
     A document is offered once for each watchlist row of its ticker.
     """
     lake = Lake.open(spark, data)
-    previews = in_parallel(spark, *(lambda each=each: _preview(lake, each) for each in _SOURCES))
+    previews = in_parallel(spark, *(partial(_preview, lake, source) for source in _SOURCES))
     return reduce(DataFrame.union, previews)
 
 
@@ -50,25 +50,28 @@ def ingest_run_summary(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def fetch_counts_rollup(spark: SparkSession, data: Data) -> DataFrame:
-    """Count the documents found per ticker and feed or form, with totals and with zeros."""
+    """Count the documents found per ticker and feed or form, with totals and with zeros.
+
+    A 0 shows a feed or form that brought nothing for a ticker, which is how a dead symbol or a
+    broken feed gets noticed. Documents count whether or not they are already stored. The rows with
+    `is_total` sum a source's channels.
+    """
     lake = Lake.open(spark, data)
     symbols, feeds = lake.symbols(), lake.read("feeds")
     feed_names = feeds.agg(F.collect_set("feed_name")).scalar()
-    parts = [
-        (ticker_matches(lake.read("feed_entries"), feeds, symbols), _NEWS, F.col("feed_name"), 1),
-        (_FILINGS.offers(lake), _FILINGS, F.col("filing_type"), 1),
-        (symbols.withColumn("names", feed_names), _NEWS, F.explode("names"), 0),
-        (symbols, _FILINGS, F.explode(F.lit(list(FORMS))), 0),
-        # A null channel keeps the news total of 0 when there are no feeds at all.
-        (symbols, _NEWS, F.lit(None), 0),
-    ]
-    found = reduce(
-        DataFrame.union,
-        (
-            rows.select("ticker", F.lit(source.label), channel, F.lit(documents))
-            for rows, source, channel, documents in parts
-        ),
-    ).toDF("ticker", "source", "channel", "documents")
+    matches = ticker_matches(lake.read("feed_entries"), feeds, symbols)
+
+    def counted(rows: DataFrame, source: Source, channel: Column | str, each: int) -> DataFrame:
+        selected = rows.select("ticker", F.lit(source.label), channel, F.lit(each))
+        return selected.toDF("ticker", "source", "channel", "documents")
+
+    # Every symbol adds 0 to every channel. Without any feeds, a null channel keeps its total.
+    found = (
+        counted(matches, _NEWS, "feed_name", 1)
+        .union(counted(_FILINGS.offers(lake), _FILINGS, "filing_type", 1))
+        .union(counted(symbols.withColumn("names", feed_names), _NEWS, F.explode_outer("names"), 0))
+        .union(counted(symbols, _FILINGS, F.explode(F.lit(list(FORMS))), 0))
+    )
     per_source, per_channel = ["ticker", "source"], ["ticker", "source", "channel"]
     return (
         found.groupingSets([per_channel, per_source], *per_channel)

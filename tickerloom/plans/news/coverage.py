@@ -14,7 +14,11 @@ _SPIKE_MIN_ARTICLES = 3
 
 
 def news_published_parse(spark: SparkSession, data: Data) -> DataFrame:
-    """Turn the articles' raw date texts into UTC times, and measure how late each was fetched."""
+    """Turn the articles' raw date texts into UTC times, and measure how late each was fetched.
+
+    `date_form` is 'iso', 'rfc822' or 'unknown'. An unknown date takes the time of the fetch and has
+    no lag.
+    """
     return with_published_time(Lake.open(spark, data).news()).selectExpr(
         "url",
         "nvl2(stated_ts, if(contains(published_at, ','), 'rfc822', 'iso'), 'unknown') AS date_form",
@@ -26,7 +30,11 @@ def news_published_parse(spark: SparkSession, data: Data) -> DataFrame:
 def recent_news_per_ticker(
     spark: SparkSession, data: Data, articles: int = 10, days: int = 30
 ) -> DataFrame:
-    """Give each watched ticker its newest articles of the days before the table's latest fetch."""
+    """Give each watched ticker its newest articles of the days before the table's latest fetch.
+
+    Age is measured from the table's own latest fetch rather than the clock, so the same table
+    always gives the same answer.
+    """
     lake = Lake.open(spark, data)
     news = lake.news()
     recent = (
@@ -42,7 +50,11 @@ def recent_news_per_ticker(
 
 
 def news_volume_spikes(spark: SparkSession, data: Data) -> DataFrame:
-    """Count each watched ticker's articles per day and flag days far above its four-week norm."""
+    """Count each watched ticker's articles per day and flag days far above its four-week norm.
+
+    A spike is a day with at least three articles and over three times the daily mean of the 28 days
+    before, whose sum is `prior_articles`.
+    """
     lake = Lake.open(spark, data)
     daily = (
         mentions(with_published_time(lake.news()))
@@ -59,7 +71,11 @@ def news_volume_spikes(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def unlisted_symbols(spark: SparkSession, data: Data) -> DataFrame:
-    """List the tags that are not on the watchlist, as candidates for it or for the stop words."""
+    """List the tags that are not on the watchlist, as candidates for it or for the stop words.
+
+    A tag that `has_stock` or often stands first (`as_primary`) is likely a real company. A frequent
+    one with neither is likely an abbreviation.
+    """
     lake = Lake.open(spark, data)
     return (
         mentions(lake.news())

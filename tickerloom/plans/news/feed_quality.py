@@ -16,7 +16,11 @@ from tickerloom.operators.ordered import with_run_number
 def news_drop_funnel(
     spark: SparkSession, data: Data, entries_per_feed: int = articles.ENTRIES_PER_FEED
 ) -> DataFrame:
-    """Explain per run and feed why entries were dropped and how many brought new articles."""
+    """Explain per run and feed why entries were dropped and how many brought new articles.
+
+    Each entry counts under the first test it fails: 'unknown_feed', 'over_cap', 'no_url',
+    'no_title', 'unmatched' or 'already_stored'. The rest are 'new'.
+    """
     lake = Lake.open(spark, data)
     flaw = (
         F.when(F.isnull("feed_kind"), "unknown_feed")
@@ -46,7 +50,11 @@ def news_drop_funnel(
 
 
 def headline_revisions(spark: SparkSession, data: Data) -> DataFrame:
-    """Track how headlines change after an article is first seen, which the news table hides."""
+    """Track how headlines change after an article is first seen, which the news table hides.
+
+    One row per change between successive sightings of a URL, in any feed. A return to an earlier
+    title is a change too.
+    """
     entries = articles.with_url(Lake.open(spark, data).read("feed_entries"))
     titled = articles.with_clean_title(entries).select("url", *ARRIVAL_ORDER, "title")
     revised = titled.select("url", "title").distinct().groupBy("url").count().where("count > 1")

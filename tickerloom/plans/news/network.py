@@ -11,7 +11,11 @@ from tickerloom.operators.watchlist import watched
 
 
 def ticker_co_mentions(spark: SparkSession, data: Data) -> DataFrame:
-    """Find which watched tickers are named in the same articles, and how strongly."""
+    """Find which watched tickers are named in the same articles, and how strongly.
+
+    `jaccard` divides a pair's shared articles by those that name either, which keeps a ticker that
+    is named everywhere from looking close to everything.
+    """
     lake = Lake.open(spark, data)
     totals = mentions(lake.news()).groupBy("ticker").count()
     pairs = lookup(_pairs(lake), totals.toDF("ticker_a", "total_a"), "ticker_a")
@@ -21,7 +25,11 @@ def ticker_co_mentions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def co_mention_groups(spark: SparkSession, data: Data, min_articles: int = 2) -> DataFrame:
-    """Group the watched tickers that are connected through repeated joint coverage."""
+    """Group the watched tickers that are connected through repeated joint coverage.
+
+    Two tickers are linked if `min_articles` name both, and a group follows links over any number of
+    steps. It goes by its least ticker. A ticker without links is a group of one.
+    """
     lake = Lake.open(spark, data)
     links = _pairs(lake).where(F.col("articles") >= min_articles).select("ticker_a", "ticker_b")
     return graph.label_components(lake.symbols(), "ticker", links).selectExpr(
@@ -30,7 +38,11 @@ def co_mention_groups(spark: SparkSession, data: Data, min_articles: int = 2) ->
 
 
 def co_mention_rank(spark: SparkSession, data: Data) -> DataFrame:
-    """Rank watched tickers by their PageRank, with shared articles as the weights."""
+    """Rank watched tickers by their PageRank, with shared articles as the weights.
+
+    A high `centrality` marks a company whose news tends to involve other much-covered companies.
+    The values sum to 1 over the tickers that share any article.
+    """
     links = _pairs(Lake.open(spark, data)).select("ticker_a", "ticker_b", "articles")
     return graph.page_rank(links).withColumnRenamed("node", "ticker")
 

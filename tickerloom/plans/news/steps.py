@@ -15,13 +15,20 @@ from tickerloom.operators.picks import first_per_key
 
 
 def feed_request_plan(spark: SparkSession, data: Data) -> DataFrame:
-    """List the feed addresses to fetch for every watched ticker."""
+    """List the feed addresses to fetch for every watched ticker.
+
+    This is the crawler's input. Generic feeds are fetched once for all tickers and are not listed.
+    """
     lake = Lake.open(spark, data)
     return feeds.feed_requests(lake.symbols(), lake.read("feeds"))
 
 
 def rss_entries_parse(spark: SparkSession, data: Data) -> DataFrame:
-    """Turn raw RSS into one row per item, keeping whatever a malformed response still offers."""
+    """Turn raw RSS into one row per item, keeping whatever a malformed response still offers.
+
+    `entry_pos` numbers a response's items from 0. A field is null if the item lacks it and is
+    otherwise left untrimmed, with any HTML it holds.
+    """
     return feeds.rss_entries(Lake.open(spark, data).read("feed_documents")).drop("description")
 
 
@@ -67,7 +74,11 @@ def title_tokens(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def headline_symbols(spark: SparkSession, data: Data) -> DataFrame:
-    """Give every headline's words and its probable ticker symbols."""
+    """Give every headline's words and its probable ticker symbols.
+
+    The watchlist plays no part, so unlisted companies are found too, along with false symbols like
+    the Q of 'Q1'.
+    """
     return _entries(spark, data).select(
         *ENTRY_KEY, letter_runs("title").alias("tokens"), probable_symbols("title").alias("symbols")
     )
@@ -96,7 +107,11 @@ def ticker_mention_join(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def news_ticker_matches(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the distinct articles that concern each watched ticker in each run."""
+    """Find the distinct articles that concern each watched ticker in each run.
+
+    A ticker gets all entries of the feeds requested for it, and the entries of generic feeds that
+    name it. These matches are what the news table is offered.
+    """
     lake = Lake.open(spark, data)
     matches = articles.ticker_matches(lake.read("feed_entries"), lake.read("feeds"), lake.symbols())
     return matches.select(
@@ -121,7 +136,11 @@ def article_pages_scan(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def article_paragraph_text(spark: SparkSession, data: Data) -> DataFrame:
-    """Extract the paragraph text of every fetched article page."""
+    """Extract the paragraph text of every fetched article page.
+
+    Each URL's first successful request is used. All paragraphs count, footers included, one per
+    line. `content` is null for a page without any.
+    """
     return pages.page_texts(Lake.open(spark, data).read("article_pages"))
 
 

@@ -23,7 +23,11 @@ ARTICLE_TICKERS = TableSpec(
 
 
 def scrape_worklist(spark: SparkSession, data: Data) -> DataFrame:
-    """List the pages that still have to be fetched or retried because a new article has no text."""
+    """List the pages that still have to be fetched or retried because a new article has no text.
+
+    `attempts`, `last_status` and `last_tried_at` let a crawler tell untried pages from failing ones
+    and back off from the latter.
+    """
     lake, source = Lake.open(spark, data), news_source()
     new = rows_to_write(source.offers(lake), lake.news(), NEWS, source.order)
     tries = (
@@ -48,7 +52,11 @@ def scrape_worklist(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def news_content_repair(spark: SparkSession, data: Data) -> DataFrame:
-    """Fill the missing text of stored articles from pages that were fetched later."""
+    """Fill the missing text of stored articles from pages that were fetched later.
+
+    Ingestion never touches a stored article, so one whose page was unavailable at the time would
+    stay empty for good. Returns the rewritten table, with `repaired` marking the filled rows.
+    """
     lake = Lake.open(spark, data)
     table = lake.table(NEWS)
     texts = materialize(pages.missing_texts(table.read(), lake.read("article_pages")))
@@ -58,7 +66,11 @@ def news_content_repair(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def article_ticker_links(spark: SparkSession, data: Data) -> DataFrame:
-    """Write the full relation of articles and watched tickers, later finders included."""
+    """Write the full relation of articles and watched tickers, later finders included.
+
+    The news table tags an article only for the first ticker that found it. `in_store` tells whether
+    a link is among the stored tags, and `matched_runs` in how many runs the feeds gave it.
+    """
     lake = Lake.open(spark, data)
     link = ("url", "ticker", "fetched_at")
     tagged = watched(mentions(lake.news()), lake.symbols()).selectExpr(*link, "true AS is_tag")

@@ -39,7 +39,11 @@ def price_history_nest(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def daily_bars_load(spark: SparkSession, data: Data) -> DataFrame:
-    """Write one clean bar per ticker and exchange-local day."""
+    """Write one clean bar per ticker and exchange-local day.
+
+    Every download repeats about a year of days. The latest one wins, since it has finished bars and
+    restated prices. Bars without a real date or a volume are passed over.
+    """
     lake = Lake.open(spark, data)
     return lake.table(DAILY_BARS).overwrite(bars.daily_bars(lake.read("price_bars")))
 
@@ -99,7 +103,11 @@ def price_archive_merge(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def price_restatements(spark: SparkSession, data: Data) -> DataFrame:
-    """Find the days whose close changed between downloads, as it does after a split or dividend."""
+    """Find the days whose close changed between downloads, as it does after a split or dividend.
+
+    `versions` counts the different closes seen. `ratio` divides the latest by the earliest, so a
+    two-for-one split shows as 0.5 and an unfinished bar as a value near 1.
+    """
     priced = (
         Lake.open(spark, data)
         .read("price_bars")

@@ -17,7 +17,11 @@ _DAYS_IN_52_WEEKS = 364
 
 
 def price_indicators(spark: SparkSession, data: Data) -> DataFrame:
-    """Compute daily returns, the 50- and 200-day averages and the rolling 52-week range."""
+    """Compute daily returns, the 50- and 200-day averages and the rolling 52-week range.
+
+    One row per ticker and day with a close, using only that day and earlier ones, so that the
+    values are safe for back-testing. An average is null until it has its full number of closes.
+    """
     closes = bars.closes(Lake.open(spark, data).read("price_bars"))
     days = bars.with_daily_return(closes.select("ticker", "trade_date", "close"))
     averaged = with_moving_averages(days, [50, 200])
@@ -25,7 +29,10 @@ def price_indicators(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def price_monthly_bars(spark: SparkSession, data: Data) -> DataFrame:
-    """Roll the fully priced daily bars up into monthly bars with a volume-weighted close."""
+    """Roll the fully priced daily bars up into monthly bars with a volume-weighted close.
+
+    `trading_days` shows which months are incomplete.
+    """
     daily = bars.daily_bars(Lake.open(spark, data).read("price_bars"))
     for price in bars.PRICES:
         daily = daily.where(is_positive(price))
@@ -41,7 +48,12 @@ def price_monthly_bars(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def risk_profile(spark: SparkSession, data: Data, min_returns: int = 20) -> DataFrame:
-    """Derive each ticker's yearly volatility, worst drawdown and beta, beside the provider's."""
+    """Derive each ticker's yearly volatility, worst drawdown and beta, beside the provider's.
+
+    `market_beta` is measured against the equally weighted mean of all landed tickers.
+    `max_drawdown` is the deepest fall from an earlier peak, as a fraction. Tickers with fewer than
+    `min_returns` returns are left out.
+    """
     lake = Lake.open(spark, data)
     drawdown = 1 - F.col("close") / F.max("close").over(bars.ticker_timeline())
     days = materialize(
@@ -67,7 +79,11 @@ def risk_profile(spark: SparkSession, data: Data, min_returns: int = 20) -> Data
 
 
 def sector_daily_returns(spark: SparkSession, data: Data) -> DataFrame:
-    """Build a daily index per sector that starts at 100, weighted by the stored market caps."""
+    """Build a daily index per sector that starts at 100, weighted by the stored market caps.
+
+    It tells whether a stock moved by itself or with its sector. `stocks` counts the members that
+    had a return that day.
+    """
     lake = Lake.open(spark, data)
     weights = lake.stocks().where(F.isnotnull("sector") & is_positive("market_cap"))
     daily = (
@@ -103,7 +119,11 @@ def approx_turnover_quantiles(spark: SparkSession, data: Data) -> DataFrame:
 def approx_correlated_pairs(
     spark: SparkSession, data: Data, min_correlation: float = 0.8, min_common_days: int = 200
 ) -> DataFrame:
-    """Find nearly all pairs of tickers whose daily returns move closely together."""
+    """Find nearly all pairs of tickers whose daily returns move closely together.
+
+    Such pairs are share classes, hedges or hidden concentration in a portfolio. A pair may be
+    missed, but each one returned has its exact Pearson correlation over the days both traded.
+    """
     returns = bars.returns(Lake.open(spark, data).read("price_bars"))
     return correlated_pairs(returns, min_correlation, min_common_days)
 

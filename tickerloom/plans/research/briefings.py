@@ -22,7 +22,11 @@ _LENGTH_WEIGHT = 0.75
 
 
 def ticker_dossier(spark: SparkSession, data: Data, headlines: int = 5) -> DataFrame:
-    """Give one briefing row per stock: valuation, latest headlines and latest reports."""
+    """Give one briefing row per stock: valuation, latest headlines and latest reports.
+
+    `upside` is how far the analysts' mean target lies above the current price. The `latest_`
+    columns hold the accession numbers of the newest 10-K, 10-Q and 8-K.
+    """
     lake = Lake.open(spark, data)
     news = lake.news()
     counts = mentions(news).groupBy("ticker").agg(F.count("*").alias("articles"))
@@ -66,7 +70,12 @@ def context_search(
     terms: Sequence[str] = ("supply", "shortage", "tariff", "recall"),
     hits: int = 3,
 ) -> DataFrame:
-    """Find each stock's articles and filings that best match the search terms, by BM25."""
+    """Find each stock's articles and filings that best match the search terms, by BM25.
+
+    Terms match whole words in any letter case. Articles and filings are scored as one collection,
+    so their scores can be compared. A stock gets at most `hits` documents, and none without a
+    match.
+    """
     lake = Lake.open(spark, data)
     news = lake.news().selectExpr(
         "'news' AS kind",

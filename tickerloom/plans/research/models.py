@@ -61,11 +61,13 @@ def symbol_disambiguation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def filing_topics(spark: SparkSession, data: Data, topics: int = 10) -> DataFrame:
-    """Learn the themes of the filing texts, and give each filing's weight on each theme."""
-    filings = spread(Lake.open(spark, data).filings(), "accession_number")
-    return with_topics(filings, words("content"), topics).select(
-        "accession_number", "ticker", "filing_type", "topic", "weight", "topic_terms"
-    )
+    """Learn the themes of the filing texts, and give each filing's weight on each theme.
+
+    A filing's weights sum to 1. `topic_terms` holds the leading words of a theme, to name it by.
+    """
+    filings = Lake.open(spark, data).filings()
+    texts = filings.select("accession_number", "ticker", "filing_type", "content")
+    return with_topics(spread(texts, "accession_number"), "content", topics)
 
 
 def _is_all_capitals() -> Column:

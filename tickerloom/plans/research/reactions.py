@@ -35,7 +35,12 @@ def news_price_reaction(spark: SparkSession, data: Data, reach_days: int = 7) ->
 def filing_price_reaction(
     spark: SparkSession, data: Data, trading_days: int = 3, reach_days: int = 10
 ) -> DataFrame:
-    """Sum each stock's returns, plain and above the market, on its first days from a filing on."""
+    """Sum each stock's returns, plain and above the market, on its first days from a filing on.
+
+    `abnormal_return` is what remains after subtracting the mean return of all tickers. `event_days`
+    counts the trading days found within `reach_days`. Filings without a real filed date are left
+    out.
+    """
     lake = Lake.open(spark, data)
     filings = _dated_filings(lake)
     returns = bars.with_market_return(materialize(bars.returns(lake.read("price_bars"))))
@@ -55,7 +60,11 @@ def filing_price_reaction(
 
 
 def filing_news_window(spark: SparkSession, data: Data, reach_days: int = 3) -> DataFrame:
-    """Count the articles just before and after each filing, and name the first one after it."""
+    """Count the articles just before and after each filing, and name the first one after it.
+
+    The filing day itself counts as after. Much coverage before a filing suggests that its news was
+    already out.
+    """
     lake = Lake.open(spark, data)
     filings = _dated_filings(lake)
     daily = (

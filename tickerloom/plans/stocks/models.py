@@ -15,7 +15,11 @@ RATING_MEASURES = (*PEER_MEASURES, "earnings_growth", "dividend_yield")
 
 
 def sector_from_summary(spark: SparkSession, data: Data) -> DataFrame:
-    """Predict each company's sector from its business summary, to fill in missing sectors."""
+    """Predict each company's sector from its business summary, to fill in missing sectors.
+
+    `split` tells whether a stock was learned from, held out or has no sector. Comparing `sector`
+    with `predicted_sector` on the 'test' rows shows how far to trust the rest.
+    """
     stocks = Lake.open(spark, data).stocks().where("business_summary != ''")
     stocks = supervised.with_split(stocks, "sector", supervised.is_held_out("ticker"))
     featured = supervised.with_term_features(stocks, words(F.upper("business_summary")))
@@ -24,7 +28,11 @@ def sector_from_summary(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def rating_from_fundamentals(spark: SparkSession, data: Data) -> DataFrame:
-    """Estimate from its fundamentals how likely each stock is to be rated a buy, covered or not."""
+    """Estimate from its fundamentals how likely each stock is to be rated a buy, covered or not.
+
+    Only growth, margins, debt, beta and yield are used, never prices or targets. `is_buy` is the
+    analysts' verdict and null for stocks that nobody rates.
+    """
     rating = F.col("recommendation")
     is_buy = F.when(rating.isin(*BUY_RATINGS, *OTHER_RATINGS), rating.isin(*BUY_RATINGS))
     stocks = Lake.open(spark, data).stocks().withColumn("is_buy", is_buy)
@@ -35,7 +43,11 @@ def rating_from_fundamentals(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def fundamental_peer_clusters(spark: SparkSession, data: Data, clusters: int = 8) -> DataFrame:
-    """Group stocks into peers with similar growth, profitability, debt and risk."""
+    """Group stocks into peers with similar growth, profitability, debt and risk.
+
+    These are the peers to compare with when a sector is too broad. Stocks that lack a measure are
+    left out. A large `distance` marks a stock that fits no group well.
+    """
     stocks = Lake.open(spark, data).stocks().select("ticker", *PEER_MEASURES)
     for measure in PEER_MEASURES:
         stocks = stocks.where(is_finite(measure))

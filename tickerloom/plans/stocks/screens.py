@@ -12,7 +12,11 @@ from tickerloom.operators.sectors import BUY_RATINGS, UNKNOWN
 
 
 def sector_valuation(spark: SparkSession, data: Data) -> DataFrame:
-    """Summarise size, valuation and analyst opinion by industry, by sector and overall."""
+    """Summarise size, valuation and analyst opinion by industry, by sector and overall.
+
+    `level` tells the three apart. The median P/E is exact and leaves out loss-making companies.
+    `buy_share` is measured against all of a group's stocks, rated or not.
+    """
     group = ["level", "sector", "industry"]
     levels = "'industry', sector, industry, 'sector', sector, '', 'all', '', ''"
     stocks = (
@@ -39,7 +43,11 @@ def sector_valuation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def peer_ranking(spark: SparkSession, data: Data) -> DataFrame:
-    """Rank stocks by how many sector peers they beat on value, growth and quality."""
+    """Rank stocks by how many sector peers they beat on value, growth and quality.
+
+    A stock wins with a lower P/E, faster revenue growth or a higher return on equity, and needs all
+    three to take part. `score` is the share of comparisons won. Equal scores share a `sector_rank`.
+    """
     stocks = Lake.open(spark, data).stocks()
     comparable = stocks.where(
         F.isnotnull("sector")

@@ -18,7 +18,11 @@ def quote_validity_filter(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def quote_fundamentals(spark: SparkSession, data: Data) -> DataFrame:
-    """Turn every valid payload into typed profile, valuation, growth, risk and analyst fields."""
+    """Turn every valid payload into typed profile, valuation, growth, risk and analyst fields.
+
+    One row per fetch, watched or not. Numbers may come as text. A payload that names no company or
+    has a value of the wrong type gives no row; `stock_input_quarantine` lists those.
+    """
     return quotes.fundamentals(Lake.open(spark, data).read("quote_payloads"))
 
 

@@ -15,7 +15,7 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Streams keep their state for ever, so it belongs on disk rather than on the executors' heap.
+    # Stream state can be large, so it belongs on disk rather than on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

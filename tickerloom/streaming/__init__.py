@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each takes a lake and streaming DataFrames, processes what has arrived since its last call and
-returns its written table. Fetches can be days late and a stored key is skipped for ever, so no job
-uses a watermark: a late row always counts.
+returns its written table. Fetches can be days late, so by default every late row counts. The jobs
+whose state grows with time take a `max_delay`, which trades that for bounded state.
 """

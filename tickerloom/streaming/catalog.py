@@ -1,5 +1,7 @@
 """The streaming jobs by name, run on a landing folder."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from tickerloom.lake import Lake
@@ -27,11 +29,13 @@ STREAMS = {
 }
 
 
-def run_stream(lake: Lake, name: str, files_per_batch: int | None = None) -> DataFrame:
+def run_stream(
+    lake: Lake, name: str, files_per_batch: int | None = None, **settings: Any
+) -> DataFrame:
     """Process the files added to the folders `<input>.parquet` since the job's last call."""
     job, *inputs = STREAMS[name]
     streams = (
         landed_stream(lake.spark, f"{lake.landing}/{each}.parquet", each, files_per_batch)
         for each in inputs
     )
-    return job(lake, *streams)
+    return job(lake, *streams, **settings)

@@ -11,6 +11,7 @@ from tickerloom.operators.mentions import mentions
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import TableSpec
 from tickerloom.streaming.batches import Batch, process_available
+from tickerloom.streaming.event_time import window_bound, with_window
 from tickerloom.streaming.revisions import revisions, standing
 
 MENTION_WINDOWS = TableSpec(
@@ -45,7 +46,11 @@ _BURST_SLOTS = TableSpec(
 
 
 def count_mention_windows(
-    lake: Lake, entries: DataFrame, length: str = "24 hours", step: str = "6 hours"
+    lake: Lake,
+    entries: DataFrame,
+    length: str = "24 hours",
+    step: str = "6 hours",
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Count the distinct articles whose headline names each ticker, in sliding windows.
 
@@ -56,12 +61,12 @@ def count_mention_windows(
         "url", "fetched_at", F.explode(capital_words("title")).alias("ticker")
     )
     counts = (
-        watched(named, lake.symbols())
-        .select("ticker", "url", F.window("fetched_at", length, step))
-        .selectExpr("ticker", "url", "window.start AS window_start", "window.end AS window_end")
-        .dropDuplicates()
-        .groupBy("ticker", "window_start", "window_end")
+        with_window(watched(named, lake.symbols()), length, step, max_delay)
+        .dropDuplicates(["ticker", "window", "url"])
+        .groupBy("ticker", "window")
         .agg(F.count("*").alias("articles"))
+        .withColumns({"window_start": window_bound("start"), "window_end": window_bound("end")})
+        .drop("window")
     )
 
     def save_counts(changed: DataFrame, batch: Batch) -> None:
@@ -71,7 +76,9 @@ def count_mention_windows(
     return lake.table(MENTION_WINDOWS).read()
 
 
-def track_news_bursts(lake: Lake, articles: DataFrame, quiet_hours: int = 12) -> DataFrame:
+def track_news_bursts(
+    lake: Lake, articles: DataFrame, quiet_hours: int = 12, max_delay: str | None = None
+) -> DataFrame:
     """Group each ticker's articles into bursts that are separated by longer quiet spells.
 
     Articles within one slot of `quiet_hours` always share a burst, so the stream sums them up per
@@ -79,17 +86,19 @@ def track_news_bursts(lake: Lake, articles: DataFrame, quiet_hours: int = 12) ->
     touched. A late article can thereby join two bursts, and a busy ticker's articles never meet in
     one task as they would in a session window.
     """
+    slot = f"{quiet_hours} hours"
+    tagged = mentions(articles).select("ticker", "url", "source_name", "fetched_at")
     slots = (
-        watched(mentions(articles), lake.symbols())
-        .select("ticker", "url", "source_name", "fetched_at")
-        .dropDuplicates(["ticker", "url"])
-        .groupBy("ticker", F.window("fetched_at", f"{quiet_hours} hours"), "source_name")
+        with_window(watched(tagged, lake.symbols()), slot, slot, max_delay)
+        .dropDuplicates(["ticker", "window", "url"])
+        .groupBy("ticker", "window", "source_name")
         .agg(
             F.min("fetched_at").alias("first_at"),
             F.max("fetched_at").alias("last_at"),
             F.count("*").alias("articles"),
         )
-        .selectExpr("* EXCEPT (window)", "window.start AS slot")
+        .withColumn("slot", window_bound("start"))
+        .drop("window")
     )
 
     def revise_bursts(changed: DataFrame, batch: Batch) -> None:
