@@ -9,13 +9,21 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tickerloom import Lake
-from tickerloom.execution import build_side, materialize, scratch_folder, spread
+from tickerloom.execution import (
+    build_side,
+    in_parallel,
+    materialize,
+    scratch_folder,
+    spread,
+    unit_of_work,
+)
 from tickerloom.functions.dates import run_day
 from tickerloom.ingest.runner import ingest, landed_days
 from tickerloom.operators.bars import in_fetch_range
 from tickerloom.operators.joins import lookup
 from tickerloom.plans.catalog import jobs
 from tickerloom.session import configure
+from tickerloom.store.files import Folder
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -140,6 +148,16 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_unit_of_work_removes_only_what_was_materialized_inside(spark):
+    earlier = materialize(spark.range(3))
+    with unit_of_work():
+        (inside,) = in_parallel(spark, lambda: materialize(earlier))
+        written = [Folder(spark, file) for file in inside.inputFiles()]
+        assert written and all(file.exists() for file in written)
+    assert not any(file.exists() for file in written)
+    assert earlier.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,6 +18,9 @@ from tickerloom.store.files import hadoop_path
 # The usual size of the pieces in which a Parquet file can be read.
 _ROW_GROUP_BYTES = 128 << 20
 
+# The folders that `materialize` has created in the innermost `unit_of_work`.
+_created: ContextVar[list] = ContextVar("created")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder that `spark.checkpoint.dir` points to.
@@ -33,7 +38,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a new scratch folder, which lasts until the application ends.
+    """Compute `rows` once into a new scratch folder that does not outlast the application.
 
     The files outlive any executor, the lineage ends at them, and later joins are planned from
     their real size instead of an estimate. The returned scan belongs to `spark` if one is given.
@@ -43,9 +48,27 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     rows.write.mode("errorifexists").parquet(folder)
     file_system, written_here = hadoop_path(spark, folder)
     file_system.deleteOnExit(written_here)
+    _created.get([]).append((file_system, written_here))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def unit_of_work() -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` created inside, and nothing else.
+
+    It keeps a process that merges batch after batch from filling the scratch folder.
+    """
+    created: list = []
+    outer = _created.set(created)
+    try:
+        yield
+    finally:
+        _created.reset(outer)
+        for file_system, written_here in created:
+            file_system.delete(written_here, True)
+            file_system.cancelDeleteOnExit(written_here)
+
+
 def build_side(rows: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
     """Make narrow rows the hashed side of their next join, so that the other side only streams.
 
@@ -83,5 +106,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

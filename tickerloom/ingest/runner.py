@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.execution import in_parallel
+from tickerloom.execution import in_parallel, unit_of_work
 from tickerloom.functions.dates import run_day
 from tickerloom.ingest.load import SUMMARY_COLUMNS, Summary, prepare_load
 from tickerloom.ingest.registry import Registry
@@ -45,11 +45,15 @@ def ingest(
     sources = list(map((registry or Registry()).get, dict.fromkeys(names)))
     if len({source.table.name for source in sources}) < len(sources):
         raise ValueError("Sources that fill the same table have to be run one after another")
-    run = partial(apply_daily_runs, until=until) if daily else lambda *args: [run_source(*args)]
-    results = in_parallel(lake.spark, *(partial(run, lake, source) for source in sources))
+
+    def run(source: Source) -> list[Summary]:
+        return apply_daily_runs(lake, source, until) if daily else [run_source(lake, source)]
+
+    results = in_parallel(lake.spark, *(partial(run, source) for source in sources))
     return [summary for result in results for summary in result]
 
 
+@unit_of_work()
 def run_source(lake: Lake, source: Source, batch: tuple[str, int] | None = None) -> Summary:
     """Merge all that has landed for a source in one step, which is published with its summary.
 
@@ -69,6 +73,7 @@ def run_source(lake: Lake, source: Source, batch: tuple[str, int] | None = None)
     return summary
 
 
+@unit_of_work()
 def apply_daily_runs(lake: Lake, source: Source, until: date | None = None) -> list[Summary]:
     """Apply the runs after the last finished one, oldest first, up to the day `until`.
 

@@ -41,24 +41,18 @@ def correlated_pairs(
     )
     bits, bands = hashing_shape(series.count(), min_correlation, tile_size // 2)
     signature = F.pandas_udf(_signer(bits, bands), "array<bigint>")("days", "returns")
-    buckets = materialize(series.select("ticker", F.explode(signature).alias("bucket")))
-    tile_counts = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    meetings = (
-        lookup(buckets, tile_counts, "bucket")
+    signed = materialize(series.withColumn("buckets", signature))
+    buckets = signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+    tile_counts = buckets.groupBy("band", "bucket").agg(tiles)
+    return (
+        lookup(buckets, tile_counts, ["band", "bucket"])
         .selectExpr("*", "pmod(xxhash64(ticker), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr(
-            "ticker", "bucket", "tile", "least(tile, other) AS low", "greatest(tile, other) AS high"
-        )
-    )
-    found = (
-        meetings.join(series, "ticker")
-        .groupBy("bucket", "low", "high")
+        .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
+        .groupBy("band", "bucket", "low", "high")
         .applyInPandas(_checker(min_correlation, min_common_days), _PAIR)
     )
-    return found.groupBy("ticker_a", "ticker_b", "common_days").agg(
-        F.max("correlation").alias("correlation")
-    )
 
 
 def hashing_shape(tickers: int, min_correlation: float, bucket_size: int) -> tuple[int, int]:
@@ -85,7 +79,7 @@ def _signer(bits: int, bands: int) -> Callable[[pd.Series, pd.Series], pd.Series
         seeds = calendar.astype(np.uint32)
         planes = np.array([np.random.default_rng(seed).normal(size=bits * bands) for seed in seeds])
         sides = (values @ planes > 0).reshape(len(values), bands, bits)
-        return pd.Series(list(sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)))
+        return pd.Series(list(sides @ (1 << np.arange(bits))))
 
     return buckets
 
@@ -96,6 +90,10 @@ def _checker(min_correlation: float, min_days: int) -> Callable[[pd.DataFrame],
         left, right = (np.flatnonzero(group["tile"] == group[side]) for side in ("low", "high"))
         days, correlation = _pearson(values[left], trades[left], values[right], trades[right])
         i, j = np.nonzero((days >= min_days) & (correlation >= min_correlation))
+        # A pair is reported only from the first band in which it shares a bucket.
+        for earlier in np.stack(group["buckets"]).T[: group["band"].iat[0]]:
+            apart = earlier[left[i]] != earlier[right[j]]
+            i, j = i[apart], j[apart]
         a, b = (group["ticker"].to_numpy()[side] for side in (left[i], right[j]))
         pairs = pd.DataFrame(
             {

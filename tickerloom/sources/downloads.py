@@ -16,10 +16,12 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.execution import with_column_once
 from tickerloom.functions.text import decode_utf8, map_texts
 
-_FILE_NAME = r"\A(\d{1,18})_(\d{8}T\d{6}(?:\.\d{6})?)_(.+)\.\w+\z"
-_COMPACT_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
+_FILE_NAME = r"\A(\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{6})?)_(.+)\.\w+\z"
+# The parts of such a name, separated by the one character that no name can hold.
+_NAME_PARTS = "$1/$2-$3-$4T$5:$6:$7/$8"
 
 # The provider's Date, Open, High, Low, Close, Volume, Dividends and Stock Splits, in that order.
 _BAR_COLUMNS = """
@@ -82,17 +84,17 @@ def _decode_feed(data: bytes) -> str:
 
 def _load(reader: DataFrameReader, folder: str, glob: str) -> DataFrame:
     """Load files, adding the `fetch_id`, `fetched_at` and `subject` that their names hold."""
-    name = _percent_decode(F.col("_metadata.file_name"))
-    fetch_id, time, subject = (F.regexp_extract(name, _FILE_NAME, part) for part in (1, 2, 3))
-    iso_time = F.regexp_replace(time, _COMPACT_TIME, "$1-$2-$3T$4:$5:")
-    files = reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True).withColumns(
-        {
-            "fetch_id": fetch_id.try_cast("bigint"),
-            "fetched_at": iso_time.try_cast("timestamp_ntz"),
-            "subject": _percent_decode(subject),
-        }
-    )
-    return files.dropna(subset=["fetch_id", "fetched_at", "subject"])
+    files = reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True)
+    parts = F.split(F.regexp_replace("_metadata.file_name", _FILE_NAME, _NAME_PARTS), "/")
+    fetch_id, time, subject = (F.get("_parts", n) for n in range(3))
+    request = {
+        "fetch_id": fetch_id.try_cast("bigint"),
+        "fetched_at": time.try_cast("timestamp_ntz"),
+        # Spark reports names percent-encoded, on top of any encoding that they have themselves.
+        "subject": _percent_decode(_percent_decode(subject)),
+    }
+    named = with_column_once(files, "_parts", parts).withColumns(request)
+    return named.dropna(subset=list(request)).drop("_parts")
 
 
 def _percent_decode(text: Column) -> Column:
