@@ -160,6 +160,15 @@ def test_correlated_pairs_are_true_and_nearly_complete(spark):
         assert correlation == pytest.approx(expected[a, b], abs=1e-12)
 
 
+def test_long_history_does_not_hide_a_pair(spark):
+    swings = np.random.default_rng(3).normal(size=20_000)
+    days = [date(1970, 1, 1) + timedelta(n - 100) for n in range(len(swings))]
+    given = [("OLD", day, swing) for day, swing in zip(days, swings, strict=True)]
+    given += [("NEW", day, 2 * swing) for _, day, swing in given[-200:]]
+    returns = frame(spark, given, "ticker string, trade_date date, daily_return double")
+    assert values(correlated_pairs(returns, 0.8, 200)) == [("NEW", "OLD", 200, pytest.approx(1))]
+
+
 def test_hashing_compares_a_shrinking_share_of_all_pairs():
     shares = [
         bands / 2**bits for bits, bands in (hashing_shape(10**n, 0.8, 500) for n in (5, 6, 8))

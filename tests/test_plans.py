@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from tickerloom import Lake
+from tickerloom import Lake, TableSpec
 from tickerloom.execution import (
     build_side,
     in_parallel,
@@ -21,6 +21,7 @@ from tickerloom.functions.dates import run_day
 from tickerloom.ingest.runner import ingest, landed_days
 from tickerloom.operators.bars import in_fetch_range
 from tickerloom.operators.joins import lookup
+from tickerloom.operators.merge import unseen
 from tickerloom.plans.catalog import jobs
 from tickerloom.session import configure
 from tickerloom.store.files import Folder
@@ -113,6 +114,15 @@ def test_hot_key_is_split_when_joined_with_an_aggregate(spark):
     assert "skew=true" in plan_of(per_key)
 
 
+def test_small_batch_is_checked_without_shuffling_a_large_table(spark):
+    spec = TableSpec("large", "id bigint NOT NULL", keys=("id",))
+    stored, batch = spark.range(20_000_000), spark.range(19_999_998, 20_000_001)
+    new = unseen(batch, stored, spec)
+    assert [row.id for row in new.collect()] == [20_000_000]
+    as_run = plan_of(new).partition("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin LeftSemi" in as_run and "SortMergeJoin" not in as_run
+
+
 def test_daily_runs_open_only_their_own_partitions(spark, sample, tmp_path):
     tables, landing = Lake.open(spark, sample), str(tmp_path / "a b%")
     entries = tables.read("feed_entries").withColumn("run_day", run_day())

@@ -13,7 +13,7 @@ from tickerloom.ingest.rejects import set_aside
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.operators.conform import accepted, conform, rejected
-from tickerloom.operators.merge import rows_to_write, without_keys
+from tickerloom.operators.merge import rows_to_write, unseen
 from tickerloom.schemas import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -132,7 +132,7 @@ def _counts_by_day(
     inserts = accepted(rows)
     if spec.replaces:
         first_days = inserts.groupBy(*spec.keys).agg(F.min("run_day").alias("_first_day"))
-        inserts = without_keys(first_days, stored, spec).selectExpr("_first_day AS run_day")
+        inserts = unseen(first_days, stored, spec).selectExpr("_first_day AS run_day")
     return (
         offers.selectExpr("run_day", "listings AS offered", "0 AS inserted", "0 AS failed")
         .union(inserts.selectExpr("run_day", "0", "1", "0"))

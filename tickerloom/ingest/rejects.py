@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.execution import materialize
 from tickerloom.lake import Lake
+from tickerloom.operators.merge import unseen
 from tickerloom.schemas import TableSpec
 
 
@@ -28,7 +29,7 @@ def set_aside(lake: Lake, table: TableSpec, *rejects: DataFrame) -> int:
     count = found.count()
     if count:
         kept = lake.table(rejects_of(table))
-        kept.add(found.join(kept.read(), "digest", "left_anti"))
+        kept.add(unseen(found, kept.read(), kept.spec))
     return count
 
 

@@ -61,11 +61,12 @@ def leading_directions(
     sums its Gram matrix. A wide one is solved by repeated distributed products.
     """
     vectors = rows.select(array_to_vector(rows.columns[0]).alias("row"))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=width)
+    vectors = MLUtils.convertVectorColumnsFromML(vectors)
     if width > max_gram_columns:
-        solved = matrix.computeSVD(count)
+        solved = RowMatrix(materialize(vectors), numCols=width).computeSVD(count)
         return solved.s.toArray() ** 2, solved.V.toArray().T
-    values, directions = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
+    gram = RowMatrix(vectors, numCols=width).computeGramianMatrix()
+    values, directions = np.linalg.eigh(gram.toArray())
     return values[::-1][:count].clip(0), directions.T[::-1][:count]
 
 

@@ -21,8 +21,11 @@ _PAIR = "ticker_a string, ticker_b string, common_days bigint, correlation doubl
 
 # The chance of missing a pair that lies right at the threshold.
 _MISS_RATE = 0.01
+# A small universe has so few pairs that one miss is a large share, and its bands cost little.
+_MIN_BANDS = 16
 # Days that only one of two tickers has make their whole series less alike than their common days.
 _OVERLAP_ALLOWANCE = 0.95
+_SEED = 7
 
 
 def correlated_pairs(
@@ -40,8 +43,8 @@ def correlated_pairs(
         .where("array_min(returns) < array_max(returns)")
     )
     bits, bands = hashing_shape(series.count(), min_correlation, tile_size // 2)
-    signature = F.pandas_udf(_signer(bits, bands), "array<bigint>")("days", "returns")
-    signed = materialize(series.withColumn("buckets", signature))
+    sign = F.pandas_udf(_signer(_shared_days(series), bits, bands), "array<bigint>")
+    signed = materialize(series.withColumn("buckets", sign("days", "returns")))
     buckets = signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
     tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
     tile_counts = buckets.groupBy("band", "bucket").agg(tiles)
@@ -59,34 +62,48 @@ def hashing_shape(tickers: int, min_correlation: float, bucket_size: int) -> tup
     """Bits per band that keep buckets near `bucket_size`, and the bands that then keep recall."""
     bits = max(2, math.ceil(math.log2(max(tickers, 1) / bucket_size)))
     same_side = 1 - math.acos(min_correlation * _OVERLAP_ALLOWANCE) / math.pi
-    return bits, math.ceil(math.log(_MISS_RATE) / math.log1p(-(same_side**bits)))
+    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(same_side**bits)))
+    return bits, max(bands, _MIN_BANDS)
 
 
-def _centred(days: pd.Series, returns: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The days that occur, the series centred over them with 0 for gaps, and where they trade."""
-    calendar, columns = np.unique(np.concatenate(days.to_numpy()), return_inverse=True)
-    rows = np.repeat(np.arange(len(days)), days.map(len))
-    values, trades = np.zeros((2, len(days), len(calendar)))
-    values[rows, columns] = np.concatenate([series - series.mean() for series in returns])
-    trades[rows, columns] = 1
-    return calendar, values, trades
+def _shared_days(series: DataFrame) -> pd.Index:
+    """The days on which two or more tickers have a return. The calendar bounds their number."""
+    counts = series.select(F.explode("days").alias("day")).groupBy("day").count()
+    return pd.Index(sorted(row.day for row in counts.where("count > 1").collect()), dtype="int32")
 
 
-def _signer(bits: int, bands: int) -> Callable[[pd.Series, pd.Series], pd.Series]:
+def _signer(calendar: pd.Index, bits: int, bands: int) -> Callable[..., pd.Series]:
     def buckets(days: pd.Series, returns: pd.Series) -> pd.Series:
-        calendar, values, _ = _centred(days, returns)
-        # A day seeds its own coordinates, so all tasks agree on the planes without sharing them.
-        seeds = calendar.astype(np.uint32)
-        planes = np.array([np.random.default_rng(seed).normal(size=bits * bands) for seed in seeds])
-        sides = (values @ planes > 0).reshape(len(values), bands, bits)
-        return pd.Series(list(sides @ (1 << np.arange(bits))))
+        # All tasks draw the same planes from one seed.
+        planes = np.random.default_rng(_SEED).normal(size=(len(calendar), bands * bits))
+
+        def sign(own_days: np.ndarray, own_returns: np.ndarray) -> np.ndarray:
+            places = calendar.get_indexer(own_days)
+            values = own_returns[places >= 0]
+            centred = values - values.sum() / max(len(values), 1)
+            sides = (centred @ planes[places[places >= 0]] > 0).reshape(bands, bits)
+            return sides @ (1 << np.arange(bits))
+
+        return pd.Series(list(map(sign, days, returns)))
 
     return buckets
 
 
+def _aligned(days: pd.Series, returns: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The centred series as rows over their shared days, and a matrix of 1 where they trade."""
+    all_days = np.concatenate(days.to_numpy())
+    shared = pd.Index(all_days).duplicated(keep=False)
+    columns, calendar = pd.factorize(all_days[shared], sort=True)
+    rows = np.repeat(np.arange(len(days)), days.map(len))[shared]
+    values, trades = np.zeros((2, len(days), len(calendar)))
+    values[rows, columns] = np.concatenate([series - series.mean() for series in returns])[shared]
+    trades[rows, columns] = 1
+    return values, trades
+
+
 def _checker(min_correlation: float, min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def qualifying_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        _, values, trades = _centred(group["days"], group["returns"])
+        values, trades = _aligned(group["days"], group["returns"])
         left, right = (np.flatnonzero(group["tile"] == group[side]) for side in ("low", "high"))
         days, correlation = _pearson(values[left], trades[left], values[right], trades[right])
         i, j = np.nonzero((days >= min_days) & (correlation >= min_correlation))

@@ -38,19 +38,24 @@ def rows_to_write(
         return incoming
     if spec.replaces:
         return last_per_key(incoming, [*spec.keys, *batch], order or spec.keys)
-    firsts = first_per_key(incoming, spec.keys, [*batch, *order] or spec.keys)
-    return without_keys(firsts, stored, spec)
+    return first_per_key(unseen(incoming, stored, spec), spec.keys, [*batch, *order] or spec.keys)
 
 
 def overlay(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored table with the result of `rows_to_write` applied."""
-    kept = without_keys(stored, rows, spec) if spec.replaces else stored
+    kept = _without_keys(stored, rows, spec) if spec.replaces else stored
     return kept.selectExpr(_quoted(spec.columns)).union(rows.selectExpr(_quoted(spec.columns)))
 
 
-def without_keys(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows whose key does not occur in `others`, of which only the key columns are read."""
-    return rows.join(_renamed_keys(others, spec), _same_key(spec), "left_anti")
+def unseen(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows whose key is not stored. Only the table's key columns are read.
+
+    An anti-join cannot broadcast its left side, so even a small batch would shuffle every stored
+    key. A semi-join can, so the stored keys are first narrowed to those of the batch.
+    """
+    asked = _renamed_keys(rows, spec).distinct()
+    known = stored.select(*spec.keys).join(asked, _same_key(spec), "left_semi")
+    return _without_keys(rows, splittable(known, spec.keys[0]), spec)
 
 
 def with_action(
@@ -65,7 +70,7 @@ def with_action(
         return incoming.withColumn("action", F.lit("insert"))
     position = F.struct(*order)
     firsts = incoming.groupBy(*spec.keys).agg(F.min(position).alias("_first"))
-    new_keys = splittable(without_keys(firsts, stored, spec), spec.keys[0])
+    new_keys = splittable(unseen(firsts, stored, spec), spec.keys[0])
     inserts = _renamed_keys(new_keys, spec, "_first")
     action = F.when(position == F.col("_first"), "insert").otherwise(
         "replace" if spec.replaces else "skip"
@@ -75,6 +80,10 @@ def with_action(
     )
 
 
+def _without_keys(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.join(_renamed_keys(others, spec), _same_key(spec), "left_anti")
+
+
 def _quoted(names: Sequence[str]) -> list[str]:
     return [f"`{name}`" for name in names]
 

@@ -8,7 +8,8 @@ from tickerloom.ingest import news_source
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import pages
 from tickerloom.operators.mentions import mentions
-from tickerloom.operators.merge import rows_to_write
+from tickerloom.operators.merge import unseen
+from tickerloom.operators.picks import first_per_key
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import NEWS, TableSpec
 
@@ -29,7 +30,8 @@ def scrape_worklist(spark: SparkSession, data: Data) -> DataFrame:
     and back off from the latter.
     """
     lake, source = Lake.open(spark, data), news_source()
-    new = rows_to_write(source.offers(lake), lake.news(), NEWS, source.order)
+    firsts = first_per_key(source.offers(lake), ["url"], source.order)
+    textless = materialize(firsts.where("content IS NULL").select("url", "ticker", "fetched_at"))
     tries = (
         lake.read("article_pages")
         .withColumn("got_page", pages.got_page())
@@ -42,8 +44,8 @@ def scrape_worklist(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     return (
-        new.where("content IS NULL")
-        .selectExpr("url", "ticker", "fetched_at AS seen_at")
+        unseen(textless, lake.news(), NEWS)
+        .withColumnRenamed("fetched_at", "seen_at")
         .join(tries, "url", "left")
         .where("has_page IS NOT TRUE")
         .fillna({"attempts": 0})

@@ -16,7 +16,6 @@ from tickerloom.operators import bars
 from tickerloom.store.table import empty_frame
 
 _PERIOD_DAYS = 20
-_TRAINING_PERIODS = 6
 _MIN_HISTORY = 60
 _MIN_DAYS_IN_PERIOD = 15
 # Added before taking logarithms, so that a price that never moves is no problem.
@@ -32,8 +31,8 @@ def volatility_forecast(spark: SparkSession, data: Data) -> DataFrame:
     recent and the long-run volatility at its start.
     """
     returns = materialize(bars.returns(Lake.open(spark, data).read("price_bars")))
-    starts = _market_days(returns)[::-1][_PERIOD_DAYS - 1 :: _PERIOD_DAYS][: _TRAINING_PERIODS + 1]
-    period = sum(((F.col("trade_date") < start).cast("int") for start in starts), F.lit(0))
+    starts = _market_days(returns)[::-1][_PERIOD_DAYS - 1 :: _PERIOD_DAYS]
+    later_starts = F.filter(F.lit(starts).cast("array<date>"), lambda day: day > returns.trade_date)
 
     timeline = bars.ticker_timeline()
     recently = timeline.rowsBetween(-_PERIOD_DAYS, -1)
@@ -45,7 +44,7 @@ def volatility_forecast(spark: SparkSession, data: Data) -> DataFrame:
         (F.avg(F.sqrt(F.abs("daily_return"))).over(ever) ** 2).alias("usual_move"),
     )
     periods = (
-        returns.withColumns({"known": known, "period": period})
+        returns.withColumns({"known": known, "period": F.size(later_starts)})
         .where(F.col("period") < len(starts))
         .groupBy("ticker", "period")
         .agg(

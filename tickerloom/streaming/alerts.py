@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import is_positive
 from tickerloom.lake import Lake
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.merge import without_keys
+from tickerloom.operators.merge import unseen
 from tickerloom.operators.ordered import with_previous
 from tickerloom.operators.picks import last_per_key
 from tickerloom.operators.quotes import fundamentals
@@ -42,10 +42,9 @@ def raise_price_alerts(lake: Lake, payloads: DataFrame, threshold: float = 0.05)
     """
 
     def revise_alerts(landed: DataFrame, batch: Batch) -> None:
-        priced = fundamentals(landed).withColumnRenamed("current_price", "price")
-        known = lake.table(_QUOTED_PRICES).read()
-        new = without_keys(priced.where(is_positive("price")), known, _QUOTED_PRICES)
-        batch.add_to(lake, _QUOTED_PRICES, new)
+        new = unseen(landed, lake.table(_QUOTED_PRICES).read(), _QUOTED_PRICES)
+        priced = fundamentals(new).withColumnRenamed("current_price", "price")
+        batch.add_to(lake, _QUOTED_PRICES, priced.where(is_positive("price")))
 
         touched = landed.groupBy("ticker").agg(F.min("fetched_at").alias("since"))
         history = lookup(lake.table(_QUOTED_PRICES).read(), touched, "ticker")

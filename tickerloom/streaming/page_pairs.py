@@ -7,7 +7,7 @@ from tickerloom.execution import materialize
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import ENTRY_KEY, entry_text, with_url
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.merge import without_keys
+from tickerloom.operators.merge import unseen
 from tickerloom.operators.pages import got_page, next_page_within_hour
 from tickerloom.schemas import TableSpec
 from tickerloom.streaming.batches import Batch, process_available
@@ -44,7 +44,7 @@ def pair_entries_with_pages(lake: Lake, entries: DataFrame, requests: DataFrame)
     def revise_pairs(landed: DataFrame, batch: Batch) -> None:
         new_pages = landed.where("request_id IS NOT NULL").select(_PAGE_ARRIVALS.columns).distinct()
         known_pages = lake.table(_PAGE_ARRIVALS).read()
-        batch.add_to(lake, _PAGE_ARRIVALS, without_keys(new_pages, known_pages, _PAGE_ARRIVALS))
+        batch.add_to(lake, _PAGE_ARRIVALS, unseen(new_pages, known_pages, _PAGE_ARRIVALS))
 
         new_entries = landed.where("request_id IS NULL").select(*_ENTRY)
         revisited = (
