@@ -120,17 +120,26 @@ def price_restatements(spark: SparkSession, data: Data) -> DataFrame:
         .agg((F.min("close_price") < F.max("close_price")).alias("is_restated"))
         .where("is_restated")
     )
-    arrival = F.struct("fetched_at", "fetch_id", "bar_time")
+    seen = materialize(
+        lookup(priced, restated, ["ticker", "day"], "left_semi").select(
+            "ticker",
+            leading_date("day").alias("trade_date"),
+            "close_price",
+            F.struct("fetched_at", "fetch_id", "bar_time").alias("arrival"),
+        )
+    )
+    fetches = seen.groupBy(*_DAY).agg(F.count_distinct("arrival.fetch_id").alias("fetches"))
     return (
-        lookup(priced, restated, ["ticker", "day"], "left_semi")
-        .groupBy("ticker", leading_date("day").alias("trade_date"))
+        seen.groupBy(*_DAY, "close_price")
+        .agg(F.min("arrival").alias("first_seen"), F.max("arrival").alias("last_seen"))
+        .groupBy(*_DAY)
         .agg(
-            F.count_distinct("close_price").alias("versions"),
-            F.count_distinct("fetch_id").alias("fetches"),
-            F.min_by("close_price", arrival).alias("first_close"),
-            F.max_by("close_price", arrival).alias("last_close"),
+            F.count("*").alias("versions"),
+            F.min_by("close_price", "first_seen").alias("first_close"),
+            F.max_by("close_price", "last_seen").alias("last_close"),
         )
-        .where("trade_date IS NOT NULL")
+        .join(fetches, list(_DAY))
+        .select(*_DAY, "versions", "fetches", "first_close", "last_close")
         .withColumn("ratio", F.try_divide("last_close", "first_close"))
     )
 
