@@ -18,6 +18,14 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # The tests run thousands of tiny stages, whose cost is mostly compiling and planning.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -73,9 +73,10 @@ class Lake:
 
     def table(self, spec: TableSpec) -> Table:
         """A written table. A new one starts as the input `stored_<name>`, if there is one."""
-        seed_name = f"stored_{spec.name}"
-        seed = self._find(seed_name) if seed_name in LANDED or seed_name in self.frames else None
-        return Table(self.spark, spec, f"{self.warehouse}/{spec.name}", seed)
+        table = Table(self.spark, spec, f"{self.warehouse}/{spec.name}")
+        if table.version.number:
+            return table
+        return Table(self.spark, spec, table.location, seed=self._find(f"stored_{spec.name}"))
 
     def symbols(self) -> DataFrame:
         """One row per watched symbol."""
