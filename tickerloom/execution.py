@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.store.files import hadoop_path
 
+# The session setting that bounds every broadcast of counted rows.
+MAX_BROADCAST_ROWS = "spark.tickerloom.maxBroadcastRows"
+
 # The usual size of the pieces in which a Parquet file can be read.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -69,13 +72,19 @@ def unit_of_work() -> Iterator[None]:
             file_system.cancelDeleteOnExit(written_here)
 
 
-def build_side(rows: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that a join may broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
+
+
+def build_side(rows: DataFrame) -> DataFrame:
     """Make narrow rows the hashed side of their next join, so that the other side only streams.
 
     They are counted, and broadcast if they are few. Otherwise both sides are shuffled, unsorted.
     """
     rows = materialize(rows)
-    return rows.hint("broadcast" if rows.count() <= max_broadcast_rows else "shuffle_hash")
+    is_small = rows.count() <= max_broadcast_rows(rows.sparkSession)
+    return rows.hint("broadcast" if is_small else "shuffle_hash")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

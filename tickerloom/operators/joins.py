@@ -1,11 +1,16 @@
-"""Joining on keys that may be hot."""
+"""Joining on keys that may be hot, and joining rows that are too bulky to shuffle in vain."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.execution import with_column_once
+from tickerloom.execution import materialize, max_broadcast_rows, with_column_once
+from tickerloom.operators.bloom import blocks_for, build_filter, probe_filter
+from tickerloom.session import configure
+
+# 64 MB of filter. It turns away 99.9% of the strangers among 30 million keys, and 70% among 130.
+_MAX_FILTER_BLOCKS = 1 << 20
 
 
 def lookup(
@@ -27,4 +32,22 @@ def splittable(table: DataFrame, key: str) -> DataFrame:
     aggregated by the key needs no shuffle for the join, which silently turns the splitting off.
     Replacing the key by a copy hides that partitioning, at the price of one shuffle of the table.
     """
+    configure(table.sparkSession)
     return with_column_once(table, key, F.col(f"`{key}`"))
+
+
+def fetch(bulky: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The inner join of bulky rows with narrow ones, without moving the unwanted bulky rows.
+
+    The narrow rows are counted. If they are few they are broadcast, and nothing is shuffled.
+    Otherwise a Bloom filter of their keys, bounded in size, thins the bulky rows out in the scan,
+    and only those that pass are shuffled for the exact join.
+    """
+    wanted = materialize(wanted)
+    count = wanted.count()
+    if count <= max_broadcast_rows(bulky.sparkSession):
+        return bulky.join(F.broadcast(wanted), key)
+    blocks = min(blocks_for(count), _MAX_FILTER_BLOCKS)
+    probed = probe_filter(bulky, key, F.broadcast(build_filter(wanted, key, blocks)), blocks)
+    likely = probed.where("maybe_present").drop("maybe_present")
+    return likely.join(wanted.hint("shuffle_hash"), key)
