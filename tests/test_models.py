@@ -7,10 +7,12 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import run_sql
 from tests.rows import frame, values
+from tickerloom.learning.supervised import TERM_BUCKETS, with_term_features
 from tickerloom.learning.unsupervised import leading_directions
 from tickerloom.plans.catalog import standalone_sql
 from tickerloom.plans.prices.models import return_factors, volatility_forecast
@@ -155,10 +157,20 @@ def test_factors_are_the_leading_singular_vectors(spark, sample, sample_returns)
 
 
 def test_wide_matrices_are_solved_without_their_gram_matrix(spark):
-    matrix = np.random.default_rng(1).normal(size=(30, 120)) * np.geomspace(1, 1e-9, 120)
+    matrix = np.random.default_rng(1).normal(size=(100, 2500))
     table = frame(spark, [(list(row),) for row in matrix], "cells array<double>").coalesce(2)
-    squares, _ = leading_directions(table, 120, 2, max_gram_columns=100)
+    squares, _ = leading_directions(table, 2500, 2)
     assert squares == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:2] ** 2)
+    squares, directions = leading_directions(table.limit(1), 2500, 3)
+    assert squares[1:] == pytest.approx(0, abs=1e-6)
+    assert directions @ directions.T == pytest.approx(np.eye(3))
+
+
+def test_no_term_is_dropped_for_its_rank(spark):
+    common = f"transform(sequence(1, {TERM_BUCKETS + 1}), n -> string(n))"
+    terms = F.expr(f"if(id = 0, array('rarest'), {common})")
+    featured = with_term_features(spark.range(3).withColumn("split", F.lit("train")), terms)
+    assert featured.where("id = 0").first().features.numNonzeros() == 2
 
 
 def test_topics_separate_two_vocabularies(spark, make_lake):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite_or_null
 
-# The size of a text model, which every task holds a copy of.
-VOCABULARY_SIZE = 1 << 17
+# Terms are hashed into so many buckets. That bounds a text model, which every task holds a copy of,
+# without leaving any term out.
+TERM_BUCKETS = 1 << 18
 
 _IS_TRAIN = "split = 'train'"
 
@@ -29,13 +30,22 @@ def with_split(rows: DataFrame, label: str, held_out: Column) -> DataFrame:
     return rows.withColumn("split", split)
 
 
+def term_bucket(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("string")
+
+
+def bucket_counter(**settings: float) -> CountVectorizer:
+    """Counts `_buckets` into `features`. Unused buckets get no place, so small models stay small."""
+    counter = CountVectorizer(vocabSize=TERM_BUCKETS + 1, **settings)
+    return counter.setInputCol("_buckets").setOutputCol("features")
+
+
 def with_term_features(rows: DataFrame, terms: Column, min_rows: int = 1) -> DataFrame:
-    """Add `features`: which terms each row holds, of those found in `min_rows` training rows."""
-    # Every row also holds the empty term, so that a vocabulary of rare terms is not left empty.
-    rows = rows.withColumn("_terms", F.array_append(terms, ""))
-    vectorizer = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=min_rows, binary=True)
-    vectorizer = vectorizer.setInputCol("_terms").setOutputCol("features")
-    return vectorizer.fit(rows.where(_IS_TRAIN)).transform(rows).drop("_terms")
+    """Add `features`: which hashed terms each row holds, of those in `min_rows` training rows."""
+    # Every row also holds the empty bucket, so that a vocabulary of rare terms is not left empty.
+    rows = rows.withColumn("_buckets", F.array_append(F.transform(terms, term_bucket), ""))
+    counter = bucket_counter(minDF=min_rows, binary=True)
+    return counter.fit(rows.where(_IS_TRAIN)).transform(rows).drop("_buckets")
 
 
 def with_scaled_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

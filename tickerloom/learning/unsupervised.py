@@ -1,23 +1,22 @@
 """Finding structure without labels: clusters, common factors and topics."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
 from tickerloom.functions.text import words
-from tickerloom.learning.supervised import VOCABULARY_SIZE
+from tickerloom.learning.supervised import bucket_counter, term_bucket
 
 _SEED = 7
-# Up to this many columns a matrix's Gram matrix takes at most 32 MB and is solved directly.
-_MAX_GRAM_COLUMNS = 2000
+_BLOCK_COLUMNS = 64
+_TERMS_PER_TOPIC = 8
 
 
 def with_clusters(rows: DataFrame, columns: Sequence[str], clusters: int) -> DataFrame:
@@ -53,46 +52,52 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], clusters: int) -> Dat
 
 
 def leading_directions(
-    rows: DataFrame, width: int, count: int, max_gram_columns: int = _MAX_GRAM_COLUMNS
+    rows: DataFrame, width: int, count: int, tolerance: float = 1e-9
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest squared singular values of a tall matrix, and its right singular vectors.
+    """The greatest squared singular values of a tall matrix X, and its right singular vectors.
 
-    `rows` has one column, of arrays of `width` doubles. A narrow matrix takes a single pass that
-    sums its Gram matrix. A wide one is solved by repeated distributed products.
+    `rows` has one column, of arrays of `width` doubles. Each pass multiplies one block of vectors
+    by X'X and adds the products to a basis (block Lanczos), until the best directions within that
+    basis are eigenvectors up to `tolerance`. The square matrix X'X is never formed.
     """
-    vectors = rows.select(array_to_vector(rows.columns[0]).alias("row"))
-    vectors = MLUtils.convertVectorColumnsFromML(vectors)
-    if width > max_gram_columns:
-        solved = RowMatrix(materialize(vectors), numCols=width).computeSVD(count)
-        return solved.s.toArray() ** 2, solved.V.toArray().T
-    gram = RowMatrix(vectors, numCols=width).computeGramianMatrix()
-    values, directions = np.linalg.eigh(gram.toArray())
-    return values[::-1][:count].clip(0), directions.T[::-1][:count]
+    rows = materialize(rows)
+    basis, products = np.zeros((2, width, 0))
+    block = np.random.default_rng(_SEED).normal(size=(width, max(count, _BLOCK_COLUMNS)))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
+        block = _gram_product(rows, fresh)
+        basis, products = np.hstack([basis, fresh]), np.hstack([products, block])
+        values, mixtures = np.linalg.eigh(basis.T @ products)
+        values, mixtures = values[::-1][:count].clip(0), mixtures[:, ::-1][:, :count]
+        errors = np.linalg.norm(products @ mixtures - basis @ mixtures * values, axis=0)
+        if basis.shape[1] == width or errors.max() <= tolerance * values[0]:
+            return values, (basis @ mixtures).T
 
 
-def with_topics(rows: DataFrame, text: str, topics: int, passes: int = 20) -> DataFrame:
+def with_topics(
+    rows: DataFrame, text: str, topics: int, max_share: float, passes: int = 20
+) -> DataFrame:
     """Replace the column `text` by one row per `topic`, with its `weight` and `topic_terms`.
 
-    Topics are learned by latent Dirichlet allocation, each pass over all rows. Words that most
-    rows share are boilerplate and play no part. A row without other words has equal weights.
+    Topics are learned by latent Dirichlet allocation on hashed words, each pass over all rows.
+    Words in more than `max_share` of the rows are boilerplate and play no part. A row without other
+    words has equal weights.
     """
     remover = StopWordsRemover(inputCol="_words", outputCol="_terms", locale="en_US")
-    rows = remover.transform(rows.withColumn("_words", words(text)))
-    vectorizer = CountVectorizer(
-        inputCol="_terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        maxDF=max(1.0, 0.3 * rows.count()),
-    ).fit(rows)
-    vocabulary = vectorizer.vocabulary
-    rows = materialize(vectorizer.transform(rows).drop(text, "_words", "_terms"))
+    rows = remover.transform(rows.withColumn("_words", words(text))).drop(text, "_words")
+    terms = materialize(rows.withColumn("_buckets", F.transform("_terms", term_bucket)))
+    counter = bucket_counter(maxDF=max(1.0, max_share * terms.count())).fit(terms)
+    buckets = counter.vocabulary
+    rows = materialize(counter.transform(terms).drop("_terms", "_buckets"))
 
     weights, names = F.lit([0.0] * topics), [""] * topics
-    if vocabulary:
+    if buckets:
         allocation = LDA(k=topics, seed=_SEED, maxIter=passes, subsamplingRate=1, learningOffset=1)
         model = allocation.fit(rows)
-        leading = model.describeTopics(8).orderBy("topic").collect()
-        names = [" ".join(vocabulary[n] for n in topic.termIndices) for topic in leading]
+        leading = model.describeTopics(_TERMS_PER_TOPIC).orderBy("topic").collect()
+        leading = [[buckets[n] for n in topic.termIndices] for topic in leading]
+        spelling = _commonest_terms(terms, set().union(*leading))
+        names = [" ".join(map(spelling.get, topic)) for topic in leading]
         rows, weights = model.transform(rows), vector_to_array("topicDistribution")
     return (
         rows.select("*", F.posexplode(weights).alias("topic", "weight"))
@@ -100,3 +105,27 @@ def with_topics(rows: DataFrame, text: str, topics: int, passes: int = 20) -> Da
         .withColumn("topic_terms", F.get(F.lit(names), "topic"))
         .drop("features", "topicDistribution")
     )
+
+
+def _gram_product(rows: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """X'X times the vectors. Each task sums over its rows, and only the total is collected."""
+    shared, (width, count) = rows.sparkSession.sparkContext.broadcast(vectors), vectors.shape
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, count))
+        for batch in batches:
+            matrix = batch[0].flatten().to_numpy().reshape(-1, width)
+            total += matrix.T @ (matrix @ shared.value)
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    parts = rows.mapInArrow(multiply, "cell long, value double")
+    cells, values = parts.groupBy("cell").sum("value").toArrow().columns
+    return np.bincount(cells.to_numpy(), values.to_numpy(), vectors.size).reshape(width, count)
+
+
+def _commonest_terms(rows: DataFrame, buckets: set[str]) -> dict[str, str]:
+    """The commonest of the `_terms` in each of a few buckets."""
+    uses = rows.select(F.explode("_terms").alias("term"))
+    uses = uses.withColumn("bucket", term_bucket(uses.term)).where(F.col("bucket").isin(buckets))
+    counts = uses.groupBy("bucket", "term").count()
+    return dict(counts.groupBy("bucket").agg(F.max_by("term", F.struct("count", "term"))).collect())

@@ -13,11 +13,14 @@ from tickerloom.operators.joins import lookup
 from tickerloom.plans.research.reactions import news_price_reaction
 
 
-def headline_tone_model(spark: SparkSession, data: Data, test_days: int = 14) -> DataFrame:
+def headline_tone_model(
+    spark: SparkSession, data: Data, test_days: int = 14, min_headlines: int = 5
+) -> DataFrame:
     """Score each headline by how likely its wording is to come with a rising price.
 
     The latest `test_days` are held out. Symbols are removed from the headlines, so that the model
-    learns words rather than which stocks happened to rise.
+    learns words rather than which stocks happened to rise. A word in fewer than `min_headlines` of
+    the training rows gets no weight, as it could only learn those rows by heart.
     """
     lake = Lake.open(spark, data)
     news = lake.news()
@@ -32,18 +35,19 @@ def headline_tone_model(spark: SparkSession, data: Data, test_days: int = 14) ->
     wording = F.when(_is_all_capitals(), moves.title).otherwise(
         F.regexp_replace("title", r"\b[A-Z]++\b", "")
     )
-    featured = supervised.with_term_features(moves, words(wording), min_rows=5)
+    featured = supervised.with_term_features(moves, words(wording), min_headlines)
     scored = supervised.with_probability(featured, "rose", "tone", penalty=0.1)
     return scored.drop("title", "features")
 
 
-def symbol_disambiguation(spark: SparkSession, data: Data) -> DataFrame:
+def symbol_disambiguation(spark: SparkSession, data: Data, min_uses: int = 5) -> DataFrame:
     """Estimate for each probable symbol of each headline whether it really names a company.
 
     Known tickers serve as the examples. The model sees only what stands around a word, never the
     word itself, so it also accepts companies that nobody has listed while it rejects the Q of 'Q3'.
     Unlisted companies count as counter-examples, which lowers all scores alike; dividing by the
-    mean score of the known tickers undoes that (Elkan and Noto, 2008).
+    mean score of the known tickers undoes that (Elkan and Noto, 2008). A neighbouring word that
+    training shows fewer than `min_uses` times gets no weight.
     """
     lake = Lake.open(spark, data)
     tickers = lake.symbols().select("ticker").union(lake.stocks().select("ticker"))
@@ -51,7 +55,7 @@ def symbol_disambiguation(spark: SparkSession, data: Data) -> DataFrame:
     uses = _symbol_uses(spread(lake.news(), "url"))
     uses = lookup(uses, known.selectExpr("tag", "true AS is_known"), "tag", "left").fillna(False)
     uses = materialize(supervised.with_split(uses, "is_known", supervised.is_held_out("tag")))
-    featured = supervised.with_term_features(uses, uses.context, min_rows=5)
+    featured = supervised.with_term_features(uses, uses.context, min_uses)
     scored = supervised.with_probability(featured, "is_known", "score", penalty=0.1)
     (typical,) = scored.where("is_known AND split = 'train'").agg(F.avg("score")).first()
     probability = F.least(F.max("score") / (typical or 1.0), F.lit(1.0))
@@ -60,14 +64,17 @@ def symbol_disambiguation(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def filing_topics(spark: SparkSession, data: Data, topics: int = 10) -> DataFrame:
+def filing_topics(
+    spark: SparkSession, data: Data, topics: int = 10, max_share: float = 0.3
+) -> DataFrame:
     """Learn the themes of the filing texts, and give each filing's weight on each theme.
 
     A filing's weights sum to 1. `topic_terms` holds the leading words of a theme, to name it by.
+    Words in more than `max_share` of the filings are boilerplate and belong to no theme.
     """
     filings = Lake.open(spark, data).filings()
     texts = filings.select("accession_number", "ticker", "filing_type", "content")
-    return with_topics(spread(texts, "accession_number"), "content", topics)
+    return with_topics(spread(texts, "accession_number"), "content", topics, max_share)
 
 
 def _is_all_capitals() -> Column:
