@@ -19,7 +19,7 @@ from tickerloom.operators import graph, ordered, rolling
 from tickerloom.operators.correlation import correlated_pairs, hashing_shape
 from tickerloom.plans.catalog import with_steps
 from tickerloom.plans.news.feed_quality import approx_distinct_articles
-from tickerloom.plans.news.network import co_mention_rank, ticker_co_mentions
+from tickerloom.plans.news.network import co_mention_groups, co_mention_rank, ticker_co_mentions
 from tickerloom.plans.news.summaries import approx_frequent_symbols, approx_seen_urls
 from tickerloom.plans.prices.measures import approx_turnover_quantiles
 
@@ -160,6 +160,33 @@ def test_correlated_pairs_are_true_and_nearly_complete(spark):
         assert correlation == pytest.approx(expected[a, b], abs=1e-12)
 
 
+def test_pairs_of_long_and_short_histories_are_found(spark):
+    chance = np.random.default_rng(9)
+    series = np.repeat(chance.normal(size=(1250, 20)), 10, 1) + 0.48 * chance.normal(size=(1250, 200))
+    for n in range(1, 200, 2):
+        start = 50 * (n // 10)
+        series[:start, n] = series[start + 210 :, n] = np.nan
+    table = pd.DataFrame(series, pd.date_range("2020-01-01", periods=1250).date).add_prefix("T")
+    exact = table.corr(min_periods=200).stack()
+    expected = {(a, b) for (a, b), r in exact.items() if a < b and r >= 0.8}
+
+    given = [(*key, value) for key, value in table.stack().items()]
+    returns = frame(spark, given, "trade_date date, ticker string, daily_return double")
+    with pytest.MonkeyPatch.context() as patch:
+        shape = hashing_shape(100_000, 0.8, 125)
+        patch.setattr("tickerloom.operators.correlation.hashing_shape", lambda *_: shape)
+        found = set(values(correlated_pairs(returns, 0.8, 200), "ticker_a", "ticker_b"))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 500
+
+
+def test_groups_follow_pairs_from_frequent_and_from_single_sets(spark, make_lake):
+    tag_lists = ["ABC", "CBA", "CDX", "CDY", "EF", "FG", "EG", "HIJ", "HI"]
+    news = [rows.article(str(n), tags) for n, tags in enumerate(tag_lists)]
+    lake = make_lake(watchlist=rows.watchlist(*"ABCDEFGHIJXY"), stored_news=news)
+    groups = values(co_mention_groups(spark, lake), "ticker", "group_id")
+    assert "".join(group for _, group in groups) == "AAAAEFGHHJXY"
+
+
 def test_long_history_does_not_hide_a_pair(spark):
     swings = np.random.default_rng(3).normal(size=20_000)
     days = [date(1970, 1, 1) + timedelta(n - 100) for n in range(len(swings))]

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ _ROW_GROUP_BYTES = 128 << 20
 
 # The folders that `materialize` has created in the innermost `unit_of_work`.
 _created: ContextVar[list] = ContextVar("created")
+# The folder that `materialize` created for each scan that it returned.
+_folders: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -52,7 +56,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     file_system, written_here = hadoop_path(spark, folder)
     file_system.deleteOnExit(written_here)
     _created.get([]).append((file_system, written_here))
-    return spark.read.schema(rows.schema).parquet(folder)
+    scan = spark.read.schema(rows.schema).parquet(folder)
+    _folders[scan] = file_system, written_here
+    return scan
+
+
+def next_pass(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize one pass of an iteration, and remove the folder written for the pass before."""
+    rows = materialize(rows)
+    if previous in _folders:
+        _remove(*_folders.pop(previous))
+    return rows
 
 
 @contextmanager
@@ -68,8 +82,7 @@ def unit_of_work() -> Iterator[None]:
     finally:
         _created.reset(outer)
         for file_system, written_here in created:
-            file_system.delete(written_here, True)
-            file_system.cancelDeleteOnExit(written_here)
+            _remove(file_system, written_here)
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
@@ -120,3 +133,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def _remove(file_system: JavaObject, written_here: JavaObject) -> None:
+    file_system.delete(written_here, True)
+    file_system.cancelDeleteOnExit(written_here)

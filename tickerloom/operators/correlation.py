@@ -1,30 +1,31 @@
 """Finding closely correlated return series without comparing every ticker with every other.
 
-Correlation is the cosine between centred series, so random hyperplanes (Charikar, 2002) tend to
-put correlated tickers into the same bucket. Buckets are checked exactly by matrix products, and
-only qualifying pairs leave a task. A crowded bucket is cut into tiles and all its tile pairs are
-checked, so crowding costs time but neither memory nor pairs.
+Correlation is the cosine between centred series, so correlated tickers mostly lie on the same side
+of a random hyperplane (Charikar, 2002). Histories differ in length, so each is signed in windows of
+the calendar that are short enough for any long common stretch to contain one. Only the signatures
+are joined, band by band. The series are moved once, for the distinct pairs whose signatures are
+close, and give those their exact correlation.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
 from tickerloom.operators.joins import lookup
 
-_PAIR = "ticker_a string, ticker_b string, common_days bigint, correlation double"
-
-# The chance of missing a pair that lies right at the threshold.
+# The chance that one window misses a pair that lies right at the threshold.
 _MISS_RATE = 0.01
-# A small universe has so few pairs that one miss is a large share, and its bands cost little.
-_MIN_BANDS = 16
-# Days that only one of two tickers has make their whole series less alike than their common days.
-_OVERLAP_ALLOWANCE = 0.95
+# Within one window, a pair can be less alike than over all its common days.
+_WINDOW_ALLOWANCE = 0.95
+_MIN_BITS = 8
+_SIGNATURE_WORDS = 4
+_SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
+_BUCKET = ("window", "band", "bucket")
 _SEED = 7
 
 
@@ -33,7 +34,8 @@ def correlated_pairs(
 ) -> DataFrame:
     """Nearly all pairs whose returns on enough common days correlate at least so strongly.
 
-    No other pair is returned, and `common_days` and `correlation` are exact.
+    No other pair is returned, and `common_days` and `correlation` are exact. A bucket of more than
+    `tile_size` signatures is cut into tiles, so crowding costs time but neither memory nor pairs.
     """
     series = materialize(
         returns.groupBy("ticker")
@@ -42,98 +44,108 @@ def correlated_pairs(
         .selectExpr("ticker", "points.day AS days", "points.daily_return AS returns")
         .where("array_min(returns) < array_max(returns)")
     )
-    bits, bands = hashing_shape(series.count(), min_correlation, tile_size // 2)
-    sign = F.pandas_udf(_signer(_shared_days(series), bits, bands), "array<bigint>")
-    signed = materialize(series.withColumn("buckets", sign("days", "returns")))
-    buckets = signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
-    tile_counts = buckets.groupBy("band", "bucket").agg(tiles)
-    return (
-        lookup(buckets, tile_counts, ["band", "bucket"])
-        .selectExpr("*", "pmod(xxhash64(ticker), tiles) AS tile")
-        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
-        .groupBy("band", "bucket", "low", "high")
-        .applyInPandas(_checker(min_correlation, min_common_days), _PAIR)
-    )
+    bits, bands = hashing_shape(series.count(), min_correlation, max(tile_size // 8, 1))
+    signed = materialize(_signatures(series, max(min_common_days // 3, 1), bits, bands))
+    candidates = _close_signatures(signed, min_correlation, tile_size)
+    for side in "ab":
+        key = f"ticker_{side}"
+        candidates = lookup(candidates, series.toDF(key, f"days_{side}", f"returns_{side}"), key)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(*batch.drop_columns(["ticker_a", "ticker_b"]).columns, strict=True)
+            found = np.array([_pearson(*(part.values.to_numpy() for part in p)) for p in pairs])
+            days, correlations = found.reshape(-1, 2).T
+            checked = batch.select(["ticker_a", "ticker_b"])
+            checked = checked.append_column("common_days", pa.array(days.astype(np.int64)))
+            checked = checked.append_column("correlation", pa.array(correlations))
+            yield checked.filter((days >= min_common_days) & (correlations >= min_correlation))
+
+    return candidates.select(
+        "ticker_a", "ticker_b", "days_a", "returns_a", "days_b", "returns_b"
+    ).mapInArrow(check, "ticker_a string, ticker_b string, common_days bigint, correlation double")
 
 
 def hashing_shape(tickers: int, min_correlation: float, bucket_size: int) -> tuple[int, int]:
     """Bits per band that keep buckets near `bucket_size`, and the bands that then keep recall."""
-    bits = max(2, math.ceil(math.log2(max(tickers, 1) / bucket_size)))
-    same_side = 1 - math.acos(min_correlation * _OVERLAP_ALLOWANCE) / math.pi
-    bands = math.ceil(math.log(_MISS_RATE) / math.log1p(-(same_side**bits)))
-    return bits, max(bands, _MIN_BANDS)
+    bits = max(_MIN_BITS, math.ceil(math.log2(max(tickers, 1) / bucket_size)))
+    same_bucket = (1 - _split_chance(min_correlation)) ** bits
+    return bits, math.ceil(math.log(_MISS_RATE) / math.log1p(-same_bucket))
+
 
+def _split_chance(correlation: float) -> float:
+    """The chance that a hyperplane parts the two windows of a pair at the threshold."""
+    return math.acos(correlation * _WINDOW_ALLOWANCE) / math.pi
 
-def _shared_days(series: DataFrame) -> pd.Index:
+
+def _shared_days(series: DataFrame) -> np.ndarray:
     """The days on which two or more tickers have a return. The calendar bounds their number."""
     counts = series.select(F.explode("days").alias("day")).groupBy("day").count()
-    return pd.Index(sorted(row.day for row in counts.where("count > 1").collect()), dtype="int32")
-
-
-def _signer(calendar: pd.Index, bits: int, bands: int) -> Callable[..., pd.Series]:
-    def buckets(days: pd.Series, returns: pd.Series) -> pd.Series:
-        # All tasks draw the same planes from one seed.
-        planes = np.random.default_rng(_SEED).normal(size=(len(calendar), bands * bits))
-
-        def sign(own_days: np.ndarray, own_returns: np.ndarray) -> np.ndarray:
-            places = calendar.get_indexer(own_days)
-            values = own_returns[places >= 0]
-            centred = values - values.sum() / max(len(values), 1)
-            sides = (centred @ planes[places[places >= 0]] > 0).reshape(bands, bits)
-            return sides @ (1 << np.arange(bits))
-
-        return pd.Series(list(map(sign, days, returns)))
-
-    return buckets
-
-
-def _aligned(days: pd.Series, returns: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The centred series as rows over their shared days, and a matrix of 1 where they trade."""
-    all_days = np.concatenate(days.to_numpy())
-    shared = pd.Index(all_days).duplicated(keep=False)
-    columns, calendar = pd.factorize(all_days[shared], sort=True)
-    rows = np.repeat(np.arange(len(days)), days.map(len))[shared]
-    values, trades = np.zeros((2, len(days), len(calendar)))
-    values[rows, columns] = np.concatenate([series - series.mean() for series in returns])[shared]
-    trades[rows, columns] = 1
-    return values, trades
-
-
-def _checker(min_correlation: float, min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def qualifying_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        values, trades = _aligned(group["days"], group["returns"])
-        left, right = (np.flatnonzero(group["tile"] == group[side]) for side in ("low", "high"))
-        days, correlation = _pearson(values[left], trades[left], values[right], trades[right])
-        i, j = np.nonzero((days >= min_days) & (correlation >= min_correlation))
-        # A pair is reported only from the first band in which it shares a bucket.
-        for earlier in np.stack(group["buckets"]).T[: group["band"].iat[0]]:
-            apart = earlier[left[i]] != earlier[right[j]]
-            i, j = i[apart], j[apart]
-        a, b = (group["ticker"].to_numpy()[side] for side in (left[i], right[j]))
-        pairs = pd.DataFrame(
-            {
-                "ticker_a": np.minimum(a, b),
-                "ticker_b": np.maximum(a, b),
-                "common_days": days[i, j].astype(np.int64),
-                "correlation": np.minimum(correlation[i, j], 1),
-            }
-        )
-        return pairs[(a < b) | (group["low"].iat[0] != group["high"].iat[0])]
-
-    return qualifying_pairs
+    return np.sort(counts.where("count > 1").toArrow()["day"].to_numpy())
+
+
+def _signatures(series: DataFrame, stride: int, bits: int, bands: int) -> DataFrame:
+    """Each ticker's `signature` and `buckets` in every `window` of two strides in which it trades."""
+    calendar = _shared_days(series)
+    chance = np.random.default_rng(_SEED)
+    planes = chance.normal(size=(2 * stride, _SIGNATURE_BITS + bands * bits))
+    windows = max(math.ceil(len(calendar) / stride) - 1, 1)
+
+    def sign(days: np.ndarray, returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        grid = np.full((windows + 1) * stride, np.nan)
+        is_shared = np.isin(days, calendar)
+        grid[calendar.searchsorted(days[is_shared])] = returns[is_shared]
+        values = np.lib.stride_tricks.sliding_window_view(grid, 2 * stride)[::stride]
+        has_enough = np.isfinite(values).sum(1) > max(stride // 4, 1)
+        numbers = np.flatnonzero(has_enough & (np.fmin.reduce(values, 1) < np.fmax.reduce(values, 1)))
+        centred = values[numbers] - np.nanmean(values[numbers], 1, keepdims=True)
+        return numbers, np.nan_to_num(centred) @ planes > 0
+
+    def sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ticker, days, returns in zip(*batch.columns, strict=True):
+                numbers, sides = sign(days.values.to_numpy(), returns.values.to_numpy())
+                words = np.packbits(sides[:, :_SIGNATURE_BITS], 1).view(np.int64)
+                buckets = sides[:, _SIGNATURE_BITS:].reshape(-1, bands, bits) @ 2 ** np.arange(bits)
+                lists = (pa.array(list(rows), pa.list_(pa.int64())) for rows in (words, buckets))
+                columns = [pa.repeat(ticker, len(numbers)), numbers, *lists]
+                yield pa.record_batch(columns, ["ticker", "window", "signature", "buckets"])
+
+    columns = "ticker string, window long, signature array<long>, buckets array<long>"
+    return series.mapInArrow(sign_batches, columns)
+
+
+def _close_signatures(signed: DataFrame, min_correlation: float, tile_size: int) -> DataFrame:
+    """The distinct pairs that share a bucket and whose signatures there differ in few bits."""
+    members = signed.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (band, bucket)")
+    sizes = members.groupBy(*_BUCKET).count().where("count > 1")
+    tiles = f"ceil(count / {tile_size:d})"
+    dealt = lookup(members, sizes, _BUCKET).selectExpr(
+        *_BUCKET,
+        f"pmod(xxhash64(ticker), {tiles})",
+        f"explode(sequence(0, {tiles} - 1))",
+        "ticker",
+        "signature",
+    )
+    left = dealt.toDF(*_BUCKET, "tile_a", "tile_b", "ticker_a", "a")
+    right = dealt.toDF(*_BUCKET, "tile_b", "tile_a", "ticker_b", "b")
+    distance = " + ".join(f"bit_count(a[{n}] ^ b[{n}])" for n in range(_SIGNATURE_WORDS))
+    expected = _SIGNATURE_BITS * _split_chance(min_correlation)
+    return (
+        left.join(right, [*_BUCKET, "tile_a", "tile_b"])
+        .where(f"ticker_a < ticker_b AND {distance} <= {expected + 3 * math.sqrt(expected):.0f}")
+        .select("ticker_a", "ticker_b")
+        .distinct()
+    )
 
 
 def _pearson(
-    x: np.ndarray, x_trades: np.ndarray, y: np.ndarray, y_trades: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Common days and the correlation over them for all rows of `x` and `y`; NaN if constant."""
-    days = x_trades @ y_trades.T
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        sum_x, sum_y = x @ y_trades.T, x_trades @ y.T
-        squares_x, squares_y = (x * x) @ y_trades.T, x_trades @ (y * y).T
-        spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
-        correlation = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
-        varies = (spread_x > 1e-12 * squares_x) & (spread_y > 1e-12 * squares_y)
-    return days, np.where(varies, correlation, np.nan)
+    x_days: np.ndarray, x: np.ndarray, y_days: np.ndarray, y: np.ndarray
+) -> tuple[int, float]:
+    """The number of common days and the correlation over them; NaN if a side is constant."""
+    common, x_places, y_places = np.intersect1d(x_days, y_days, True, return_indices=True)
+    x, y = x[x_places], y[y_places]
+    if not len(common) or x.min() == x.max() or y.min() == y.max():
+        return len(common), math.nan
+    x, y = x - x.mean(), y - y.mean()
+    return len(common), min(x @ y / (np.linalg.norm(x) * np.linalg.norm(y)), 1.0)

@@ -2,19 +2,20 @@
 
 A node's neighbours are never gathered: each step reduces them with `min` or `sum`, which combine
 before the shuffle, so a hub is no burden. Each pass is written to the shared scratch folder, which
-keeps plans short and lets a lost executor cost one pass at most.
+keeps plans short and lets a lost executor cost one pass at most. The pass before is then removed.
 """
 
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.execution import materialize
+from tickerloom.execution import materialize, next_pass
 from tickerloom.operators.joins import lookup
 
-_RANK_STEPS_PER_PASS = 8
+_RANK_STEPS_PER_PASS = 4
+_OWN_GROUP = "unhex(md5(to_json(array(node))))"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = next_pass(links, _small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 
@@ -45,40 +46,43 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame
     return lookup(labelled, sizes, "component", "left").fillna({"component_size": 1})
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The weighted PageRank of an undirected graph: `node`, `neighbours` and `centrality`.
+def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The weighted PageRank, as `node` and `centrality`, where nodes are linked by sharing a group.
 
-    `edges` holds each link once, as two nodes and a weight. On an undirected graph the iteration's
-    eigenvalues are real, so a momentum term (second-order Richardson) is safe and cuts the steps
-    to under a third. It stops when no value moves by more than `tolerance` of itself.
+    `groups` has an array of two or more nodes, and the weight that it adds to each pair of them.
+    Scores flow from nodes to groups and back, so the pairs are never formed. On an undirected graph
+    the iteration's eigenvalues are real, so a momentum term (second-order Richardson) is safe and
+    cuts the steps to under a third. It stops when no value moves by more than `tolerance` of itself.
     """
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and tolerance >= 1e-12")
-    both_ways = "stack(2, a, b, b, a) AS (node, to)"
-    arcs = materialize(edges.toDF("a", "b", "weight").selectExpr(both_ways, "weight"))
-    degrees = arcs.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.count("*").alias("neighbours")
+    shared = materialize(
+        groups.toDF("nodes", "weight")
+        .withColumn("group_id", F.unhex(F.md5(F.to_json("nodes"))))
+        .withColumn("others", F.size("nodes") - 1)
+    ).withColumn("node", F.explode("nodes"))
+    totals = shared.groupBy("node").agg(
+        F.expr("sum(weight * others) AS strength"), F.sum("weight").alias("own_weight")
     )
-    # A loop of share 0 hands each node its own state, so that a step reads the state only once.
-    flows = materialize(
-        lookup(arcs, degrees, "node")
-        .selectExpr("node", "to", "weight / strength AS share")
-        .union(degrees.selectExpr("node", "node", "0D"))
+    # Each node also forms a group of its own. That takes back what its groups return to it, and
+    # hands it its own state, so that a step reads the state only once.
+    members = materialize(
+        lookup(shared, totals, "node")
+        .selectExpr("node", "group_id", "weight", "strength", "false AS is_own")
+        .union(totals.selectExpr("node", _OWN_GROUP, "-own_weight", "strength", "true"))
     )
 
     # Scores average 1 rather than sum to 1, which keeps the node count out of the steps.
-    state = degrees.selectExpr("node", "1D AS score", "1D AS before")
-    step, is_settled = _rank_step(damping), False
+    saved = state = members.where("is_own").selectExpr("node", "1D AS score", "1D AS before")
+    is_settled = False
     while not is_settled:
         for _ in range(_RANK_STEPS_PER_PASS):
-            state = lookup(flows, state, "node").groupBy(F.col("to").alias("node")).agg(*step)
-        state = materialize(state)
+            state = _rank_step(members, state, damping)
+        saved = state = next_pass(saved, state)
         movement = F.abs(state.score - state.before)
         is_settled = state.where(movement > tolerance * state.score).isEmpty()
     total = state.agg(F.sum("score")).scalar()
-    return state.join(degrees, "node").select(
-        "node", "neighbours", (F.col("score") / total).alias("centrality")
-    )
+    return state.select("node", (F.col("score") / total).alias("centrality"))
 
 
 def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -102,15 +106,23 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         groups = entered.agg(F.min("origin").alias("origin"))
         offers = lookup(members, groups, "group_id").select("node", F.lit(hops + 1), "origin")
         best = reached.union(offers).groupBy("node").agg(F.expr("min(struct(hops, origin)) best"))
-        reached = materialize(best.select("node", "best.*"))
+        reached = next_pass(reached, best.select("node", "best.*"))
 
 
-def _rank_step(damping: float) -> tuple[Column, Column]:
-    """The aggregates that turn the flows into a node into its new `score` and the one `before`."""
-    score, before = (F.expr(f"max(if(node = to, {name}, NULL))") for name in ("score", "before"))
-    plain = 1 - damping + damping * F.expr("sum(score * share)")
-    momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    return (before + momentum * (plain - before)).alias("score"), score.alias("before")
+def _rank_step(members: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """Each node's new `score`, and the one `before`."""
+    pooled = lookup(members, state, "node").groupBy("group_id")
+    pooled = pooled.agg(
+        F.expr("sum(score / strength) AS pool"),
+        *(F.expr(f"max(if(is_own, {name}, NULL)) AS {name}") for name in ("score", "before")),
+    )
+    plain = 1 - damping + damping * F.expr("sum(weight * pool)")
+    momentum, before = 2 / (1 + math.sqrt(1 - damping**2)), F.max("before")
+    return (
+        lookup(members, pooled, "group_id")
+        .groupBy("node")
+        .agg((before + momentum * (plain - before)).alias("score"), F.max("score").alias("before"))
+    )
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

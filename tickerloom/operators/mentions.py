@@ -68,3 +68,21 @@ def pair_counts(ticker_sets: DataFrame) -> DataFrame:
         .groupBy("ticker_a", "ticker_b")
         .agg(*totals)
     )
+
+
+def repeated_links(ticker_sets: DataFrame, min_articles: int) -> DataFrame:
+    """Enough links to connect all pairs of `joint_mentions` that `min_articles` name together.
+
+    A set that is frequent enough by itself is linked as a star. Only the others are unfolded into
+    pairs, and without the tickers that they name too seldom to be in any such pair.
+    """
+    is_frequent = F.col("articles") >= min_articles
+    stars = ticker_sets.where(is_frequent).selectExpr("tickers[0]", "explode(tickers)")
+    set_id = F.unhex(F.md5(F.to_json("tickers")))
+    members = with_column_once(ticker_sets.where(~is_frequent), "set_id", set_id).selectExpr(
+        "* EXCEPT (tickers)", "explode(tickers) AS ticker"
+    )
+    totals = members.groupBy("ticker").agg(F.sum("articles").alias("articles"))
+    reduced = watched(members, totals.where(is_frequent)).groupBy("set_id", "articles", "last_seen")
+    pairs = pair_counts(reduced.agg(F.sort_array(F.collect_list("ticker")).alias("tickers")))
+    return pairs.where(is_frequent).select("ticker_a", "ticker_b").union(stars)

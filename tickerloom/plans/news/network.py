@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.execution import materialize
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import graph
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.mentions import joint_mentions, mentions, pair_counts
+from tickerloom.operators.mentions import joint_mentions, mentions, pair_counts, repeated_links
 from tickerloom.operators.watchlist import watched
 
 
@@ -18,7 +19,8 @@ def ticker_co_mentions(spark: SparkSession, data: Data) -> DataFrame:
     """
     lake = Lake.open(spark, data)
     totals = mentions(lake.news()).groupBy("ticker").count()
-    pairs = lookup(_pairs(lake), totals.toDF("ticker_a", "total_a"), "ticker_a")
+    pairs = pair_counts(joint_mentions(lake.news(), lake.symbols()))
+    pairs = lookup(pairs, totals.toDF("ticker_a", "total_a"), "ticker_a")
     pairs = lookup(pairs, totals.toDF("ticker_b", "total_b"), "ticker_b")
     jaccard = "articles / (total_a + total_b - articles) AS jaccard"
     return pairs.selectExpr("ticker_a", "ticker_b", "articles", jaccard, "last_seen")
@@ -31,7 +33,7 @@ def co_mention_groups(spark: SparkSession, data: Data, min_articles: int = 2) ->
     steps. It goes by its least ticker. A ticker without links is a group of one.
     """
     lake = Lake.open(spark, data)
-    links = _pairs(lake).where(F.col("articles") >= min_articles).select("ticker_a", "ticker_b")
+    links = repeated_links(materialize(joint_mentions(lake.news(), lake.symbols())), min_articles)
     return graph.label_components(lake.symbols(), "ticker", links).selectExpr(
         "ticker", "component AS group_id", "component_size AS group_size"
     )
@@ -43,8 +45,11 @@ def co_mention_rank(spark: SparkSession, data: Data) -> DataFrame:
     A high `centrality` marks a company whose news tends to involve other much-covered companies.
     The values sum to 1 over the tickers that share any article.
     """
-    links = _pairs(Lake.open(spark, data)).select("ticker_a", "ticker_b", "articles")
-    return graph.page_rank(links).withColumnRenamed("node", "ticker")
+    lake = Lake.open(spark, data)
+    ticker_sets = materialize(joint_mentions(lake.news(), lake.symbols()))
+    ends = pair_counts(ticker_sets).selectExpr("stack(2, ticker_a, ticker_b) AS ticker")
+    ranks = graph.page_rank(ticker_sets.select("tickers", "articles")).toDF("ticker", "centrality")
+    return ends.groupBy("ticker").agg(F.count("*").alias("neighbours")).join(ranks, "ticker")
 
 
 def event_exposure_hops(spark: SparkSession, data: Data, hours: int = 168) -> DataFrame:
@@ -66,7 +71,3 @@ def event_exposure_hops(spark: SparkSession, data: Data, hours: int = 168) -> Da
         .select("set_id", F.explode("tickers"))
     )
     return graph.nearest_origins(memberships, origins).toDF("ticker", "hops", "nearest_origin")
-
-
-def _pairs(lake: Lake) -> DataFrame:
-    return pair_counts(joint_mentions(lake.news(), lake.symbols()))
