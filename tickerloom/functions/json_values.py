@@ -1,11 +1,14 @@
 """Loosely typed JSON, read so that a wrong type can be told from a missing value."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerloom.functions.binding import let
 
-_END_MARK = "end of payload"
+# Drawn at random, so that no payload can bring the mark with it.
+_END_MARK = uuid.uuid4().hex
 _NUMBER_TEXT = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)\z"
 
 # JSON types by the start of a variant's SQL type. All others are numbers.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.execution import materialize
 from tickerloom.ingest import stock_source
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import quotes
@@ -41,7 +42,7 @@ def stock_history_join(spark: SparkSession, data: Data) -> DataFrame:
     """Attach to every valid payload the year of bars that came with it."""
     lake = Lake.open(spark, data)
     valid = quote_fundamentals(spark, lake)
-    named = valid.select("fetch_id", "ticker", "fetched_at", "company_name")
+    named = materialize(valid.select("fetch_id", "ticker", "fetched_at", "company_name"))
     return with_price_history(named, lake.read("price_bars"))
 
 

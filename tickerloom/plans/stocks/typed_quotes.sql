@@ -26,7 +26,9 @@ WITH mapping (json_key, field, preference, is_text) AS (VALUES
            END AS is_sound
     FROM payload_members JOIN mapping USING (json_key)
     WHERE preference = 3
-       OR (text != '' AND NOT (json_type = 'number' AND TRY_CAST(text AS DOUBLE) = 0))
+       OR CASE json_type WHEN 'string' THEN text != ''
+                         WHEN 'number' THEN TRY_CAST(text AS DOUBLE) != 0
+                         ELSE text NOT IN ('false', '[]', '{}') END
     QUALIFY preference = min(preference) OVER (PARTITION BY fetch_id, field)
 ), gathered AS (
     SELECT fetch_id, bool_and(is_sound) AS is_sound,
