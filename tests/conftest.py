@@ -1,5 +1,5 @@
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.rows import write_landing
 from tickerloom import Lake, build_session
+from tickerloom.execution import MAX_BROADCAST_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,3 +55,14 @@ def make_lake(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
         return Lake(spark, str(write_landing(root / "landing", **tables)), str(root / "warehouse"))
 
     return make
+
+
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Makes joins take the paths that they take on large tables."""
+    settings = (MAX_BROADCAST_ROWS, "spark.sql.autoBroadcastJoinThreshold")
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)

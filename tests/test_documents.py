@@ -6,14 +6,16 @@ import binascii
 from tests import naive, rows
 from tests.compare import run_sql
 from tests.rows import values
+from tickerloom.operators.filing_text import TRUNCATION_MARK
 from tickerloom.plans.catalog import standalone_sql
 from tickerloom.plans.filings.extraction import (
+    content_truncate,
     corrupt_filing_recovery,
     filing_header_fields,
     filing_noise_filter,
     filing_plain_text,
 )
-from tickerloom.plans.filings.structure import filing_sections, filing_xbrl_facts
+from tickerloom.plans.filings.structure import filing_sections
 from tickerloom.plans.news.steps import article_paragraph_text
 
 
@@ -49,6 +51,7 @@ def test_quick_noise_test_agrees_with_full_extraction(spark, make_lake):
         "<!-- word",
         "<a b='>word'>$",
         "1\x1c<style>x",
+        "<ix:hidden><ix:hidden></ix:hidden>word</ix:hidden>1",
     ]
     prose = ["<p>Sales</p><p>1,200</p>", "1 < 2", "1 & 2", "&#65;", "1&nbsp;" * 5000 + "x", "1 <b"]
     lake = lake_of(make_lake, noise + prose)
@@ -77,7 +80,7 @@ def test_recovery_mends_damage_and_names_it(spark, make_lake):
     cases = {
         b"<p>Before</p>\nbegin 644 logo.jpg\n" + lines + b"`\nend\n<p>after": "uuencoded_file",
         b"<p>Before</p>" + base64.encodebytes(blob[:-1]) + b"<p>after": "base64_data",
-        b"Before\x00\x01JFIF\x02after": "binary_data",
+        b"Before\x00\x01\x02after": "binary_data",
         b"Bef\xffore after": "invalid_bytes",
         b"Before<!-- <p>after<!-- sound -->": "unclosed_comment",
         b"Before<script>var x;<p>after<script>sound</script>": "unclosed_block",
@@ -94,6 +97,41 @@ def test_recovery_mends_damage_and_names_it(spark, make_lake):
     ]
 
 
+def test_recovery_keeps_the_prose_between_control_bytes(spark, make_lake):
+    lake = lake_of(make_lake, ["Net loss\x01 was 5 million dollars \x02this year"])
+    assert values(corrupt_filing_recovery(spark, lake), "outcome", "content") == [
+        ("repaired", "Net loss was 5 million dollars this year")
+    ]
+
+
+def test_texts_are_cut_only_above_the_limit(spark, make_lake):
+    texts = ["😀bcd", "😀bcde", "😀bcdef", "12345 words"]
+    expected = [("😀bcd", False), ("😀bcde", False)]
+    expected += [("😀bcde" + TRUNCATION_MARK, True), ("12345" + TRUNCATION_MARK, True)]
+    read = filing_plain_text(spark, lake_of(make_lake, texts), max_characters=5)
+    assert in_file_order(read, "content", "truncated") == expected
+    assert read.where("is_noise").isEmpty()
+    stored = make_lake(stored_filings=[rows.filing(text, "A", content=text) for text in texts])
+    cut = content_truncate(spark, stored, max_characters=5)
+    assert values(cut, "content", "truncated") == sorted(expected, key=repr)
+
+
+def test_sections_skip_cross_references_and_the_table_of_contents(spark, make_lake):
+    sections = {
+        None: "Contents Item 1. Business 3 Item 1A. Risk Factors ... 9 Item 8. Statements 40 Notice.",
+        "1": "Item 1. Business We dig; see Item 1A. Risk Factors and Part II, Item 7. Results.",
+        "1A": "Item 1A. Risk Factors Ore runs out.",
+        "6": "Item 6. [Reserved]",
+        "7": "Item 7: Results They are described in Item 8. Statements below.",
+        "8": "Item 8 - Statements",
+    }
+    filings = [rows.filing("a", "AAA", content=" ".join(sections.values()))]
+    found = filing_sections(spark, make_lake(stored_filings=filings))
+    assert values(found, "section_pos", "item", "text") == [
+        (n, *section) for n, section in enumerate(sections.items())
+    ]
+
+
 def test_sections_start_at_item_headings_only(spark, make_lake):
     parts = ["Cover", "Item 1A. Risks, see Item 7. below or Item 2 Above", "ITEM 8.01 Other"]
     filings = [rows.filing("a", "AAA", content=" ".join(parts)), rows.filing("b", "B", content="")]
@@ -111,23 +149,3 @@ def test_sections_add_up_to_the_whole_text(spark, sample):
     stored = run_sql(sample, "FROM stored_filings").to_pandas().set_index("accession_number")
     assert dict(found.groupby("accession_number").text.agg(" ".join)) == dict(stored.content)
     assert {"1", "1A", "8.01"} <= set(found["item"])
-
-
-def test_tagged_figures_are_scaled_and_signed(spark, make_lake):
-    def fact(attributes, shown):
-        return f"<ix:nonFraction {attributes}>{shown}</ix:nonFraction>"
-
-    body = [
-        fact('name="Sales" contextRef="FY" unitRef="usd" scale="6"', " <b>1,234.5</b>"),
-        f"<!-- {fact('name=Draft', 1)} --><ix:nonFraction name='Nil'/><p>9</p>",
-        fact("name='Loss' sign='-' format='ixt:num-comma-decimal' scale='-2'", "1.234,5").upper(),
-        fact("name='Loss' sign='-' format='ixt:num-comma-decimal' scale='-2'", "1.234,5"),
-        fact('name="Words"', "none"),
-        '<ix:nonFraction name="Cut">12',
-    ]
-    assert values(filing_xbrl_facts(spark, lake_of(make_lake, ["".join(body)]))) == [
-        (0, 0, "Sales", "FY", "usd", 1_234_500_000.0),
-        (0, 1, "LOSS", None, None, -12.345),
-        (0, 2, "Loss", None, None, -12.345),
-        (0, 3, "Words", None, None, None),
-    ]

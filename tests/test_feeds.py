@@ -114,3 +114,16 @@ def test_lenient_reader_finds_all_that_the_strict_one_does(spark, sample):
     strict = rss_entries_parse(spark, sample).selectExpr(*identity)
     lenient = any_format_feed_parse(spark, sample).selectExpr(*identity)
     assert set(values(strict)) < set(values(lenient))
+
+
+def test_lenient_reader_strips_only_titles_that_are_html(spark, make_lake):
+    cases = {
+        "<title>Why x&lt;y and y&gt;z matters</title>": "Why x<y and y>z matters",
+        "<title><![CDATA[<b>Up</b> &amp; away]]></title>": "Up & away",
+        "<title>R&amp;amp;D</title>": "R&D",
+        "<title type='html'>a&lt;wbr&gt;b</title>": "a b",
+        "<title type='text'>&lt;b&gt;&amp;lt;&lt;/b&gt;</title>": "<b>&lt;</b>",
+    }
+    text = "".join(f"<item>{case}</item>" for case in cases)
+    found = any_format_feed_parse(spark, make_lake(feed_documents=[rows.document(1, text)]))
+    assert [row.title for row in found.orderBy("entry_pos").collect()] == list(cases.values())

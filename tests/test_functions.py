@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import naive
-from tests.rows import assert_maps, evaluate
-from tickerloom.functions import dates, markup, repair, symbols, text
+from tests.rows import assert_maps, evaluate, frame
+from tickerloom.functions import dates, markup, repair, symbols, text, xml
 from tickerloom.functions.json_values import json_object, member_types
 
 # Each example is a whole batch, since a Spark job costs far more than its rows.
@@ -29,10 +29,17 @@ MARKUP = [
     *("<p>", "</p>", "<P class='a > b'>", "<div>", "</div>", "<b>", "</b>", "<br>", "<hr/>"),
     *("<!-- <p>no</p> -->", "<script>a<b '</p>'</script>", "<STYLE>p > i {}</STYLE>", "<?pi?>"),
     *("<ix:hidden><i>no</i></ix:hidden>", "<!DOCTYPE html>", "<pre>", "</article>"),
+    *("<ix:hidden>", "<IX:hidden a='>'>", "</ix:hidden>", "</ix:hidden x>", "<ix:hidden/>"),
     *("word", " é ", "1 < 2", "&amp;lt;", "&nbsp;", "&#8221;", "&hearts;", " & ", "\n"),
 ]
 
 
+def plain_texts(spark, documents):
+    given = frame(spark, list(enumerate(documents)), "n int, raw string").repartition(1)
+    texts = markup.with_plain_text(given, "text", "raw").drop("raw")
+    return texts.toArrow().sort_by("n")["text"].to_pylist()
+
+
 def batches_of(pieces, empty=""):
     texts = st.lists(st.sampled_from(pieces), max_size=10).map(empty.join)
     return st.lists(texts, min_size=150, max_size=150)
@@ -67,7 +74,7 @@ def test_phrases_are_runs_of_ascii_words(spark, texts):
 @in_batches
 @given(batches_of(MARKUP))
 def test_markup_is_read_as_an_html_parser_reads_it(spark, pages):
-    assert evaluate(spark, markup.plain_text, pages) == list(map(naive.visible_text, pages))
+    assert plain_texts(spark, pages) == list(map(naive.visible_text, pages))
     assert evaluate(spark, markup.paragraph_text, pages) == list(map(naive.paragraphs, pages))
 
 
@@ -116,6 +123,7 @@ def test_only_well_formed_json_objects_have_members(spark):
         return F.to_json(member_types(json_object(name)))
 
     broken = ["", "[]", "1", "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}', None]
+    broken += ['{"symbol":"A"},"end of payload"', '{"symbol":"A"},"end of payload"]']
     sound = {
         " {} ": "{}",
         '{"a":1,"a":"x","A":{"b":1,"b":2}}': '{"A":"object","a":"string"}',
@@ -148,18 +156,39 @@ def test_filing_markup_edge_cases(spark):
         "a<script src='x'/>b<scripture>c": "a b c",
         "<td title=it's>a</td> it's &lt;b&gt;": "a it's <b>",
         "x <y": "x <y",
+        "a" + "<ix:hidden>h" * 10 + "h</ix:hidden>" * 10 + "b<i>c &amp; <d": "a b c & <d",
+        "a<xbrli:xbrl><ix:hidden><xbrli:xbrl></xbrli:xbrl>h</xbrli:xbrl>b": "a b",
+        "a<ix:hidden><ix:hidden></ix:hidden>h": "a",
+        "a<ix:hidden>h</ix:hidden x>b": "a b",
+        "a<![CDATA[ x > y ]]>b": "a b",
         "a&#" + "9" * 5000 + ";b&#" + "0" * 5000 + "65;": "a\ufffdbA",
     }
-    assert_maps(spark, markup.plain_text, cases)
-
-
-def test_hostile_markup_is_read_whole(spark):
-    # Made up to provoke deep recursion or quadratic scans.
-    documents = ["<a " * 20_000, "<!x" * 20_000, "<ix:hidden>" + "<i>h" * 200_000 + "</ix:hidden>"]
-    texts = evaluate(spark, markup.plain_text, [document + " end" for document in documents])
-    assert all(value.endswith("end") for value in texts)
-    nested = "<div>" * 50_000 + "</span>" * 50_000 + "<p>end"
-    assert evaluate(spark, markup.paragraph_text, [nested]) == ["end"]
+    assert plain_texts(spark, cases) == list(cases.values())
+
+
+def test_tag_with_thousands_of_attributes_is_still_a_tag(spark):
+    tag = "<b " + " ".join(f"x{n}='>'" for n in range(5000)) + ">"
+    assert plain_texts(spark, [f"a{tag}b"]) == ["a b"]
+    assert evaluate(spark, markup.paragraph_text, [f"<p>a{tag}b"]) == ["ab"]
+    assert evaluate(spark, repair.sanitise_html, [f"a{tag}b"]) == ["a<b>b"]
+    assert evaluate(spark, lambda x: xml.element_text(F.col(x)), [f"a{tag}b"]) == ["ab"]
+
+
+def test_hostile_markup_is_read_whole_in_linear_time(spark):
+    # Made up to provoke deep recursion or quadratic scans, which would take hours at this size.
+    times = 200_000
+    cut_off = [piece * times + "end" for piece in ("<a ", "<!x", '<a x="<b >" ', "<script ")]
+    hidden = [
+        "<ix:hidden>" + "<i>h" * times + "</ix:hidden>end",
+        "<ix:hidden>" * times + "</ix:hidden>" * times + "end",
+        "<a " * times + ">end",
+    ]
+    assert plain_texts(spark, cut_off + hidden) == cut_off + ["end"] * len(hidden)
+    pages = ["<div>" * times + "</span>" * times + "<p>end", *(f"<p>{tail}" for tail in cut_off)]
+    assert evaluate(spark, markup.paragraph_text, pages) == ["end", *cut_off]
+    escaped = [tail.replace("<", "&lt;") for tail in cut_off[:3]]
+    assert evaluate(spark, repair.sanitise_html, cut_off) == [*escaped, ""]
+    assert evaluate(spark, lambda x: xml.element_text(F.col(x)), cut_off[:2]) == cut_off[:2]
 
 
 def test_sanitising_keeps_formatting_and_nothing_active(spark):

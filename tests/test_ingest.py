@@ -205,6 +205,44 @@ def test_keyless_source_warns_and_reports_every_batch(make_lake, caplog):
     assert lake.table(CORPORATE_ACTIONS.table).read().count() == 4
 
 
+def test_rows_that_land_for_a_finished_day_are_stored_exactly_once(make_lake):
+    def fetches(fetch_id, day, ticker="AAA"):
+        when = dict(fetched_at=at(day))
+        return dict(
+            feed_entries=[rows.entry(fetch_id, 0, f"u{fetch_id}", "AAA gains", **when)],
+            price_bars=[rows.bar(day, "AAA", "2025-05-01", dividends=0.5, **when)],
+            quote_payloads=[rows.quote(fetch_id, ticker, at(day), shortName=f"fetch {fetch_id}")],
+        )
+
+    def run_after_landing(*arrivals, daily=True):
+        for name, landed in (item for arrival in arrivals for item in arrival.items()):
+            rows.land(lake.landing, name, landed)
+        registry = Registry().register(CORPORATE_ACTIONS)
+        return ingest(lake, ["RSS", "Actions", "Stock"], registry, daily=daily)
+
+    lake = make_lake(watchlist=rows.watchlist("AAA", "BBB"))
+    run_after_landing(fetches(1, 2), fetches(2, 4))
+    # Late for a day that had no rows, and for one that had. The bar repeats an appended one.
+    run_after_landing(fetches(3, 3), fetches(4, 2, "BBB"))
+    assert run_after_landing() == []
+
+    assert values(lake.news(), "url") == [("u1",), ("u2",), ("u3",), ("u4",)]
+    assert values(lake.stocks(), "ticker", "company_name") == [("AAA", "fetch 2"), ("BBB", "fetch 4")]
+    days = [(date(2025, 6, day), n, n) for day, n in ((2, 2), (3, 1), (4, 1))]
+    for spec in (NEWS, CORPORATE_ACTIONS.table):
+        assert values(ledger(lake, [spec]), "run_day", "offered", "inserted") == days
+    run_after_landing(daily=False)
+    log = lake.table(CORPORATE_ACTIONS.table).read()
+    assert values(log, "fetch_id") == [(2,), (2,), (3,), (4,)]
+
+
+def test_fallbacks_pass_over_false_and_empty_containers(make_lake):
+    members = dict(shortName=[], longName={}, currentPrice=False, previousClose=3)
+    lake = make_lake(watchlist=rows.watchlist("aaa"), quote_payloads=[rows.quote(1, "AAA", **members)])
+    run_source(lake, stock_source())
+    assert values(lake.stocks(), "company_name", "current_price") == [("aaa", 3)]
+
+
 def test_daily_runs_resume_after_a_crash(spark, make_lake, monkeypatch):
     lake = make_lake(**awkward_tables(seed=2))
     publish = Folder.create_text

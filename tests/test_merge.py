@@ -105,7 +105,7 @@ def test_writer_that_was_overtaken_fails(spark, tmp_path):
 
 
 def test_replacements_are_layered_then_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_REPLACE_FOLDERS", 3)
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
     table = Table(spark, spec_of("replace"), str(tmp_path))
     reads = []
     for n in range(5):
@@ -117,3 +117,14 @@ def test_replacements_are_layered_then_compacted(spark, tmp_path, monkeypatch):
     assert len(table.version.folders) == 1 and values(table.read()) == values(reads[-1])
     for n, rows in enumerate(reads):
         assert values(rows) == [("hot", None, n), *(("new", k, k) for k in range(n + 1))]
+
+
+def test_small_writes_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_FOLDERS", 3)
+    table = Table(spark, TableSpec("ids", "id bigint", ("id",), cluster_by="id"), str(tmp_path))
+    table.add(spark.range(50_000))
+    (large,) = table.version.folders
+    for n in range(1, 5):
+        table.add(spark.range(-n, 1 - n, numPartitions=1))
+        assert len(table.version.folders) <= 3 and table.version.folders[0] == large
+    assert table.read().distinct().count() == table.read().count() == 50_004

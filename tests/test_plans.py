@@ -1,15 +1,16 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
-import contextlib
-import io
 import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests import rows
+from tests.compare import assert_same, run_sql
 from tickerloom import Lake, TableSpec
 from tickerloom.execution import (
+    MAX_BROADCAST_ROWS,
     build_side,
     in_parallel,
     materialize,
@@ -20,23 +21,41 @@ from tickerloom.execution import (
 from tickerloom.functions.dates import run_day
 from tickerloom.ingest.runner import ingest, landed_days
 from tickerloom.operators.bars import in_fetch_range
-from tickerloom.operators.joins import lookup
+from tickerloom.operators.joins import lookup, thin_out
 from tickerloom.operators.merge import unseen
-from tickerloom.plans.catalog import jobs
+from tickerloom.plans.catalog import jobs, standalone_sql
 from tickerloom.session import configure
 from tickerloom.store.files import Folder
+from tickerloom.streaming.catalog import run_stream
 
 
-def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+def plan_of(frame: DataFrame) -> str:
+    explainer = frame.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def operators_in(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def shuffles_of(column: str, plan: str) -> list[str]:
+    return re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#.*", plan, re.MULTILINE)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, no_broadcasts) -> list[str]:
+    """The plans of all writes, as they are for inputs too large to broadcast or to need spreading."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr("tickerloom.execution._ROW_GROUP_BYTES", 0)
+    return plans
+
+
 @pytest.fixture
 def large_plan(spark, sample):
     """A job's plan as it would be if no table were small enough to broadcast."""
@@ -139,11 +158,61 @@ def test_daily_runs_open_only_their_own_partitions(spark, sample, tmp_path):
 
 
 def test_build_side_is_broadcast_only_while_it_is_small(spark):
-    joined = (spark.range(5).join(build_side(spark.range(100), limit), "id") for limit in (100, 99))
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS, "100")
+    joined = (session.range(5).join(build_side(session.range(n)), "id") for n in (100, 101))
     small, large = (operators_in(plan_of(rows)) for rows in joined)
     assert "BroadcastHashJoin" in small and "ShuffledHashJoin" in large and "Sort" not in large
 
 
+def test_large_merge_reads_filing_bodies_once_and_moves_only_likely_ones(
+    spark, sample, written_plans
+):
+    ingest(Lake.open(spark, sample), ["SEC"])
+    (plan,) = (plan for plan in written_plans if re.search("ReadSchema: .*file_bytes", plan))
+    (scan,) = re.finditer("ReadSchema: .*file_bytes", plan)
+    (shuffle,) = shuffles_of("file_bytes", plan)
+    bloom_test = re.search(r"(?i)condition ?: .*word_0#\d+L & ", plan)
+    assert scan.start() < bloom_test.start() < plan.index(shuffle)
+
+
+def test_large_merge_moves_page_bodies_once(spark, sample, written_plans):
+    ingest(Lake.open(spark, sample), ["RSS"])
+    (plan,) = (plan for plan in written_plans if re.search("ReadSchema: .*html", plan))
+    assert len(re.findall("ReadSchema: .*html", plan)) == len(shuffles_of("html", plan)) == 1
+    assert "GreaterThanOrEqual(request_id" in plan
+
+
+@pytest.mark.parametrize("name", ["filings_ingest", "news_ingest"])
+def test_results_are_the_same_without_broadcasts(spark, sample, no_broadcasts, name):
+    assert_same(jobs()[name](spark, sample), run_sql(sample, standalone_sql(name)))
+
+
+def test_bloom_filter_turns_nearly_all_unwanted_rows_away(spark, no_broadcasts):
+    kept = thin_out(spark.range(100_000), spark.range(0, 100_000, 100), "id", 1000)
+    assert kept.where("id % 100 = 0").count() == 1000 and kept.count() < 1300
+
+
+@pytest.mark.parametrize(
+    ("job", "filters"),
+    [
+        ("price_alerts", ["(current_until,2025-06-09)", "(run_day,2025-06-09)"]),
+        ("entry_pages", ["(run_day,2025-06-08)"]),
+        ("news_bursts", ["(last_day,2025-06-08)"]),
+    ],
+)
+def test_stream_batch_reads_history_only_from_its_own_days(make_lake, written_plans, job, filters):
+    lake = make_lake(watchlist=rows.watchlist("AAA"))
+    for day in (2, 9):
+        when = dict(fetched_at=rows.at(day))
+        rows.land(lake.landing, "quote_payloads", [rows.quote(day, "AAA", currentPrice=day) | when])
+        rows.land(lake.landing, "feed_entries", [rows.entry(day, 0, "u", "Title", **when)])
+        rows.land(lake.landing, "article_pages", [rows.page(day, "u", **when)])
+        rows.land(lake.landing, "stored_news", [rows.article(f"u{day}", ["AAA"], **when)])
+        run_stream(lake, job)
+    assert all(f"GreaterThanOrEqual{bound}" in "".join(written_plans) for bound in filters)
+
+
 def test_only_scans_of_few_files_are_spread(spark, sample):
     cores = spark.sparkContext.defaultParallelism
     many_files = materialize(spark.range(cores, numPartitions=cores))

@@ -12,6 +12,12 @@ from tests.compare import assert_same_rows
 from tests.rows import at, values
 from tickerloom import Lake
 from tickerloom.cli import main
+from tickerloom.ingest import Registry, ingest, rss_source
+from tickerloom.ingest.imports import import_filing_tree, import_price_histories
+from tickerloom.ingest.rejects import rejects_of
+from tickerloom.operators.filing_text import TRUNCATION_MARK
+from tickerloom.plans.loads.tables import filings_ingest
+from tickerloom.schemas import DAILY_BARS, NEWS, STOCKS
 from tickerloom.sources.downloads import read_bar_files, read_feed_files, read_quote_files
 from tickerloom.sources.filing_tree import list_filing_tree, read_filing_tree
 from tickerloom.sources.tickers import read_ticker_config
@@ -33,10 +39,16 @@ def test_quote_files_tell_their_request_by_name(spark, tmp_path):
         "notes.json": "{}",
         "3_20251399T000000_A.json": "{}",
         "4_20250602T000000_A.txt": "{}",
+        "_hidden/deeper/5_20250602T000000_%61.json": "",
     }
-    assert values(read_quote_files(spark, write_files(tmp_path, files))) == [
+    payloads, (misnamed,) = read_quote_files(spark, write_files(tmp_path, files))
+    assert values(misnamed, "reject_reason", "raw") == [
+        ("misnamed", name) for name in sorted(list(files)[2:5])
+    ]
+    assert values(payloads) == [
         (1, "^A.B", at(2), '{\n"symbol": "é"\n}'),
         (2, "A_B /+", at(3, 0.5), "<html>"),
+        (5, "a", at(2), None),
     ]
 
 
@@ -44,7 +56,7 @@ def test_flawed_csv_cells_read_as_null(spark, tmp_path):
     lines = "2025-06-02 00:00:00+09:00,1,2,0.5,1.5,7.9,0,0\nNaT,x,,NaN,1\n"
     folder = write_files(tmp_path, {"7_20250602T000000_AAA.csv": BAR_HEADER + lines})
     assert_same_rows(
-        values(read_bar_files(spark, folder)),
+        values(read_bar_files(spark, folder).rows),
         [
             (7, "AAA", at(), "2025-06-02 00:00:00+09:00", 1.0, 2.0, 0.5, 1.5, 7.9, 0.0, 0.0),
             (7, "AAA", at(), "NaT", None, None, math.nan, 1.0, None, None, None),
@@ -52,6 +64,84 @@ def test_flawed_csv_cells_read_as_null(spark, tmp_path):
     )
 
 
+def test_price_files_are_read_by_their_headers_and_all_accounted_for(make_lake, tmp_path):
+    files = {
+        "1_20250602T000000_A.csv": "Date,Open,High,Low,Close,Adj Close,Volume\n"
+        "2025-06-01,1,4,0.5,2,1,7000\nNaT,1,1,1,1,1,1\n\n2025-05-30,9,9,9,9,1,9",
+        "2_20250602T000000_B.csv": '\ufeffvolume, Close,Note,Low,High,Open,"Date"\r\n'
+        '"7.9",2,"a ""note"",\nwith a break",0.5,4,1,2025-06-01\r\n',
+        "3_20250602T000000_C.csv": "Date,Open,High,Low,Close\n2025-06-01,1,4,0.5,2",
+        "4_20250602T000000_D.csv": "",
+        "5_20250602T000000_E.csv": BAR_HEADER,
+        "F.csv": BAR_HEADER,
+    }
+    lake, folder = make_lake(), write_files(tmp_path, files)
+    for _ in range(2):
+        report = import_price_histories(lake, folder)
+    assert values(report, "ticker", "status", "usable_bars", "rejected_bars", "high", "volume") == [
+        ("A", "loaded", 2, 1, 4, 7000),
+        ("B", "loaded", 1, 0, 4, 7),
+        ("C", "missing_column", 0, 0, None, None),
+        ("D", "empty", 0, 0, None, None),
+        ("E", "loaded", 0, 0, None, None),
+    ]
+    assert values(lake.table(DAILY_BARS).read(), "ticker", "close") == [("A", 2), ("A", 9), ("B", 2)]
+    reasons = values(lake.table(rejects_of(DAILY_BARS)).read(), "reason")
+    assert reasons == [("bad_date",), ("empty",), ("misnamed",), ("missing_column",)]
+
+
+def test_ingestion_reports_the_files_that_give_nothing(spark, tmp_path):
+    names = ["quote_payloads/1_20250602T000000_AAA.json", "quote_payloads/CCC.json"]
+    names += ["price_bars/1_20250602T000000_AAA.csv", "feed_documents/1_20250602T000000_1.xml"]
+    landing = write_files(tmp_path / "landing", dict.fromkeys([*names, "feed_documents/a.xml"], ""))
+    rows.land(landing, "feeds", rows.FEEDS)
+    rows.land(landing, "watchlist", rows.watchlist("AAA"))
+    lake = Lake(spark, landing, str(tmp_path / "warehouse"))
+    ingest(lake, ["Stock", "RSS"], Registry().register(rss_source()))
+    stocks, news = (values(lake.table(rejects_of(spec)).read(), "reason") for spec in (STOCKS, NEWS))
+    assert stocks == [("empty",), ("misnamed",), ("unreadable",)]
+    assert news == [("misnamed",), ("unreadable",)]
+
+
+@pytest.mark.parametrize("top", ["", "sec-edgar-filings/"])
+def test_undated_tree_is_ingested_as_one_run(spark, tmp_path, top):
+    files = {
+        f"filing_files/{top}AAA/10-K/1-25-1/a.htm": "<p>Undated</p>".ljust(2000),
+        f"filing_files/2025-06-02/{top}AAA/8-K/1-25-2/a.htm": "<p>Dated</p>".ljust(2000),
+    }
+    landing = write_files(tmp_path / "landing", files)
+    rows.land(landing, "watchlist", rows.watchlist("AAA"))
+    lake = Lake(spark, landing, str(tmp_path / "warehouse"), run_time=at(9, 1.5))
+    stored = values(filings_ingest(spark, lake), "content", "fetched_at")
+    assert stored == [("Dated", at(2)), ("Undated", at(9, 1.5))]
+
+
+def test_tree_import_warns_of_truncation_and_of_trees_without_filings(make_lake, tmp_path, caplog):
+    marked = rows.filing("old", "AAA", content=f"Stored{TRUNCATION_MARK}")
+    lake = make_lake(watchlist=rows.watchlist("AAA"), stored_filings=[marked])
+    files = {"AAA/10-K/1-24-1/a.htm": "Brief", "AAA/10-K/1-25-1/a.htm": "Far too long"}
+    root = write_files(tmp_path / "tree", {name: text.ljust(2000) for name, text in files.items()})
+    stored = import_filing_tree(lake, root, at(9), max_characters=5)
+    assert values(stored, "accession_number", "truncated") == [
+        ("1-24-1", False),
+        ("1-25-1", True),
+        ("old", False),
+    ]
+    assert caplog.messages == ["Filing 1-25-1 has 12 characters and was truncated to 5"]
+    assert import_filing_tree(lake, f"{root}/AAA").count() == 3
+    assert "holds no file at" in caplog.text and "yields no filing" in caplog.text
+
+
+def test_only_chosen_files_of_a_tree_are_opened(spark, make_lake, tmp_path, no_broadcasts):
+    sizes = {"AAA/10-K/k/large.htm": 3000, "AAA/10-K/k/small.htm": 2000, "BBB/10-K/b/a.htm": 2000}
+    root = write_files(tmp_path, {name: "Report".ljust(size) for name, size in sizes.items()})
+    files = read_filing_tree(spark, root, at())
+    for name in list(sizes)[1:]:
+        (tmp_path / name).unlink()
+    lake = make_lake(watchlist=rows.watchlist("AAA")).using(filing_files=files)
+    assert values(filings_ingest(spark, lake), "content") == [("Report",)]
+
+
 def test_feed_files_are_decoded_by_their_bytes_first(spark, tmp_path):
     text = '<?xml version="1.0" encoding="ISO-8859-1"?><rss>Börse</rss>'
     files = {
@@ -59,7 +149,7 @@ def test_feed_files_are_decoded_by_their_bytes_first(spark, tmp_path):
         "2_20250602T000000_5_a_b.rss": text.encode("utf-8"),
         "3_20250602T000000_4.xml": text.encode("utf-16"),
     }
-    assert values(read_feed_files(spark, write_files(tmp_path, files))) == [
+    assert values(read_feed_files(spark, write_files(tmp_path, files)).rows) == [
         (1, 4, None, at(), text),
         (2, 5, "A_B", at(), text),
         (3, 4, None, at(), text),
@@ -83,7 +173,7 @@ def test_tree_listing_keeps_odd_files_and_ignores_strays(spark, tmp_path):
 
 
 def test_missing_tree_gives_no_rows(spark, tmp_path):
-    assert read_filing_tree(spark, str(tmp_path / "absent")).collect() == []
+    assert read_filing_tree(spark, str(tmp_path / "absent"), at()).collect() == []
 
 
 def test_ticker_config_keeps_symbols_as_typed(spark, tmp_path):

@@ -1,12 +1,12 @@
-"""The command line: `python -m tickerloom {ingest,stream,run,list}`."""
+"""The command line: `python -m tickerloom {ingest,import,stream,run,list}`."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from datetime import date
+from dataclasses import asdict, replace
+from datetime import date, datetime
 from typing import Any
 
 import yaml
@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 
 from tickerloom.ingest import Registry, filings_source, ingest, news_source, rss_source
 from tickerloom.ingest.extras import CORPORATE_ACTIONS, OFFICERS
+from tickerloom.ingest.imports import import_filing_tree, import_price_histories
 from tickerloom.ingest.runner import DEFAULT_SOURCES
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import ENTRIES_PER_FEED
@@ -24,6 +25,8 @@ from tickerloom.session import build_session
 from tickerloom.sources.tickers import read_ticker_config
 from tickerloom.streaming.catalog import STREAMS, run_stream
 
+_IMPORTS = {"filings": import_filing_tree, "prices": import_price_histories}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -40,6 +43,11 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--landing", required=True, help="folder of the landed inputs")
     folders.add_argument("--warehouse", required=True, help="folder of the written tables")
     folders.add_argument("--config", help="YAML file whose `tickers` replace the watchlist table")
+    folders.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        help="UTC day or time at which an undated filing tree was fetched; now by default",
+    )
 
     tunable = argparse.ArgumentParser(add_help=False, parents=[folders])
     tunable.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
@@ -68,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.set_defaults(command=_ingest)
 
+    outside = commands.add_parser("import", parents=[folders], help="take in another tool's folder")
+    outside.add_argument("kind", choices=_IMPORTS, help="a filing tree, or CSV price histories")
+    outside.add_argument("folder")
+    outside.set_defaults(command=_import)
+
     stream = commands.add_parser("stream", parents=[tunable], help="process newly landed files")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
@@ -100,6 +113,8 @@ def _checked_settings(options: argparse.Namespace, job: Callable) -> dict[str, A
 
 def _lake(options: argparse.Namespace) -> Lake:
     lake = Lake(build_session(), options.landing, options.warehouse)
+    if options.run_time:
+        lake = replace(lake, run_time=options.run_time)
     if options.config:
         return lake.using(watchlist=read_ticker_config(lake.spark, options.config))
     return lake
@@ -118,6 +133,10 @@ def _ingest(options: argparse.Namespace) -> None:
         print(json.dumps(asdict(summary), default=str))
 
 
+def _import(options: argparse.Namespace) -> None:
+    _IMPORTS[options.kind](_lake(options), options.folder).show(truncate=60)
+
+
 def _stream(options: argparse.Namespace) -> None:
     settings = _checked_settings(options, STREAMS[options.job][0])
     table = run_stream(_lake(options), options.job, options.files_per_batch, **settings)

@@ -31,6 +31,11 @@ def leading_date(name: str) -> Column:
     return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d"), F.substring(text, 1, 10).try_cast("date"))
 
 
+def iso_date(text: Column) -> Column:
+    """A yyyy-MM-dd text as a date, or null if it is anything but a real date."""
+    return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d\z"), text.try_cast("date"))
+
+
 def compact_date(name: str) -> Column:
     """A yyyyMMdd text as a date, or null if it is no real date."""
     pattern = rf"\A({_YEAR})(\d\d)(\d\d)\z"

@@ -7,36 +7,56 @@ things that those cannot do: looking up HTML's named entities and tracking open
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import map_texts
+from tickerloom.execution import with_column_once
+from tickerloom.functions.text import collapse_whitespace, map_texts
 
-# What stands between a tag's name and its '>'. A quoted value may hold '>'. The repeat count is
-# far above any real tag's and keeps the scan linear on text that is full of unclosed '<'.
-ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|<){0,2000}+"""
+# What stands between a tag's name and its '>'. A quoted value may hold '>'. Without any '>' it runs
+# to the end of the text. A scan has to stop there instead of trying each later '<' in turn.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 
 # The kinds of markup, each without its leading '<'. They are valid in both Java and Python.
 _END = r"(?!.)"
 _COMMENT = rf"!--.*?(?:-->|{_END})"
-_DECLARATION = r"[!?](?:[^<>]++|<){0,2000}+>"
-_CODE = rf"(script|style)(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^<>]*+>|{_END})"
+_DECLARATION = rf"!\[CDATA\[.*?(?:\]\]>|{_END})|[!?][^>]*+>"
+_OPENER = "[!?]|/?[a-z]"
+_XBRL_BLOCKS = ("ix:hidden", "xbrli:xbrl")
 
 
-def _xbrl_block(nesting: int) -> str:
-    """What follows the name of an XBRL block, which may hold its like `nesting` levels deep."""
-    inner = rf"|<\2{_xbrl_block(nesting - 1)}" if nesting else ""
-    content = rf"(?:[^<]++|<{_COMMENT}{inner}|<(?!/\2\s*+>))*+"
-    return rf"(?=[\s/>]){ATTRIBUTES}(?<!/)>{content}(?:</\2\s*+>)?"
+def _start_tag(name: str) -> str:
+    return rf"(?:{name})(?=[\s/>]){ATTRIBUTES}(?<!/)>"
 
 
-_XBRL_DATA = f"(ix:hidden|xbrli:xbrl){_xbrl_block(nesting=3)}"
-_FILING_MARKUP = rf"(?is)<(?:{_COMMENT}|{_DECLARATION}|{_CODE}|{_XBRL_DATA}|/?[a-z]{ATTRIBUTES}>)"
-_PAGE_MARKUP = re.compile(
-    rf"<(?:{_COMMENT}|{_DECLARATION}|{_CODE}|(?P<end>/?)(?P<name>[a-z][^\s/<>]*+){ATTRIBUTES}>)",
-    re.ASCII | re.IGNORECASE | re.DOTALL,
+def _code(name: str) -> str:
+    return rf"{_start_tag(name)}.*?(?:</{name}(?=[\s/>])[^<>]*+>|{_END})"
+
+
+def _flat_block(name: str) -> str:
+    """A whole XBRL block. It does not match one that holds its like."""
+    content = rf"(?:[^<]++|<(?!/?{name}[\s/>])(?:{_NO_CONTENT}|/?[a-z]{ATTRIBUTES}|[!?].*+)?+)*+"
+    return rf"{_start_tag(name)}{content}(?:</{name}{ATTRIBUTES}>?+|{_END})"
+
+
+COMMENT_OR_CODE = f"{_COMMENT}|{_code('script')}|{_code('style')}"
+
+_NO_CONTENT = f"{COMMENT_OR_CODE}|{_DECLARATION}"
+_BLOCK_START = _start_tag("|".join(_XBRL_BLOCKS))
+_FLAT_BLOCKS = "|".join(map(_flat_block, _XBRL_BLOCKS))
+_FILING_MARKUP = f"<(?:{_NO_CONTENT}|{_FLAT_BLOCKS}|(?!{_BLOCK_START})/?[a-z]{ATTRIBUTES}>)"
+# Each match starts where the last one ended, so the scan stops for good at a tag that is cut off or
+# at nested XBRL blocks.
+_TEXT_THEN_MARKUP = rf"(?is)\G((?:[^<]++|<(?!{_OPENER}))*+){_FILING_MARKUP}"
+
+_FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
+_ANY_BLOCK = re.compile(rf"<(?:{'|'.join(_XBRL_BLOCKS)})[\s/>]", _FLAGS)
+_MARKUP = re.compile(
+    rf"<(?:{_NO_CONTENT}|(?P<end>/?)(?P<name>[a-z][^\s/<>]*+){ATTRIBUTES}>"
+    rf"|(?P<cut_off>{_OPENER}))",
+    _FLAGS,
 )
 
 # HTML elements that have no end tag.
@@ -46,31 +66,30 @@ _VOID_ELEMENTS = frozenset(
 _LONG_NUMERIC_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-def strip_markup(raw: Column | str) -> Column:
-    """A filing's visible text, with a space in place of each piece of markup.
+def with_stripped_markup(rows: DataFrame, name: str, raw: Column | str) -> DataFrame:
+    """Add a filing's visible text, with a space in place of each piece of markup.
 
-    Scripts, styles and the machine-readable XBRL blocks go whole; unclosed, they run to the end.
-    Character entities are decoded once.
+    Scripts, styles and the machine-readable XBRL blocks go whole, however deeply they are nested;
+    unclosed, they run to the end. A tag that the end cuts off is text. Character entities are
+    decoded once. Only a text that still holds '&' or '<' after the JVM's pass goes to Python.
     """
-    return map_texts(_unescape, F.regexp_replace(raw, _FILING_MARKUP, " "))
+    return _with_text(rows, name, raw, _finish, F.col)
 
 
-def plain_text(raw: Column | str) -> Column:
-    """The result of `strip_markup` with its white space collapsed.
-
-    Collapsing while the text is in Python anyway takes a fifth of the time of a JVM regex pass.
-    """
-    spaced = F.regexp_replace(raw, _FILING_MARKUP, " ")
-    return map_texts(lambda text: " ".join(_unescape(text).split()), spaced)
+def with_plain_text(rows: DataFrame, name: str, raw: Column | str) -> DataFrame:
+    """Add the text of `with_stripped_markup`, with its white space collapsed."""
+    return _with_text(
+        rows, name, raw, lambda text: " ".join(_finish(text).split()), collapse_whitespace
+    )
 
 
 def shows_other_than(raw: Column, characters: str) -> Column:
     """True if a filing's visible text surely has a character outside a regex class.
 
     The scan stops at the first such character, which makes it far cheaper than extracting the
-    text. It is false where a character entity comes first, as that may stand for anything.
+    text. It is false where a character entity or nested XBRL blocks come first.
     """
-    return raw.rlike(rf"(?is)\A(?:[{characters}]++|{_FILING_MARKUP})*+[^&]")
+    return raw.rlike(rf"(?is)\A(?:[{characters}]++|{_FILING_MARKUP})*+(?!<{_BLOCK_START})[^&]")
 
 
 def paragraph_text(page: Column | str) -> Column:
@@ -78,6 +97,42 @@ def paragraph_text(page: Column | str) -> Column:
     return map_texts(_join_paragraphs, page)
 
 
+def _with_text(
+    rows: DataFrame,
+    name: str,
+    raw: Column | str,
+    in_python: Callable[[str], str],
+    in_jvm: Callable[[str], Column],
+) -> DataFrame:
+    spaced = with_column_once(rows, name, F.regexp_replace(raw, _TEXT_THEN_MARKUP, "$1 "))
+    unfinished = F.when(spaced[name].contains("&") | spaced[name].contains("<"), spaced[name])
+    finished = F.coalesce(map_texts(in_python, unfinished), in_jvm(name))
+    return with_column_once(spaced, name, finished)
+
+
+def _finish(text: str) -> str:
+    """Strip what the JVM has left from the first nested XBRL block on, and decode entities."""
+    if not (first := _ANY_BLOCK.search(text)):
+        return _unescape(text)
+    pieces, position, block, depth = [], 0, "", 0
+    for markup, name, is_end in _scan(text, first.start()):
+        if not depth:
+            pieces += [text[position : markup.start()], " "]
+            block = name if name in _XBRL_BLOCKS and not is_end else None
+        if name == block:
+            depth += -1 if is_end else not markup[0].endswith("/>")
+        position = markup.end()
+    return _unescape("".join(pieces) + ("" if depth else text[position:]))
+
+
+def _scan(text: str, start: int = 0) -> Iterator[tuple[re.Match[str], str, bool]]:
+    """Each piece of markup, with its tag name in lower case or '', and whether it is an end tag."""
+    for markup in _MARKUP.finditer(text, start):
+        if markup["cut_off"]:
+            return
+        yield markup, (markup["name"] or "").lower(), bool(markup["end"])
+
+
 def _unescape(text: str) -> str:
     try:
         return html.unescape(text)
@@ -100,11 +155,10 @@ def _paragraphs(page: str) -> Iterator[list[str]]:
     open_counts: Counter[str] = Counter()
     pieces: list[str] | None = None
     depth = position = 0
-    for markup in _PAGE_MARKUP.finditer(page):
+    for markup, name, is_end in _scan(page):
         if pieces is not None:
             pieces.append(page[position : markup.start()])
         position = markup.end()
-        name, is_end = (markup["name"] or "").lower(), bool(markup["end"])
         has_content = name not in _VOID_ELEMENTS and not markup[0].endswith("/>")
         if is_end and open_counts[name]:
             while (unclosed := opened.pop()) != name:

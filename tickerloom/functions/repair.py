@@ -16,9 +16,11 @@ ACTIVE_ELEMENTS = "applet iframe noscript object script style svg template".spli
 
 _ACTIVE = (
     rf"(?is)<!--.*?(?:-->|\z)"
-    rf"|<({'|'.join(ACTIVE_ELEMENTS)})(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*+>|\z)"
+    rf"|<({'|'.join(ACTIVE_ELEMENTS)})(?=[\s/>]){ATTRIBUTES}.*?(?:</\1\s*+>|\z)"
 )
-_PIECE = rf"(?s)<[/!?]?[A-Za-z]{ATTRIBUTES}>|<|[^<]++"
+_TAG = rf"<[/!?]?[A-Za-z]{ATTRIBUTES}>"
+# A tag without its '>' is text up to the end.
+_PIECE = rf"{_TAG}?|<|[^<]++"
 _WEB_LINK = r"""(?is)\A<a\s(?:[^>]*?\s)?href\s*=\s*["']?(https?://[^\s"'<>]+)"""
 _SAFE_TAG = rf"(?i)\A<(/?(?:{'|'.join(SAFE_TAGS)}))[\s/>]"
 
@@ -43,8 +45,7 @@ def sanitise_html(fragment: Column | str) -> Column:
     def rewrite(piece: Column) -> Column:
         link, name = F.regexp_extract(piece, _WEB_LINK, 1), F.regexp_extract(piece, _SAFE_TAG, 1)
         return (
-            F.when(~piece.startswith("<"), piece)
-            .when(piece == "<", "&lt;")
+            F.when(~piece.rlike(rf"\A{_TAG}"), F.replace(piece, F.lit("<"), F.lit("&lt;")))
             .when(link != "", F.format_string('<a href="%s">', link))
             .when(name != "", F.format_string("<%s>", F.lower(name)))
         )

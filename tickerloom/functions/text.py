@@ -30,7 +30,8 @@ def strip(text: Column | str) -> Column:
 
 def collapse_whitespace(text: Column | str) -> Column:
     """The text with each run of white space as one space and none at its ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITESPACE_CLASS}]+", " "))
+    # Most runs are a single space already. Passing over them saves most of the copying.
+    return F.trim(F.regexp_replace(text, f"(?! ?[!-~])[{WHITESPACE_CLASS}]++", " "))
 
 
 def first_filled(*texts: Column | str) -> Column:

@@ -5,10 +5,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tickerloom.execution import materialize
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.operators import articles, bars, feeds, filing_text, filings, pages, quotes
 from tickerloom.operators.joins import lookup
+from tickerloom.operators.merge import with_new_flag
 from tickerloom.operators.recovery import with_mended_text
 from tickerloom.schemas import FILINGS, NEWS, STOCKS
 
@@ -31,6 +33,7 @@ def stock_source() -> Source:
         order=("fetched_at", "fetch_id"),
         complete=lambda lake, latest: bars.with_price_history(latest, fetched_bars(lake)),
         rejects=flawed_bars,
+        also_reads=("price_bars",),
     )
 
 
@@ -77,26 +80,29 @@ def filings_source(
     max_characters: int = filing_text.MAX_CHARACTERS,
     labels: filing_text.HeaderLabels = filing_text.SGML_LABELS,
     mend: bool = False,
+    keys_only: bool = False,
 ) -> Source:
     """Each ticker's newest reports as plain text, or all of them if `filings_per_form` is None.
 
-    Most filings of a run are stored already. They get only the quick test for noise; text and
-    headers are extracted for the new ones alone. With `mend`, embedded binary files and broken
-    markup are cut out first.
+    The chosen files are read once. Most filings of a run are stored already and get only the quick
+    test for noise; text and headers are extracted for the new ones alone. With `mend`, embedded
+    binary files and broken markup are cut out first. With `keys_only` no text is extracted, which
+    is enough to preview a merge.
     """
 
-    def with_text(lake: Lake, chosen: DataFrame) -> DataFrame:
-        texts = filing_text.with_raw_text(filings.with_bodies(chosen, lake.read("filing_files")))
-        return with_mended_text(texts) if mend else texts
-
     def documents(lake: Lake) -> DataFrame:
-        chosen = filings.chosen_files(lake.read("filing_files"), lake.symbols(), filings_per_form)
-        flagged = filing_text.with_noise_flag(with_text(lake, chosen))
+        files = lake.read("filing_files")
+        chosen = filings.chosen_files(files, lake.symbols(), filings_per_form)
+        if not keys_only:
+            chosen = with_new_flag(materialize(chosen), lake.filings(), FILINGS)
+        texts = filing_text.with_raw_text(filings.with_bodies(chosen, files))
+        texts = with_mended_text(texts) if mend else texts
+        if keys_only:
+            flagged = filing_text.with_noise_flag(texts)
+        else:
+            flagged = filing_text.as_filings(texts, max_characters, labels)
         return flagged.where("NOT is_noise").drop("is_noise")
 
-    def complete(lake: Lake, new: DataFrame) -> DataFrame:
-        return filing_text.as_filings(with_text(lake, new), max_characters, labels)
-
     return Source(
         name="SEC",
         label="SEC Filings",
@@ -104,5 +110,5 @@ def filings_source(
         landed="filing_files",
         documents=documents,
         order=filings.OFFER_ORDER,
-        complete=complete,
+        row_id="file_id",
     )

@@ -1,6 +1,7 @@
 """Working out what a source changes in its table, before anything is published."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +14,7 @@ from tickerloom.ingest.rejects import set_aside
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.operators.conform import accepted, conform, rejected
+from tickerloom.operators.joins import fetch, lookup
 from tickerloom.operators.merge import rows_to_write, unseen
 from tickerloom.schemas import TableSpec
 
@@ -51,11 +53,11 @@ class Load:
     tickers_count: int
     stored_rows: int
 
-    def summary(self, day: date | None = None) -> Summary:
-        """The summary of one day's run, or of all runs together."""
+    def summary(self, day: date | None = None, counted: int = 0) -> Summary:
+        """The summary of one day's run, or of all, less the offers that were `counted` before."""
         days = [each for each in self.offered if day in (None, each)]
-        offered = sum(self.offered[each] for each in days)
         inserted = sum(self.inserted[each] for each in days)
+        offered = max(sum(self.offered[each] for each in days) - counted, inserted)
         replaced = offered - inserted if self.source.table.replaces else 0
         grown = sum(n for each, n in self.inserted.items() if day is None or each <= day)
         return Summary(
@@ -71,13 +73,20 @@ class Load:
         )
 
 
-def prepare_load(lake: Lake, source: Source, stored: DataFrame, by_day: bool = False) -> Load:
+def prepare_load(
+    lake: Lake,
+    source: Source,
+    stored: DataFrame,
+    by_day: bool = False,
+    finished: Collection[date] = (),
+) -> Load:
     """Validate a source's documents, choose those to write and set the rejects aside.
 
     With `by_day` the rows are those of merging day after day; otherwise a key that is replaced on
-    several days has only its final row.
+    several days has only its final row. `finished` names those of the days that were merged before.
     """
     spec = source.table
+    lake = lake.pinned(source.landed, *source.also_reads)
     offers, tickers_count, stored_rows = in_parallel(
         lake.spark,
         lambda: _checked_offers(lake, source),
@@ -88,12 +97,17 @@ def prepare_load(lake: Lake, source: Source, stored: DataFrame, by_day: bool = F
     rows, reject_count = in_parallel(
         lake.spark,
         lambda: _checked_rows(lake, source, accepted(offers), stored, by_day),
-        lambda: set_aside(lake, spec, *flawed),
+        lambda: set_aside(lake, spec, *flawed, *lake.unusable_files),
     )
+    if finished:
+        rows = _not_yet_merged(rows, stored, spec, finished)
     counts = _counts_by_day(accepted(offers), rows, stored, spec).collect()
     if any(day.failed for day in counts):
         reject_count += set_aside(lake, spec, rejected(rows))
 
+    if any(day.warned for day in counts):
+        for (warning,) in accepted(rows).select("warning").dropna().toLocalIterator():
+            logger.warning("%s", warning)
     if not spec.keys:
         logger.warning("%s declares no key, so every document is appended", source.label)
     if not tickers_count:
@@ -118,6 +132,8 @@ def _checked_rows(
     """The offers that go into the table, completed and checked in the columns that this adds."""
     spec = source.table
     rows = rows_to_write(offers, stored, spec, source.order, ["run_day"] if by_day else [])
+    if source.row_id:
+        rows = fetch(offers, rows.select(source.row_id), source.row_id)
     if source.complete:
         rows = source.complete(lake, rows)
     if not spec.keys:
@@ -125,18 +141,41 @@ def _checked_rows(
     return materialize(conform(rows, spec, set(spec.columns) - set(offers.columns)))
 
 
+def _not_yet_merged(
+    rows: DataFrame, stored: DataFrame, spec: TableSpec, finished: Collection[date]
+) -> DataFrame:
+    """Leave out what merging finished days again would append twice or put over a newer row."""
+    if spec.replaces:
+        merged = accepted(rows).where(F.col("run_day").isin(*finished))
+        newest = merged.groupBy(F.struct(*spec.keys).alias("_key"))
+        newest = newest.agg(F.max("run_day").alias("_newest"))
+        keyed = lookup(rows.withColumn("_key", F.struct(*spec.keys)), newest, "_key", "left")
+        return materialize(keyed.where("(run_day < _newest) IS NOT TRUE").drop("_key", "_newest"))
+    if spec.keys:
+        return rows
+    if "fetched_at" not in spec.columns:
+        raise ValueError(f"{spec.name} needs a key or a column fetched_at to take late rows")
+    appended = stored.where(run_day().isin(*finished))
+    new = accepted(rows).select(spec.columns).exceptAll(appended).select("*", run_day())
+    return materialize(new.unionByName(rejected(rows), allowMissingColumns=True))
+
+
 def _counts_by_day(
     offers: DataFrame, rows: DataFrame, stored: DataFrame, spec: TableSpec
 ) -> DataFrame:
-    """Per run, the documents `offered`, keys `inserted` and rows that `failed` to complete."""
+    """Per run, the documents `offered`, keys `inserted`, and rows that `failed` or `warned`."""
     inserts = accepted(rows)
     if spec.replaces:
         first_days = inserts.groupBy(*spec.keys).agg(F.min("run_day").alias("_first_day"))
         inserts = unseen(first_days, stored, spec).selectExpr("_first_day AS run_day")
-    return (
-        offers.selectExpr("run_day", "listings AS offered", "0 AS inserted", "0 AS failed")
-        .union(inserts.selectExpr("run_day", "0", "1", "0"))
-        .union(rejected(rows).selectExpr("run_day", "-listings", "0", "1"))
-        .groupBy("run_day")
-        .agg(*(F.sum(name).alias(name) for name in ("offered", "inserted", "failed")))
+    names = ("offered", "inserted", "failed", "warned")
+    counted = (
+        offers.selectExpr("run_day", "listings", "0", "0", "0")
+        .toDF("run_day", *names)
+        .union(inserts.selectExpr("run_day", "0", "1", "0", "0"))
+        .union(rejected(rows).selectExpr("run_day", "-listings", "0", "1", "0"))
     )
+    if "warning" in set(rows.columns) - set(spec.columns):
+        warnings = accepted(rows).dropna(subset="warning")
+        counted = counted.union(warnings.selectExpr("run_day", "0", "0", "0", "1"))
+    return counted.groupBy("run_day").agg(*(F.sum(name).alias(name) for name in names))

@@ -16,6 +16,7 @@ from tickerloom.ingest.registry import Registry
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.schemas import FILINGS, NEWS, STOCKS, TableSpec
+from tickerloom.store.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,9 @@ DEFAULT_SOURCES = ("SEC",)
 
 _DAILY_RUNS = "daily runs"
 
+# A merge that replaces more of a table than this writes it anew, which makes it a plain scan.
+_REWRITE_SHARE = 0.2
+
 
 def ingest(
     lake: Lake,
@@ -38,8 +42,9 @@ def ingest(
         lake: The inputs and the warehouse.
         names: The sources to run. An unknown name raises ValueError before anything is written.
         registry: Where the names are looked up, by default among the built-in sources.
-        daily: Publish day by day and resume after the last finished day, as `apply_daily_runs`
-            does. Otherwise all that has landed is merged in one step.
+        daily: Publish day by day what has not been applied yet, as `apply_daily_runs` does.
+            Otherwise all that has landed is merged in one step. A keyless table that daily runs
+            fill always goes on that way, as one step would append its rows again.
         until: The last day to apply when `daily`.
     """
     sources = list(map((registry or Registry()).get, dict.fromkeys(names)))
@@ -47,7 +52,10 @@ def ingest(
         raise ValueError("Sources that fill the same table have to be run one after another")
 
     def run(source: Source) -> list[Summary]:
-        return apply_daily_runs(lake, source, until) if daily else [run_source(lake, source)]
+        is_log = not source.table.keys and _DAILY_RUNS in lake.table(source.table).version.progress
+        if daily or is_log:
+            return apply_daily_runs(lake, source, until)
+        return [run_source(lake, source)]
 
     results = in_parallel(lake.spark, *(partial(run, source) for source in sources))
     return [summary for result in results for summary in result]
@@ -65,7 +73,7 @@ def run_source(lake: Lake, source: Source, batch: tuple[str, int] | None = None)
     summary = load.summary()
     table.add(
         load.rows if summary.total_saved else None,
-        rewrite=batch is None and summary.replaced > 0,
+        rewrite=batch is None and summary.replaced > _REWRITE_SHARE * summary.table_rows,
         progress=dict([batch] if batch else []),
         notes=asdict(summary),
     )
@@ -75,31 +83,37 @@ def run_source(lake: Lake, source: Source, batch: tuple[str, int] | None = None)
 
 @unit_of_work()
 def apply_daily_runs(lake: Lake, source: Source, until: date | None = None) -> list[Summary]:
-    """Apply the runs after the last finished one, oldest first, up to the day `until`.
+    """Apply the runs that have rows which are not applied yet, oldest first, up to the day `until`.
 
-    The landed data of all pending days is processed together. Each day's rows, its ledger entry
-    and the point to resume from are then published in one step, so a stop anywhere neither loses
-    nor repeats a day. Rows that land for a finished day are left to `run_source`.
+    The landed data of all pending days is processed together. Each day's rows and its ledger entry,
+    which records how many rows had landed for it, are then published in one step. So a stop
+    anywhere neither loses nor repeats a day, and a day that gets late rows becomes pending again.
+    Those are saved once, and never replace a row of a later day.
     """
-    table = lake.table(source.table)
-    finished_through = table.version.progress.get(_DAILY_RUNS)
-    since = date.fromordinal(finished_through + 1) if finished_through else None
-    pending = lake.read(source.landed, since, until)
-    days = landed_days(pending)
+    table, lake = lake.table(source.table), lake.pinned(source.landed)
+    applied, counted = _applied_runs(table)
+    landed = lake.rows_per_run(source.landed, until)
+    days = sorted(day for day, rows in landed.items() if rows != applied.get(day))
     if not days:
         return []
 
-    load = prepare_load(lake.using(**{source.landed: pending}), source, table.read(), by_day=True)
-    finished = [load.summary(day) for day in days]
-    for day, summary in zip(days, finished, strict=True):
+    # Whether a late row still is its key's newest shows only beside the later finished days.
+    later = [day for day in applied if source.table.replaces and day > days[0]]
+    to_read = sorted({*days, *later})
+    pending = lake.read(source.landed, to_read[0], to_read[-1]).where(run_day().isin(*to_read))
+    finished = applied.keys() & to_read
+    load = prepare_load(lake.using(**{source.landed: pending}), source, table.read(), True, finished)
+    results = [load.summary(day, counted.get(day, 0)) for day in days]
+    replaced = sum(summary.replaced for summary in results)
+    for day, summary in zip(days, results, strict=True):
         table.add(
             load.rows.where(F.col("run_day") == day) if summary.total_saved else None,
-            rewrite=source.table.replaces and day == days[-1],
-            progress={_DAILY_RUNS: day.toordinal()},
-            notes=asdict(summary),
+            rewrite=day == days[-1] and replaced > _REWRITE_SHARE * summary.table_rows,
+            progress={_DAILY_RUNS: max([day, *applied]).toordinal()},
+            notes=asdict(summary) | {"landed_rows": landed[day]},
         )
         logger.info("%s", summary)
-    return finished
+    return results
 
 
 def landed_days(*tables: DataFrame) -> list[date]:
@@ -115,5 +129,25 @@ def summaries(lake: Lake, tables: Sequence[TableSpec] = (STOCKS, NEWS, FILINGS))
 
 
 def ledger(lake: Lake, tables: Sequence[TableSpec] = (STOCKS, NEWS, FILINGS)) -> DataFrame:
-    """The summaries of the finished daily runs."""
-    return summaries(lake, tables).where("run_day IS NOT NULL")
+    """One row per source and finished daily run. Late rows count towards their own day."""
+    totals = ("offered", "inserted", "replaced", "skipped", "total_saved")
+    latest = ("version", "tickers_count", "table_rows")
+    runs = summaries(lake, tables).where("run_day IS NOT NULL").groupBy("source", "run_day")
+    return runs.agg(
+        *(F.sum(name).alias(name) for name in totals),
+        *(F.max_by(name, "version").alias(name) for name in latest),
+    )
+
+
+def _applied_runs(table: Table) -> tuple[dict[date, int], dict[date, int]]:
+    """By finished day, the rows that had landed when it was last applied, and its offers so far."""
+    if _DAILY_RUNS not in table.version.progress:
+        return {}, {}
+    runs = (
+        table.notes("run_day date, landed_rows bigint, offered bigint")
+        .dropna(subset="run_day")
+        .groupBy("run_day")
+        .agg(F.max_by("landed_rows", "version"), F.sum("offered"))
+        .collect()
+    )
+    return {day: rows for day, rows, _ in runs}, {day: offered for day, _, offered in runs}

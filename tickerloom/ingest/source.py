@@ -20,13 +20,17 @@ class Source:
         landed: The input whose rows arrive run by run. Daily runs and streams hand the source a
             lake in which this input holds only the rows at hand.
         documents: Returns what is offered to the table. Each row has a `ticker`, a `fetched_at`,
-            the keys and the `order` columns. A row may carry a `reject_reason` of its own.
+            the keys and the `order` columns. A row may carry a `reject_reason` of its own, or a
+            `warning` to log if it is saved.
         order: The order in which documents count as saved, which decides between equal keys.
         label: Its name in summaries, by default `name`.
         complete: Adds the columns that are costly to compute. It sees only the documents that
             will be written.
         rejects: Returns flawed input rows that never became documents, each with a `ticker`,
             `fetched_at`, `reject_reason` and `raw`.
+        also_reads: Further inputs whose unusable raw files are set aside with its rejects.
+        row_id: A column that is unique among bulky documents. Those to write are then chosen on
+            narrow rows, and fetched by it afterwards.
     """
 
     name: str
@@ -37,6 +41,8 @@ class Source:
     label: str = ""
     complete: Callable[[Lake, DataFrame], DataFrame] | None = None
     rejects: Callable[[Lake], DataFrame] | None = None
+    also_reads: tuple[str, ...] = ()
+    row_id: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "label", self.label or self.name)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import UTC, date, datetime
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickerloom.execution import scratch_folder
 from tickerloom.functions.dates import run_day
@@ -18,8 +18,8 @@ from tickerloom.sources.landing import find_landed
 from tickerloom.store.files import Folder
 from tickerloom.store.table import Table, empty_frame
 
-# A run can do without these: a stock then has no history, an article no text from its page.
-_OPTIONAL = ("price_bars", "article_pages")
+# A job can do without these: a stock then has no history, an article no text from its page.
+_OPTIONAL = ("price_bars", "article_pages", "xbrl_files", "stored_filings")
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,16 @@ class Lake:
         landing: Holds each input as `<name>.parquet` or as a folder `<name>` of raw downloads.
         warehouse: Holds one folder per written table.
         frames: Inputs that take the place of the landed ones, by name. None hides one.
+        run_time: When, in UTC, the files of an undated filing tree count as fetched.
+        unusable_files: The raw files of the `pinned` inputs that gave no rows, with reasons.
     """
 
     spark: SparkSession
     landing: str
     warehouse: str
     frames: Mapping[str, DataFrame | None] = field(default_factory=dict)
+    run_time: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    unusable_files: tuple[DataFrame, ...] = ()
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -54,22 +58,26 @@ class Lake:
         """The same lake with some inputs replaced, such as a ticker list or one batch of rows."""
         return replace(self, frames={**self.frames, **frames})
 
+    def pinned(self, *names: str) -> Lake:
+        """The same lake with these inputs listed once, so that every read sees the same files."""
+        lake = self
+        for name in set(names) - self.frames.keys():
+            if found := find_landed(self.spark, self.landing, name, self.run_time):
+                unusable = (*lake.unusable_files, *found.unusable_files)
+                lake = replace(lake.using(**{name: found.rows}), unusable_files=unusable)
+        return lake
+
     def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
         """An input with its declared schema, optionally only the runs from `since` to `until`.
 
         If it is partitioned into folders `run_day=<date>`, those of other runs are not opened.
         """
-        rows = self._find(name)
-        if rows is None:
-            if name not in _OPTIONAL:
-                raise FileNotFoundError(f"{self.landing} holds no {name}")
-            return empty_frame(self.spark, LANDED[name])
-        day = rows["run_day"] if "run_day" in rows.columns else run_day()
-        if since:
-            rows = rows.where(day >= since)
-        if until:
-            rows = rows.where(day <= until)
-        return rows.drop("run_day")
+        return self._runs(name, since, until).drop("run_day")
+
+    def rows_per_run(self, name: str, until: date | None = None) -> dict[date, int]:
+        """How many rows of an input each run has. The calendar bounds the number of runs."""
+        rows = self._runs(name, None, until)
+        return dict(rows.groupBy(_day_of(rows)).count().dropna().collect())
 
     def table(self, spec: TableSpec) -> Table:
         """A written table. A new one starts as the input `stored_<name>`, if there is one."""
@@ -91,10 +99,27 @@ class Lake:
     def filings(self) -> DataFrame:
         return self.table(FILINGS).read()
 
+    def _runs(self, name: str, since: date | None, until: date | None) -> DataFrame:
+        rows = self._find(name)
+        if rows is None:
+            if name not in _OPTIONAL:
+                raise FileNotFoundError(f"{self.landing} holds no {name}")
+            return empty_frame(self.spark, LANDED[name])
+        if since:
+            rows = rows.where(_day_of(rows) >= since)
+        if until:
+            rows = rows.where(_day_of(rows) <= until)
+        return rows
+
     def _find(self, name: str) -> DataFrame | None:
         if name in self.frames:
             return self.frames[name]
-        return find_landed(self.spark, self.landing, name)
+        found = find_landed(self.spark, self.landing, name, self.run_time)
+        return found.rows if found else None
+
+
+def _day_of(rows: DataFrame) -> Column:
+    return rows["run_day"] if "run_day" in rows.columns else run_day()
 
 
 # What every job takes beside the session: a landing folder, or a lake that also names a warehouse.

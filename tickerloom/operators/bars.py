@@ -24,11 +24,12 @@ def ticker_timeline() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy(F.unix_date("trade_date"))
 
 
-def usable_bars(bars: DataFrame) -> DataFrame:
+def usable_bars(bars: DataFrame, *also: str) -> DataFrame:
     """The bars that have a real exchange-local `trade_date` and a volume, which is made whole."""
     traded = bars.where(fits_bigint(F.col("volume")))
     dated = with_column_once(traded, "trade_date", leading_date("bar_time"))
     return dated.where("trade_date IS NOT NULL").selectExpr(
+        *also,
         "fetch_id",
         "ticker",
         "fetched_at",

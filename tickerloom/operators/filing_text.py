@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import with_column_once
-from tickerloom.functions.markup import plain_text, shows_other_than
+from tickerloom.functions.markup import shows_other_than, with_plain_text
 from tickerloom.functions.text import (
     WHITESPACE_CLASS,
     decode_utf8,
@@ -55,11 +55,7 @@ def is_noise(text: Column) -> Column:
 
 def with_noise_flag(documents: DataFrame) -> DataFrame:
     """Replace `raw_text` by `is_noise`, extracting the text only where a glance cannot tell."""
-    raw = F.col("raw_text")
-    doubtful = F.when(~shows_other_than(raw, _NOISE_CLASS), raw)
-    glanced = with_column_once(documents, "doubtful", doubtful).drop("raw_text")
-    verdict = F.coalesce(is_noise(plain_text("doubtful")), F.lit(False))
-    return with_column_once(glanced, "is_noise", verdict).drop("doubtful")
+    return _with_text_and_noise_flag(documents, F.lit(False)).drop("raw_text", "text")
 
 
 def is_too_long(text: Column | str, max_characters: int = MAX_CHARACTERS) -> Column:
@@ -91,17 +87,36 @@ def citation_url(ticker: Column | str) -> Column:
 def as_filings(
     documents: DataFrame, max_characters: int = MAX_CHARACTERS, labels: HeaderLabels = SGML_LABELS
 ) -> DataFrame:
-    """Replace the `raw_text` of chosen files by the text columns of the filings table."""
-    texts = with_column_once(documents, "text", plain_text("raw_text"))
-    return texts.withColumns(
+    """Replace the `raw_text` of chosen files by `is_noise` and the filings table's text columns.
+
+    Only rows with `is_new` are read in full. The others will not be stored and get empty texts.
+    A text that had to be cut has a `warning`.
+    """
+    is_new, text = F.col("is_new"), F.col("text")
+    read = _with_text_and_noise_flag(documents, is_new)
+    read = read.withColumns({c: F.when(is_new, read[c]).otherwise("") for c in ("raw_text", "text")})
+    warning = F.format_string(
+        f"Filing %s has %s characters and was truncated to {max_characters}",
+        "accession_number",
+        F.length(text),
+    )
+    return read.withColumns(
         {
             **header_fields(F.col("ticker"), labels),
-            "content": truncate(F.col("text"), max_characters),
+            "content": truncate(text, max_characters),
             "url": citation_url("ticker"),
+            "warning": F.when(is_too_long(text, max_characters), warning),
         }
     ).drop("raw_text", "text")
 
 
+def _with_text_and_noise_flag(documents: DataFrame, needs_text: Column) -> DataFrame:
+    raw = F.col("raw_text")
+    to_read = F.when(needs_text | ~shows_other_than(raw, _NOISE_CLASS), raw)
+    texts = with_plain_text(documents, "text", to_read)
+    return texts.withColumn("is_noise", F.coalesce(is_noise(F.col("text")), F.lit(False)))
+
+
 def _header_value(label: str, value: str) -> Column:
     pattern = f"(?i){re.escape(label)}[:>{WHITESPACE_CLASS}]+({value})"
     return F.regexp_extract("raw_text", pattern, 1)

@@ -7,8 +7,10 @@ only, and never pass through a sort or a window.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.execution import build_side, spread
+from tickerloom.execution import spread
 from tickerloom.functions.dates import run_day
+from tickerloom.functions.files import file_content
+from tickerloom.operators.joins import fetch
 from tickerloom.operators.picks import top_per_key
 from tickerloom.operators.watchlist import with_listings
 from tickerloom.schemas import FORMS
@@ -38,17 +40,15 @@ def is_candidate() -> Column:
     return is_document() & (F.col("size_bytes") > STUB_BYTES)
 
 
+def with_path_parts(files: DataFrame) -> DataFrame:
+    """The files at `<ticker>/<form>/<accession number>/<name>`, with those parts."""
+    parts = (f"split_part(file_path, '/', {n}) AS {name}" for n, name in enumerate(_PATH_PARTS, 1))
+    return files.where(files.file_path.rlike(r"\A[^/]++(?:/[^/]++){3}\z")).selectExpr("*", *parts)
+
+
 def located_files(files: DataFrame) -> DataFrame:
-    """The files at `<ticker>/<form>/<accession number>/<name>`, with those parts and no bodies."""
-    return (
-        files.where(F.col("file_path").rlike(r"\A[^/]++(?:/[^/]++){3}\z"))
-        .drop("file_bytes")
-        .withColumn("run_day", run_day())
-        .selectExpr(
-            "*",
-            *(f"split_part(file_path, '/', {n}) AS {p}" for n, p in enumerate(_PATH_PARTS, 1)),
-        )
-    )
+    """The rows of `with_path_parts`, with their `run_day` and without bodies."""
+    return with_path_parts(files.drop("file_bytes").withColumn("run_day", run_day()))
 
 
 def wanted(rows: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -109,6 +109,13 @@ def chosen_files(
 
 
 def with_bodies(chosen: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the `file_bytes` of chosen files."""
+    """Add the `file_bytes` of chosen files.
+
+    Of a folder tree only those files are opened. Of a table the others are dropped in the scan.
+    """
+    if "file_uri" in files.columns:
+        located = chosen.join(files.select("file_id", "file_uri"), "file_id")
+        dealt = located.repartition(chosen.sparkSession.sparkContext.defaultParallelism, "file_uri")
+        return dealt.withColumn("file_bytes", file_content("file_uri")).drop("file_uri")
     bodies = spread(files.where(is_candidate()).select("file_id", "file_bytes"), "file_id")
-    return bodies.join(build_side(chosen), "file_id")
+    return fetch(bodies, chosen, "file_id")

@@ -47,7 +47,17 @@ def fetch(bulky: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     count = wanted.count()
     if count <= max_broadcast_rows(bulky.sparkSession):
         return bulky.join(F.broadcast(wanted), key)
+    return _likely_wanted(bulky, wanted, key, count).join(wanted.hint("shuffle_hash"), key)
+
+
+def thin_out(bulky: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+    """The rows whose key is among the `count` that are wanted, and maybe a few more; no shuffle."""
+    if count <= max_broadcast_rows(bulky.sparkSession):
+        return bulky.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    return _likely_wanted(bulky, wanted, key, count)
+
+
+def _likely_wanted(bulky: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
     blocks = min(blocks_for(count), _MAX_FILTER_BLOCKS)
     probed = probe_filter(bulky, key, F.broadcast(build_filter(wanted, key, blocks)), blocks)
-    likely = probed.where("maybe_present").drop("maybe_present")
-    return likely.join(wanted.hint("shuffle_hash"), key)
+    return probed.where("maybe_present").drop("maybe_present")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tickerloom.execution import with_column_once
 from tickerloom.functions import xml
 from tickerloom.functions.binding import let
-from tickerloom.functions.markup import ATTRIBUTES, plain_text
+from tickerloom.functions.markup import with_plain_text
 from tickerloom.functions.repair import repair_encoding, sanitise_html
 from tickerloom.functions.text import first_filled, strip
+from tickerloom.functions.xml import ATTRIBUTES
 from tickerloom.operators.feeds import DOCUMENT_COLUMNS
 from tickerloom.operators.fetches import distinct_fetches
 
@@ -22,6 +23,8 @@ _ELEMENTS = {
     "source_title": ("source", "dc:publisher"),
 }
 
+_SIGNS_OF_HTML = r"(?i)</[a-z]\w*+>|<(?:br|hr|img)\b[^<>]*+>"
+
 # Prefixes under which a format's own elements are sometimes written.
 _OWN = r"(?:(?:atom|a10|rss):)?+"
 _ENTRY_TAG = rf"{_OWN}(?:item|entry)(?=[\s/>])"
@@ -51,14 +54,14 @@ def any_feed_entries(documents: DataFrame) -> DataFrame:
     fields = F.transform(F.regexp_extract_all("entry", F.lit(_FIELD), 0), _split_field)
     entries = with_column_once(entries, "fields", F.transform(fields, _read_field))
     about = xml.element_text(xml.attribute(F.col("entry"), "rdf:about"))
-    return entries.select(
+    return with_plain_text(entries, "title", _best("title")).select(
         "fetch_id",
         "entry_pos",
         *DOCUMENT_COLUMNS,
         "feed_format",
         _best("link").alias("link"),
         first_filled(_best("guid"), about).alias("guid"),
-        plain_text(_best("title")).alias("title"),
+        "title",
         strip(sanitise_html(_best("summary"))).alias("summary"),
         F.lit(None).cast("string").alias("description"),
         _best("published").alias("published"),
@@ -93,9 +96,24 @@ def _read_field(field: Column) -> Column:
     # A summary may hold its HTML as elements rather than as escaped text.
     is_inline_html = name.isin(*_ELEMENTS["summary"]) & content.rlike(r"\A[^<]*+<[A-Za-z]")
     value = F.when(is_inline_html, content).otherwise(let(source, xml.element_text))
+    value = F.when(name.isin(*_ELEMENTS["title"]), _as_html(value, element)).otherwise(value)
     return F.struct(name.alias("name"), strip(value).alias("value"))
 
 
+def _as_html(title: Column, element: Column) -> Column:
+    """A title as HTML. Atom says whether it is that already; elsewhere it has to look so."""
+    declared = F.lower(xml.attribute(element, "type"))
+
+    def convert(text: Column) -> Column:
+        is_html = declared.endswith("html") & (declared != "xhtml")
+        is_html |= (declared == "") & text.rlike(_SIGNS_OF_HTML)
+        # Without a declaration, an entity that is still there was escaped twice by mistake.
+        plain = F.when(declared == "", text).otherwise(F.replace(text, F.lit("&"), F.lit("&amp;")))
+        return F.when(is_html, text).otherwise(F.replace(plain, F.lit("<"), F.lit("&lt;")))
+
+    return let(title, convert)
+
+
 def _best(column: str) -> Column:
     """The first non-blank value among the column's elements."""
     values = (

@@ -48,14 +48,15 @@ def overlay(stored: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def unseen(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows whose key is not stored. Only the table's key columns are read.
+    """The rows whose key is not stored. Only the table's key columns are read."""
+    return _without_keys(rows, _known_keys(rows, stored, spec), spec)
 
-    An anti-join cannot broadcast its left side, so even a small batch would shuffle every stored
-    key. A semi-join can, so the stored keys are first narrowed to those of the batch.
-    """
-    asked = _renamed_keys(rows, spec).distinct()
-    known = stored.select(*spec.keys).join(asked, _same_key(spec), "left_semi")
-    return _without_keys(rows, splittable(known, spec.keys[0]), spec)
+
+def with_new_flag(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add `is_new`, which is true for the rows that are `unseen`."""
+    known = _known_keys(rows, stored, spec).distinct().withColumn("is_new", F.lit(False))
+    flagged = rows.join(_renamed_keys(known, spec, "is_new"), _same_key(spec), "left")
+    return flagged.selectExpr(*_quoted(rows.columns), "coalesce(is_new, true) AS is_new")
 
 
 def with_action(
@@ -80,6 +81,17 @@ def with_action(
     )
 
 
+def _known_keys(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored keys that occur among the rows.
+
+    An anti-join cannot broadcast its left side, so even a small batch would shuffle every stored
+    key. A semi-join can, so the stored keys are first narrowed to those of the batch.
+    """
+    asked = _renamed_keys(rows, spec).distinct()
+    known = stored.select(*spec.keys).join(asked, _same_key(spec), "left_semi")
+    return splittable(known, spec.keys[0])
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.join(_renamed_keys(others, spec), _same_key(spec), "left_anti")
 

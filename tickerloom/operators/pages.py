@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.execution import with_column_once
+from tickerloom.execution import materialize, with_column_once
 from tickerloom.functions.markup import paragraph_text
 from tickerloom.functions.text import first_filled
-from tickerloom.operators.joins import lookup
+from tickerloom.operators.joins import lookup, thin_out
 from tickerloom.operators.picks import first_per_key
 
 REQUEST_ORDER = ("fetched_at", "request_id")
@@ -32,10 +32,22 @@ def page_texts(requests: DataFrame) -> DataFrame:
 
 
 def missing_texts(articles: DataFrame, requests: DataFrame) -> DataFrame:
-    """`url` and `page_text` for the articles without `content`. Only their pages are parsed."""
+    """`url` and `page_text` for the articles without `content`.
+
+    Their requests are found on narrow columns. Bodies are then read only in that range of ids and
+    thinned out in the scan, so the one shuffle that they pass moves little but the wanted pages.
+    """
     lacking = articles.where(first_filled("content").isNull()).select("url")
-    texts = page_texts(lookup(requests, lacking, "url", "left_semi"))
-    return texts.where("content IS NOT NULL").selectExpr("url", "content AS page_text")
+    answered = requests.where("http_status < 400").select("url", "request_id")
+    wanted = materialize(
+        lookup(answered, lacking, "url", "left_semi")
+        .groupBy("url")
+        .agg(F.min("request_id").alias("least"), F.max("request_id").alias("greatest"))
+    )
+    count, least, greatest = wanted.selectExpr("count(*)", "min(least)", "max(greatest)").first()
+    in_range = requests.where(F.col("request_id").between(least, greatest))
+    texts = page_texts(thin_out(in_range, wanted, "url", count)).where("content IS NOT NULL")
+    return texts.join(wanted, "url").selectExpr("url", "content AS page_text")
 
 
 def fill_texts(articles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -46,6 +58,7 @@ def fill_texts(articles: DataFrame, texts: DataFrame) -> DataFrame:
 
 def backfill_content(articles: DataFrame, requests: DataFrame) -> DataFrame:
     """The articles with their page's text wherever they had no content."""
+    articles = materialize(articles)
     return fill_texts(articles, missing_texts(articles, requests))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import with_column_once
-from tickerloom.functions.markup import plain_text
+from tickerloom.functions.markup import with_plain_text
 from tickerloom.operators.filing_text import with_raw_text
 
 RAW_EXCERPT_CHARACTERS = 10_000
@@ -16,7 +16,7 @@ _BASE64 = "[A-Za-z0-9+/]"
 DAMAGE = {
     "uuencoded_file": r"(?md)^begin [0-7]{3,4} .*+(?:\n(?!</[A-Z])[ -`]*+$)*+(?:\nend$)?",
     "base64_data": rf"(?<!{_BASE64})(?:{_BASE64}{{60,76}}+\n?+){{3,}}+{_BASE64}*+=*+",
-    "binary_data": rf"[{_CONTROL}](?:[^{_CONTROL}]{{0,32}}+[{_CONTROL}])*+",
+    "binary_data": f"[{_CONTROL}]++",
     # Left alone, an opening that is never closed would swallow the rest of the document.
     "unclosed_comment": r"<!--(?!(?:[^<-]++|<(?!!--)|-(?!->))*+-->)",
     "unclosed_block": (
@@ -50,7 +50,7 @@ def recover_texts(files: DataFrame) -> DataFrame:
     for kind, pattern in DAMAGE.items():
         documents = _mend(documents, kind, F.regexp_replace("mended", pattern, " "))
     failed = "text = '' AND size(damage) > 0"
-    return with_column_once(documents, "text", plain_text("mended")).selectExpr(
+    return with_plain_text(documents, "text", "mended").selectExpr(
         "* EXCEPT (raw_text, mended, text)",
         f"if({failed}, 'raw_excerpt', if(size(damage) > 0, 'repaired', 'intact')) AS outcome",
         f"if({failed}, left(raw_text, {RAW_EXCERPT_CHARACTERS}), text) AS content",

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.execution import spread, with_column_once
-from tickerloom.functions.markup import plain_text, strip_markup
+from tickerloom.execution import spread
+from tickerloom.functions.markup import with_plain_text, with_stripped_markup
 from tickerloom.functions.text import collapse_whitespace
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import filing_text
@@ -20,7 +20,8 @@ def filing_decode(spark: SparkSession, data: Data) -> DataFrame:
 
 def filing_markup_strip(spark: SparkSession, data: Data) -> DataFrame:
     """Replace every document's markup, scripts, styles and XBRL data by spaces."""
-    return _raw_texts(spark, data).select("file_id", strip_markup("raw_text").alias("text"))
+    stripped = with_stripped_markup(_raw_texts(spark, data), "text", "raw_text")
+    return stripped.select("file_id", "text")
 
 
 def whitespace_collapse(spark: SparkSession, data: Data) -> DataFrame:
@@ -43,7 +44,7 @@ def filing_plain_text(
     text, before the limit of `max_characters` is applied.
     """
     text = F.col("text")
-    return with_column_once(_raw_texts(spark, data), "text", plain_text("raw_text")).select(
+    return with_plain_text(_raw_texts(spark, data), "text", "raw_text").select(
         "file_id",
         filing_text.truncate(text, max_characters).alias("content"),
         filing_text.is_noise(text).alias("is_noise"),

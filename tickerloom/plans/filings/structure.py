@@ -1,59 +1,109 @@
-"""The structure that reducing a filing to one line of text hides: its items and tagged figures."""
+"""The structure that reducing a filing to one line of text hides: items, figures and attachments."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions import xml
-from tickerloom.functions.markup import ATTRIBUTES
-from tickerloom.functions.text import first_filled, strip
+from tickerloom.execution import spread, with_column_once
+from tickerloom.functions.text import first_filled
 from tickerloom.lake import Data, Lake
-from tickerloom.plans.filings.extraction import filing_decode
+from tickerloom.operators.filing_text import with_raw_text
+from tickerloom.operators.filings import is_document
+from tickerloom.operators.submissions import unpack
+from tickerloom.operators.xbrl import tagged_facts
+from tickerloom.schemas import TableSpec
 
-# Like "Item 1A. Risk" or "Item 8.01 Other". The capital tells a heading from "see Item 7. below".
-_ITEM_HEADING = r"\b(?:Item|ITEM) (\d\d?\.\d\d|\d\d?[A-C]?(?=\.))\.? [A-Z]"
+SUBMISSION_DOCUMENTS = TableSpec(
+    "submission_documents",
+    """
+    origin string NOT NULL, file_id bigint NOT NULL, file_path string, doc_pos int NOT NULL,
+    doc_type string, file_name string, encoding string, size_bytes bigint, sha256 string,
+    content binary
+    """,
+    keys=("origin", "file_id", "doc_pos"),
+)
+
+# The words and signs after which an item is only referred to, as in "see Item 1A. Risk Factors".
+_REFERRING_WORDS = "see also in under to of and or with within per by from this our".split()
+_REFERRING_SIGNS = ",;(“\"–—-"
 
-_FACT = rf"(?i:<ix:nonFraction\s{ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/?ix:nonFraction))*+(?=</))"
+# Like "Item 1A. Risk", "Item 7: Results", "Item 8 - Statements" or "Item 8.01 Other".
+_HEADING = r"(?:Item|ITEM) (\d\d?\.\d\d|\d\d?[A-C]?(?= ?[.:–—-]))(?: ?[.:–—-]++ ?| )(?=[A-Z\[])"
+_BEFORE_HEADING = (
+    rf" (?={_HEADING})(?<![{_REFERRING_SIGNS}] )(?<!\b(?i:{'|'.join(_REFERRING_WORDS)}) )"
+)
+# A heading with its title and maybe a page number, but without any sentence.
+_BARE_HEADING = rf"\A{_HEADING}(?:[^.]++\z|[^.]++[. ]++\d++(?: (?i:part) [IV]++)?\z)"
 
 
 def filing_sections(spark: SparkSession, data: Data) -> DataFrame:
     """Cut each stored filing at its item headings, so that risk factors or results can be picked.
 
-    Text before the first heading has no `item`. Joined by spaces, the sections are the whole text.
+    Cross-references and the table of contents start no section. Text before the first heading has
+    no `item`. Joined by spaces, the sections are the whole text.
     """
-    sections = F.posexplode(F.split("content", f" (?={_ITEM_HEADING})"))
-    item = first_filled(F.regexp_extract("text", rf"\A{_ITEM_HEADING}", 1))
-    return (
-        Lake.open(spark, data)
-        .filings()
-        .select("accession_number", "ticker", "filing_type", sections.alias("section_pos", "text"))
-        .withColumn("item", item)
-    )
+    rows = Lake.open(spark, data).filings()
+    rows = with_column_once(rows, "pieces", F.split("content", _BEFORE_HEADING))
+    items = F.transform("pieces", lambda piece: F.regexp_extract(piece, rf"\A{_HEADING}", 1))
+    rows = with_column_once(rows, "items", items)
+    numbers = F.sequence(F.lit(0), F.size("pieces") - 1)
+    rows = with_column_once(rows, "starts", F.filter(numbers, lambda n: (n == 0) | ~_is_listed(n)))
+
+    def section(start: Column, position: Column) -> Column:
+        end = F.coalesce(F.get("starts", position + 1), F.size("pieces"))
+        text = F.array_join(F.slice("pieces", start + 1, end - start), " ")
+        item = F.when(~_is_listed(start), first_filled(F.get("items", start)))
+        return F.struct(position.alias("section_pos"), text.alias("text"), item.alias("item"))
+
+    sections = F.inline(F.transform("starts", section))
+    return rows.select("accession_number", "ticker", "filing_type", sections)
 
 
 def filing_xbrl_facts(spark: SparkSession, data: Data) -> DataFrame:
-    """Read the figures that documents tag with inline XBRL, with their scale and sign applied.
+    """Read the figures that documents tag with inline XBRL, with their periods and units.
 
-    `value` is null where the figure is not written in digits.
+    `origin` names the input that a document is from. `value` has its scale and sign applied, and is
+    null where the figure is not written in digits.
     """
-    facts = filing_decode(spark, data).select(
-        "file_id", F.posexplode(xml.matches("raw_text", _FACT)).alias("fact_pos", "fact")
-    )
+    return tagged_facts(_texts_of_both_inputs(spark, data, is_document())).drop("file_path")
+
 
-    def attribute(name: str) -> Column:
-        return first_filled(xml.attribute(facts.fact, name))
+def submission_unpack(spark: SparkSession, data: Data) -> DataFrame:
+    """Split every full submission file into a table of its report, exhibits and attachments.
 
-    shown = strip(F.regexp_replace(facts.fact, f"<{ATTRIBUTES}>", ""))
-    has_decimal_comma = attribute("format").rlike("(?i)comma-?decimal")
-    digits = F.when(has_decimal_comma, F.translate(shown, ",. ", "."))
-    digits = digits.otherwise(F.translate(shown, ", ", ""))
-    number = F.concat_ws(
-        "", attribute("sign"), digits, F.lit("e"), F.coalesce(attribute("scale"), F.lit("0"))
+    The table `submission_documents` also holds each one's decoded bytes. Returns their description.
+    """
+    lake = Lake.open(spark, data)
+    texts = _texts_of_both_inputs(spark, lake, F.col("file_path").endswith("/full-submission.txt"))
+    documents = unpack(texts).selectExpr(
+        "*", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
     )
-    return facts.select(
-        "file_id",
-        "fact_pos",
-        attribute("name").alias("concept"),
-        attribute("contextRef").alias("context"),
-        attribute("unitRef").alias("unit"),
-        number.try_cast("double").alias("value"),
+    return lake.table(SUBMISSION_DOCUMENTS).overwrite(documents).drop("file_path", "content")
+
+
+def _texts_of_both_inputs(spark: SparkSession, data: Data, wanted: Column) -> DataFrame:
+    lake = Lake.open(spark, data)
+    filings, reports = (
+        spread(lake.read(name).where(wanted), "file_id").select(
+            F.lit(name).alias("origin"), "file_id", "file_path", "file_bytes"
+        )
+        for name in ("filing_files", "xbrl_files")
     )
+    return with_raw_text(filings.union(reports))
+
+
+def _is_listed(n: Column) -> Column:
+    """True if piece `n` is an entry of a table of contents: a bare heading that comes again later.
+
+    The last entry runs on into the text after the table, so it is known by the entry before it.
+    """
+
+    def is_entry(number: Column) -> Column:
+        return F.get("pieces", number).rlike(_BARE_HEADING) & comes_again(number)
+
+    def comes_again(number: Column) -> Column:
+        from_end = F.array_position(F.reverse("items"), F.get("items", number))
+        return F.size("items") - from_end > number
+
+    first_item = F.get(F.array_remove("items", ""), 0)
+    is_last_entry = is_entry(n - 1) & comes_again(n) & (F.get("items", n) != first_item)
+    return F.coalesce(is_entry(n) | is_last_entry, F.lit(False))

@@ -15,7 +15,8 @@ from tickerloom.operators.merge import with_action
 from tickerloom.operators.watchlist import listings
 from tickerloom.schemas import FORMS
 
-_STOCKS, _NEWS, _FILINGS = _SOURCES = (stock_source(), news_source(), filings_source())
+_NEWS, _FILINGS = news_source(), filings_source(keys_only=True)
+_SOURCES = (stock_source(), _NEWS, _FILINGS)
 
 
 def merge_preview(spark: SparkSession, data: Data) -> DataFrame:

@@ -9,16 +9,9 @@ from tickerloom.functions.numbers import is_finite, is_positive
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import bars
 from tickerloom.operators.joins import lookup
-from tickerloom.schemas import TableSpec
+from tickerloom.schemas import DAILY_BARS, PRICE_ARCHIVE
 
 _DAY = ("ticker", "trade_date")
-_BAR_COLUMNS = """
-    ticker string NOT NULL, trade_date date NOT NULL,
-    open double, high double, low double, close double, volume bigint
-"""
-
-DAILY_BARS = TableSpec("daily_bars", f"{_BAR_COLUMNS}, fetch_id bigint", _DAY, "replace")
-PRICE_ARCHIVE = TableSpec("price_archive", _BAR_COLUMNS, _DAY, "replace")
 
 
 def price_bars_normalize(spark: SparkSession, data: Data) -> DataFrame:

@@ -17,6 +17,8 @@ class TableSpec:
         keys: The columns that identify a row. Without any, every row is appended.
         mode: "replace" overwrites the stored row. Any other mode skips the incoming row.
         defaults: SQL expressions that stand in for absent or null values, by column.
+        cluster_by: A column that readers filter on. When small writes are folded together they
+            are ordered by it, so that a scan can skip whole files.
     """
 
     name: str
@@ -24,6 +26,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     mode: str = "skip"
     defaults: Mapping[str, str] = field(default_factory=dict)
+    cluster_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -83,9 +86,23 @@ FILINGS = TableSpec(
     defaults={"fetched_at": _UTC_NOW},
 )
 
+_BAR_KEY = ("ticker", "trade_date")
+_BAR_COLUMNS = """
+    ticker string NOT NULL, trade_date date NOT NULL,
+    open double, high double, low double, close double, volume bigint
+"""
+
+DAILY_BARS = TableSpec("daily_bars", f"{_BAR_COLUMNS}, fetch_id bigint", _BAR_KEY, "replace")
+PRICE_ARCHIVE = TableSpec("price_archive", _BAR_COLUMNS, _BAR_KEY, "replace")
+
 # Annual, quarterly and current reports, in the order in which they are offered to the table.
 FORMS = ("10-K", "10-Q", "8-K")
 
+_FILES = """
+    file_id bigint, file_path string, fetched_at timestamp_ntz, listing_seq bigint,
+    size_bytes bigint, file_bytes binary
+"""
+
 # What a landing folder may hold. All times are UTC, and a run is one date of `fetched_at`.
 LANDED = {
     "watchlist": "ticker_ord bigint, ticker_raw string",
@@ -108,10 +125,8 @@ LANDED = {
     "article_pages": """
         request_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string
     """,
-    "filing_files": """
-        file_id bigint, file_path string, fetched_at timestamp_ntz, listing_seq bigint,
-        size_bytes bigint, file_bytes binary
-    """,
+    "filing_files": _FILES,
+    "xbrl_files": _FILES,
     "stored_stocks": STOCKS.ddl,
     "stored_news": NEWS.ddl,
     "stored_filings": FILINGS.ddl,

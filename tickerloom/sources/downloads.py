@@ -6,68 +6,138 @@ A response does not say what was asked for or when, so its file name does::
 
 The time may have a fraction of six digits. The subject is the ticker, percent-encoded where
 needed; for a feed it is `<feed id>` or `<feed id>_<ticker>`. Files may lie in any sub-folder.
-Empty files and files with other names are ignored.
+Every file either gives rows or is reported with a reason.
 """
 
 import codecs
 import re
+from collections.abc import Sequence
 from contextlib import suppress
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.execution import with_column_once
-from tickerloom.functions.text import decode_utf8, map_texts
-
-_FILE_NAME = r"\A(\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{6})?)_(.+)\.\w+\z"
-# The parts of such a name, separated by the one character that no name can hold.
+from tickerloom.functions.files import file_content
+from tickerloom.functions.text import decode_utf8, first_filled, map_texts
+from tickerloom.sources.listing import all_files, dealt_by_path
+from tickerloom.store.files import Folder
+
+# The header of each column of a price history. The last two may be absent.
+BAR_HEADERS = {
+    "bar_time": "Date",
+    "open_price": "Open",
+    "high_price": "High",
+    "low_price": "Low",
+    "close_price": "Close",
+    "volume": "Volume",
+    "dividends": "Dividends",
+    "stock_splits": "Stock Splits",
+}
+_NEEDED_HEADERS = len(BAR_HEADERS) - 2
+
+_REQUEST = r"\A(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{6})?)_"
+# The parts of a file name, separated by the one character that no name can hold.
 _NAME_PARTS = "$1/$2-$3-$4T$5:$6:$7/$8"
 
-# The provider's Date, Open, High, Low, Close, Volume, Dividends and Stock Splits, in that order.
-_BAR_COLUMNS = """
-    bar_time string, open_price double, high_price double, low_price double, close_price double,
-    volume double, dividends double, stock_splits double
-"""
+_CSV_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_CSV_RECORD = rf"(?![\r\n\uFEFF]|\z){_CSV_CELL}(?:,{_CSV_CELL})*+"
 _DECLARED_ENCODING = re.compile(rb"""\s*<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)""")
 
 
-def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of JSON fundamentals responses, with the columns of `quote_payloads`."""
-    files = _load(spark.read.format("binaryFile"), folder, "*.json")
-    return files.select(
-        "fetch_id",
-        F.upper("subject").alias("ticker"),
-        "fetched_at",
-        decode_utf8("content").alias("payload"),
-    )
+class Landed(NamedTuple):
+    """An input's rows, and its files that gave none, each with a `reject_reason` and `raw` path."""
 
+    rows: DataFrame
+    unusable_files: Sequence[DataFrame] = ()
 
-def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV price histories, with the columns of `price_bars`.
 
-    A cell that is no number reads as null, so that a flawed line is checked like any other bar.
-    """
-    reader = spark.read.format("csv").schema(_BAR_COLUMNS).option("header", True)
-    return _load(reader, folder, "*.csv").selectExpr(
+def read_quote_files(spark: SparkSession, folder: str) -> Landed:
+    """A folder of JSON responses as `quote_payloads`. An empty file is a null payload."""
+    files, misnamed = _responses(spark, folder, r"(.*)\.json")
+    payloads = with_column_once(files, "payload", decode_utf8("content")).select(
         "fetch_id",
-        "upper(subject) AS ticker",
+        F.col("subject").alias("ticker"),
         "fetched_at",
-        "coalesce(bar_time, '') AS bar_time",
-        "* EXCEPT (fetch_id, subject, fetched_at, bar_time)",
+        first_filled("payload").alias("payload"),
     )
+    return Landed(payloads, [misnamed])
 
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of feed responses, with the columns of `feed_documents`."""
+def read_feed_files(spark: SparkSession, folder: str) -> Landed:
+    """A folder of feed responses as `feed_documents`. An empty file is a null text."""
+    files, misnamed = _responses(spark, folder, r"(-?\d{1,18}(?:_.*)?)\.(?:xml|rss|atom|rdf)")
     subject = F.split("subject", "_", 2)
-    documents = _load(spark.read.format("binaryFile"), folder, "*.{xml,rss,atom,rdf}").select(
+    documents = with_column_once(files, "text", map_texts(_decode_feed, "content")).select(
         "fetch_id",
         F.get(subject, 0).try_cast("bigint").alias("feed_id"),
-        F.upper(F.get(subject, 1)).alias("feed_ticker"),
+        F.get(subject, 1).alias("feed_ticker"),
+        "fetched_at",
+        first_filled("text").alias("rss_text"),
+    )
+    return Landed(documents, [misnamed])
+
+
+def read_bar_files(spark: SparkSession, folder: str) -> Landed:
+    """A folder of CSV price histories as `price_bars`."""
+    histories, misnamed = read_price_histories(spark, folder)
+    return Landed(bars_of(histories).drop("path"), [*misnamed, unusable_histories(histories)])
+
+
+def read_price_histories(spark: SparkSession, folder: str) -> Landed:
+    """A row per CSV file: its `path`, `fetch_id`, `ticker`, `fetched_at`, `status` and `bars`.
+
+    Columns are found by their headers, in any order and letter case, and others are ignored. The
+    status is 'empty', 'missing_column' or 'loaded'; only a loaded file has bars. A cell that is no
+    number reads as null, so that a flawed line is checked like any other bar.
+    """
+    files, misnamed = _responses(spark, folder, r"(.*)\.csv")
+    records = F.regexp_extract_all(decode_utf8("content"), F.lit(_CSV_RECORD), 0)
+    files = with_column_once(files, "lines", F.transform(records, _csv_cells))
+    headers = F.transform(F.get("lines", 0), lambda cell: F.lower(F.trim(cell)))
+    wanted = F.lit([header.lower() for header in BAR_HEADERS.values()])
+    places = F.transform(wanted, lambda name: F.array_position(headers, name).cast("int") - 1)
+
+    def as_bar(cells: Column) -> Column:
+        time, *numbers = (F.get(cells, F.col("places")[n]) for n in range(len(BAR_HEADERS)))
+        values = [F.coalesce(time, F.lit("")), *(cell.try_cast("double") for cell in numbers)]
+        return F.struct(*(v.alias(name) for v, name in zip(values, BAR_HEADERS, strict=True)))
+
+    is_loaded = F.array_min(F.slice("places", 1, _NEEDED_HEADERS)) >= 0
+    status = F.when(is_loaded, "loaded").when(F.col("size_bytes") == 0, "empty")
+    histories = with_column_once(files, "places", places).select(
+        "path",
+        "fetch_id",
+        F.col("subject").alias("ticker"),
         "fetched_at",
-        map_texts(_decode_feed, "content").alias("rss_text"),
+        status.otherwise("missing_column").alias("status"),
+        F.when(is_loaded, F.transform(F.slice("lines", 2, F.size("lines")), as_bar)).alias("bars"),
     )
-    return documents.where("feed_id IS NOT NULL")
+    return Landed(histories, [misnamed])
+
+
+def bars_of(histories: DataFrame) -> DataFrame:
+    """The lines of `read_price_histories`, with their `path` and the columns of `price_bars`."""
+    # For a plain `inline`, Spark would parse each file once more just to see whether it has bars.
+    lines = histories.select("path", "fetch_id", "ticker", "fetched_at", F.inline_outer("bars"))
+    return lines.where("bar_time IS NOT NULL")
+
+
+def unusable_histories(histories: DataFrame) -> DataFrame:
+    return histories.where("status != 'loaded'").selectExpr(
+        "fetch_id", "ticker", "fetched_at", "status AS reject_reason", "path AS raw"
+    )
+
+
+def _csv_cells(record: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.like('"%"'), inside).otherwise(cell)
+
+    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_CELL})"), 1)
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(cells, unquoted)).otherwise(F.split(record, ","))
 
 
 def _decode_feed(data: bytes) -> str:
@@ -82,20 +152,22 @@ def _decode_feed(data: bytes) -> str:
     return data.decode(errors="ignore")
 
 
-def _load(reader: DataFrameReader, folder: str, glob: str) -> DataFrame:
-    """Load files, adding the `fetch_id`, `fetched_at` and `subject` that their names hold."""
-    files = reader.load(folder, pathGlobFilter=glob, recursiveFileLookup=True)
-    parts = F.split(F.regexp_replace("_metadata.file_name", _FILE_NAME, _NAME_PARTS), "/")
-    fetch_id, time, subject = (F.get("_parts", n) for n in range(3))
+def _responses(spark: SparkSession, folder: str, ending: str) -> tuple[DataFrame, DataFrame]:
+    """The well-named files with `fetch_id`, `fetched_at`, `subject` and `content`, and the others.
+
+    `ending` is the pattern of a name's subject, as its first group, and of its suffix.
+    """
+    parts = F.split(F.regexp_replace("name", rf"{_REQUEST}{ending}\z", _NAME_PARTS), "/")
+    fetch_id, time, subject = (F.get("parts", n) for n in range(3))
     request = {
         "fetch_id": fetch_id.try_cast("bigint"),
         "fetched_at": time.try_cast("timestamp_ntz"),
-        # Spark reports names percent-encoded, on top of any encoding that they have themselves.
-        "subject": _percent_decode(_percent_decode(subject)),
+        "subject": F.try_url_decode(F.replace(F.upper(subject), F.lit("+"), F.lit("%2B"))),
     }
-    named = with_column_once(files, "_parts", parts).withColumns(request)
-    return named.dropna(subset=list(request)).drop("_parts")
-
-
-def _percent_decode(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    files = all_files(spark, Folder(spark, folder).uri).withColumn("path", F.expr("substr(path, 2)"))
+    files = with_column_once(files, "parts", parts).withColumns(request)
+    misnamed = files.where(" OR ".join(f"{name} IS NULL" for name in request)).selectExpr(
+        "fetch_id", "subject AS ticker", "fetched_at", "'misnamed' AS reject_reason", "path AS raw"
+    )
+    named = dealt_by_path(files.dropna(subset=list(request)))
+    return with_column_once(named, "content", file_content("file_uri")), misnamed

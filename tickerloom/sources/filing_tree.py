@@ -1,22 +1,29 @@
-"""Downloaded filings: `<root>/<yyyy-MM-dd>/<ticker>/<form>/<accession number>/<file>`.
+"""Downloaded filings::
 
-Spark's own file sources hold the whole listing on one machine and skip empty files and names that
-start with an underscore. Here the executors walk the tree level by level instead, and the folders
-found are dealt out anew on the way down, so that one ticker's many filings spread over all tasks.
+    <root>/[<yyyy-MM-dd>/][sec-edgar-filings/]<ticker>/<form>/<accession number>/<file>
+
+The date names the run. A downloader writes none, but puts its own folder on top.
 """
 
-from collections.abc import Iterator
+import logging
+from datetime import datetime
 
-import pandas as pd
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
 from tickerloom.functions.dates import leading_date
+from tickerloom.functions.files import file_content
+from tickerloom.sources.listing import entries_in, top_level
 from tickerloom.store.files import Folder
 
-_ENTRY = "path string, size_bytes bigint"
+logger = logging.getLogger(__name__)
+
+DOWNLOAD_FOLDER = "sec-edgar-filings"
+
+_RUN = r"/(\d{4}-\d\d-\d\d)(?![^/])"
+_ABOVE_TICKERS = rf"\A(?:{_RUN})?+(?:/{DOWNLOAD_FOLDER}(?![^/]))?+"
+_LEVELS = ("ticker", "filing_type", "accession_number", "file_name")
 
 # An accession number is `<filer>-<two-digit year>-<sequence>`. Years from 90 on are of the 1990s.
 _ACCESSION = r"\A\d+-(\d\d)-(\d{1,9})\z"
@@ -24,80 +31,54 @@ _CENTURY_PIVOT = 90
 
 
 def list_filing_tree(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file that lies at exactly the depth of a filing's files.
+    """One row per file of a dated run that lies at exactly the depth of a filing's files.
 
     A missing root gives no rows. No file is opened.
     """
-    root, cores = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
-    start = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    runs = _descend(start, root, fs.FileType.Directory)
-    tickers = _descend(runs.repartition(cores, "path"), root, fs.FileType.Directory)
-    filings = _descend(tickers.repartition(cores, "path"), root, fs.FileType.Directory, levels=2)
-    files = _descend(filings.repartition(cores, "path"), root, fs.FileType.File)
-    levels = ("run", "ticker", "filing_type", "accession_number", "file_name")
-    named = files.selectExpr(
-        *(f"split_part(path, '/', {n}) AS {name}" for n, name in enumerate(levels, start=2)),
-        "size_bytes",
-    )
-    dated = named.where("length(run) = 10").withColumn("run_day", leading_date("run"))
-    return dated.where("run_day IS NOT NULL").select("run_day", *levels[1:], "size_bytes")
+    files = _filing_files(spark, Folder(spark, root).uri)
+    return files.dropna(subset="run_day").select("run_day", *_LEVELS, "size_bytes")
 
 
-def read_filing_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The tree with the columns of `filing_files`.
+def read_filing_tree(spark: SparkSession, root: str, run_time: datetime) -> DataFrame:
+    """The tree with the columns of `filing_files`, and each file's address as `file_uri`.
 
-    A file is opened only by plans that use `file_bytes`, after their filters on name and size.
-    Folders do not tell the provider's listing order, so the accession number stands in for it.
+    Files outside a dated folder count as fetched at `run_time`, in UTC. A file is opened only by
+    plans that use `file_bytes`. Folders do not tell the provider's listing order, so the accession
+    number stands in for it. A tree that is not empty but holds no filing is warned about.
     """
-    root = Folder(spark, root).uri
-
-    def read_bytes(paths: pd.Series) -> pd.Series:
-        system, base = open_file_system(root)
-
-        def read(path: str) -> bytes:
-            with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                return stream.read()
-
-        return paths.map(read)
-
-    numbered = list_filing_tree(spark, root).withColumn("file_id", F.monotonically_increasing_id())
-    file_path = F.concat_ws("/", "ticker", "filing_type", "accession_number", "file_name")
-    file_bytes = F.pandas_udf(read_bytes, "binary")(F.concat_ws("/", "run_day", file_path))
-    return materialize(numbered).select(
+    folder = Folder(spark, root)
+    listed = _filing_files(spark, folder.uri).withColumn("file_id", F.monotonically_increasing_id())
+    listed = materialize(listed)
+    if listed.isEmpty() and not folder.is_empty():
+        logger.warning("%s holds no file at <ticker>/<form>/<accession number>/<file>", root)
+    uri = F.concat(F.lit(folder.uri), "path")
+    fetched_at = F.coalesce(F.col("run_day").cast("string"), F.lit(run_time.isoformat()))
+    return listed.select(
         "file_id",
-        file_path.alias("file_path"),
-        F.col("run_day").cast("timestamp_ntz").alias("fetched_at"),
+        "file_path",
+        fetched_at.cast("timestamp_ntz").alias("fetched_at"),
         _accession_order("accession_number").alias("listing_seq"),
         "size_bytes",
-        file_bytes.alias("file_bytes"),
+        file_content(uri).alias("file_bytes"),
+        uri.alias("file_uri"),
     )
 
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a URI and the path within it, for use in tasks."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _descend(folders: DataFrame, root: str, wanted: fs.FileType, levels: int = 1) -> DataFrame:
-    """The entries of type `wanted` that lie `levels` below `folders`, by path from the root."""
-
-    def list_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, base = open_file_system(root)
-
-        def below(folder: str, depth: int) -> Iterator[tuple[str, int]]:
-            for entry in system.get_file_info(fs.FileSelector(base + folder, allow_not_found=True)):
-                if depth == 1 and entry.type == wanted:
-                    yield f"{folder}/{entry.base_name}", entry.size or 0
-                elif depth > 1 and entry.type == fs.FileType.Directory:
-                    yield from below(f"{folder}/{entry.base_name}", depth - 1)
-
-        for batch in batches:
-            entries = [entry for folder in batch["path"] for entry in below(folder, levels)]
-            yield pd.DataFrame(entries, columns=["path", "size_bytes"])
-
-    return folders.mapInPandas(list_batches, _ENTRY)
+def _filing_files(spark: SparkSession, root: str) -> DataFrame:
+    is_above = F.col("path").rlike(rf"{_ABOVE_TICKERS}\z")
+    first = materialize(top_level(spark, root))
+    second = materialize(entries_in(first.where(is_above), root))
+    tickers = first.union(second).where(~is_above).union(entries_in(second.where(is_above), root))
+    files = entries_in(entries_in(tickers, root, levels=2), root).where("NOT is_folder")
+    return (
+        files.withColumn("run", F.regexp_extract("path", rf"\A{_RUN}", 1))
+        .withColumn("run_day", leading_date("run"))
+        .where("run = '' OR run_day IS NOT NULL")
+        .withColumn("file_path", F.substring_index("path", "/", -len(_LEVELS)))
+        .selectExpr(
+            "*", *(f"split_part(file_path, '/', {n}) AS {name}" for n, name in enumerate(_LEVELS, 1))
+        )
+    )
 
 
 def _accession_order(name: str) -> Column:

@@ -1,9 +1,12 @@
 """Finding an input in a landing folder, whichever way it was landed."""
 
+from datetime import datetime
+from weakref import WeakSet
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import LANDED
-from tickerloom.sources.downloads import read_bar_files, read_feed_files, read_quote_files
+from tickerloom.sources.downloads import Landed, read_bar_files, read_feed_files, read_quote_files
 from tickerloom.sources.filing_tree import read_filing_tree
 from tickerloom.store.files import Folder
 
@@ -11,11 +14,12 @@ _RAW_READERS = {
     "quote_payloads": read_quote_files,
     "price_bars": read_bar_files,
     "feed_documents": read_feed_files,
-    "filing_files": read_filing_tree,
 }
 
+_file_streams: WeakSet[DataFrame] = WeakSet()
+
 
-def find_landed(spark: SparkSession, landing: str, name: str) -> DataFrame | None:
+def find_landed(spark: SparkSession, landing: str, name: str, run_time: datetime) -> Landed | None:
     """Read `<name>.parquet`, else the folder `<name>` of raw downloads, else return None.
 
     The built-in inputs are read with their declared schemas, any other with its files' own.
@@ -23,9 +27,11 @@ def find_landed(spark: SparkSession, landing: str, name: str) -> DataFrame | Non
     folder = Folder(spark, landing)
     if folder.has(f"{name}.parquet"):
         reader = spark.read.schema(LANDED[name]) if name in LANDED else spark.read
-        return reader.parquet(f"{landing}/{name}.parquet")
+        return Landed(reader.parquet(f"{landing}/{name}.parquet"))
     if name in _RAW_READERS and folder.has(name):
         return _RAW_READERS[name](spark, f"{landing}/{name}")
+    if name in ("filing_files", "xbrl_files") and folder.has(name):
+        return Landed(read_filing_tree(spark, f"{landing}/{name}", run_time))
     return None
 
 
@@ -36,4 +42,11 @@ def landed_stream(
     reader = spark.readStream.schema(LANDED[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    _file_streams.add(stream)
+    return stream
+
+
+def is_whole_files(stream: DataFrame) -> bool:
+    """True for a stream just as `landed_stream` returned it, whose batches are whole files."""
+    return stream in _file_streams

@@ -36,6 +36,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def is_empty(self) -> bool:
+        return not (self.exists() and self._fs.listStatusIterator(self._root).hasNext())
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

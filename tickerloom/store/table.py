@@ -26,8 +26,8 @@ from tickerloom.operators.picks import last_per_key
 from tickerloom.schemas import TableSpec
 from tickerloom.store.files import Folder
 
-# A replace table is rewritten in one piece once it consists of this many folders.
-MAX_REPLACE_FOLDERS = 16
+# Once a table consists of this many folders, its newest ones are folded into one.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -115,8 +115,8 @@ class Table:
             merged = self.read() if rows is None else overlay(self.read(), rows, self.spec)
             folders = [self._write(merged)]
         elif rows is not None:
-            if self.spec.replaces and len(folders) >= MAX_REPLACE_FOLDERS:
-                folders = [self._write(self.read())]
+            if len(folders) >= MAX_FOLDERS:
+                folders = self._folded(folders)
             folders = [*folders, self._write(rows)]
         self._publish(folders, progress or {}, notes or {})
 
@@ -151,6 +151,17 @@ class Table:
         layers = (self._scan(name).withColumn("_layer", F.lit(n)) for n, name in enumerate(folders))
         return last_per_key(reduce(DataFrame.union, layers), self.spec.keys, ["_layer"])
 
+    def _folded(self, folders: Sequence[str]) -> list[str]:
+        """An old folder is rewritten only once the newer ones outweigh it, so rows seldom move."""
+        sizes = [Folder(self.spark, f"{self.location}/data/{name}").size() for name in folders]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = next(outweighed, len(folders) - 2)
+        newer = folders[first:]
+        rows = self._newest_rows(newer) if self.spec.replaces else self._scan(*newer)
+        if self.spec.cluster_by:
+            rows = rows.orderBy(self.spec.cluster_by)
+        return [*folders[:first], self._write(rows)]
+
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.select(self.spec.columns).write.parquet(f"{self.location}/data/{folder}")

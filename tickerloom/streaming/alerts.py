@@ -1,36 +1,46 @@
 """Alerts on large moves between a ticker's successive quotes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.execution import materialize
+from tickerloom.functions.dates import run_day
 from tickerloom.functions.numbers import is_positive
 from tickerloom.lake import Lake
 from tickerloom.operators.joins import lookup
-from tickerloom.operators.merge import unseen
 from tickerloom.operators.ordered import with_previous
-from tickerloom.operators.picks import last_per_key
 from tickerloom.operators.quotes import fundamentals
 from tickerloom.schemas import TableSpec
-from tickerloom.streaming.batches import Batch, process_available
+from tickerloom.streaming.batches import Batch, day_range, process_available
 from tickerloom.streaming.revisions import revisions, standing
 
 PRICE_ALERTS = TableSpec(
     "price_alerts",
     """
     fetch_id bigint NOT NULL, ticker string, fetched_at timestamp_ntz, previous_price double,
-    price double, price_change double, withdrawn boolean
+    price double, price_change double, run_day date, withdrawn boolean
     """,
     keys=("fetch_id",),
     mode="replace",
+    cluster_by="run_day",
 )
 
+# `current_until` is the day of the ticker's next quote. It lets a scan by day also find the quote
+# before a new one, however old that is.
 _QUOTED_PRICES = TableSpec(
     "quoted_prices",
-    "fetch_id bigint NOT NULL, ticker string, fetched_at timestamp_ntz, price double",
+    """
+    fetch_id bigint NOT NULL, ticker string, fetched_at timestamp_ntz, price double,
+    current_until date
+    """,
     keys=("fetch_id",),
+    mode="replace",
+    cluster_by="current_until",
 )
 
-_QUOTE_ORDER = ("fetched_at", "fetch_id")
+_QUOTE = ("fetch_id", "ticker", "fetched_at", "price")
 
 
 def raise_price_alerts(lake: Lake, payloads: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -38,31 +48,40 @@ def raise_price_alerts(lake: Lake, payloads: DataFrame, threshold: float = 0.05)
 
     A late quote takes its place in time, which may add or withdraw alerts. That needs every past
     price, so they are kept in a table: per-ticker stream state would grow without bound in one
-    task. A batch revisits each of its tickers only from its earliest new quote on.
+    task. A batch reads the tables only from the day of its earliest quote on.
     """
 
     def revise_alerts(landed: DataFrame, batch: Batch) -> None:
-        new = unseen(landed, lake.table(_QUOTED_PRICES).read(), _QUOTED_PRICES)
-        priced = fundamentals(new).withColumnRenamed("current_price", "price")
-        batch.add_to(lake, _QUOTED_PRICES, priced.where(is_positive("price")))
-
-        touched = landed.groupBy("ticker").agg(F.min("fetched_at").alias("since"))
-        history = lookup(lake.table(_QUOTED_PRICES).read(), touched, "ticker")
-        raised = lookup(standing(lake, PRICE_ALERTS), touched, "ticker")
-        before, after = raised.where("fetched_at >= since"), _alerts_since(history, threshold)
+        priced = fundamentals(landed).withColumnRenamed("current_price", "price")
+        new = materialize(priced.where(is_positive("price")).select(*_QUOTE))
+        first_day, _ = day_range(new, "fetched_at")
+        touched = new.groupBy("ticker").agg(F.min("fetched_at").alias("since"))
+
+        recent = lake.table(_QUOTED_PRICES).read().where(F.col("current_until") >= first_day)
+        known = lookup(recent, touched, "ticker").where("current_until >= date(since)")
+        quotes = known.select(*_QUOTE).union(new).dropDuplicates(["fetch_id"])
+        chain = materialize(with_previous(quotes, ["ticker"], ["fetched_at", "fetch_id"], _QUOTE))
+        batch.add_to(lake, _QUOTED_PRICES, _with_current_until(chain))
+
+        raised = standing(lake, PRICE_ALERTS).where(F.col("run_day") >= first_day)
+        before, after = (
+            lookup(alerts, touched, "ticker").where("fetched_at >= since")
+            for alerts in (raised, _large_moves(chain, threshold))
+        )
         batch.add_to(lake, PRICE_ALERTS, revisions(before, after, PRICE_ALERTS))
 
     process_available(lake, PRICE_ALERTS.name, payloads, revise_alerts)
-    return standing(lake, PRICE_ALERTS)
+    return standing(lake, PRICE_ALERTS).drop("run_day")
 
 
-def _alerts_since(history: DataFrame, threshold: float) -> DataFrame:
-    lead_in = last_per_key(history.where("fetched_at < since"), ["ticker"], _QUOTE_ORDER)
-    quotes = lead_in.union(history.where("fetched_at >= since"))
-    return (
-        with_previous(quotes, ["ticker"], _QUOTE_ORDER, ["price"])
-        .selectExpr(
-            "*", "previous.price AS previous_price", "price / previous.price - 1 AS price_change"
-        )
-        .where(F.abs("price_change") >= threshold)
+def _with_current_until(chain: DataFrame) -> DataFrame:
+    followed = chain.dropna(subset="previous").select("previous.*", run_day())
+    days = followed.union(chain.select(*_QUOTE, F.lit(date.max)))
+    return days.groupBy(*_QUOTE).agg(F.min("run_day").alias("current_until"))
+
+
+def _large_moves(chain: DataFrame, threshold: float) -> DataFrame:
+    moves = chain.withColumn("run_day", run_day()).selectExpr(
+        "*", "previous.price AS previous_price", "price / previous.price - 1 AS price_change"
     )
+    return moves.where(F.abs("price_change") >= threshold)

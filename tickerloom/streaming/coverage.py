@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.execution import materialize
 from tickerloom.functions.symbols import capital_words
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import with_url
@@ -10,7 +11,7 @@ from tickerloom.operators.joins import lookup
 from tickerloom.operators.mentions import mentions
 from tickerloom.operators.watchlist import watched
 from tickerloom.schemas import TableSpec
-from tickerloom.streaming.batches import Batch, process_available
+from tickerloom.streaming.batches import Batch, day_range, process_available
 from tickerloom.streaming.event_time import window_bound, with_window
 from tickerloom.streaming.revisions import revisions, standing
 
@@ -28,20 +29,22 @@ NEWS_BURSTS = TableSpec(
     "news_bursts",
     """
     ticker string NOT NULL, burst_start timestamp_ntz NOT NULL, burst_end timestamp_ntz,
-    articles bigint, outlets bigint, withdrawn boolean
+    articles bigint, outlets bigint, last_day date, withdrawn boolean
     """,
     keys=("ticker", "burst_start"),
     mode="replace",
+    cluster_by="last_day",
 )
 
 _BURST_SLOTS = TableSpec(
     "news_burst_slots",
     """
     ticker string NOT NULL, slot timestamp_ntz NOT NULL, source_name string NOT NULL,
-    first_at timestamp_ntz, last_at timestamp_ntz, articles bigint
+    first_at timestamp_ntz, last_at timestamp_ntz, articles bigint, last_day date
     """,
     keys=("ticker", "slot", "source_name"),
     mode="replace",
+    cluster_by="last_day",
 )
 
 
@@ -82,9 +85,9 @@ def track_news_bursts(
     """Group each ticker's articles into bursts that are separated by longer quiet spells.
 
     Articles within one slot of `quiet_hours` always share a burst, so the stream sums them up per
-    ticker, slot and outlet. Bursts are then rebuilt from the slots of the tickers that a batch
-    touched. A late article can thereby join two bursts, and a busy ticker's articles never meet in
-    one task as they would in a session window.
+    ticker, slot and outlet. A batch then rebuilds its tickers' bursts, from the first one within
+    reach of a changed slot on; older days of the tables are not read. A late article can thereby
+    join two bursts, and a busy ticker's articles never meet in one task as in a session window.
     """
     slot = f"{quiet_hours} hours"
     tagged = mentions(articles).select("ticker", "url", "source_name", "fetched_at")
@@ -102,14 +105,21 @@ def track_news_bursts(
     )
 
     def revise_bursts(changed: DataFrame, batch: Batch) -> None:
-        batch.add_to(lake, _BURST_SLOTS, changed)
-        touched = changed.select("ticker").distinct()
-        bursts = _bursts(watched(lake.table(_BURST_SLOTS).read(), touched), quiet_hours)
-        before = watched(standing(lake, NEWS_BURSTS), touched)
+        batch.add_to(lake, _BURST_SLOTS, changed.withColumn("last_day", F.to_date("last_at")))
+        touched = changed.groupBy("ticker").agg(F.expr(f"min(slot) - INTERVAL {slot} AS reach"))
+        in_reach = F.col("last_day") >= day_range(touched, "reach")[0]
+        before = lookup(standing(lake, NEWS_BURSTS).where(in_reach), touched, "ticker")
+        before = materialize(before.where("burst_end >= reach"))
+
+        starts = touched.union(before.select("ticker", "burst_start"))
+        starts = starts.groupBy("ticker").agg(F.min("reach").alias("since"))
+        is_recent = F.col("last_day") >= day_range(starts, "since")[0]
+        recent = lookup(lake.table(_BURST_SLOTS).read().where(is_recent), starts, "ticker")
+        bursts = _bursts(recent.where("last_at >= since"), quiet_hours)
         batch.add_to(lake, NEWS_BURSTS, revisions(before, bursts, NEWS_BURSTS))
 
     process_available(lake, NEWS_BURSTS.name, slots, revise_bursts, "update")
-    return standing(lake, NEWS_BURSTS)
+    return standing(lake, NEWS_BURSTS).drop("last_day")
 
 
 def _bursts(slots: DataFrame, quiet_hours: int) -> DataFrame:
@@ -131,4 +141,5 @@ def _bursts(slots: DataFrame, quiet_hours: int) -> DataFrame:
             F.sum("articles").alias("articles"),
             F.count_distinct("source_name").alias("outlets"),
         )
+        .withColumn("last_day", F.to_date("burst_end"))
     )

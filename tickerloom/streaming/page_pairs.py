@@ -4,28 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
+from tickerloom.functions.dates import run_day
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import ENTRY_KEY, entry_text, with_url
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.merge import unseen
 from tickerloom.operators.pages import got_page, next_page_within_hour
 from tickerloom.schemas import TableSpec
-from tickerloom.streaming.batches import Batch, process_available
+from tickerloom.streaming.batches import Batch, day_range, process_available
 
 ENTRY_PAGES = TableSpec(
     "entry_pages",
     """
     fetch_id bigint NOT NULL, entry_pos int NOT NULL, url string, fetched_at timestamp_ntz,
-    request_id bigint, page_fetched_at timestamp_ntz
+    request_id bigint, page_fetched_at timestamp_ntz, run_day date
     """,
     keys=ENTRY_KEY,
     mode="replace",
+    cluster_by="run_day",
 )
 
 _PAGE_ARRIVALS = TableSpec(
     "page_arrivals",
-    "request_id bigint NOT NULL, url string, fetched_at timestamp_ntz",
+    "request_id bigint NOT NULL, url string, fetched_at timestamp_ntz, run_day date",
     keys=("request_id",),
+    cluster_by="run_day",
 )
 
 _ENTRY = (*ENTRY_KEY, "url", "fetched_at")
@@ -36,31 +39,37 @@ def pair_entries_with_pages(lake: Lake, entries: DataFrame, requests: DataFrame)
 
     Spark's outer stream-stream join needs a watermark, so it would drop late rows and hold back
     entries that are still waiting. Here both sides are kept in tables instead. An entry appears at
-    once and is corrected whenever a better page for it lands.
+    once and is corrected whenever a better page for it lands. A batch reads only its own days of
+    the tables, and the day on either side.
     """
     waiting = with_url(entries).where(entry_text().isNull()).select(*_ENTRY)
-    pages = requests.where(got_page()).select(_PAGE_ARRIVALS.columns)
+    pages = requests.where(got_page()).select("request_id", "url", "fetched_at", run_day())
+
+    def days_around(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        first, last = (F.lit(day).cast("date") for day in day_range(rows, "fetched_at"))
+        return lake.table(spec).read().where(F.col("run_day").between(first - 1, last + 1))
 
     def revise_pairs(landed: DataFrame, batch: Batch) -> None:
         new_pages = landed.where("request_id IS NOT NULL").select(_PAGE_ARRIVALS.columns).distinct()
-        known_pages = lake.table(_PAGE_ARRIVALS).read()
+        known_pages = days_around(_PAGE_ARRIVALS, new_pages)
         batch.add_to(lake, _PAGE_ARRIVALS, unseen(new_pages, known_pages, _PAGE_ARRIVALS))
 
         new_entries = landed.where("request_id IS NULL").select(*_ENTRY)
         revisited = (
-            lookup(lake.table(ENTRY_PAGES).read(), _spans(new_pages), "url")
+            lookup(days_around(ENTRY_PAGES, new_pages), _spans(new_pages), "url")
             .where("fetched_at BETWEEN earliest - INTERVAL 1 HOUR AND latest")
             .select(*_ENTRY)
         )
         affected = materialize(new_entries.union(revisited).distinct())
-        candidates = lookup(lake.table(_PAGE_ARRIVALS).read(), _spans(affected), "url").where(
+        candidates = lookup(days_around(_PAGE_ARRIVALS, affected), _spans(affected), "url").where(
             "fetched_at BETWEEN earliest AND latest + INTERVAL 1 HOUR"
         )
-        batch.add_to(lake, ENTRY_PAGES, next_page_within_hour(affected, candidates))
+        paired = next_page_within_hour(affected, candidates)
+        batch.add_to(lake, ENTRY_PAGES, paired.select("*", run_day()))
 
     arrivals = waiting.unionByName(pages, allowMissingColumns=True)
     process_available(lake, ENTRY_PAGES.name, arrivals, revise_pairs)
-    return lake.table(ENTRY_PAGES).read().drop("fetched_at")
+    return lake.table(ENTRY_PAGES).read().drop("fetched_at", "run_day")
 
 
 def _spans(rows: DataFrame) -> DataFrame:
