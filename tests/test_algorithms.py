@@ -162,7 +162,8 @@ def test_correlated_pairs_are_true_and_nearly_complete(spark):
 
 def test_pairs_of_long_and_short_histories_are_found(spark):
     chance = np.random.default_rng(9)
-    series = np.repeat(chance.normal(size=(1250, 20)), 10, 1) + 0.48 * chance.normal(size=(1250, 200))
+    series = np.repeat(chance.normal(size=(1250, 20)), 10, 1)
+    series += 0.48 * chance.normal(size=series.shape)
     for n in range(1, 200, 2):
         start = 50 * (n // 10)
         series[:start, n] = series[start + 210 :, n] = np.nan

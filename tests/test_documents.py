@@ -118,7 +118,7 @@ def test_texts_are_cut_only_above_the_limit(spark, make_lake):
 
 def test_sections_skip_cross_references_and_the_table_of_contents(spark, make_lake):
     sections = {
-        None: "Contents Item 1. Business 3 Item 1A. Risk Factors ... 9 Item 8. Statements 40 Notice.",
+        None: "Contents Item 1. Business 3 Item 1A. Risk Factors ... 9 Item 8. Data 40 Notice.",
         "1": "Item 1. Business We dig; see Item 1A. Risk Factors and Part II, Item 7. Results.",
         "1A": "Item 1A. Risk Factors Ore runs out.",
         "6": "Item 6. [Reserved]",

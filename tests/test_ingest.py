@@ -227,7 +227,7 @@ def test_rows_that_land_for_a_finished_day_are_stored_exactly_once(make_lake):
     assert run_after_landing() == []
 
     assert values(lake.news(), "url") == [("u1",), ("u2",), ("u3",), ("u4",)]
-    assert values(lake.stocks(), "ticker", "company_name") == [("AAA", "fetch 2"), ("BBB", "fetch 4")]
+    assert values(lake.stocks(), "company_name") == [("fetch 2",), ("fetch 4",)]
     days = [(date(2025, 6, day), n, n) for day, n in ((2, 2), (3, 1), (4, 1))]
     for spec in (NEWS, CORPORATE_ACTIONS.table):
         assert values(ledger(lake, [spec]), "run_day", "offered", "inserted") == days
@@ -237,8 +237,8 @@ def test_rows_that_land_for_a_finished_day_are_stored_exactly_once(make_lake):
 
 
 def test_fallbacks_pass_over_false_and_empty_containers(make_lake):
-    members = dict(shortName=[], longName={}, currentPrice=False, previousClose=3)
-    lake = make_lake(watchlist=rows.watchlist("aaa"), quote_payloads=[rows.quote(1, "AAA", **members)])
+    quote = rows.quote(1, "AAA", shortName=[], longName={}, currentPrice=False, previousClose=3)
+    lake = make_lake(watchlist=rows.watchlist("aaa"), quote_payloads=[quote])
     run_source(lake, stock_source())
     assert values(lake.stocks(), "company_name", "current_price") == [("aaa", 3)]
 

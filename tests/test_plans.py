@@ -44,7 +44,7 @@ def shuffles_of(column: str, plan: str) -> list[str]:
 
 @pytest.fixture
 def written_plans(monkeypatch, no_broadcasts) -> list[str]:
-    """The plans of all writes, as they are for inputs too large to broadcast or to need spreading."""
+    """The plans of all writes, as they are for large inputs."""
     plans, write = [], DataFrameWriter.parquet
 
     def record(writer, *args, **options):

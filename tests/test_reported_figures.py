@@ -89,8 +89,9 @@ def test_tagged_figures_are_scaled_and_signed(spark, make_lake):
         '<ix:nonFraction name="Cut">12',
     ]
     lake = make_lake(filing_files=[rows.file(1, "AAA/8-K/x/a.txt", "".join(body))])
-    assert [row[1:] for row in values(filing_xbrl_facts(spark, lake), "fact_pos", "concept", "value")] == [
-        *[("Sales", 1_234_500_000), ("Nil", None), ("LOSS", -12.345), ("Outer", 7000), ("Inner", 7)],
+    found = values(filing_xbrl_facts(spark, lake), "fact_pos", "concept", "value")
+    assert [row[1:] for row in found] == [
+        *[("Sales", 1234.5e6), ("Nil", None), ("LOSS", -12.345), ("Outer", 7000), ("Inner", 7)],
         *[("Spaced", 1_200_000_000), ("Zero", 0), ("Words", None), (None, None)],
     ]
 
@@ -168,7 +169,7 @@ def test_submissions_are_split_and_decoded(spark, make_lake):
         "begin 644 a\n#8é)C\nend\n": ("damaged", None),
         "begin-base64 644 a\nYW*j\n====\n": ("damaged", None),
     }
-    text = "".join(f"<DOCUMENT>\n<TYPE> EX \n<TEXT>\n{body}</TEXT>\n</DOCUMENT>\n" for body in bodies)
+    text = "".join(f"<DOCUMENT>\n<TYPE> EX \n<TEXT>\n{b}</TEXT>\n</DOCUMENT>\n" for b in bodies)
     text += "<DOCUMENT>\n<FILENAME>a b\n<DOCUMENT>\n<TYPE>\n<TEXT>\ncut off"
     files = [rows.file(1, "A/full-submission.txt", text.replace("\n", "\r\n"), size_bytes=0)]
     lake = make_lake(xbrl_files=files, filing_files=[rows.file(1, "A/a.txt", text)])

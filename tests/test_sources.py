@@ -85,7 +85,8 @@ def test_price_files_are_read_by_their_headers_and_all_accounted_for(make_lake,
         ("D", "empty", 0, 0, None, None),
         ("E", "loaded", 0, 0, None, None),
     ]
-    assert values(lake.table(DAILY_BARS).read(), "ticker", "close") == [("A", 2), ("A", 9), ("B", 2)]
+    written = values(lake.table(DAILY_BARS).read(), "ticker", "close")
+    assert written == [("A", 2), ("A", 9), ("B", 2)]
     reasons = values(lake.table(rejects_of(DAILY_BARS)).read(), "reason")
     assert reasons == [("bad_date",), ("empty",), ("misnamed",), ("missing_column",)]
 
@@ -98,7 +99,7 @@ def test_ingestion_reports_the_files_that_give_nothing(spark, tmp_path):
     rows.land(landing, "watchlist", rows.watchlist("AAA"))
     lake = Lake(spark, landing, str(tmp_path / "warehouse"))
     ingest(lake, ["Stock", "RSS"], Registry().register(rss_source()))
-    stocks, news = (values(lake.table(rejects_of(spec)).read(), "reason") for spec in (STOCKS, NEWS))
+    stocks, news = (values(lake.table(rejects_of(t)).read(), "reason") for t in (STOCKS, NEWS))
     assert stocks == [("empty",), ("misnamed",), ("unreadable",)]
     assert news == [("misnamed",), ("unreadable",)]
 

@@ -46,6 +46,6 @@ def file_content(uri: Column | str) -> Column:
 
 def _split(uri: str) -> tuple[str, str]:
     """The store and the path of an address. The path is not escaped, so it is taken as it is."""
-    parts = urlsplit(uri)
+    parts = urlsplit(uri, "file")
     store = f"{parts.scheme}://{parts.netloc}" if parts.netloc else f"{parts.scheme}:"
     return store, uri.removeprefix(store)

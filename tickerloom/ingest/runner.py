@@ -101,8 +101,8 @@ def apply_daily_runs(lake: Lake, source: Source, until: date | None = None) -> l
     later = [day for day in applied if source.table.replaces and day > days[0]]
     to_read = sorted({*days, *later})
     pending = lake.read(source.landed, to_read[0], to_read[-1]).where(run_day().isin(*to_read))
-    finished = applied.keys() & to_read
-    load = prepare_load(lake.using(**{source.landed: pending}), source, table.read(), True, finished)
+    at_hand, finished = lake.using(**{source.landed: pending}), applied.keys() & to_read
+    load = prepare_load(at_hand, source, table.read(), by_day=True, finished=finished)
     results = [load.summary(day, counted.get(day, 0)) for day in days]
     replaced = sum(summary.replaced for summary in results)
     for day, summary in zip(days, results, strict=True):

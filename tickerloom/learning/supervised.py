@@ -35,7 +35,7 @@ def term_bucket(term: Column) -> Column:
 
 
 def bucket_counter(**settings: float) -> CountVectorizer:
-    """Counts `_buckets` into `features`. Unused buckets get no place, so small models stay small."""
+    """Counts `_buckets` into `features`. Unused buckets take no room in a model."""
     counter = CountVectorizer(vocabSize=TERM_BUCKETS + 1, **settings)
     return counter.setInputCol("_buckets").setOutputCol("features")
 

@@ -85,7 +85,7 @@ def _shared_days(series: DataFrame) -> np.ndarray:
 
 
 def _signatures(series: DataFrame, stride: int, bits: int, bands: int) -> DataFrame:
-    """Each ticker's `signature` and `buckets` in every `window` of two strides in which it trades."""
+    """A ticker's `signature` and `buckets` in each `window` (two strides) that it trades in."""
     calendar = _shared_days(series)
     chance = np.random.default_rng(_SEED)
     planes = chance.normal(size=(2 * stride, _SIGNATURE_BITS + bands * bits))
@@ -97,7 +97,8 @@ def _signatures(series: DataFrame, stride: int, bits: int, bands: int) -> DataFr
         grid[calendar.searchsorted(days[is_shared])] = returns[is_shared]
         values = np.lib.stride_tricks.sliding_window_view(grid, 2 * stride)[::stride]
         has_enough = np.isfinite(values).sum(1) > max(stride // 4, 1)
-        numbers = np.flatnonzero(has_enough & (np.fmin.reduce(values, 1) < np.fmax.reduce(values, 1)))
+        varies = np.fmin.reduce(values, 1) < np.fmax.reduce(values, 1)
+        numbers = np.flatnonzero(has_enough & varies)
         centred = values[numbers] - np.nanmean(values[numbers], 1, keepdims=True)
         return numbers, np.nan_to_num(centred) @ planes > 0
 

@@ -94,7 +94,8 @@ def as_filings(
     """
     is_new, text = F.col("is_new"), F.col("text")
     read = _with_text_and_noise_flag(documents, is_new)
-    read = read.withColumns({c: F.when(is_new, read[c]).otherwise("") for c in ("raw_text", "text")})
+    for name in ("raw_text", "text"):
+        read = read.withColumn(name, F.when(is_new, read[name]).otherwise(""))
     warning = F.format_string(
         f"Filing %s has %s characters and was truncated to {max_characters}",
         "accession_number",

@@ -52,7 +52,7 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     `groups` has an array of two or more nodes, and the weight that it adds to each pair of them.
     Scores flow from nodes to groups and back, so the pairs are never formed. On an undirected graph
     the iteration's eigenvalues are real, so a momentum term (second-order Richardson) is safe and
-    cuts the steps to under a third. It stops when no value moves by more than `tolerance` of itself.
+    cuts the steps to under a third. It stops when no value moves by over `tolerance` of itself.
     """
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("PageRank converges only for 0 <= damping < 1 and tolerance >= 1e-12")

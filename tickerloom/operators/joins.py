@@ -57,7 +57,11 @@ def thin_out(bulky: DataFrame, wanted: DataFrame, key: str, count: int) -> DataF
     return _likely_wanted(bulky, wanted, key, count)
 
 
-def _likely_wanted(bulky: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+def with_bloom_test(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+    """Add `maybe_present`, from a broadcast Bloom filter of the `count` wanted keys."""
     blocks = min(blocks_for(count), _MAX_FILTER_BLOCKS)
-    probed = probe_filter(bulky, key, F.broadcast(build_filter(wanted, key, blocks)), blocks)
-    return probed.where("maybe_present").drop("maybe_present")
+    return probe_filter(rows, key, F.broadcast(build_filter(wanted, key, blocks)), blocks)
+
+
+def _likely_wanted(bulky: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+    return with_bloom_test(bulky, wanted, key, count).where("maybe_present").drop("maybe_present")

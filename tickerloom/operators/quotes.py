@@ -12,8 +12,8 @@ from tickerloom.operators.conform import accepted
 from tickerloom.operators.fetches import distinct_fetches
 from tickerloom.operators.joins import lookup
 
-# The payload keys behind each column. Of several choices the first that is not missing, null, false,
-# empty or 0 is taken, or else the last as it is.
+# The payload keys behind each column. Of several choices the first that is not missing, null,
+# false, empty or 0 is taken, or else the last as it is.
 TEXT_KEYS = {
     "company_name": ("shortName", "longName", None),
     "sector": ("sector",),

@@ -31,8 +31,8 @@ _RESTATED = "abs(value - first_reported) > 1e-9 * greatest(abs(value), abs(first
 def financial_statements_load(spark: SparkSession, data: Data) -> DataFrame:
     """Write each company's figures per concept and period, from its annual and quarterly reports.
 
-    Reports repeat earlier periods. The newest value is kept, and `restated` tells whether it differs
-    from the one `first_reported`. Figures of single segments are left out.
+    Reports repeat earlier periods. The newest value is kept, and `restated` tells whether it
+    differs from the one `first_reported`. Figures of single segments are left out.
     """
     lake, keys = Lake.open(spark, data), FINANCIAL_STATEMENTS.keys
     figure = F.struct(*_REPORT_ORDER, "value", "accession_number", "filed_on")

@@ -1,4 +1,4 @@
-"""The structure that reducing a filing to one line of text hides: items, figures and attachments."""
+"""What reducing a filing to one line of text hides: its items, figures and attachments."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -164,7 +164,7 @@ def _responses(spark: SparkSession, folder: str, ending: str) -> tuple[DataFrame
         "fetched_at": time.try_cast("timestamp_ntz"),
         "subject": F.try_url_decode(F.replace(F.upper(subject), F.lit("+"), F.lit("%2B"))),
     }
-    files = all_files(spark, Folder(spark, folder).uri).withColumn("path", F.expr("substr(path, 2)"))
+    files = all_files(spark, Folder(spark, folder).uri)
     files = with_column_once(files, "parts", parts).withColumns(request)
     misnamed = files.where(" OR ".join(f"{name} IS NULL" for name in request)).selectExpr(
         "fetch_id", "subject AS ticker", "fetched_at", "'misnamed' AS reject_reason", "path AS raw"

@@ -70,14 +70,13 @@ def _filing_files(spark: SparkSession, root: str) -> DataFrame:
     second = materialize(entries_in(first.where(is_above), root))
     tickers = first.union(second).where(~is_above).union(entries_in(second.where(is_above), root))
     files = entries_in(entries_in(tickers, root, levels=2), root).where("NOT is_folder")
+    parts = (f"split_part(file_path, '/', {n}) AS {name}" for n, name in enumerate(_LEVELS, 1))
     return (
         files.withColumn("run", F.regexp_extract("path", rf"\A{_RUN}", 1))
         .withColumn("run_day", leading_date("run"))
         .where("run = '' OR run_day IS NOT NULL")
         .withColumn("file_path", F.substring_index("path", "/", -len(_LEVELS)))
-        .selectExpr(
-            "*", *(f"split_part(file_path, '/', {n}) AS {name}" for n, name in enumerate(_LEVELS, 1))
-        )
+        .selectExpr("*", *parts)
     )
 
 

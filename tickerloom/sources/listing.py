@@ -50,13 +50,14 @@ def entries_in(entries: DataFrame, root: str, levels: int = 1) -> DataFrame:
 
 
 def all_files(spark: SparkSession, root: str) -> DataFrame:
-    """The `path`, `name`, `size_bytes` and `file_uri` of the files at any depth below `root`."""
+    """The relative `path`, `name`, `size_bytes` and `file_uri` of all files below `root`."""
     levels = [materialize(top_level(spark, root))]
     while not levels[-1].where("is_folder").isEmpty():
         levels.append(materialize(entries_in(levels[-1], root)))
     files = reduce(DataFrame.union, levels).where("NOT is_folder")
-    name, uri = F.substring_index("path", "/", -1), F.concat(F.lit(root), "path")
-    return files.select("path", name.alias("name"), "size_bytes", uri.alias("file_uri"))
+    return files.withColumn("file_uri", F.concat(F.lit(root), "path")).selectExpr(
+        "substr(path, 2) AS path", "split_part(path, '/', -1) AS name", "size_bytes", "file_uri"
+    )
 
 
 def dealt_by_path(entries: DataFrame) -> DataFrame:
