@@ -3,11 +3,16 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns that they were given. An empty table passes through every stage
 as an empty table, and the operators' docstrings define the other odd cases.
+
+    spark-submit corpus_pipeline.py <corpus folder> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom import build_session
 from tickerloom.execution import materialize
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.language_id import identify_languages, learn_languages
@@ -28,9 +33,13 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter or resemble none of the languages.
 
-    Languages are learned from the documents that have a `lang`. If none has, all documents go.
+    Languages are learned from the documents that have a `lang`. If none has, there is nothing to
+    resemble, and every text with a letter stays.
     """
-    scored = identify_languages(_boxed(docs), learn_languages(docs))
+    filters = learn_languages(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    scored = identify_languages(_boxed(docs), filters)
     return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
@@ -80,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text` and the whole `row`, in which no operator's result can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
