@@ -49,8 +49,8 @@ def rows():
         chance.choice([" ", ", ", "\n-\n", "\xa0"]).join(["x", *words[n % 30 :][: n % 7 + 8], "y"])
         for n in range(80)
     ]
-    texts += [QUESTION.upper(), "É TWO words", "é two words", "Solo", "solos", "No, name", "ha " * 9]
-    texts += [f"{prose(3, 100_000)} {ANSWER}", "ha " * 20_000]
+    texts += [QUESTION.upper(), "É TWO words", "é two words", "Solo", "solos", "No, name"]
+    texts += ["ha " * 9, f"{prose(3, 100_000)} {ANSWER}", "ha " * 20_000]
     return [*enumerate(texts), (80, texts[80]), (None, ANSWER), *odd_rows()]
 
 

@@ -17,7 +17,7 @@ KEPT = CLEAN | {60: TEXTS[60]}
 
 
 def corpus(make_corpus):
-    rows = [(n, t, None if n in (7, 33) else "aa", None, t and len(t) or 0) for n, t in TEXTS.items()]
+    rows = [(n, t, None if n in (7, 33) else "aa", None, len(t or "")) for n, t in TEXTS.items()]
     return make_corpus(documents=rows, benchmark=[(1, QUESTION)])
 
 
@@ -45,4 +45,11 @@ def test_each_stage_removes_only_its_own_cases(spark, make_corpus):
 
 def test_run_packs_the_ids_of_the_kept_documents(spark, make_corpus, encode):
     pieces = corpus_pipeline.run(spark, corpus(make_corpus))
-    assert dict(values(pieces, "doc_id", "ids")) == {n: as_bytes(encode(t)) for n, t in KEPT.items()}
+    expected = {n: as_bytes(encode(text)) for n, text in KEPT.items()}
+    assert dict(values(pieces, "doc_id", "ids")) == expected
+
+
+def test_without_any_language_labels_only_texts_without_letters_go(spark, make_corpus):
+    folder = make_corpus(documents=[dict(doc_id=n, text=TEXTS[n]) for n in range(30, 34)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert values(corpus_pipeline.keep_known_languages(spark, docs, folder), "doc_id") == [(33,)]

@@ -23,7 +23,7 @@ def labels(spark, rows):
 
 
 def test_votes_are_weighted_by_cosine_and_ties_all_vote():
-    cosines = np.array([[0.9, 0.3, 0.1, 0.2], [0.5, 0.5, 0.5, 0.1], [0.4, -1, -1, 0], [0, 0, -1, 0]])
+    cosines = np.array([[0.9, 0.3, 0.1, 0.2], [0.5, 0.5, 0.5, 0], [0.4, -1, -1, 0], [0, 0, -1, 0]])
     scores = vote(cosines, np.array([1.0, 0, 0, 0]), neighbours=2)
     assert scores == pytest.approx([0.75, 1 / 3, 1, 0.25])
 

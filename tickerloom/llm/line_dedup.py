@@ -15,7 +15,7 @@ from tickerloom.llm.batches import bounded, hash_strings, owners
 from tickerloom.llm.corpus import ROW_KEY_TYPE, keyed_texts, text_or_empty, with_findings
 from tickerloom.operators.joins import lookup
 
-# A hash sets five bits of one 64-bit word. At 16 bits per line, that takes about one in a hundred
+# A hash sets five bits of one 64-bit word. At 16 bits per line, that takes under one in a hundred
 # unique lines for a repeat.
 _BITS_PER_HASH = 5
 _BITS_PER_LINE = 16
@@ -71,7 +71,7 @@ def dedup_lines(
 
 
 class RepeatFilter:
-    """Two Bloom filters of the same shape: the hashes seen at least `once`, and at least `twice`."""
+    """Two Bloom filters of one shape: the hashes seen at least `once`, and at least `twice`."""
 
     def __init__(self, words: int):
         self.once, self.twice = np.zeros((2, words), np.uint64)

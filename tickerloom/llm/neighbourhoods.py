@@ -75,7 +75,7 @@ def find_neighbourhoods(
     similarity: Similarity,
     hot_holders: int,
 ) -> DataFrame:
-    """Rows of `band`, `label`, `doc_id` and `centrality`. Any two linked sets share a neighbourhood.
+    """Rows of `band`, `label`, `doc_id` and `centrality`. Linked sets share a neighbourhood.
 
     `representatives` holds one profile per distinct set. A set is central if its keys are popular,
     as are those of the original among its near copies.

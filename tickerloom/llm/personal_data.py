@@ -82,9 +82,9 @@ def sanitize(
 
     A span has a `kind`, a `start` and an exclusive `end` in code points from 0, and a `mask`. Spans
     are sorted by start, then by the order of the detectors; those of different kinds may overlap.
-    A detected value is masked as `[EMAIL]` and the like. A revealing term, of kind `term`, is masked
-    in the documents that hold its entity. It is generalised to its first letters if those are too
-    common to disclose as much, and else replaced by `[TERM]`.
+    A detected value is masked as `[EMAIL]` and the like. A revealing term, of kind `term`, is
+    masked in the documents that hold its entity. It is generalised to its first letters if those
+    are too common to disclose as much, and else replaced by `[TERM]`.
 
     A null or empty text has no spans and stays as it is. Every row is returned, with `doc_id` or
     not. Repeated rows get the same spans and are one piece of evidence. An empty table gives an

@@ -5,12 +5,11 @@ commits lists it. So a lost or repeated task leaves at worst a file that no read
 """
 
 import uuid
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from tickerloom.functions.files import open_file_system
 from tickerloom.store.files import Folder
 
 
@@ -32,13 +31,13 @@ def shard_name(suffix: str) -> str:
 
 
 def create_shard(address: str) -> pa.NativeFile:
-    file_system, path = _locate(address)
+    file_system, path = open_file_system(address)
     return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_shard(address: str) -> pa.NativeFile:
     """Open a file for reading byte ranges."""
-    file_system, path = _locate(address)
+    file_system, path = open_file_system(address)
     return file_system.open_input_file(path)
 
 
@@ -46,8 +45,3 @@ def read_range(file: pa.NativeFile, offset: int, length: int) -> bytes:
     if offset < 0 or offset + length > file.size():
         raise ValueError(f"The file ends before the {length} bytes at offset {offset}")
     return file.read_at(length, offset)
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop prints addresses unescaped, and calls Arrow's s3 scheme s3a.
-    return fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
