@@ -1,5 +1,7 @@
 """Plain one-document-at-a-time versions of the parsers, built on the standard library's."""
 
+import base64
+import binascii
 import re
 from html.parser import HTMLParser
 from xml.etree.ElementTree import ParseError, XMLPullParser
@@ -56,6 +58,33 @@ class _Paragraphs(HTMLParser):
             self.texts[-1] += data
 
 
+class FigureParser(HTMLParser):
+    """The concept and value of each fact, by a parser that tracks the open elements."""
+
+    def __init__(self, text):
+        super().__init__()
+        self.open, self.figures = [], []
+        self.feed(text)
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "ix:nonfraction":
+            self.open.append(dict(attrs, text=""))
+
+    def handle_data(self, data):
+        for element in self.open:
+            element["text"] += "".join(data.split())
+
+    def handle_endtag(self, tag):
+        if tag == "ix:nonfraction" and self.open:
+            element = self.open.pop()
+            style, text = element.get("format", ""), element["text"]
+            text = text.replace(".", "").replace(",", ".") if "comma" in style else text
+            text = "0" if "zero" in style else text.replace(",", "")
+            number = f"{element.get('sign', '')}{text}e{element.get('scale', 0)}"
+            is_number = re.fullmatch(r"-?[\d.]+e-?\d+", number)
+            self.figures.append((element.get("name"), float(number) + 0 if is_number else None))
+
+
 def visible_text(raw: str) -> str:
     parser = _VisibleText()
     parser.feed(raw)
@@ -83,3 +112,25 @@ def rss_items(text: str | None) -> list[tuple]:
     except ParseError:
         pass
     return items
+
+
+def submission_contents(data: bytes) -> list[bytes | None]:
+    """The decoded body of each document of a submission, or None if it is damaged."""
+
+    def before(lines: list[str], closing: str) -> list[str]:
+        return lines[: lines.index(closing)]
+
+    def content(lines: list[str]) -> bytes | None:
+        try:
+            body = before(lines[lines.index("<TEXT>") + 1 :], "</TEXT>")
+            first, *rest = [line for line in body if line.strip()] or [""]
+            if first.startswith("begin-base64 "):
+                return base64.b64decode("".join(before(rest, "====")), validate=True)
+            if first.startswith("begin "):
+                return b"".join(map(binascii.a2b_uu, before(rest, "end")))
+            return "".join(f"{line}\n" for line in body).encode()
+        except ValueError:
+            return None
+
+    documents = re.sub("\r\n?", "\n", data.decode(errors="ignore")).split("\n<DOCUMENT>")[1:]
+    return [content(document.partition("\n</DOCUMENT>")[0].split("\n")) for document in documents]

@@ -3,11 +3,9 @@
 import base64
 import binascii
 import hashlib
-import re
 from datetime import date
-from html.parser import HTMLParser
 
-from tests import rows
+from tests import naive, rows
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, values
 from tickerloom.plans.filings.financials import (
@@ -48,31 +46,8 @@ def report(number, filed, *figures, path="AAA/10-Q/r{}/a.htm", **others):
     return rows.file(number, path.format(number), body, **{"listing_seq": number, **others})
 
 
-class FigureParser(HTMLParser):
-    """The concept and value of each fact, by a parser that tracks the open elements."""
-
-    def __init__(self, text):
-        super().__init__()
-        self.open, self.figures = [], []
-        self.feed(text)
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "ix:nonfraction":
-            self.open.append(dict(attrs, text=""))
-
-    def handle_data(self, data):
-        for element in self.open:
-            element["text"] += "".join(data.split())
-
-    def handle_endtag(self, tag):
-        if tag == "ix:nonfraction" and self.open:
-            element = self.open.pop()
-            style, text = element.get("format", ""), element["text"]
-            text = text.replace(".", "").replace(",", ".") if "comma" in style else text
-            text = "0" if "zero" in style else text.replace(",", "")
-            number = f"{element.get('sign', '')}{text}e{element.get('scale', 0)}"
-            is_number = re.fullmatch(r"-?[\d.]+e-?\d+", number)
-            self.figures.append((element.get("name"), float(number) + 0 if is_number else None))
+def described(data):
+    return (None, None) if data is None else (len(data), hashlib.sha256(data).hexdigest())
 
 
 def test_tagged_figures_are_scaled_and_signed(spark, make_lake):
@@ -113,7 +88,7 @@ def test_generated_figures_equal_those_of_an_html_parser(spark, sample):
     expected = [
         (file["file_id"], *figure)
         for file in files.to_pylist()
-        for figure in FigureParser(file["file_bytes"].decode(errors="ignore")).figures
+        for figure in naive.FigureParser(file["file_bytes"].decode(errors="ignore")).figures
     ]
     found = filing_xbrl_facts(spark, sample).where("origin = 'xbrl_files'")
     assert len(expected) > 1000
@@ -176,10 +151,7 @@ def test_submissions_are_split_and_decoded(spark, make_lake):
 
     found = submission_unpack(spark, lake).orderBy("doc_pos").collect()
     assert [tuple(row[3:]) for row in found] == [
-        *(
-            ("EX", None, kind, *((None, None) if data is None else described(data)))
-            for kind, data in bodies.values()
-        ),
+        *(("EX", None, kind, *described(data)) for kind, data in bodies.values()),
         (None, "a b", "damaged", None, None),
         ("", None, "damaged", None, None),
     ]
@@ -189,5 +161,13 @@ def test_submissions_are_split_and_decoded(spark, make_lake):
     ]
 
 
-def described(data):
-    return len(data), hashlib.sha256(data).hexdigest()
+def test_generated_submissions_equal_a_reading_line_by_line(spark, sample):
+    query = "FROM xbrl_files WHERE file_path LIKE '%/full-submission.txt'"
+    expected = [
+        (file["file_id"], position, *described(content))
+        for file in run_sql(sample, query).to_pylist()
+        for position, content in enumerate(naive.submission_contents(file["file_bytes"]))
+    ]
+    found = submission_unpack(spark, sample).where("origin = 'xbrl_files'")
+    assert_same_rows(values(found, "file_id", "doc_pos", "size_bytes", "sha256"), expected)
+    assert found.select("encoding").distinct().count() == 4

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.execution import with_column_once
+from tickerloom.execution import materialize, with_column_once
 from tickerloom.functions.files import file_content
 from tickerloom.functions.text import decode_utf8, first_filled, map_texts
 from tickerloom.sources.listing import all_files, dealt_by_path
@@ -56,11 +56,11 @@ class Landed(NamedTuple):
 def read_quote_files(spark: SparkSession, folder: str) -> Landed:
     """A folder of JSON responses as `quote_payloads`. An empty file is a null payload."""
     files, misnamed = _responses(spark, folder, r"(.*)\.json")
-    payloads = with_column_once(files, "payload", decode_utf8("content")).select(
+    payloads = files.select(
         "fetch_id",
         F.col("subject").alias("ticker"),
         "fetched_at",
-        first_filled("payload").alias("payload"),
+        first_filled(decode_utf8("content")).alias("payload"),
     )
     return Landed(payloads, [misnamed])
 
@@ -69,12 +69,12 @@ def read_feed_files(spark: SparkSession, folder: str) -> Landed:
     """A folder of feed responses as `feed_documents`. An empty file is a null text."""
     files, misnamed = _responses(spark, folder, r"(-?\d{1,18}(?:_.*)?)\.(?:xml|rss|atom|rdf)")
     subject = F.split("subject", "_", 2)
-    documents = with_column_once(files, "text", map_texts(_decode_feed, "content")).select(
+    documents = files.select(
         "fetch_id",
         F.get(subject, 0).try_cast("bigint").alias("feed_id"),
         F.get(subject, 1).alias("feed_ticker"),
         "fetched_at",
-        first_filled("text").alias("rss_text"),
+        first_filled(map_texts(_decode_feed, "content")).alias("rss_text"),
     )
     return Landed(documents, [misnamed])
 
@@ -114,14 +114,12 @@ def read_price_histories(spark: SparkSession, folder: str) -> Landed:
         status.otherwise("missing_column").alias("status"),
         F.when(is_loaded, F.transform(F.slice("lines", 2, F.size("lines")), as_bar)).alias("bars"),
     )
-    return Landed(histories, [misnamed])
+    return Landed(materialize(histories), [misnamed])
 
 
 def bars_of(histories: DataFrame) -> DataFrame:
     """The lines of `read_price_histories`, with their `path` and the columns of `price_bars`."""
-    # For a plain `inline`, Spark would parse each file once more just to see whether it has bars.
-    lines = histories.select("path", "fetch_id", "ticker", "fetched_at", F.inline_outer("bars"))
-    return lines.where("bar_time IS NOT NULL")
+    return histories.select("path", "fetch_id", "ticker", "fetched_at", F.inline("bars"))
 
 
 def unusable_histories(histories: DataFrame) -> DataFrame:
@@ -170,4 +168,4 @@ def _responses(spark: SparkSession, folder: str, ending: str) -> tuple[DataFrame
         "fetch_id", "subject AS ticker", "fetched_at", "'misnamed' AS reject_reason", "path AS raw"
     )
     named = dealt_by_path(files.dropna(subset=list(request)))
-    return with_column_once(named, "content", file_content("file_uri")), misnamed
+    return named.withColumn("content", file_content("file_uri")), misnamed
