@@ -3,8 +3,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from tests.plans import plan_of
 from tests.rows import write_landing
 from tickerloom import Lake, build_session
 from tickerloom.execution import MAX_BROADCAST_ROWS
@@ -66,3 +67,17 @@ def no_broadcasts(spark) -> Iterator[None]:
     yield
     for setting in settings:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, no_broadcasts) -> list[str]:
+    """The plans of all writes, as they are for large inputs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr("tickerloom.execution._ROW_GROUP_BYTES", 0)
+    return plans

@@ -4,10 +4,10 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests import rows
 from tests.compare import assert_same, run_sql
+from tests.plans import operators_in, plan_of, shuffles_of
 from tickerloom import Lake, TableSpec
 from tickerloom.execution import (
     MAX_BROADCAST_ROWS,
@@ -29,33 +29,6 @@ from tickerloom.store.files import Folder
 from tickerloom.streaming.catalog import run_stream
 
 
-def plan_of(frame: DataFrame) -> str:
-    explainer = frame.sparkSession._jvm.PythonSQLUtils
-    return explainer.explainString(frame._jdf.queryExecution(), "formatted")
-
-
-def operators_in(plan: str) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-
-
-def shuffles_of(column: str, plan: str) -> list[str]:
-    return re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#.*", plan, re.MULTILINE)
-
-
-@pytest.fixture
-def written_plans(monkeypatch, no_broadcasts) -> list[str]:
-    """The plans of all writes, as they are for large inputs."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, *args, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    monkeypatch.setattr("tickerloom.execution._ROW_GROUP_BYTES", 0)
-    return plans
-
-
 @pytest.fixture
 def large_plan(spark, sample):
     """A job's plan as it would be if no table were small enough to broadcast."""
