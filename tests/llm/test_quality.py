@@ -22,10 +22,10 @@ def labels(spark, rows):
     return frame(spark, rows, "doc_id long, quality int")
 
 
-def test_votes_are_weighted_by_cosine_and_ties_all_vote():
+def test_votes_are_weighted_by_similarity_and_ties_all_vote():
     cosines = np.array([[0.9, 0.3, 0.1, 0.2], [0.5, 0.5, 0.5, 0], [0.4, -1, -1, 0], [0, 0, -1, 0]])
     scores = vote(cosines, np.array([1.0, 0, 0, 0]), neighbours=2)
-    assert scores == pytest.approx([0.75, 1 / 3, 1, 0.25])
+    assert scores == pytest.approx([75 / 76, 1 / 3, 1, 0.25])
 
 
 def test_junk_is_told_from_prose_over_whole_texts(spark):
@@ -60,5 +60,5 @@ def test_held_out_documents_are_right_and_their_labels_unused(spark, data_root,
     assert found == values(quality_scores(spark, str(data_root / "sf0.1")))
     assert len(found) == len(rows)
     outcomes = [(truth[n], predicted) for n, held_out, _, predicted in found if n in truth]
-    assert outcomes.count((0, 0)) > 0.75 * list(truth.values()).count(0)
+    assert outcomes.count((0, 0)) > 0.95 * list(truth.values()).count(0)
     assert outcomes.count((1, 1)) > 0.98 * list(truth.values()).count(1)

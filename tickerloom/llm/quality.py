@@ -29,6 +29,8 @@ from tickerloom.operators.joins import fetch
 _WORD_TERMS, _SHAPE_TERMS, _GAP_TERMS = 512, 496, 15
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _GAP_TERMS + 1
 _TEXTS_PER_BLOCK = 256
+# Added to the cosine distance, so that one identical text cannot silence all other neighbours.
+_MIN_DISTANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def learn_quality(
 
 
 def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
-    """Add `score`: the mean label of the whole text's nearest neighbours, weighted by cosine.
+    """Add `score`: the mean label of a whole text's nearest neighbours, weighted by similarity.
 
     Every text is compared with every labelled vector, in blocks and without a shuffle. All that tie
     with the last neighbour vote too. Null and empty texts have a term of their own, so they follow
@@ -109,13 +111,16 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
 
 
 def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
-    """For each row of cosines, the weighted mean label of its highest positive ones."""
+    """For each row of cosines, the weighted mean label of its highest positive ones.
+
+    A weight is the cosine over the squared distance, so a few close examples outvote distant ones.
+    """
     if not len(labels):
         return np.full(len(cosines), 0.5)
     last = max(len(labels) - neighbours, 0)
     least = np.maximum(np.partition(cosines, last)[:, [last]], 1e-6)
     rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(labels))
-    weights = cosines[rows, voters]
+    weights = cosines[rows, voters] / (1 - cosines[rows, voters] + _MIN_DISTANCE) ** 2
     totals = np.bincount(rows, weights, len(cosines))
     in_favour = np.bincount(rows, weights * labels[voters], len(cosines))
     return np.divide(in_favour, totals, out=np.full(len(cosines), labels.mean()), where=totals > 0)
