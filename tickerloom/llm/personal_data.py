@@ -30,12 +30,14 @@ class Detector(NamedTuple):
         pattern: A Java regular expression. Its leftmost matches that do not overlap are taken.
         is_valid: A SQL condition on a match, `value`. One that fails is dropped, not tried shorter.
         entity: A SQL expression that is equal for all spellings of one value.
+        clue: Characters that every match holds. A text without them is not searched.
     """
 
     kind: str
     pattern: str
     is_valid: str = "true"
     entity: str = "lower(value)"
+    clue: str = ""
 
 
 TERM_KIND = "term"
@@ -51,10 +53,11 @@ DETECTORS = (
     Detector(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        clue="@",
     ),
     Detector(
         "ip",
-        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}",
         "forall(split(value, '[.]'), part -> try_cast(part AS int) <= 255)",
     ),
     Detector(
@@ -64,11 +67,15 @@ DETECTORS = (
         _DIGITS,
     ),
     Detector(
-        "phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15", _DIGITS
+        "phone",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+        f"length({_DIGITS}) BETWEEN 9 AND 15",
+        _DIGITS,
+        clue="+",
     ),
 )
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_TERM = Detector(TERM_KIND, r"[\p{L}\p{M}\p{N}]+")
 _STEM_CHARS = 3
 
 
@@ -119,25 +126,26 @@ def sanitize(
             ),
         }
 
-    return with_findings(documents, materialize(findings), columns)
+    return with_findings(documents, findings, columns)
 
 
-def _matches(texts: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """Every match: `row_key`, the `rank` of its pattern, `value`, `start` and `end`.
+def _matches(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """Every match: `row_key`, the `rank` of its detector, `value`, `start` and `end`.
 
     Spark has no function for the places of matches. They are the running total of the lengths of
     the matches and of the gaps that splitting by the same pattern leaves.
     """
 
-    def after_gaps(pattern: str) -> Column:
+    def after_gaps(detector: Detector) -> Column:
         def zipped(values: Column) -> Column:
-            gaps = F.slice(F.split("text", pattern), 1, F.size(values))
+            gaps = F.slice(F.split("text", detector.pattern), 1, F.size(values))
             pairs = F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap), value))
             return F.when(F.size(values) > 0, pairs.cast("array<struct<gap: int, value: string>>"))
 
-        return let(F.regexp_extract_all("text", F.lit(pattern), 0), zipped)
+        found = let(F.regexp_extract_all("text", F.lit(detector.pattern), 0), zipped)
+        return F.when(F.col("text").contains(detector.clue), found)
 
-    by_pattern = F.posexplode(F.array(*map(after_gaps, patterns))).alias("rank", "matches")
+    by_pattern = F.posexplode(F.array(*map(after_gaps, detectors))).alias("rank", "matches")
     so_far = Window.partitionBy("row_key", "rank").orderBy("number")
     return (
         texts.select("row_key", by_pattern)
@@ -156,7 +164,7 @@ def _detected_spans(texts: DataFrame, detectors: Sequence[Detector]) -> DataFram
         return F.coalesce(*cases)
 
     return (
-        _matches(texts, [detector.pattern for detector in detectors])
+        _matches(texts, detectors)
         .where(by_detector([F.expr(detector.is_valid) for detector in detectors]))
         .withColumn("kind", by_detector([F.lit(detector.kind) for detector in detectors]))
         .withColumn("value", by_detector([F.expr(detector.entity) for detector in detectors]))
@@ -221,7 +229,7 @@ def _protected_entities(detected: DataFrame, min_support: int) -> DataFrame:
 
 def _term_counts(texts: DataFrame, min_support: int) -> DataFrame:
     """In how many documents, `n_term`, each `term` occurs that could reach the support."""
-    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM.pattern), 0))
     terms = F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
     counts = texts.select(F.explode(terms).alias("term")).groupBy("term")
     return counts.agg(F.count("*").alias("n_term")).where(F.col("n_term") >= min_support)
