@@ -26,7 +26,7 @@ from tickerloom.llm.parity_sketches import Similarity, bit_sketch
 from tickerloom.operators.graph import connected_components
 from tickerloom.operators.joins import fetch, lookup
 
-_NEIGHBOURHOOD = ["band", "label"]
+_NEIGHBOURHOOD = ["band", "centre"]
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -39,6 +39,8 @@ _CANDIDATES = pa.schema({"a": pa.int64(), "b": pa.int64(), "has_more": pa.bool_(
 
 # A side of a tile holds sets of about so many shingles at most; their sketches take 16 MB.
 _SHINGLES_PER_SLICE = 1 << 25
+# Even a neighbourhood that would fit one tile is shared out, unless that makes its slices tiny.
+_MIN_SLICES, _SMALL_SLICE = 8, 200
 
 
 def near_duplicate_groups(
@@ -104,10 +106,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _with_centres(members: DataFrame) -> DataFrame:
-    """Add its `centre` to the members of each neighbourhood, and drop those that are alone."""
-    centre = F.expr("max_by(doc_id, struct(centrality, doc_id)) AS centre")
-    centres = members.groupBy(_NEIGHBOURHOOD).agg(centre, F.count("*").alias("n")).where("n > 1")
-    return materialize(lookup(members, centres, _NEIGHBOURHOOD).drop("centrality", "n"))
+    """Name each neighbourhood by its `centre`, which merges those of one group of near copies.
+
+    One without two members, or without any of the band's own sizes, can hold no link of this band.
+    """
+    centres = members.groupBy("band", "label").agg(
+        F.expr("max_by(doc_id, struct(centrality, doc_id)) AS centre"),
+        F.expr("count(*) > 1 AND max(n_shingles) >= pow(2, band - 1) AS can_link"),
+    )
+    centred = lookup(members, centres.where("can_link"), ["band", "label"])
+    return materialize(centred.select(*_NEIGHBOURHOOD, "doc_id").distinct())
 
 
 def _sketched_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +172,9 @@ def _tiles(
         members = lookup(members, components.toDF(node, "found"), node, "left")
         members = members.withColumn(f"{node}_group", F.coalesce("found", node)).drop("found")
     members = materialize(members.withColumn("is_out", F.expr("doc_id_group != centre_group")))
-    slice_size = f"greatest(least({tile_size}, {_SHINGLES_PER_SLICE} / pow(2, band)), 1)"
+    shared_out = f"greatest(count(*) / {_MIN_SLICES}, {_SMALL_SLICE})"
+    fitting = f"greatest({_SHINGLES_PER_SLICE} / pow(2, band), 1)"
+    slice_size = f"least({tile_size}, {shared_out}, {fitting})"
     shapes = members.groupBy(_NEIGHBOURHOOD).agg(
         F.expr(f"ceil(count_if(is_out) / {slice_size}) AS outer_slices"),
         F.expr(f"ceil(count_if(NOT is_out) / {slice_size}) AS inner_slices"),

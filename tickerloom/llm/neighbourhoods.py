@@ -37,7 +37,7 @@ _PROFILE = pa.schema(
 )
 _SHINGLES_PER_BUCKET = 2_000_000
 _POPULAR_IN_BATCH = 4
-_MAX_HOT_KEYS = 20_000
+_MAX_HOT_KEYS = 1_000_000
 
 
 def profile_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,10 +75,11 @@ def find_neighbourhoods(
     similarity: Similarity,
     hot_holders: int,
 ) -> DataFrame:
-    """Rows of `band`, `label`, `doc_id` and `centrality`. Linked sets share a neighbourhood.
+    """Rows of `band`, `label`, `doc_id`, `n_shingles` and `centrality`.
 
-    `representatives` holds one profile per distinct set. A set is central if its keys are popular,
-    as are those of the original among its near copies.
+    Two linked sets share a neighbourhood in the band of the larger. `representatives` holds one
+    profile per distinct set. A set is central if its keys are popular, as are those of the original
+    among its near copies.
     """
     shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = shingles // _SHINGLES_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
@@ -94,7 +95,7 @@ def find_neighbourhoods(
         .withColumn("centrality", popularity / F.col("n_shingles"))
         .withColumn("in_prefix", F.sum("keys").over(from_commonest) >= F.col("must_share"))
         .where("in_prefix")
-        .select("tag", "band", "label", "doc_id", "centrality")
+        .select("tag", "band", "label", "doc_id", "n_shingles", "centrality")
         .distinct()
         .drop("tag")
     )
@@ -147,8 +148,10 @@ def _shared_keys(
         )
         spread = is_hot(keys)
         counted = _with_statistics(keys[~spread], tags[~spread], 2)
-        listed = hot.value.take(pc.index_in(keys[spread], hot.value["key"]))
-        listed = listed.append_column("tag", pa.array(tags[spread])).cast(counted.schema)
+        held = pa.table({"key": keys, "tag": tags}).filter(spread)
+        held = held.group_by(["key", "tag"], use_threads=False).aggregate([])
+        listed = hot.value.take(pc.index_in(held["key"], hot.value["key"]))
+        listed = listed.append_column("tag", held["tag"]).cast(counted.schema)
         found = pa.concat_tables([counted, listed])
         return found.set_column(0, "band", pc.bit_wise_and(found["key"], BAND_MASK))
 
