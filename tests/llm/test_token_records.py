@@ -59,7 +59,7 @@ def test_words_are_encoded_right_when_few_can_be_remembered(
 ):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 50)
     monkeypatch.setattr(tokens, "_BATCH_BYTES", 500)
-    rows = [(n, prose(n, 40, "abc")) for n in range(40)]
+    rows = [(n, prose(n, 40, "abc")) for n in range(40)] + [(40, "a\x01 \x01 \x01b c")]
     write_token_records(documents(spark, rows), str(tmp_path / "out"), vocabulary)
     found = read_token_records(spark, str(tmp_path / "out"))
     assert sorted(values(found)) == expected_records(rows, encode)

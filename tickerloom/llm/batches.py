@@ -34,6 +34,8 @@ def bounded(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, end - start)
+            # Arrow would keep what the slice needed, on top of what the next one or NumPy needs.
+            pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -58,25 +60,27 @@ def in_batches(
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def split_words(texts: pa.Array, known: pa.Array | None = None) -> Words:
-    """Split texts at ASCII white space. The vocabulary starts with the distinct `known` words."""
+def split_words(texts: pa.Array) -> Words:
+    """Split texts at ASCII white space."""
     trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-    words = lists.flatten() if known is None else pa.concat_arrays([known, lists.flatten()])
-    encoded = words.dictionary_encode()
-    codes = encoded.indices.to_numpy()[len(words) - offsets[-1] :]
-    return Words(encoded.dictionary, codes, offsets)
+    encoded = lists.flatten().dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+
+
+def as_bytes(strings: pa.Array) -> np.ndarray:
+    return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
 def decoded(strings: pa.Array) -> list[str]:
     """Non-null strings as Python's. Spark lets invalid UTF-8 through; it becomes U+FFFD."""
-    return [raw.decode(errors="replace") for raw in _as_bytes(strings)]
+    return [raw.decode(errors="replace") for raw in as_bytes(strings)]
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each non-null string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, _as_bytes(strings)), np.uint64, len(strings))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -114,7 +118,3 @@ def map_characters(points: np.ndarray, convert: Callable[[str], int]) -> np.ndar
     present = np.flatnonzero(table)
     table[present] = [convert(chr(point)) for point in present]
     return table[points]
-
-
-def _as_bytes(strings: pa.Array) -> np.ndarray:
-    return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

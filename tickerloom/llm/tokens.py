@@ -9,17 +9,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickerloom.llm.batches import bounded, decoded, offsets_of, split_words
+from tickerloom.llm.batches import bounded, decoded, hash_strings, offsets_of, split_words
 
 # Token ids are passed between operators as binary values of such integers.
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _MAX_KNOWN_WORDS = 1_500_000
-_TEXTS_PER_CALL = 500
+_TEXTS_PER_CALL = 200
+_WORDS_PER_PHRASE = 32
+_WORD_END = "\x01"
 
 # The steps of a tokenizer that drops white space and never looks across it.
 _WORDWISE_NORMALIZERS = (
@@ -100,7 +103,7 @@ class _Encoder:
         self._end = np.array([end_id], id_type).tobytes()
         self._list_type = pa.list_(pa.from_numpy_dtype(id_type))
         self._is_wordwise = is_wordwise
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], self._list_type)
+        self._known = _KnownWords(self._list_type)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         lists = self._by_word(texts) if self._is_wordwise else self._whole(texts)
@@ -114,13 +117,62 @@ class _Encoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], self._list_type))
         return pa.concat_arrays(parts)
 
+    def _each_word(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The words' ids. Phrases of words, each followed by a mark, encode faster than the words.
+
+        Where a word happens to give the mark's id itself, the words are encoded one by one.
+        """
+        mark = self._tokenizer.encode(_WORD_END, add_special_tokens=False).ids
+        for start in range(0, len(words), _TEXTS_PER_CALL * _WORDS_PER_PHRASE):
+            some = words.slice(start, _TEXTS_PER_CALL * _WORDS_PER_PHRASE)
+            bounds = [*range(0, len(some), _WORDS_PER_PHRASE), len(some)]
+            marked = pc.binary_join_element_wise(some, _WORD_END, " ")
+            phrases = pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " ")
+            ids = self._whole(phrases).flatten().to_numpy()
+            ends = np.flatnonzero(np.isin(ids, mark))
+            if len(mark) == 1 and len(ends) == len(some):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                yield pa.ListArray.from_arrays(offsets, pa.array(np.delete(ids, ends)))
+            else:
+                yield self._whole(some)
+
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts, self._words)
-        new_words = words.vocabulary[len(self._words) :]
-        word_ids = pa.concat_arrays([self._word_ids, self._whole(new_words)])
-        # Common words turn up early, so the later half makes way when the memory is full.
-        kept = len(word_ids) if len(word_ids) <= _MAX_KNOWN_WORDS else _MAX_KNOWN_WORDS // 2
-        self._words, self._word_ids = words.vocabulary[:kept], word_ids[:kept]
-        ids = word_ids.take(words.codes)
+        words = split_words(texts)
+        ids = self._known.ids_of(words.vocabulary, self._each_word).take(words.codes)
         offsets = offsets_of(ids.value_lengths().to_numpy())[words.offsets]
         return pa.ListArray.from_arrays(offsets, ids.flatten())
+
+
+class _KnownWords:
+    """The ids of a bounded number of words, in flat arrays that take about 40 bytes per word."""
+
+    def __init__(self, list_type: pa.DataType):
+        # A last entry that equals no word spares the search a test of its bounds.
+        self._words, self._ids = pa.array([""]), pa.array([[]], list_type)
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(
+        self, words: pa.Array, encode: Callable[[pa.Array], Iterator[pa.ListArray]]
+    ) -> pa.ListArray:
+        """The ids of distinct words. Those that are not known yet are encoded and remembered."""
+        if len(self._words) > _MAX_KNOWN_WORDS:
+            self._keep_first(_MAX_KNOWN_WORDS // 2)
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        slots, places = self._hashes.searchsorted(hashes[order]), np.empty(len(words), np.int32)
+        places[order] = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+
+        slots, new = slots[is_new[order]], order[is_new[order]]
+        ids = pa.concat_arrays([self._ids, *encode(words.filter(is_new))])
+        self._words, self._ids = pa.concat_arrays([self._words, words.filter(is_new)]), ids
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        return ids.take(places)
+
+    def _keep_first(self, count: int) -> None:
+        """Common words turn up early, so it is the later ones that make way."""
+        self._words, self._ids = self._words[:count], self._ids[:count]
+        is_kept = self._places < count
+        self._hashes, self._places = self._hashes[is_kept], self._places[is_kept]
