@@ -229,6 +229,14 @@ def test_command_line_fills_all_tables_from_raw_downloads(spark, tmp_path, capsy
     assert values(dossier, "headlines", "latest_annual") == [(["Up & away"], "1-01-000001")]
 
 
+def test_command_line_imports_a_tree_as_of_the_given_run(make_lake, tmp_path):
+    lake = make_lake(watchlist=rows.watchlist("AAA"))
+    root = write_files(tmp_path, {"sec-edgar-filings/AAA/8-K/1-25-1/a.txt": "Report".ljust(2000)})
+    places = ["--landing", lake.landing, "--warehouse", lake.warehouse]
+    main(["import", "filings", root, *places, "--run-time", "2025-06-09"])
+    assert values(lake.filings(), "content", "fetched_at") == [("Report", at(9))]
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
