@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.execution import with_column_once
+from tickerloom.execution import materialize, max_broadcast_rows, with_column_once
 from tickerloom.llm.batches import bounded, in_batches, rows_of
+from tickerloom.operators.joins import with_bloom_test
 
 ROW_KEY_TYPE = "struct<id: long, text_hash: long>"
 
@@ -56,13 +57,26 @@ def with_findings(
 ) -> DataFrame:
     """Add `columns(found)`, `found` being the row of `findings` with the document's `row_key`.
 
-    That row is a struct, and null for a document without findings.
+    That row is a struct of its other columns, which are arrays, and null for a document without
+    findings. They are broadcast if their elements are few. Otherwise a Bloom filter of their keys
+    picks out the documents that may have any, and only those are shuffled.
     """
-    key, found = unused_name(documents, "row_key"), unused_name(documents, "found")
-    rest = F.struct(*findings.drop("row_key").columns)
-    table = findings.select(F.col("row_key").alias(key), rest.alias(found))
-    joined = documents.withColumn(key, row_key()).join(table, key, "left")
-    return joined.withColumns(columns(F.col(found))).drop(key, found)
+    findings = materialize(findings)
+    arrays = findings.drop("row_key").columns
+    count, elements = findings.agg(F.count("*"), F.sum(sum(map(F.size, arrays)))).first()
+    table = findings.select("row_key", F.struct(*arrays).alias("found"))
+
+    plain = [f"column_{n}" for n in range(len(documents.columns))]
+    keyed = documents.select("*", row_key()).toDF(*plain, "row_key")
+    if (elements or 0) <= max_broadcast_rows(documents.sparkSession):
+        joined = keyed.join(F.broadcast(table), "row_key", "left")
+    else:
+        tested = with_bloom_test(keyed, findings, "row_key", count)
+        joined = tested.where("maybe_present").join(table, "row_key", "left")
+        joined = joined.unionByName(tested.where("NOT maybe_present"), allowMissingColumns=True)
+    found = unused_name(documents, "found")
+    rows = joined.select(*plain, "found").toDF(*documents.columns, found)
+    return rows.withColumns(columns(F.col(found))).drop(found)
 
 
 def map_rows(

@@ -1,5 +1,6 @@
 """Removing lines that many documents repeat, such as menus, notices and copied passages."""
 
+import hashlib
 from collections.abc import Iterator
 from typing import Literal
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
 from tickerloom.functions.binding import let
-from tickerloom.llm.batches import bounded, hash_strings, owners
+from tickerloom.llm.batches import as_bytes, bounded, owners
 from tickerloom.llm.corpus import ROW_KEY_TYPE, keyed_texts, text_or_empty, with_findings
 from tickerloom.operators.joins import lookup
 
@@ -38,7 +39,7 @@ def dedup_lines(
     greatest (`last`) `doc_id`.
 
     Two Bloom filters record the hashes seen once and those seen twice. Only lines in the second
-    are shuffled, and they are compared by their whole keys. So the filter's size, which is bounded
+    are shuffled, as the SHA-256 of their keys, and counted exactly. So the filter's size, bounded
     by `max_filter_bytes` as it is broadcast, decides how much is shuffled but never the result.
 
     A null or empty text is one empty line and stays as it is. Rows that repeat a `doc_id` count as
@@ -51,9 +52,8 @@ def dedup_lines(
     if min_chars < 1 or min_documents < 2:
         raise ValueError("A repeated line has at least one character and two documents")
     choose = {"first": F.min, "last": F.max}[keep]
-    texts = keyed_texts(documents.dropna(subset="doc_id"))
-    seen_twice = _seen_twice(texts, min_chars, max_filter_bytes)
-    suspects = materialize(_suspected_lines(texts, min_chars, seen_twice))
+    lines = materialize(_long_lines(keyed_texts(documents.dropna(subset="doc_id")), min_chars))
+    suspects = materialize(_suspected(lines, _seen_twice(lines.select("hash"), max_filter_bytes)))
     repeated = (
         suspects.select("key", "row_key.id")
         .distinct()
@@ -67,7 +67,7 @@ def dedup_lines(
         .groupBy("row_key")
         .agg(F.collect_set("line").alias("lines"))
     )
-    return with_findings(documents, materialize(drops), lambda found: _without(found["lines"]))
+    return with_findings(documents, drops, lambda found: _without(found["lines"]))
 
 
 class RepeatFilter:
@@ -98,25 +98,31 @@ def _positions(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> 6 * _BITS_PER_HASH) % words, np.bitwise_or.reduce(bits)
 
 
-def _long_lines(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The text number, the line number and the key of every line whose key is long enough."""
-    lines = pc.split_pattern(texts, "\n")
-    keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines.flatten()))
-    chosen = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
-    offsets = lines.offsets.to_numpy()
-    rows = owners(offsets)[chosen]
-    return rows, (chosen - offsets[rows]).astype(np.int32), keys.take(chosen)
+def _long_lines(texts: DataFrame, min_chars: int) -> DataFrame:
+    """Each long line's `row_key`, its number `line`, the digest `key`, and 64 bits of that."""
 
-
-def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> np.ndarray:
-    """The filter of repeated keys. A few tasks build pairs of filters, merged slice by slice."""
-
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            *_, keys = _long_lines(batch["text"], min_chars)
-            yield pa.record_batch({"hash": hash_strings(keys).view(np.int64)})
-
-    hashes = materialize(texts.select("text").mapInArrow(hash_lines, "hash long"))
+            lines = pc.split_pattern(batch["text"], "\n")
+            keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines.flatten()))
+            chosen = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
+            digests = [hashlib.sha256(key).digest() for key in as_bytes(keys.take(chosen))]
+            offsets = lines.offsets.to_numpy()
+            rows = owners(offsets)[chosen]
+            yield pa.record_batch(
+                {
+                    "row_key": batch["row_key"].take(rows),
+                    "line": (chosen - offsets[rows]).astype(np.int32),
+                    "key": pa.array(digests, pa.binary()),
+                    "hash": np.frombuffer(b"".join(digests), np.int64)[::4],
+                }
+            )
+
+    return texts.mapInArrow(describe, f"row_key {ROW_KEY_TYPE}, line int, key binary, hash long")
+
+
+def _seen_twice(hashes: DataFrame, max_bytes: int) -> np.ndarray:
+    """The filter of repeated hashes. A few tasks build pairs of filters, merged slice by slice."""
     words = max(min(hashes.count() * _BITS_PER_LINE // 64, max_bytes // 8), 1)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +141,7 @@ def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> np.ndarray:
             seen.merge(*(np.frombuffer(part[name], np.uint64) for name in ("once", "twice")))
         return pa.table({"start": [parts[0]["start"]], "twice": [seen.twice.tobytes()]})
 
-    builders = min(texts.sparkSession.sparkContext.defaultParallelism, _MAX_BUILDERS)
+    builders = min(hashes.sparkSession.sparkContext.defaultParallelism, _MAX_BUILDERS)
     built = hashes.coalesce(builders).mapInArrow(build, "start long, once binary, twice binary")
     merged = built.groupBy("start").applyInArrow(merge, "start long, twice binary")
     twice = np.zeros(words, np.uint64)
@@ -144,16 +150,14 @@ def _seen_twice(texts: DataFrame, min_chars: int, max_bytes: int) -> np.ndarray:
     return twice
 
 
-def _suspected_lines(texts: DataFrame, min_chars: int, seen_twice: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(seen_twice)
+def _suspected(lines: DataFrame, seen_twice: np.ndarray) -> DataFrame:
+    shared = lines.sparkSession.sparkContext.broadcast(seen_twice)
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            rows, lines, keys = _long_lines(batch["text"], min_chars)
-            found = {"row_key": batch["row_key"].take(rows), "line": lines, "key": keys}
-            yield pa.record_batch(found).filter(may_hold(shared.value, hash_strings(keys)))
+        for batch in batches:
+            yield batch.filter(may_hold(shared.value, batch["hash"].to_numpy().view(np.uint64)))
 
-    return texts.mapInArrow(suspect, f"row_key {ROW_KEY_TYPE}, line int, key string")
+    return lines.mapInArrow(suspect, lines.schema).drop("hash")
 
 
 def _without(dropped: Column) -> dict[str, Column]:
