@@ -10,8 +10,9 @@ from tickerloom.functions.binding import let
 from tickerloom.llm.corpus import keyed_texts, row_key, text_or_empty, unused_name, with_findings
 from tickerloom.operators.joins import fetch, lookup
 
-# Words are separated by every ASCII character that is no letter or digit.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are separated by every ASCII character that is no letter or digit. Java tests a list of
+# single characters three times as fast as the same ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -43,6 +44,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     def columns(found: Column) -> dict[str, Column]:
         return {
+            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
             "n_hit": F.coalesce(F.array_size(found["hit_words"]), F.lit(0)).cast("long"),
             "item_ids": F.coalesce(found["item_ids"], F.array()),
             "clean_text": F.when(found.isNull(), F.col("text")).otherwise(
@@ -50,9 +52,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
             ),
         }
 
-    # Counted before the join, so that a caller who needs no text shuffles none.
-    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
-    return with_findings(documents.withColumn("n_words", n_words), materialize(findings), columns)
+    return with_findings(documents, findings, columns)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
