@@ -10,6 +10,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents are large rows, and a batch is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 DEFAULT_SETTINGS = {
