@@ -15,12 +15,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickerloom.execution import materialize, max_broadcast_rows, with_column_once
 from tickerloom.llm.batches import bounded, in_batches, rows_of
 from tickerloom.operators.joins import with_bloom_test
+from tickerloom.session import configure
 
 ROW_KEY_TYPE = "struct<id: long, text_hash: long>"
 
+# The most text that is turned into features at once. They take up to eighty times its size.
+FEATURE_BATCH_BYTES = 1 << 20
+
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, with '' for a null text."""
+    configure(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
@@ -92,11 +97,13 @@ def with_text_results(
     documents: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], **types: str
 ) -> DataFrame:
     """Add the columns `types`, which `compute` derives from bounded batches of non-null texts."""
+    configure(documents.sparkSession)
     schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
 
     @F.arrow_udf(schema)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in bounded(pa.record_batch({"text": texts}) for texts in batches):
+        wrapped = (pa.record_batch({"text": texts}) for texts in batches)
+        for batch in bounded(wrapped, max_bytes=FEATURE_BATCH_BYTES):
             yield pa.StructArray.from_arrays(compute(batch["text"]), list(types))
 
     # Unless told otherwise, Spark copies the call into every filter on one of its results.

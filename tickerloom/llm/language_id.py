@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
 from tickerloom.llm.batches import bounded, code_points, map_characters, mix, owners, split_words
-from tickerloom.llm.corpus import sample_position, with_text_results
+from tickerloom.llm.corpus import FEATURE_BATCH_BYTES, sample_position, with_text_results
 
 UNDETERMINED = "und"
 
@@ -146,7 +146,7 @@ def _typical_ngrams(sample: DataFrame, min_share: float) -> DataFrame:
     """The pairs of `language` and `ngram` that go into the filters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=2 * FEATURE_BATCH_BYTES):
             for language in pc.unique(batch["language"]):
                 words = split_words(batch["text"].filter(pc.equal(batch["language"], language)))
                 ngrams, word_of_ngram = _ngrams(words.vocabulary)
