@@ -39,9 +39,8 @@ def test_search_is_exact_with_clusters_copies_and_odd_rows(spark):
     queries = {n: vectors[n] for n in [*range(0, 1500, 50), 7, -1, -2, -3, -4]} | {-9: [2**30] * 9}
     unusable = [(None, [1] * 6), (2000, None), (2001, [10**6, None])]
 
-    index = build_index(
-        table(spark, "vec_id", [*vectors.items(), (7, vectors[7]), *unusable]), segment_size=300
-    )
+    indexed = table(spark, "vec_id", [*vectors.items(), (7, vectors[7]), *unusable])
+    index = build_index(indexed, segment_bytes=20_000)
     asked = table(spark, "query_id", [*queries.items(), (0, queries[0]), *unusable])
     assert values(search(index, asked, k=7, block_size=10)) == brute_force(vectors, queries, 7)
     assert max(index.cells["segments"].to_pylist()) > 1

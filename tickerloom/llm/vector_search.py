@@ -22,7 +22,7 @@ from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import top_per_key
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-_ANNULUS_SIZE = 256
+_ANNULI_PER_SEGMENT = 16
 _QUERIES_AT_ONCE = 64
 _KMEANS_STEPS = 8
 
@@ -55,7 +55,10 @@ def quantize(vector: Column, scale: int) -> Column:
 
 
 def build_index(
-    vectors: DataFrame, sample_size: int = 16_384, max_pivots: int = 1024, segment_size: int = 4096
+    vectors: DataFrame,
+    sample_size: int = 16_384,
+    max_pivots: int = 1024,
+    segment_bytes: int = 16 << 20,
 ) -> PivotIndex:
     """Index every row of `vec_id` and `vector`, an array of integers.
 
@@ -64,7 +67,7 @@ def build_index(
 
     Args:
         sample_size: The most vectors that are collected to place the pivots, by k-means.
-        segment_size: About the most vectors that a task holds at once.
+        segment_bytes: About the most of the index that a task holds at once.
     """
     vectors = _usable(vectors, "vec_id")
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -82,6 +85,7 @@ def build_index(
 
     columns = "vec_id long, vector array<long>, pivot long, distance double, length double"
     keyed = materialize(vectors.mapInArrow(assign, columns))
+    segment_size = segment_bytes // (8 * pivots.shape[1] + 16) + 1
     cells = keyed.groupBy("pivot").agg(
         F.min("distance").alias("inner"),
         F.max("distance").alias("outer"),
@@ -154,7 +158,8 @@ def search_segment(
     """
     ids, query_ids = members.field("vec_id").to_numpy(), block.field("query_id").to_numpy()
     vectors, queries = (_matrix(side.field("vector"), len(pivot)) for side in (members, block))
-    starts, radii = np.arange(0, len(ids), _ANNULUS_SIZE), members.field("distance").to_numpy()
+    annulus_size = math.ceil(len(ids) / _ANNULI_PER_SEGMENT)
+    starts, radii = np.arange(0, len(ids), annulus_size), members.field("distance").to_numpy()
     longest = np.maximum.reduceat(np.linalg.norm(vectors.astype(float), axis=1), starts)
     to_pivot = _distances(queries.astype(float), pivot[None])
     caps = score_caps(queries, to_pivot, radii[starts], np.maximum.reduceat(radii, starts), longest)
@@ -168,7 +173,7 @@ def search_segment(
             break
         for annulus in np.unique(choices[is_open]):
             asking = np.flatnonzero(is_open & (choices == annulus))
-            ring = slice(starts[annulus], starts[annulus] + _ANNULUS_SIZE)
+            ring = slice(starts[annulus], starts[annulus] + annulus_size)
             is_other = query_ids[asking, None] != ids[ring]
             scores = np.where(is_other, _inner_products(queries[asking], vectors[ring]), _LOWEST)
             top[asking] = np.partition(np.hstack([top[asking], scores]), -k)[:, -k:]
@@ -217,7 +222,9 @@ def _probe(index: PivotIndex, routed: DataFrame, blocks: int, k: int) -> DataFra
 
     grouped = routed.groupBy("pivot", "segment", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
     blocked = grouped.agg(F.collect_list(F.struct("query_id", "vector", "floor")).alias("block"))
-    work = lookup(blocked, index.segments, ["pivot", "segment"]).select("members", "block", "pivot")
+    # Spark would size the blocks by the queries that they are copies of, and broadcast them.
+    work = lookup(blocked.hint("merge"), index.segments, ["pivot", "segment"])
+    work = work.select("members", "block", "pivot")
     return work.mapInArrow(probe, "query_id long, vec_id long, score long")
 
 
