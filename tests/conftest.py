@@ -14,7 +14,8 @@ from tickerloom.execution import MAX_BROADCAST_ROWS
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
