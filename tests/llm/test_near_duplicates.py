@@ -1,6 +1,7 @@
 """The parity-sketch join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,22 +9,36 @@ import pytest
 
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose
 from tests.rows import values
-from tickerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tickerloom.llm.near_duplicates import (
+    count_links,
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_groups,
+)
 from tickerloom.llm.parity_sketches import Similarity, bit_sketch
 
 
-def brute_force(rows, width=5, percent=75):
-    sets = {}
+def all_links(rows, width=5, percent=75):
+    """The sets by id, and every linked pair with the sizes of its intersection and union."""
+    sets, links = {}, []
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, 1)) if words else []
         sets[doc_id] = {tuple(words[n : n + width]) for n in starts}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in combinations([n for n in sets if n is not None and sets[n]], 2):
+    for a, b in combinations(sorted(n for n in sets if n is not None and sets[n]), 2):
         shared = len(sets[a] & sets[b])
-        if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            joined = groups[a] | groups[b]
-            groups |= dict.fromkeys(joined, joined)
+        union = len(sets[a]) + len(sets[b]) - shared
+        if 100 * shared >= percent * union:
+            links.append((a, b, shared, union))
+    return sets, links
+
+
+def brute_force(rows, width=5, percent=75):
+    sets, links = all_links(rows, width, percent)
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for a, b, *_ in links:
+        joined = groups[a] | groups[b]
+        groups |= dict.fromkeys(joined, joined)
     return sorted(((n, len(sets[n]), min(groups[n])) for n, _ in rows), key=repr)
 
 
@@ -65,6 +80,25 @@ def test_tiles_rounds_and_hot_keys_do_not_change_the_groups(spark, rows, no_broa
     assert values(found) == brute_force(rows, 3, 85)
 
 
+@pytest.mark.parametrize("tile_size", [500, 9])
+def test_join_lists_and_counts_the_links_of_all_pairs(spark, rows, tile_size):
+    sets, links = all_links(rows)
+    original = {b: a for a, b, shared, union in reversed(links) if shared == union}
+    between_classes = [link for link in links if original.keys().isdisjoint(link[:2])]
+    counts = Counter(n for link in links for n in link[:2])
+
+    joined = jaccard_join(documents(spark, rows), tile_size=tile_size)
+    assert sorted(values(joined.links)) == between_classes
+    assert values(count_links(joined)) == sorted(
+        ((n, len(sets[n]), original.get(n, n), counts[n]) for n, _ in rows), key=repr
+    )
+
+
+def test_join_of_an_empty_table_is_empty(spark):
+    joined = jaccard_join(documents(spark, []))
+    assert joined.links.isEmpty() and count_links(joined).isEmpty()
+
+
 def test_least_id_of_each_group_stays(spark):
     text = prose(6, 80)
     given = [(3, text), (2, f"{text} more"), (4, text.upper()), (5, None), (6, None), (None, text)]

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of word shingles, reduced to the groups that its links connect.
+"""An exact Jaccard self-join of word shingles: all its links, or the groups that they connect.
 
 1. Texts with equal shingle sets are collapsed into one representative.
 2. The pigeonhole join of `neighbourhoods` finds where links are possible.
@@ -7,10 +7,12 @@
 4. Members that are still apart are compared by Hamming distance, in tiles of bounded size. Those
    that are connected already need no comparison, as no link between them could change a group.
 
-Every link that the sketches allow is verified on the shingle sets before it counts.
+Every link that the sketches allow is verified on the shingle sets before it counts. `jaccard_join`
+lists every link, so it leaves out step 3 and takes no members for connected in step 4.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.execution import build_side, materialize
-from tickerloom.llm.batches import bounded
+from tickerloom.llm.batches import bounded, offsets_of
 from tickerloom.llm.corpus import texts_of
 from tickerloom.llm.neighbourhoods import find_neighbourhoods, profile_sets
 from tickerloom.llm.parity_sketches import Similarity, bit_sketch
@@ -27,6 +29,7 @@ from tickerloom.operators.graph import connected_components
 from tickerloom.operators.joins import fetch, lookup
 
 _NEIGHBOURHOOD = ["band", "centre"]
+_TILE = [*_NEIGHBOURHOOD, "row", "column"]
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -36,13 +39,65 @@ _SETS = pa.schema(
     }
 )
 _CANDIDATES = pa.schema({"a": pa.int64(), "b": pa.int64(), "has_more": pa.bool_()})
+_LINKS = pa.schema(dict.fromkeys(("a", "b", "n_shared", "n_union"), pa.int64()))
 
 # A side of a tile holds sets of about so many shingles at most; their sketches take 16 MB.
-_SHINGLES_PER_SLICE = 1 << 25
+_SKETCHED_PER_SLICE = 1 << 25
+# The same bound for a tile that also holds the sets themselves.
+_SHINGLES_PER_SLICE = 1 << 21
 # Even a neighbourhood that would fit one tile is shared out, unless that makes its slices tiny.
 _MIN_SLICES, _SMALL_SLICE = 8, 200
 
 
+class JaccardJoin(NamedTuple):
+    """All links of a corpus. Texts with equal sets form a class, which has one representative.
+
+    Attributes:
+        membership: Every row's `doc_id`, `n_shingles` and `representative`, its class's least id.
+        links: Each linked pair of representatives, `a` < `b`, with `n_shared` and `n_union`.
+    """
+
+    membership: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_size: int = 500,
+    hot_holders: int = 1000,
+) -> JaccardJoin:
+    """Find every link between different texts, with the exact sizes of intersection and union.
+
+    Exact copies are never paired. But n different near copies of one text have about n * n / 2
+    links, so use `near_duplicate_groups` where only the groups matter.
+
+    A null or empty text represents itself and has no link. A row without `doc_id` has neither
+    representative nor link. Repeated rows are all members and add no link. An empty table gives
+    two empty results. `tile_size` and `hot_holders` are those of `near_duplicate_groups`.
+    """
+    membership, members, sets = _neighbouring_sets(documents, similarity, hot_holders)
+    apart = members.selectExpr("*", "doc_id AS component", "true AS is_out")
+    whole_sets = sets.select("doc_id", "size", "shingles", F.inline("sketches"))
+    tiles = _tiles(apart, whole_sets, tile_size, _SHINGLES_PER_SLICE)
+    return JaccardJoin(membership, materialize(_tile_links(tiles, similarity).distinct()))
+
+
+def count_links(joined: JaccardJoin) -> DataFrame:
+    """The membership with `n_links`: how many other documents, copies included, link with each.
+
+    Repeated rows count as one document. Rows without text or `doc_id` have 0.
+    """
+    documents = joined.membership.select("representative", "doc_id").dropna().distinct()
+    classes = materialize(documents.groupBy("representative").count())
+    ends = joined.links.select("a", "b").union(joined.links.select("b", "a"))
+    partners = lookup(ends, classes.toDF("b", "count"), "b").select("a", "count")
+    linked = classes.withColumn("count", F.col("count") - 1).union(partners).where("count > 0")
+    totals = linked.groupBy("representative").agg(F.sum("count").alias("n_links"))
+    counted = lookup(joined.membership, totals, "representative", "left")
+    return counted.select(*joined.membership.columns, "n_links").fillna(0, "n_links")
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
@@ -62,23 +117,14 @@ def near_duplicate_groups(
             that the links found do not connect follow in further rounds, until none is left.
         hot_holders: From how many holders a block key is spread over all tasks.
     """
-    texts = texts_of(documents)
-    profiles = profile_sets(texts, similarity)
-    can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    representatives = materialize(
-        profiles.where(can_link)
-        .groupBy("fingerprint", "tag", "n_shingles", "bands")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    found = find_neighbourhoods(texts, profiles, representatives, similarity, hot_holders)
-    members = _with_centres(materialize(found))
-    sets = _sketched_sets(fetch(texts, members.select("doc_id").distinct(), "doc_id"), similarity)
+    membership, members, sets = _neighbouring_sets(documents, similarity, hot_holders)
     sketches = sets.select("doc_id", "size", F.inline("sketches"))
 
     links = _verified(_centre_candidates(members, sketches, similarity), sets, similarity)
     components, has_more = connected_components(links), True
     while has_more:
-        tiles = _tiles(members, sketches, components, tile_size)
+        placed = _with_components(members, components)
+        tiles = _tiles(placed, sketches, tile_size, _SKETCHED_PER_SLICE)
         candidates = materialize(_tile_candidates(tiles, similarity, partners_per_round))
         if candidates.isEmpty():
             break
@@ -87,10 +133,7 @@ def near_duplicate_groups(
         has_more = not candidates.where("has_more").isEmpty()
         partners_per_round *= 8
 
-    originals = representatives.where("copies > 1").selectExpr("fingerprint", "doc_id AS original")
-    rows = profiles.withColumn("fingerprint", F.when(can_link, F.col("fingerprint")))
-    nodes = lookup(rows, originals, "fingerprint", "left")
-    nodes = nodes.withColumn("node", F.coalesce("original", "doc_id"))
+    nodes = membership.withColumnRenamed("representative", "node")
     return lookup(nodes, components, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")
     )
@@ -105,6 +148,30 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return documents.join(build_side(copies.select("doc_id")), "doc_id", "left_anti")
 
 
+def _neighbouring_sets(
+    documents: DataFrame, similarity: Similarity, hot_holders: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's representative, the members of the neighbourhoods, and those members' sets."""
+    texts = texts_of(documents)
+    profiles = profile_sets(texts, similarity)
+    can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    representatives = materialize(
+        profiles.where(can_link)
+        .groupBy("fingerprint", "tag", "n_shingles", "bands")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    found = find_neighbourhoods(texts, profiles, representatives, similarity, hot_holders)
+    members = _with_centres(materialize(found))
+    sets = _sketched_sets(fetch(texts, members.select("doc_id").distinct(), "doc_id"), similarity)
+
+    originals = representatives.where("copies > 1").selectExpr("fingerprint", "doc_id AS original")
+    rows = profiles.withColumn("fingerprint", F.when(can_link, F.col("fingerprint")))
+    membership = lookup(rows, originals, "fingerprint", "left").select(
+        "doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("representative")
+    )
+    return membership, members, sets
+
+
 def _with_centres(members: DataFrame) -> DataFrame:
     """Name each neighbourhood by its `centre`, which merges those of one group of near copies.
 
@@ -160,20 +227,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return both.where(similarity.allows(difference, total)).select("a", "b")
 
 
-def _tiles(
-    members: DataFrame, sketches: DataFrame, components: DataFrame, tile_size: int
-) -> DataFrame:
+def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's `component`, and whether it `is_out` of that of its centre."""
+    for node, name in (("doc_id", "component"), ("centre", "central")):
+        members = lookup(members, components.toDF(node, "found"), node, "left")
+        members = members.withColumn(name, F.coalesce("found", node)).drop("found")
+    return materialize(members.withColumn("is_out", F.expr("component != central")))
+
+
+def _tiles(members: DataFrame, sketches: DataFrame, tile_size: int, shingles: int) -> DataFrame:
     """Deal the members of unsettled neighbourhoods to the tiles (`row`, `column`) that need them.
 
     Outsiders, which the centre does not reach, fill the first slices and the others the rest. A
-    tile sets a slice of outsiders against itself or a later slice.
+    tile sets a slice of outsiders against itself or a later slice. A slice has about `tile_size`
+    members and so many `shingles` at most.
     """
-    for node in ("doc_id", "centre"):
-        members = lookup(members, components.toDF(node, "found"), node, "left")
-        members = members.withColumn(f"{node}_group", F.coalesce("found", node)).drop("found")
-    members = materialize(members.withColumn("is_out", F.expr("doc_id_group != centre_group")))
     shared_out = f"greatest(count(*) / {_MIN_SLICES}, {_SMALL_SLICE})"
-    fitting = f"greatest({_SHINGLES_PER_SLICE} / pow(2, band), 1)"
+    fitting = f"greatest({shingles} / pow(2, band), 1)"
     slice_size = f"least({tile_size}, {shared_out}, {fitting})"
     shapes = members.groupBy(_NEIGHBOURHOOD).agg(
         F.expr(f"ceil(count_if(is_out) / {slice_size}) AS outer_slices"),
@@ -192,10 +262,8 @@ def _tiles(
             "greatest(slice, other) AS column",
             "slice <= other AS in_row",
             "slice >= other AS in_column",
-            "doc_id",
-            "doc_id_group AS component",
-            "size",
-            "sketch",
+            "component",
+            *sketches.drop("band").columns,
         )
     )
 
@@ -204,27 +272,56 @@ def _tile_candidates(tiles: DataFrame, similarity: Similarity, partners: int) ->
     """Each member's closest `partners` from other components, and whether it `has_more`."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        ids, components, sizes, in_row, in_column = (
-            tile[name].to_numpy() for name in ("doc_id", "component", "size", "in_row", "in_column")
-        )
-        words = tile["sketch"].combine_chunks().flatten().to_numpy()
-        sketches = words.view(np.uint64).reshape(len(tile), -1)
-        columns = np.flatnonzero(in_column)
-        columns = columns[np.argsort(components[columns])]
-        column_sketches, column_components = sketches[columns], components[columns]
-        found = []
-        for member in np.flatnonzero(in_row):
-            # Within one slice, a pair is left to its member from the later component.
-            end = column_components.searchsorted(components[member]) if in_column[member] else None
-            others = columns[:end]
-            distances = np.bitwise_count(column_sketches[:end] ^ sketches[member]).sum(1, np.int64)
-            is_close = similarity.allows(distances, sizes[others] + sizes[member])
-            close = np.flatnonzero(is_close & (column_components[:end] != components[member]))
-            found += [
-                {"a": ids[member], "b": ids[other], "has_more": len(close) > partners}
-                for other in others[close[np.argsort(distances[close])[:partners]]]
-            ]
-        return pa.Table.from_pylist(found, _CANDIDATES)
-
-    by_tile = tiles.groupBy(*_NEIGHBOURHOOD, "row", "column")
-    return by_tile.applyInArrow(compare, from_arrow_schema(_CANDIDATES))
+        ids, found = tile["doc_id"].to_numpy(), []
+        for member, others in _close_members(tile, similarity):
+            closest, has_more = ids[others[:partners]], len(others) > partners
+            columns = np.broadcast_arrays(ids[member], closest, has_more)
+            found.append(pa.record_batch(list(columns), schema=_CANDIDATES))
+        return pa.Table.from_batches(found, _CANDIDATES).combine_chunks()
+
+    return tiles.groupBy(_TILE).applyInArrow(compare, from_arrow_schema(_CANDIDATES))
+
+
+def _tile_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """All links of each tile. They are verified there, so a set moves per tile, not per pair."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        ids, sizes, found = tile["doc_id"].to_numpy(), tile["size"].to_numpy(), []
+        shingles = tile["shingles"].combine_chunks().flatten().dictionary_encode()
+        sets = pa.LargeListArray.from_arrays(offsets_of(sizes), shingles.indices)
+        holder = np.full(len(shingles.dictionary), -1, np.int32)
+        for member, others in _close_members(tile, similarity):
+            holder[sets[member].values.to_numpy()] = member
+            is_shared = holder[sets.take(others).flatten().to_numpy()] == member
+            shared = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
+            total = sizes[others] + sizes[member]
+            ends = np.minimum(ids[others], ids[member]), np.maximum(ids[others], ids[member])
+            pairs = pa.record_batch([*ends, shared, total - shared], schema=_LINKS)
+            found.append(pairs.filter(similarity.allows(total - 2 * shared, total)))
+        return pa.Table.from_batches(found, _LINKS).combine_chunks()
+
+    return tiles.groupBy(_TILE).applyInArrow(verify, from_arrow_schema(_LINKS))
+
+
+def _close_members(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+    """By place in the tile, each member and those from other components that its sketch allows.
+
+    The closest comes first. Members without any are passed over.
+    """
+    components, sizes, in_row, in_column = (
+        tile[name].to_numpy() for name in ("component", "size", "in_row", "in_column")
+    )
+    words = tile["sketch"].combine_chunks().flatten().to_numpy()
+    sketches = words.view(np.uint64).reshape(len(tile), -1)
+    columns = np.flatnonzero(in_column)
+    columns = columns[np.argsort(components[columns])]
+    column_sketches, column_components = sketches[columns], components[columns]
+    for member in np.flatnonzero(in_row):
+        # Within one slice, a pair is left to its member from the later component.
+        end = column_components.searchsorted(components[member]) if in_column[member] else None
+        others = columns[:end]
+        distances = np.bitwise_count(column_sketches[:end] ^ sketches[member]).sum(1, np.int64)
+        is_close = similarity.allows(distances, sizes[others] + sizes[member])
+        close = np.flatnonzero(is_close & (column_components[:end] != components[member]))
+        if len(close):
+            yield member, others[close[np.argsort(distances[close])]]
