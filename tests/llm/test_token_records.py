@@ -12,6 +12,7 @@ from tests.llm.corpora import as_bytes, documents, odd_rows, prose, read_rows
 from tests.rows import values
 from tickerloom.llm import tokens
 from tickerloom.llm.queries import token_record_digests
+from tickerloom.llm.shards import shard_opener
 from tickerloom.llm.token_records import (
     frame,
     read_frames,
@@ -96,6 +97,25 @@ def test_missing_records_and_a_used_folder_are_refused(spark, tmp_path, vocabula
         write_token_records(table, str(path), vocabulary)
 
 
+def test_shuffled_read_refuses_a_record_of_another_document(spark, tmp_path, vocabulary):
+    path = tmp_path / "out"
+    entry = write_token_records(documents(spark, [(1, None)]), str(path), vocabulary).first()
+    # A sound frame, made up to have the length of the real one.
+    (path / entry.shard).write_bytes(frame(7, b"\x02\x00", 2))
+    with pytest.raises(PythonException, match="does not hold the records"):
+        read_shuffled(spark, str(path), seed=1).collect()
+
+
+def test_only_the_shards_used_last_stay_open(tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_text(name)
+    with shard_opener(f"file:{tmp_path}", max_open=2) as opened:
+        a, b, again, c = map(opened, "abac")
+        assert a is again and [file.closed for file in (a, b, c)] == [False, True, False]
+        assert opened("b").read() == b"b"
+    assert a.closed and c.closed
+
+
 def test_digests_of_the_generated_corpus(spark, sample, encode):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     assert sorted(values(token_record_digests(spark, str(sample)))) == [

@@ -5,6 +5,8 @@ commits lists it. So a lost or repeated task leaves at worst a file that no read
 """
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -41,6 +43,25 @@ def open_shard(address: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+@contextmanager
+def shard_opener(folder: str, max_open: int) -> Iterator[Callable[[str], pa.NativeFile]]:
+    """Open a folder's files by name over one connection, keeping the last `max_open` used open."""
+    file_system, path = open_file_system(folder)
+    files: dict[str, pa.NativeFile] = {}
+
+    def opened(name: str) -> pa.NativeFile:
+        files[name] = files.pop(name, None) or file_system.open_input_file(f"{path}/{name}")
+        if len(files) > max_open:
+            files.pop(next(iter(files))).close()
+        return files[name]
+
+    try:
+        yield opened
+    finally:
+        for file in files.values():
+            file.close()
+
+
 def read_range(file: pa.NativeFile, offset: int, length: int) -> bytes:
     if offset < 0 or offset + length > file.size():
         raise ValueError(f"The file ends before the {length} bytes at offset {offset}")

@@ -32,6 +32,7 @@ from tickerloom.llm.shards import (
     read_range,
     reader_count,
     shard_name,
+    shard_opener,
 )
 from tickerloom.llm.tokens import ID_TYPE, Vocabulary, batch_encoder
 from tickerloom.store.files import Folder
@@ -41,6 +42,7 @@ INDEX_COLUMNS = "shard string, doc_id long, offset long, length long, n_tokens l
 _LENGTH, _CHECKSUM, _PAYLOAD_HEAD = "<Q", "<I", "<qB"
 _LENGTH_BYTES, _CHECKSUM_BYTES, _PAYLOAD_HEAD_BYTES = 8, 4, 9
 _MASK_OFFSET = 0xA282EAD8
+_MAX_OPEN_SHARDS = 256
 _SCANNED = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 _FETCHED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()})
 
@@ -105,17 +107,20 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
     """Every record's `doc_id` and `ids`, in a random order that `seed` fixes.
 
-    Only the index is shuffled. Each record is then fetched by its byte range.
+    Only the index is shuffled. Each record is then fetched by its byte range. One that is damaged,
+    or is not the document that the index names, raises an error.
     """
     folder = Folder(spark, path).uri
     order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "offset"]
 
     def fetch(rows: Iterator[dict]) -> Iterator[dict]:
-        for entry in rows:
-            with open_shard(f"{folder}/{entry['shard']}") as file:
-                framed = read_range(file, entry["offset"], entry["length"])
-            for doc_id, ids in read_frames(pa.BufferReader(framed)):
-                yield {"doc_id": doc_id, "ids": ids.tobytes()}
+        with shard_opener(folder, _MAX_OPEN_SHARDS) as opened:
+            for entry in rows:
+                framed = read_range(opened(entry["shard"]), entry["offset"], entry["length"])
+                for doc_id, ids in read_frames(pa.BufferReader(framed)):
+                    if doc_id != entry["doc_id"]:
+                        raise ValueError(f"{entry['shard']} does not hold the records of its index")
+                    yield {"doc_id": doc_id, "ids": ids.tobytes()}
 
     entries = read_index(spark, path).repartitionByRange(reader_count(spark), *order)
     return map_rows(entries.sortWithinPartitions(*order), fetch, _FETCHED)
