@@ -4,7 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given. An empty table passes through every stage
 as an empty table, and the operators' docstrings define the other odd cases.
 
-    spark-submit corpus_pipeline.py <corpus folder> <new output folder>
+    spark-submit corpus_pipeline.py <corpus folder> <output folder>
+
+After a stop, the same command carries on behind the last stage that was finished.
 """
 
 import argparse
@@ -25,6 +27,7 @@ from tickerloom.llm.queries import (
     read_table,
     with_piece_digests,
 )
+from tickerloom.llm.stages import run_stages
 
 # Prose in a learned language scores about 0.9, and an even mix of two about 0.55.
 MIN_LANGUAGE_SCORE = 0.3
@@ -94,6 +97,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    parser.add_argument("output", help="folder for the stages' results; the last is the packed one")
     options = parser.parse_args()
-    run(build_session(), options.corpus).write.parquet(options.output)
+    for finished in run_stages(build_session(), STAGES, options.corpus, options.output):
+        print(f"{finished.name}: {finished.rows} rows in {finished.path}")
