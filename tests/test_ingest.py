@@ -69,6 +69,26 @@ def test_stock_rules_rejects_and_rerun(make_lake):
     assert values(summaries(lake), "version", "total_saved") == [(1, 4), (2, 4)]
 
 
+def test_flawed_bars_of_every_landed_fetch_are_set_aside_without_counting_as_offers(make_lake):
+    lake = make_lake(
+        watchlist=rows.watchlist("ABC"),
+        quote_payloads=[rows.quote(1, "ABC"), rows.quote(2, "ABC"), rows.quote(4, "ABC")],
+        price_bars=[
+            *[rows.bar(1, "ABC", "2025-02-30")] * 2,
+            *(rows.bar(n, "ABC", "2025-01-01", volume=math.nan) for n in (1, 3, 4)),
+            rows.bar(2, "ABC", "2025-01-01"),
+        ],
+    )
+    summary = run_source(lake, stock_source())
+    assert (summary.offered, summary.inserted, summary.table_rows) == (3, 1, 1)
+    assert values(lake.stocks(), "ticker", "price_history") == [("ABC", [])]
+    assert values(lake.table(rejects_of(STOCKS)).read(), "fetch_id", "ticker", "reason") == [
+        (1, "ABC", "bad_date"),
+        (1, "ABC", "bad_volume"),
+        (4, "ABC", "bad_volume"),
+    ]
+
+
 def test_news_is_capped_then_filtered_then_deduplicated(spark, make_lake):
     lake = make_lake(
         watchlist=rows.watchlist("aaa", "BBB", "NUT.B"),
