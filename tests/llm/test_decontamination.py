@@ -70,6 +70,19 @@ def test_only_contaminated_documents_are_dropped(spark, benchmark, rows):
     assert kept.columns == table.columns
 
 
+def test_a_phrase_of_many_items_does_not_multiply_its_occurrences(spark):
+    # Pairing each occurrence with each item would make five billion rows.
+    items = spark.range(50_000).selectExpr("id AS item_id", "repeat('ha ', 10) || id AS text")
+    table = documents(spark, [(1, "ha " * 100_000 + "7 more"), (2, "ha " * 9 + "7"), (3, "ha")])
+    found = find_contamination(table, items)
+    assert values(found, "doc_id", "n_hit", "item_ids") == [
+        (1, 100_001, list(range(50_000))),
+        (2, 10, [7]),
+        (3, 0, []),
+    ]
+    assert values(drop_contaminated(table, items), "doc_id") == [(3,)]
+
+
 def test_spans_are_cut_out_and_the_rest_is_untouched(spark, benchmark):
     cases = {
         f"  Before, {ANSWER.title()}. After; solo\n": "  Before, After; ",

@@ -22,7 +22,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     `benchmark` has `item_id` and `text`. A window is so many consecutive words of an item, with A-Z
     in lower case; an item of fewer words is one window. Every window of a document is hashed and
     looked up, during the scan, in the broadcast set of the items' hashes. If that set is too large
-    to broadcast, a Bloom filter of it is. The few hits are then verified word for word.
+    to broadcast, a Bloom filter of it is. The few hits are then verified word for word. Items are
+    looked up only after a document's hits are gathered, so a phrase that most items share does not
+    multiply its occurrences.
 
     A null or empty text, of a document or an item, has no words. An item without id hits words but
     is not listed, and repeated items are listed once. Every document row is returned, repeated or
@@ -32,14 +34,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         The documents with `n_words`, `n_hit`, the sorted `item_ids` whose windows occur, and
         `clean_text`: the text without the hit words and what separates them from the next word.
     """
+    windows = _item_windows(benchmark, window)
     covered = F.transform(
         F.collect_set(F.struct("position", F.size("words").alias("length"))),
         lambda hit: F.sequence(hit["position"], hit["position"] + hit["length"] - 1),
     )
-    findings = _hits(documents, benchmark, window).groupBy("row_key")
+    gathered = _hits(documents, windows).groupBy("row_key", "item_set")
+    gathered = gathered.agg(_union(covered).alias("hit_words"))
+    item_sets = windows.select("item_set", "item_ids").distinct()
+    findings = lookup(gathered, item_sets, "item_set").groupBy("row_key")
     findings = findings.agg(
-        F.array_distinct(F.flatten(covered)).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        _union(F.collect_list("hit_words")).alias("hit_words"),
+        F.sort_array(_union(F.collect_list("item_ids"))).alias("item_ids"),
     )
 
     def columns(found: Column) -> dict[str, Column]:
@@ -58,22 +64,36 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` would hit no word."""
     key = unused_name(documents, "row_key")
-    contaminated = _hits(documents, benchmark, window).select(F.col("row_key").alias(key))
+    hits = _hits(documents, _item_windows(benchmark, window))
+    contaminated = hits.select(F.col("row_key").alias(key))
     keyed = documents.withColumn(key, row_key())
     return keyed.join(build_side(contaminated.distinct()), key, "left_anti").drop(key)
 
 
-def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """A row per occurrence of an item's window: `row_key`, `position`, `words` and `item_id`."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct window's `hash`, `words` and `item_ids`, and `item_set`, the ids' digest."""
     if window < 1:
         raise ValueError("A window has at least one word")
     items = benchmark.select("item_id", text_or_empty().alias("text"))
     item_length = F.array(F.greatest(F.least(F.size("all_words"), F.lit(window)), F.lit(1)))
-    wanted = materialize(_windows(items, item_length).drop("position").distinct())
-    lengths = [length for (length,) in wanted.select(F.size("words")).distinct().collect()]
+    return materialize(
+        _windows(items, item_length)
+        .groupBy("hash", "words")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+    )
+
+
+def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """A row per occurrence of one of the windows: `row_key`, `position`, `words` and `item_set`."""
+    lengths = [length for (length,) in windows.select(F.size("words")).distinct().collect()]
     scanned = _windows(keyed_texts(documents), F.lit(lengths).cast("array<int>"))
-    suspects = fetch(scanned, wanted.select("hash").distinct(), "hash")
-    return lookup(suspects, wanted, ["hash", "words"])
+    suspects = fetch(scanned, windows.select("hash").distinct(), "hash")
+    return lookup(suspects, windows.drop("item_ids"), ["hash", "words"])
+
+
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(arrays))
 
 
 def _windows(texts: DataFrame, lengths: Column) -> DataFrame:
