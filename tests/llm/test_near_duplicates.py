@@ -1,13 +1,12 @@
 """The parity-sketch join against the comparison of all pairs."""
 
-import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose
+from tests.llm.all_pairs import all_links, brute_force, tricky_rows
+from tests.llm.corpora import assert_extras_survive, documents, prose
 from tests.rows import values
 from tickerloom.llm.near_duplicates import (
     count_links,
@@ -18,55 +17,9 @@ from tickerloom.llm.near_duplicates import (
 from tickerloom.llm.parity_sketches import Similarity, bit_sketch
 
 
-def all_links(rows, width=5, percent=75):
-    """The sets by id, and every linked pair with the sizes of its intersection and union."""
-    sets, links = {}, []
-    for doc_id, text in rows:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - width + 1, 1)) if words else []
-        sets[doc_id] = {tuple(words[n : n + width]) for n in starts}
-    for a, b in combinations(sorted(n for n in sets if n is not None and sets[n]), 2):
-        shared = len(sets[a] & sets[b])
-        union = len(sets[a]) + len(sets[b]) - shared
-        if 100 * shared >= percent * union:
-            links.append((a, b, shared, union))
-    return sets, links
-
-
-def brute_force(rows, width=5, percent=75):
-    sets, links = all_links(rows, width, percent)
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b, *_ in links:
-        joined = groups[a] | groups[b]
-        groups |= dict.fromkeys(joined, joined)
-    return sorted(((n, len(sets[n]), min(groups[n])) for n, _ in rows), key=repr)
-
-
-def edited(text, edits, chance):
-    words = text.split()
-    for _ in range(edits):
-        words[chance.randrange(len(words))] = str(chance.random())
-    return " ".join(words)
-
-
 @pytest.fixture(scope="module")
 def rows():
-    chance, long_text, notice = random.Random(3), prose(1, 60_000), prose(2, 60)
-    road = prose(3, 600).split()
-    texts = [
-        # A crowd around one original, many of them close to the threshold.
-        *(edited(prose(4, 150), chance.randrange(8), chance) for _ in range(150)),
-        # A chain whose ends share nothing.
-        *(" ".join(road[n : n + 74]) for n in range(0, 200, 10)),
-        # Exactly 75% and just under it, across the borders of bands.
-        *(prose(n, 4 + size) for n in (1, 4, 16, 17, 64) for size in (3 * n, 4 * n)),
-        *(prose(100 + n, 4 + size) for n in (1, 4, 16, 17, 64) for size in (3 * n, 4 * n + 1)),
-        *(f"{notice}\n{prose(200 + n, n)}" for n in range(60)),
-        *[prose(5, 30)] * 100,
-        *(long_text, edited(long_text, 1200, chance), edited(long_text, 2500, chance)),
-        *("Few  WORDS\n", "few\twords", "few words more", "É a", "é a", "a\xa0b", "a b", "a " * 9),
-    ]
-    return [*zip(chance.sample(range(-200, 2000), len(texts)), texts, strict=True), *odd_rows()]
+    return tricky_rows()
 
 
 def test_groups_equal_those_of_all_pairs(spark, rows):

@@ -17,6 +17,8 @@ STATED = {
     queries.near_duplicate_components: statements.NEAR_DUPLICATE_COMPONENTS_SQL,
     queries.repeated_lines: statements.REPEATED_LINES_SQL,
     queries.benchmark_overlap: statements.BENCHMARK_OVERLAP_SQL,
+    queries.minhash_components: statements.MINHASH_COMPONENTS_SQL,
+    queries.importance_sample: statements.IMPORTANCE_SAMPLE_SQL,
 }
 UNSTATED = (
     corpus_pipeline.run,

@@ -1,7 +1,7 @@
 """Array helpers for the operators that work on Arrow batches inside their tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ import xxhash
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 _ROWS_AT_ONCE = 2000
+_STRINGS_AT_ONCE = 1 << 16
 
 
 class Words(NamedTuple):
@@ -78,9 +79,13 @@ def decoded(strings: pa.Array) -> list[str]:
     return [raw.decode(errors="replace") for raw in as_bytes(strings)]
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each non-null string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
+def hash_strings(
+    strings: pa.Array, function: Callable[[bytes], int] = xxhash.xxh3_64_intdigest
+) -> np.ndarray:
+    """An unsigned hash of each non-null string. Few of them are Python objects at any time."""
+    starts = range(0, len(strings), _STRINGS_AT_ONCE)
+    raw = chain.from_iterable(as_bytes(strings.slice(start, _STRINGS_AT_ONCE)) for start in starts)
+    return np.fromiter(map(function, raw), np.uint64, len(strings))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

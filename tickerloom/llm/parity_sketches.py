@@ -9,13 +9,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tickerloom.llm.batches import hash_strings, mix, run_bounds, split_words
+from tickerloom.llm.batches import run_bounds
+from tickerloom.llm.shingles import shingle_sets
 
 # The low bits of a block's key hold its band.
 BAND_MASK = 63
@@ -47,18 +46,7 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The sorted, distinct shingle hashes of each text."""
-        words = split_words(pc.ascii_lower(texts))
-        hashes = hash_strings(words.vocabulary)[words.codes]
-        weights = mix(np.arange(1, self.words + 1, dtype=np.uint64)) | 1
-        windows = mix(sum(weight * np.roll(hashes, -n) for n, weight in enumerate(weights)))
-        for start, end in pairwise(words.offsets.tolist()):
-            if end - start >= self.words:
-                found = np.sort(windows[start : end - self.words + 1])
-                yield found[run_bounds(found)[:-1]]
-            elif end > start:
-                yield mix((hashes[start:end] * weights[: end - start]).sum(keepdims=True))
-            else:
-                yield hashes[:0]
+        return shingle_sets(texts, self.words)
 
     def allows(self, difference, total_size):
         """Whether two sets of that total size and symmetric difference link.

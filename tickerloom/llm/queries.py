@@ -14,10 +14,14 @@ from tickerloom.execution import scratch_folder, spread
 from tickerloom.llm.decontamination import find_contamination
 from tickerloom.llm.language_id import identify_languages, learn_languages
 from tickerloom.llm.line_dedup import dedup_lines
+from tickerloom.llm.minhash_dedup import minhash_groups
 from tickerloom.llm.near_duplicates import near_duplicate_groups
 from tickerloom.llm.packing import pack_documents, packed_pieces
 from tickerloom.llm.personal_data import DETECTORS, TERM_KIND, sanitize
+from tickerloom.llm.prefix_trie import build_trie, end_digests
 from tickerloom.llm.quality import learn_quality, score_quality
+from tickerloom.llm.resampling import resample
+from tickerloom.llm.superminhash import Banding
 from tickerloom.llm.token_records import read_token_records, write_token_records
 from tickerloom.llm.tokens import ID_TYPE, Vocabulary
 from tickerloom.llm.vector_search import build_index, quantize, search
@@ -146,5 +150,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share four fifths of their four-word shingles, and keep one each."""
+    return minhash_groups(read_documents(spark, folder), words=4, banding=Banding(percent=80))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Report each node of the conversations' prefix trie, named by its least member and depth."""
+    return end_digests(build_trie(turns, conversations)).drop("node", "parent")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents whose words most resemble those of the benchmark."""
+    target = read_table(spark, folder, "benchmark")
+    return resample(read_documents(spark, folder), target, percent=10, min_words=20, seed=2024)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

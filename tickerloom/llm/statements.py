@@ -4,6 +4,15 @@ from string import ascii_lowercase, ascii_uppercase
 
 _LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
+
+def crc32_sql(text: str) -> str:
+    """SQL for the unsigned CRC-32 of a text's UTF-8, which DuckDB has no function for."""
+    each_byte = f"[('0x' || b)::BIGINT FOR b IN regexp_extract_all(hex(encode({text})), '..')]"
+    one_bit = "lambda c, bit: xor(c >> 1, (c & 1) * 3988292384)"
+    one_byte = f"lambda crc, octet: list_reduce([xor(crc, octet)] || range(8), {one_bit})"
+    return f"xor(list_reduce([4294967295] || {each_byte}, {one_byte}), 4294967295)"
+
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
@@ -35,7 +44,7 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM marked
 """
 
-NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+_COMPONENTS = rf"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), words AS (
@@ -43,9 +52,10 @@ WITH RECURSIVE texts AS (
     FROM texts
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {{words}} - 1 FOLLOWING
+    ) AS shingle
     FROM words
-    QUALIFY place <= greatest(n - 4, 1)
+    QUALIFY place <= greatest(n - {{words}} + 1, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (
@@ -54,7 +64,7 @@ WITH RECURSIVE texts AS (
     GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
-    WHERE 100 * n >= 75 * (x.size + y.size - n)
+    WHERE 100 * n >= {{percent}} * (x.size + y.size - n)
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM texts
     UNION
@@ -65,6 +75,12 @@ FROM reached JOIN sizes USING (doc_id)
 GROUP BY ALL
 """
 
+NEAR_DUPLICATE_COMPONENTS_SQL = _COMPONENTS.format(words=5, percent=75)
+
+MINHASH_COMPONENTS_SQL = f"""
+SELECT *, doc_id = component_id AS kept FROM ({_COMPONENTS.format(words=4, percent=80)})
+"""
+
 REPEATED_LINES_SQL = f"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS place
@@ -111,3 +127,36 @@ SELECT id AS doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item
 FROM (SELECT id, len(words) AS n_words FROM texts WHERE NOT is_item) LEFT JOIN hits USING (id)
 GROUP BY id, n_words
 """
+
+IMPORTANCE_SAMPLE_SQL = rf"""
+WITH words AS MATERIALIZED (
+    SELECT is_target, doc_id,
+        unnest(regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT false AS is_target, doc_id, text FROM documents
+          UNION ALL SELECT true, NULL, text FROM benchmark)
+), features AS MATERIALIZED (
+    SELECT is_target, doc_id, bucket FROM words JOIN (
+        SELECT word, {crc32_sql("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)
+    ) USING (word)
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000)::DOUBLE / ((s + 1) * (sum(t) OVER () + 10000)::DOUBLE)
+    )) AS gain
+    FROM (SELECT bucket, count(*) FILTER (NOT is_target) AS s, count(*) FILTER (is_target) AS t
+          FROM features GROUP BY bucket)
+), weights AS (
+    SELECT doc_id, count(gain) AS n_features,
+        coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+        ('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT::DOUBLE AS h
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id
+), scores AS (
+    SELECT * EXCLUDE (h), weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM weights
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scores WHERE n_features >= 20
+    QUALIFY rank <= count(*) OVER () // 10
+)
+SELECT * FROM scores LEFT JOIN drawn USING (doc_id)
+"""
