@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from tests.files import Accesses
 from tests.plans import plan_of
 from tests.rows import write_landing
 from tickerloom import Lake, build_session
@@ -82,3 +83,9 @@ def written_plans(monkeypatch, no_broadcasts) -> list[str]:
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     monkeypatch.setattr("tickerloom.execution._ROW_GROUP_BYTES", 0)
     return plans
+
+
+@pytest.fixture
+def accesses(monkeypatch, tmp_path_factory) -> Accesses:
+    """What the tasks list and open from now on."""
+    return Accesses(monkeypatch, tmp_path_factory.mktemp("accesses"))

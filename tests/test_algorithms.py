@@ -188,6 +188,23 @@ def test_groups_follow_pairs_from_frequent_and_from_single_sets(spark, make_lake
     assert "".join(group for _, group in groups) == "AAAAEFGHHJXY"
 
 
+def test_every_pair_of_a_thinly_traded_ticker_is_found(spark):
+    chance = np.random.default_rng(4)
+    series = np.repeat(chance.normal(size=(2200, 10)), 6, 1) + 0.45 * chance.normal(size=(2200, 60))
+    steps = [1, 1, 1, 5, 10, 10] * 10
+    series[np.arange(2200)[:, None] % steps > 0] = np.nan
+    table = pd.DataFrame(series, pd.date_range("2019-01-01", periods=2200).date).add_prefix("T")
+    exact = table.corr(min_periods=200).stack()
+    expected = {(a, b) for (a, b), r in exact.items() if a < b and r >= 0.8}
+    with_gaps = {pair for pair in expected if any(table[ticker].hasnans for ticker in pair)}
+
+    given = [(*key, value) for key, value in table.stack().items()]
+    returns = frame(spark, given, "trade_date date, ticker string, daily_return double")
+    found = values(correlated_pairs(returns, 0.8, 200, tile_size=40), "ticker_a", "ticker_b")
+    assert len(with_gaps) > 100 and with_gaps <= set(found) <= expected
+    assert len(set(found)) == len(found) >= 0.97 * len(expected)
+
+
 def test_long_history_does_not_hide_a_pair(spark):
     swings = np.random.default_rng(3).normal(size=20_000)
     days = [date(1970, 1, 1) + timedelta(n - 100) for n in range(len(swings))]

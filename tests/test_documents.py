@@ -97,6 +97,18 @@ def test_recovery_mends_damage_and_names_it(spark, make_lake):
     ]
 
 
+def test_recovery_tells_long_sequences_from_encoded_files(spark, make_lake):
+    # A made-up gene sequence, serial number and image.
+    sequences = ["ACGT" * 250, "\n".join(["ACGT" * 15] * 20), "7" * 1000, "aB3" * 300]
+    image = base64.b64encode(b"\x89PNG\r\n\x1a\n" + bytes(range(256))).decode()
+    texts = [f"Sequence {body} is claimed" for body in (*sequences, image)]
+    recovered = corrupt_filing_recovery(spark, lake_of(make_lake, texts))
+    assert in_file_order(recovered, "outcome", "content") == [
+        *(("intact", text.replace("\n", " ")) for text in texts[:-1]),
+        ("repaired", "Sequence is claimed"),
+    ]
+
+
 def test_recovery_keeps_the_prose_between_control_bytes(spark, make_lake):
     lake = lake_of(make_lake, ["Net loss\x01 was 5 million dollars \x02this year"])
     assert values(corrupt_filing_recovery(spark, lake), "outcome", "content") == [

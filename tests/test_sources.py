@@ -3,12 +3,12 @@
 import json
 import math
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from tests import rows
 from tests.compare import assert_same_rows
+from tests.files import BAR_HEADER, write_files
 from tests.rows import at, values
 from tickerloom import Lake
 from tickerloom.cli import main
@@ -22,15 +22,6 @@ from tickerloom.sources.downloads import read_bar_files, read_feed_files, read_q
 from tickerloom.sources.filing_tree import list_filing_tree, read_filing_tree
 from tickerloom.sources.tickers import read_ticker_config
 
-BAR_HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits\n"
-
-
-def write_files(root: Path, files: dict[str, str | bytes]) -> str:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(root)
-
 
 def test_quote_files_tell_their_request_by_name(spark, tmp_path):
     files = {

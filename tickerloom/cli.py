@@ -13,8 +13,8 @@ import yaml
 from pyspark.errors import AnalysisException
 
 from tickerloom.ingest import Registry, filings_source, ingest, news_source, rss_source
-from tickerloom.ingest.extras import CORPORATE_ACTIONS, OFFICERS
-from tickerloom.ingest.imports import import_filing_tree, import_price_histories
+from tickerloom.ingest.extras import OPTIONAL_SOURCES
+from tickerloom.ingest.imports import import_filing_tree, import_pages, import_price_histories
 from tickerloom.ingest.runner import DEFAULT_SOURCES
 from tickerloom.lake import Lake
 from tickerloom.operators.articles import ENTRIES_PER_FEED
@@ -25,7 +25,7 @@ from tickerloom.session import build_session
 from tickerloom.sources.tickers import read_ticker_config
 from tickerloom.streaming.catalog import STREAMS, run_stream
 
-_IMPORTS = {"filings": import_filing_tree, "prices": import_price_histories}
+_IMPORTS = {"filings": import_filing_tree, "prices": import_price_histories, "pages": import_pages}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         nargs="+",
         default=DEFAULT_SOURCES,
         metavar="NAME",
-        help="any of Stock, RSS, SEC, Officers and Actions; by default SEC",
+        help="any of Stock, RSS, SEC, Officers, Actions, Quotes and Requests; by default SEC",
     )
     load.add_argument("--daily", action="store_true", help="go run by run and resume after a stop")
     load.add_argument("--until", type=date.fromisoformat, help="last run to apply; implies --daily")
@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_ingest)
 
     outside = commands.add_parser("import", parents=[folders], help="take in another tool's folder")
-    outside.add_argument("kind", choices=_IMPORTS, help="a filing tree, or CSV price histories")
+    outside.add_argument("kind", choices=_IMPORTS, help="a filing tree, CSV prices or raw pages")
     outside.add_argument("folder")
     outside.set_defaults(command=_import)
 
@@ -127,7 +127,7 @@ def _ingest(options: argparse.Namespace) -> None:
         "any": rss_source(options.entries_per_feed, any_feed_entries),
     }
     filings = filings_source(options.filings_per_form, mend=options.mend_filings)
-    registry = Registry().register(news[options.feeds], filings, OFFICERS, CORPORATE_ACTIONS)
+    registry = Registry().register(news[options.feeds], filings, *OPTIONAL_SOURCES)
     lake, daily = _lake(options), options.daily or options.until is not None
     for summary in ingest(lake, options.sources, registry, daily=daily, until=options.until):
         print(json.dumps(asdict(summary), default=str))

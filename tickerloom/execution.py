@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.store.files import hadoop_path
@@ -61,6 +61,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return scan
 
 
+def measured(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize rows, and take the sums of SQL expressions as they are written.
+
+    That costs no job of its own. The sums come from the writing tasks, of which Spark counts one
+    attempt each, so they are exact even if executors are lost.
+    """
+    observation = Observation()
+    sums = (F.expr(f"coalesce(sum(bigint({sql})), 0)").alias(name) for name, sql in totals.items())
+    written = materialize(rows.observe(observation, *sums))
+    return written, observation.get
+
+
 def next_pass(previous: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize one pass of an iteration, and remove the folder written for the pass before."""
     rows = materialize(rows)

@@ -21,20 +21,24 @@ def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def file_content(uri: Column | str) -> Column:
-    """The bytes of the file at each address. They are handed on in batches of bounded size."""
+    """The bytes of the file at each address, null for null, in batches of bounded size."""
 
     @F.arrow_udf("binary")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stores: dict[str, tuple[fs.FileSystem, str]] = {}
+
+        def content(store: str, path: str) -> bytes:
+            if store not in stores:
+                stores[store] = open_file_system(store)
+            system, base = stores[store]
+            with system.open_input_stream(base + path, compression=None) as stream:
+                return stream.read()
+
         for batch in batches:
             held, size = [], 0
-            for store, path in map(_split, batch.to_pylist()):
-                if store not in stores:
-                    stores[store] = open_file_system(store)
-                system, base = stores[store]
-                with system.open_input_stream(base + path, compression=None) as stream:
-                    held.append(stream.read())
-                size += len(held[-1])
+            for address in batch.to_pylist():
+                held.append(address and content(*_split(address)))
+                size += len(held[-1] or b"")
                 if size >= _BATCH_BYTES:
                     yield pa.array(held, pa.binary())
                     held, size = [], 0

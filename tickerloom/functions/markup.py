@@ -58,6 +58,7 @@ _MARKUP = re.compile(
     rf"|(?P<cut_off>{_OPENER}))",
     _FLAGS,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""", _FLAGS)
 
 # HTML elements that have no end tag.
 _VOID_ELEMENTS = frozenset(
@@ -97,6 +98,14 @@ def paragraph_text(page: Column | str) -> Column:
     return map_texts(_join_paragraphs, page)
 
 
+def start_tags(page: str, name: str) -> Iterator[dict[str, str]]:
+    """The attributes, by lower-case name, of each such start tag outside comments and scripts."""
+    for markup, found, is_end in _scan(page):
+        if found == name and not is_end:
+            pairs = _ATTRIBUTE.findall(markup[0], len(name) + 1)
+            yield {key.lower(): value.strip("\"'") for key, value in reversed(pairs)}
+
+
 def _with_text(
     rows: DataFrame,
     name: str,

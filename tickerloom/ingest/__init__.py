@@ -2,6 +2,7 @@
 
 from tickerloom.ingest.builtin import filings_source, news_source, rss_source, stock_source
 from tickerloom.ingest.load import Summary
+from tickerloom.ingest.per_ticker import per_ticker_source
 from tickerloom.ingest.registry import Registry
 from tickerloom.ingest.runner import apply_daily_runs, ingest, ledger, run_source, summaries
 from tickerloom.ingest.source import Source
@@ -15,6 +16,7 @@ __all__ = [
     "ingest",
     "ledger",
     "news_source",
+    "per_ticker_source",
     "rss_source",
     "run_source",
     "stock_source",

@@ -6,13 +6,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tickerloom.execution import materialize
+from tickerloom.ingest.page_files import pages_for
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.operators import articles, bars, feeds, filing_text, filings, pages, quotes
 from tickerloom.operators.joins import lookup
 from tickerloom.operators.merge import with_new_flag
 from tickerloom.operators.recovery import with_mended_text
-from tickerloom.schemas import FILINGS, NEWS, STOCKS
+from tickerloom.schemas import FILINGS, FORMS, NEWS, STOCKS
+from tickerloom.store.key_index import stored_keys
 
 
 def stock_source() -> Source:
@@ -33,7 +35,7 @@ def stock_source() -> Source:
         order=("fetched_at", "fetch_id"),
         complete=lambda lake, latest: bars.with_price_history(latest, fetched_bars(lake)),
         rejects=flawed_bars,
-        also_reads=("price_bars",),
+        follows=("price_bars",),
     )
 
 
@@ -46,6 +48,11 @@ def news_source(entries_per_feed: int = articles.ENTRIES_PER_FEED) -> Source:
         )
         return articles.as_articles(matches)
 
+    def with_page_texts(lake: Lake, new: DataFrame) -> DataFrame:
+        new = materialize(new)
+        requests = pages_for(lake, pages.lacking_text(new))
+        return pages.fill_texts(new, pages.missing_texts(new, requests))
+
     return Source(
         name="RSS",
         label="RSS News",
@@ -53,7 +60,7 @@ def news_source(entries_per_feed: int = articles.ENTRIES_PER_FEED) -> Source:
         landed="feed_entries",
         documents=documents,
         order=articles.OFFER_ORDER,
-        complete=lambda lake, new: pages.backfill_content(new, lake.read("article_pages")),
+        complete=with_page_texts,
     )
 
 
@@ -94,7 +101,8 @@ def filings_source(
         files = lake.read("filing_files")
         chosen = filings.chosen_files(files, lake.symbols(), filings_per_form)
         if not keys_only:
-            chosen = with_new_flag(materialize(chosen), lake.filings(), FILINGS)
+            chosen = materialize(chosen)
+            chosen = with_new_flag(chosen, stored_keys(lake.table(FILINGS), chosen), FILINGS)
         texts = filing_text.with_raw_text(filings.with_bodies(chosen, files))
         texts = with_mended_text(texts) if mend else texts
         if keys_only:
@@ -110,5 +118,6 @@ def filings_source(
         landed="filing_files",
         documents=documents,
         order=filings.OFFER_ORDER,
+        forms=FORMS,
         row_id="file_id",
     )

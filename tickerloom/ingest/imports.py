@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.execution import in_parallel
+from tickerloom.execution import in_parallel, measured
 from tickerloom.ingest.builtin import filings_source
 from tickerloom.ingest.rejects import set_aside
 from tickerloom.ingest.runner import run_source
@@ -14,10 +14,12 @@ from tickerloom.lake import Lake
 from tickerloom.operators import bars
 from tickerloom.operators.filing_text import MAX_CHARACTERS, TRUNCATION_MARK, is_too_long
 from tickerloom.operators.merge import with_new_flag
-from tickerloom.schemas import DAILY_BARS, FILINGS
+from tickerloom.schemas import ARTICLE_PAGES, DAILY_BARS, FILINGS
 from tickerloom.sources.downloads import bars_of, read_price_histories, unusable_histories
-from tickerloom.sources.filing_tree import read_filing_tree
+from tickerloom.sources.filing_tree import Scope, read_filing_tree
+from tickerloom.sources.raw_pages import decoded_pages, list_pages
 from tickerloom.store.files import Folder
+from tickerloom.store.key_index import not_stored
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +32,7 @@ def import_filing_tree(
     Warns about each filing that is truncated, and about a tree that is not empty but offers none.
     Returns the table, in which `truncated` marks the filings that were cut on their way in.
     """
-    files = read_filing_tree(lake.spark, root, run_time or lake.run_time)
+    files = read_filing_tree(lake.spark, root, run_time or lake.run_time, Scope(lake.symbols()))
     source = filings_source(filings_per_form=None, max_characters=max_characters)
     summary = run_source(lake.using(filing_files=files), source)
     if not summary.offered and not Folder(lake.spark, root).is_empty():
@@ -66,3 +68,21 @@ def import_price_histories(lake: Lake, folder: str) -> DataFrame:
         "last.trade_date AS last_date",
         *(f"last.{name}" for name in (*bars.PRICES, "volume")),
     )
+
+
+def import_pages(lake: Lake, folder: str) -> DataFrame:
+    """Decode a folder of raw article pages into the table that news ingestion takes texts from.
+
+    Only the files of requests that the table lacks are opened. A page with an unknown character set
+    or undecodable bytes is stored as well as it can be read. It is also noted in
+    `article_pages_rejects`, with the files and log lines that cannot be placed. Returns the table.
+    """
+    table, listed = lake.table(ARTICLE_PAGES), list_pages(lake.spark, folder)
+    pages, count = measured(decoded_pages(not_stored(listed.index, table)), new="1")
+    flawed = pages.dropna(subset="flaw").selectExpr(
+        "request_id AS fetch_id", "fetched_at", "flaw AS reject_reason", "path AS raw"
+    )
+    set_aside(lake, ARTICLE_PAGES, flawed, *listed.misnamed)
+    if count["new"]:
+        table.add(pages)
+    return table.read()

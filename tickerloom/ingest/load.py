@@ -1,25 +1,33 @@
-"""Working out what a source changes in its table, before anything is published."""
+"""Working out what a source changes in its table, before anything is published.
+
+Offers and rows are counted while they are written, and the table's size is taken from its last
+summary, so a summary costs no pass over either.
+"""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.execution import in_parallel, materialize
+from tickerloom.execution import in_parallel, measured
 from tickerloom.functions.dates import run_day
 from tickerloom.ingest.rejects import set_aside
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
 from tickerloom.operators.conform import accepted, conform, rejected
 from tickerloom.operators.joins import fetch, lookup
-from tickerloom.operators.merge import rows_to_write, unseen
+from tickerloom.operators.merge import rows_to_write, with_new_flag
 from tickerloom.schemas import TableSpec
+from tickerloom.store.key_index import stored_keys
+from tickerloom.store.table import Table
 
 logger = logging.getLogger(__name__)
 
+_FLAWED = {"flawed": "reject_reason IS NOT NULL"}
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -48,16 +56,15 @@ class Load:
 
     source: Source
     rows: DataFrame
-    offered: dict[date, int]
-    inserted: dict[date, int]
+    offered: dict[date | None, int]
+    inserted: dict[date | None, int]
     tickers_count: int
     stored_rows: int
 
     def summary(self, day: date | None = None, counted: int = 0) -> Summary:
         """The summary of one day's run, or of all, less the offers that were `counted` before."""
-        days = [each for each in self.offered if day in (None, each)]
-        inserted = sum(self.inserted[each] for each in days)
-        offered = max(sum(self.offered[each] for each in days) - counted, inserted)
+        inserted = self.inserted[day]
+        offered = max(self.offered[day] - counted, inserted)
         replaced = offered - inserted if self.source.table.replaces else 0
         grown = sum(n for each, n in self.inserted.items() if day is None or each <= day)
         return Summary(
@@ -76,36 +83,35 @@ class Load:
 def prepare_load(
     lake: Lake,
     source: Source,
-    stored: DataFrame,
-    by_day: bool = False,
+    table: Table,
+    days: Sequence[date] = (),
     finished: Collection[date] = (),
 ) -> Load:
     """Validate a source's documents, choose those to write and set the rejects aside.
 
-    With `by_day` the rows are those of merging day after day; otherwise a key that is replaced on
-    several days has only its final row. `finished` names those of the days that were merged before.
+    With `days` the rows are those of merging day after day; otherwise a key that is replaced on
+    several days has only its final row. `finished` names the days at hand that were merged before.
     """
-    spec = source.table
-    lake = lake.pinned(source.landed, *source.also_reads)
-    offers, tickers_count, stored_rows = in_parallel(
+    spec, lake, runs = source.table, source.opened(lake), days or [None]
+    offer_totals = _per_run(runs, offered="if(reject_reason IS NULL, listings, 0)") | _FLAWED
+    (offers, of_offers), tickers_count, stored_rows = in_parallel(
         lake.spark,
-        lambda: _checked_offers(lake, source),
+        lambda: measured(_checked_offers(lake, source), **offer_totals),
         lake.read("watchlist").count,
-        stored.count,
+        lambda: row_count(table),
     )
-    flawed = [rejected(offers), *([source.rejects(lake)] if source.rejects else [])]
-    rows, reject_count = in_parallel(
+    flawed = [*([source.rejects(lake)] if source.rejects else []), *lake.unusable_files]
+    if of_offers["flawed"]:
+        flawed.append(rejected(offers))
+    (rows, of_rows), reject_count = in_parallel(
         lake.spark,
-        lambda: _checked_rows(lake, source, accepted(offers), stored, by_day),
-        lambda: set_aside(lake, spec, *flawed, *lake.unusable_files),
+        lambda: _counted_rows(lake, source, accepted(offers), table, days, finished),
+        lambda: set_aside(lake, spec, *flawed),
     )
-    if finished:
-        rows = _not_yet_merged(rows, stored, spec, finished)
-    counts = _counts_by_day(accepted(offers), rows, stored, spec).collect()
-    if any(day.failed for day in counts):
+    if of_rows["flawed"]:
         reject_count += set_aside(lake, spec, rejected(rows))
 
-    if any(day.warned for day in counts):
+    if of_rows.get("warned"):
         for (warning,) in accepted(rows).select("warning").dropna().toLocalIterator():
             logger.warning("%s", warning)
     if not spec.keys:
@@ -114,31 +120,77 @@ def prepare_load(
         logger.warning("The ticker list is empty, so %s saves nothing", source.label)
     if reject_count:
         logger.warning("%s set %d rows aside in %s_rejects", source.label, reject_count, spec.name)
-    offered = {day.run_day: day.offered for day in counts}
-    inserted = {day.run_day: day.inserted for day in counts}
+    offered = {run: of_offers[f"offered {run}"] - of_rows[f"withdrawn {run}"] for run in runs}
+    inserted = {run: of_rows[f"inserted {run}"] for run in runs}
     return Load(source, accepted(rows), offered, inserted, tickers_count, stored_rows)
 
 
+def row_count(table: Table) -> int:
+    """A table's size. It is counted only if its last write did not record it."""
+    recorded = table.version.notes.get("table_rows")
+    return table.read().count() if recorded is None else recorded
+
+
+def _per_run(runs: Sequence[date | None], **amounts: str) -> dict[str, str]:
+    """For `measured`, each amount on each of the days; None stands for all days together."""
+    return {
+        f"{name} {run}": f"if(run_day = DATE'{run}', {amount}, NULL)" if run else amount
+        for name, amount in amounts.items()
+        for run in runs
+    }
+
+
 def _checked_offers(lake: Lake, source: Source) -> DataFrame:
     """The source's documents, checked in all the columns that they have so far."""
     offers = source.offers(lake)
     checked = conform(offers, source.table, offers.columns if source.complete else None)
-    return materialize(checked.withColumn("run_day", run_day()))
+    return checked.withColumn("run_day", run_day())
 
 
-def _checked_rows(
-    lake: Lake, source: Source, offers: DataFrame, stored: DataFrame, by_day: bool
-) -> DataFrame:
+def _counted_rows(
+    lake: Lake,
+    source: Source,
+    offers: DataFrame,
+    table: Table,
+    days: Sequence[date],
+    finished: Collection[date],
+) -> tuple[DataFrame, dict[str, int]]:
     """The offers that go into the table, completed and checked in the columns that this adds."""
-    spec = source.table
-    rows = rows_to_write(offers, stored, spec, source.order, ["run_day"] if by_day else [])
+    spec, known = source.table, stored_keys(table, offers)
+
+    def with_inserts(rows: DataFrame, is_sound: str) -> DataFrame:
+        """In a replace table, mark the first sound row of each new key."""
+        if not spec.replaces:
+            return rows
+        rows = with_new_flag(rows.drop("_inserts"), known, spec, "_inserts")
+        if not days:
+            return rows
+        first_day = F.expr(f"min(if({is_sound}, run_day, NULL))")
+        is_first = F.col("run_day") == first_day.over(Window.partitionBy(*spec.keys))
+        return rows.withColumn("_inserts", F.col("_inserts") & is_first)
+
+    rows = rows_to_write(offers, known, spec, source.order, ["run_day"] if days else [])
     if source.row_id:
         rows = fetch(offers, rows.select(source.row_id), source.row_id)
+    rows = with_inserts(rows, "true")
     if source.complete:
         rows = source.complete(lake, rows)
     if not spec.keys:
         rows = rows.withColumn("listings", F.expr("explode(array_repeat(1L, int(listings)))"))
-    return materialize(conform(rows, spec, set(spec.columns) - set(offers.columns)))
+
+    totals = _FLAWED | _per_run(
+        days or [None],
+        inserted="reject_reason IS NULL" + (" AND _inserts" if spec.replaces else ""),
+        withdrawn="if(reject_reason IS NULL, 0, listings)",
+    )
+    if "warning" in set(rows.columns) - set(spec.columns):
+        totals["warned"] = "reject_reason IS NULL AND warning IS NOT NULL"
+    rows, counts = measured(conform(rows, spec, set(spec.columns) - set(offers.columns)), **totals)
+    if not finished and not counts["flawed"]:
+        return rows, counts
+    # Where a key's first row drops out, a later one inserts it.
+    rows = _not_yet_merged(rows, table.read(), spec, finished) if finished else rows
+    return measured(with_inserts(rows, "reject_reason IS NULL"), **totals)
 
 
 def _not_yet_merged(
@@ -150,32 +202,11 @@ def _not_yet_merged(
         newest = merged.groupBy(F.struct(*spec.keys).alias("_key"))
         newest = newest.agg(F.max("run_day").alias("_newest"))
         keyed = lookup(rows.withColumn("_key", F.struct(*spec.keys)), newest, "_key", "left")
-        return materialize(keyed.where("(run_day < _newest) IS NOT TRUE").drop("_key", "_newest"))
+        return keyed.where("(run_day < _newest) IS NOT TRUE").drop("_key", "_newest")
     if spec.keys:
         return rows
     if "fetched_at" not in spec.columns:
         raise ValueError(f"{spec.name} needs a key or a column fetched_at to take late rows")
     appended = stored.where(run_day().isin(*finished))
     new = accepted(rows).select(spec.columns).exceptAll(appended).select("*", run_day())
-    return materialize(new.unionByName(rejected(rows), allowMissingColumns=True))
-
-
-def _counts_by_day(
-    offers: DataFrame, rows: DataFrame, stored: DataFrame, spec: TableSpec
-) -> DataFrame:
-    """Per run, the documents `offered`, keys `inserted`, and rows that `failed` or `warned`."""
-    inserts = accepted(rows)
-    if spec.replaces:
-        first_days = inserts.groupBy(*spec.keys).agg(F.min("run_day").alias("_first_day"))
-        inserts = unseen(first_days, stored, spec).selectExpr("_first_day AS run_day")
-    names = ("offered", "inserted", "failed", "warned")
-    counted = (
-        offers.selectExpr("run_day", "listings", "0", "0", "0")
-        .toDF("run_day", *names)
-        .union(inserts.selectExpr("run_day", "0", "1", "0", "0"))
-        .union(rejected(rows).selectExpr("run_day", "-listings", "0", "1", "0"))
-    )
-    if "warning" in set(rows.columns) - set(spec.columns):
-        warnings = accepted(rows).dropna(subset="warning")
-        counted = counted.union(warnings.selectExpr("run_day", "0", "0", "0", "1"))
-    return counted.groupBy("run_day").agg(*(F.sum(name).alias(name) for name in names))
+    return new.unionByName(rejected(rows), allowMissingColumns=True)

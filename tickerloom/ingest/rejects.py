@@ -4,10 +4,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tickerloom.execution import materialize
+from tickerloom.execution import measured
 from tickerloom.lake import Lake
-from tickerloom.operators.merge import unseen
 from tickerloom.schemas import TableSpec
+from tickerloom.store.key_index import not_stored
 
 
 def rejects_of(table: TableSpec) -> TableSpec:
@@ -24,20 +24,20 @@ def rejects_of(table: TableSpec) -> TableSpec:
 
 def set_aside(lake: Lake, table: TableSpec, *rejects: DataFrame) -> int:
     """Keep rejected rows with their reasons and raw values. Returns how many there are."""
+    if not rejects:
+        return 0
     rows = reduce(DataFrame.union, map(_uniform, rejects)).distinct()
-    found = materialize(rows.selectExpr("sha2(to_json(struct(*)), 256) AS digest", "*"))
-    count = found.count()
-    if count:
+    found, count = measured(rows.selectExpr("sha2(to_json(struct(*)), 256) AS digest", "*"), n="1")
+    if count["n"]:
         kept = lake.table(rejects_of(table))
-        kept.add(unseen(found, kept.read(), kept.spec))
-    return count
+        kept.add(not_stored(found, kept))
+    return count["n"]
 
 
 def _uniform(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        f"try_cast({'fetch_id' if 'fetch_id' in rows.columns else 'NULL'} AS bigint) AS fetch_id",
-        "ticker",
-        "try_cast(fetched_at AS timestamp_ntz) AS fetched_at",
-        "reject_reason AS reason",
-        "raw",
+    request = {"fetch_id": "bigint", "ticker": "string", "fetched_at": "timestamp_ntz"}
+    known = (
+        f"try_cast({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in request.items()
     )
+    return rows.selectExpr(*known, "reject_reason AS reason", "raw")

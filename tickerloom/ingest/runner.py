@@ -1,7 +1,7 @@
 """The entry points that merge sources into their tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import asdict
 from datetime import date
 from functools import partial, reduce
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import in_parallel, unit_of_work
 from tickerloom.functions.dates import run_day
-from tickerloom.ingest.load import SUMMARY_COLUMNS, Summary, prepare_load
+from tickerloom.ingest.late_parts import take_late_parts
+from tickerloom.ingest.load import SUMMARY_COLUMNS, Load, Summary, prepare_load, row_count
 from tickerloom.ingest.registry import Registry
 from tickerloom.ingest.source import Source
 from tickerloom.lake import Lake
@@ -23,6 +24,8 @@ logger = logging.getLogger(__name__)
 DEFAULT_SOURCES = ("SEC",)
 
 _DAILY_RUNS = "daily runs"
+# A longer backlog is worked off in several loads, as each keeps a few counters per day.
+_DAYS_PER_LOAD = 32
 
 # A merge that replaces more of a table than this writes it anew, which makes it a plain scan.
 _REWRITE_SHARE = 0.2
@@ -53,7 +56,7 @@ def ingest(
 
     def run(source: Source) -> list[Summary]:
         is_log = not source.table.keys and _DAILY_RUNS in lake.table(source.table).version.progress
-        if daily or is_log:
+        if source.landed and (daily or is_log):
             return apply_daily_runs(lake, source, until)
         return [run_source(lake, source)]
 
@@ -69,7 +72,7 @@ def run_source(lake: Lake, source: Source, batch: tuple[str, int] | None = None)
     its small, frequent changes are added to the table without rewriting it.
     """
     table = lake.table(source.table)
-    load = prepare_load(lake, source, table.read())
+    load = prepare_load(lake, source, table)
     summary = load.summary()
     table.add(
         load.rows if summary.total_saved else None,
@@ -85,34 +88,37 @@ def run_source(lake: Lake, source: Source, batch: tuple[str, int] | None = None)
 def apply_daily_runs(lake: Lake, source: Source, until: date | None = None) -> list[Summary]:
     """Apply the runs that have rows which are not applied yet, oldest first, up to the day `until`.
 
-    The landed data of all pending days is processed together. Each day's rows and its ledger entry,
-    which records how many rows had landed for it, are then published in one step. So a stop
+    The landed data of many pending days is processed together. Each day's rows and its ledger
+    entry, which records how many rows had landed for it, are then published in one step. So a stop
     anywhere neither loses nor repeats a day, and a day that gets late rows becomes pending again.
-    Those are saved once, and never replace a row of a later day.
+    Those are saved once, and never replace a row of a later day. Late rows of an input that the
+    source `follows` reach the stored rows of their fetches, and leave the ledger as it is.
     """
-    table, lake = lake.table(source.table), lake.pinned(source.landed)
-    applied, counted = _applied_runs(table)
-    landed = lake.rows_per_run(source.landed, until)
-    days = sorted(day for day, rows in landed.items() if rows != applied.get(day))
-    if not days:
-        return []
-
-    # Whether a late row still is its key's newest shows only beside the later finished days.
-    later = [day for day in applied if source.table.replaces and day > days[0]]
-    to_read = sorted({*days, *later})
-    pending = lake.read(source.landed, to_read[0], to_read[-1]).where(run_day().isin(*to_read))
-    at_hand, finished = lake.using(**{source.landed: pending}), applied.keys() & to_read
-    load = prepare_load(at_hand, source, table.read(), by_day=True, finished=finished)
-    results = [load.summary(day, counted.get(day, 0)) for day in days]
-    replaced = sum(summary.replaced for summary in results)
-    for day, summary in zip(days, results, strict=True):
-        table.add(
-            load.rows.where(F.col("run_day") == day) if summary.total_saved else None,
-            rewrite=day == days[-1] and replaced > _REWRITE_SHARE * summary.table_rows,
-            progress={_DAILY_RUNS: max([day, *applied]).toordinal()},
-            notes=asdict(summary) | {"landed_rows": landed[day]},
-        )
-        logger.info("%s", summary)
+    table, lake = lake.table(source.table), source.pinned(lake)
+    (applied, counted), landed = in_parallel(
+        lake.spark, lambda: _applied_runs(table), lambda: lake.rows_per_run(source.landed, until)
+    )
+    followed = take_late_parts(lake, source, table, finished=list(applied))
+    backlog = sorted(day for day, rows in landed.items() if rows != applied.get(day))
+    if followed and applied and not backlog:
+        table.add(None, progress=followed, notes={"table_rows": row_count(table)})
+
+    results = []
+    for start in range(0, len(backlog), _DAYS_PER_LOAD):
+        days = backlog[start : start + _DAYS_PER_LOAD]
+        load = _load_days(lake, source, table, days, applied.keys())
+        runs = [load.summary(day, counted.get(day, 0)) for day in days]
+        replaced = sum(summary.replaced for summary in runs)
+        for day, summary in zip(days, runs, strict=True):
+            applied[day] = landed[day]
+            table.add(
+                load.rows.where(F.col("run_day") == day) if summary.total_saved else None,
+                rewrite=day == days[-1] and replaced > _REWRITE_SHARE * summary.table_rows,
+                progress=followed | {_DAILY_RUNS: max(applied).toordinal()},
+                notes=asdict(summary) | {"landed_rows": landed[day]},
+            )
+            logger.info("%s", summary)
+        results += runs
     return results
 
 
@@ -139,6 +145,18 @@ def ledger(lake: Lake, tables: Sequence[TableSpec] = (STOCKS, NEWS, FILINGS)) ->
     )
 
 
+def _load_days(
+    lake: Lake, source: Source, table: Table, days: Sequence[date], applied: Set[date]
+) -> Load:
+    # Whether a late row still is its key's newest shows only beside the later finished days.
+    later = [day for day in applied if source.table.replaces and day > days[0]]
+    to_read = sorted({*days, *later})
+    in_range = lake.input(source.landed, to_read[0], to_read[-1])
+    pending = in_range.narrowed(lambda index: index.where(run_day().isin(*to_read)))
+    at_hand = lake.using(**{source.landed: pending})
+    return prepare_load(at_hand, source, table, days, finished=applied & set(to_read))
+
+
 def _applied_runs(table: Table) -> tuple[dict[date, int], dict[date, int]]:
     """By finished day, the rows that had landed when it was last applied, and its offers so far."""
     if _DAILY_RUNS not in table.version.progress:

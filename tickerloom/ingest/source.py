@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tickerloom.lake import Lake
+from tickerloom.operators.bars import of_fetches
 from tickerloom.operators.watchlist import with_listings
 from tickerloom.schemas import TableSpec
+from tickerloom.sources.filing_tree import Scope
 
 
 @dataclass(frozen=True)
@@ -18,7 +21,8 @@ class Source:
         name: The name that selects it.
         table: The table's schema, keys and merge mode.
         landed: The input whose rows arrive run by run. Daily runs and streams hand the source a
-            lake in which this input holds only the rows at hand.
+            lake in which this input holds only the rows at hand. A source without one has no days
+            and is always merged in one step.
         documents: Returns what is offered to the table. Each row has a `ticker`, a `fetched_at`,
             the keys and the `order` columns. A row may carry a `reject_reason` of its own, or a
             `warning` to log if it is saved.
@@ -28,24 +32,46 @@ class Source:
             will be written.
         rejects: Returns flawed input rows that never became documents, each with a `ticker`,
             `fetched_at`, `reject_reason` and `raw`.
-        also_reads: Further inputs whose unusable raw files are set aside with its rejects.
+        follows: Inputs that `complete` reads, whose rows belong to those of `landed` by `fetch_id`
+            and may land after them. The stored rows of such fetches are then completed again,
+            which needs a `traced` table in replace mode.
+        forms: Of a filing tree, only the watched tickers' folders of these forms are listed.
         row_id: A column that is unique among bulky documents. Those to write are then chosen on
             narrow rows, and fetched by it afterwards.
     """
 
     name: str
     table: TableSpec
-    landed: str
+    landed: str | None
     documents: Callable[[Lake], DataFrame]
     order: tuple[str, ...] = ("fetched_at",)
     label: str = ""
     complete: Callable[[Lake, DataFrame], DataFrame] | None = None
     rejects: Callable[[Lake], DataFrame] | None = None
-    also_reads: tuple[str, ...] = ()
+    follows: tuple[str, ...] = ()
+    forms: tuple[str, ...] = ()
     row_id: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "label", self.label or self.name)
+        if self.follows and not (self.complete and self.table.traced and self.table.replaces):
+            raise ValueError(f"{self.name} needs `complete` and a traced table in replace mode")
+
+    def pinned(self, lake: Lake) -> Lake:
+        """The lake with this source's inputs listed once."""
+        if not self.landed:
+            return lake
+        scope = Scope(lake.symbols(), self.forms) if self.forms else None
+        return lake.pinned(self.landed, *self.follows, scope=scope)
+
+    def opened(self, lake: Lake) -> Lake:
+        """The lake with the raw files of the fetches at hand opened, and no others."""
+        lake = self.pinned(lake)
+        for name in self.follows:
+            if lake.input(name).parse:
+                at_hand = lake.input(self.landed).index
+                lake = lake.narrowed(name, partial(of_fetches, fetches=at_hand)).opened(name)
+        return lake.opened(self.landed) if self.landed else lake
 
     def offers(self, lake: Lake) -> DataFrame:
         """The documents of watched tickers. Each is offered as often as its ticker has `listings`.

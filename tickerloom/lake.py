@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 from os import PathLike
@@ -14,6 +14,8 @@ from tickerloom.functions.dates import run_day
 from tickerloom.operators.watchlist import watched_symbols
 from tickerloom.schemas import FILINGS, LANDED, NEWS, STOCKS, TableSpec
 from tickerloom.session import configure
+from tickerloom.sources.downloads import Input
+from tickerloom.sources.filing_tree import Scope
 from tickerloom.sources.landing import find_landed
 from tickerloom.store.files import Folder
 from tickerloom.store.table import Table, empty_frame
@@ -32,13 +34,13 @@ class Lake:
         warehouse: Holds one folder per written table.
         frames: Inputs that take the place of the landed ones, by name. None hides one.
         run_time: When, in UTC, the files of an undated filing tree count as fetched.
-        unusable_files: The raw files of the `pinned` inputs that gave no rows, with reasons.
+        unusable_files: The raw files of the `opened` inputs that gave no rows, with reasons.
     """
 
     spark: SparkSession
     landing: str
     warehouse: str
-    frames: Mapping[str, DataFrame | None] = field(default_factory=dict)
+    frames: Mapping[str, Input | None] = field(default_factory=dict)
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
     unusable_files: tuple[DataFrame, ...] = ()
 
@@ -54,37 +56,56 @@ class Lake:
             return data
         return cls(spark, str(data), scratch_folder(spark, "warehouse"))
 
-    def using(self, **frames: DataFrame | None) -> Lake:
+    def using(self, **frames: DataFrame | Input | None) -> Lake:
         """The same lake with some inputs replaced, such as a ticker list or one batch of rows."""
-        return replace(self, frames={**self.frames, **frames})
+        tables = {name: Input(rows) for name, rows in frames.items() if isinstance(rows, DataFrame)}
+        return replace(self, frames={**self.frames, **frames, **tables})
 
-    def pinned(self, *names: str) -> Lake:
+    def pinned(self, *names: str, scope: Scope | None = None) -> Lake:
         """The same lake with these inputs listed once, so that every read sees the same files."""
-        lake = self
-        for name in set(names) - self.frames.keys():
-            if found := find_landed(self.spark, self.landing, name, self.run_time):
-                unusable = (*lake.unusable_files, *found.unusable_files)
-                lake = replace(lake.using(**{name: found.rows}), unusable_files=unusable)
-        return lake
+        return self.using(**{name: self._find(name, scope) for name in names})
+
+    def narrowed(self, name: str, keep: Callable[[DataFrame], DataFrame]) -> Lake:
+        """The same lake with only the rows or raw files that `keep` leaves of an input's index."""
+        return self.using(**{name: self.input(name).narrowed(keep)})
+
+    def opened(self, name: str) -> Lake:
+        """The same lake with an input's raw files parsed once, and the unusable ones noted."""
+        rows, unusable = self.input(name).open()
+        return replace(self.using(**{name: rows}), unusable_files=(*self.unusable_files, *unusable))
+
+    def input(self, name: str, since: date | None = None, until: date | None = None) -> Input:
+        """An input that is not read yet, optionally only the runs from `since` to `until`."""
+        found = self._find(name)
+        if found is None:
+            if name not in _OPTIONAL:
+                raise FileNotFoundError(f"{self.landing} holds no {name}")
+            return Input(empty_frame(self.spark, LANDED[name]))
+        if since:
+            found = found.narrowed(lambda index: index.where(_day_of(index) >= since))
+        if until:
+            found = found.narrowed(lambda index: index.where(_day_of(index) <= until))
+        return found
 
     def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
-        """An input with its declared schema, optionally only the runs from `since` to `until`.
+        """The rows of an `input`, with its declared schema.
 
-        If it is partitioned into folders `run_day=<date>`, those of other runs are not opened.
+        The raw files of other runs are not opened, nor are their partitions `run_day=<date>`.
         """
-        return self._runs(name, since, until).drop("run_day")
+        return self.input(name, since, until).open().rows.drop("run_day")
 
     def rows_per_run(self, name: str, until: date | None = None) -> dict[date, int]:
-        """How many rows of an input each run has. The calendar bounds the number of runs."""
-        rows = self._runs(name, None, until)
-        return dict(rows.groupBy(_day_of(rows)).count().dropna().collect())
+        """How many rows or raw files of an input each run has. The calendar bounds the runs."""
+        index = self.input(name, until=until).index
+        return dict(index.groupBy(_day_of(index)).count().dropna().collect())
 
     def table(self, spec: TableSpec) -> Table:
         """A written table. A new one starts as the input `stored_<name>`, if there is one."""
         table = Table(self.spark, spec, f"{self.warehouse}/{spec.name}")
         if table.version.number:
             return table
-        return Table(self.spark, spec, table.location, seed=self._find(f"stored_{spec.name}"))
+        seed = self._find(f"stored_{spec.name}")
+        return Table(self.spark, spec, table.location, seed=seed and seed.index)
 
     def symbols(self) -> DataFrame:
         """One row per watched symbol."""
@@ -99,23 +120,10 @@ class Lake:
     def filings(self) -> DataFrame:
         return self.table(FILINGS).read()
 
-    def _runs(self, name: str, since: date | None, until: date | None) -> DataFrame:
-        rows = self._find(name)
-        if rows is None:
-            if name not in _OPTIONAL:
-                raise FileNotFoundError(f"{self.landing} holds no {name}")
-            return empty_frame(self.spark, LANDED[name])
-        if since:
-            rows = rows.where(_day_of(rows) >= since)
-        if until:
-            rows = rows.where(_day_of(rows) <= until)
-        return rows
-
-    def _find(self, name: str) -> DataFrame | None:
+    def _find(self, name: str, scope: Scope | None = None) -> Input | None:
         if name in self.frames:
             return self.frames[name]
-        found = find_landed(self.spark, self.landing, name, self.run_time)
-        return found.rows if found else None
+        return find_landed(self.spark, self.landing, name, self.run_time, scope)
 
 
 def _day_of(rows: DataFrame) -> Column:

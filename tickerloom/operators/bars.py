@@ -60,6 +60,12 @@ def in_fetch_range(bars: DataFrame, fetches: DataFrame) -> DataFrame:
     return bars.where(F.col("fetch_id").between(least, greatest))
 
 
+def of_fetches(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows whose `fetch_id` occurs in `fetches`."""
+    ids = fetches.select("fetch_id").distinct()
+    return lookup(in_fetch_range(rows, fetches), ids, "fetch_id", "left_semi")
+
+
 def in_trailing_year(day: str, as_of: str) -> Column:
     """True for dates in the twelve months that end on the date of `as_of`."""
     return F.expr(f"{day} > add_months(date({as_of}), -12) AND {day} <= date({as_of})")
@@ -93,9 +99,8 @@ def with_price_history(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """Add to each quote the last year of bars of its own fetch; [] if that brought none."""
     fetched = lookup(bars.drop("fetched_at"), quotes.select("fetch_id", "fetched_at"), "fetch_id")
     recent = usable_bars(fetched).where(in_trailing_year("trade_date", "fetched_at"))
-    return quotes.join(nest_history(recent), "fetch_id", "left").withColumn(
-        "price_history", F.expr("coalesce(price_history, array())")
-    )
+    joined = quotes.drop("price_history").join(nest_history(recent), "fetch_id", "left")
+    return joined.withColumn("price_history", F.expr("coalesce(price_history, array())"))
 
 
 def daily_bars(bars: DataFrame, values: Sequence[str] = (*PRICES, "volume")) -> DataFrame:

@@ -5,6 +5,9 @@ of a random hyperplane (Charikar, 2002). Histories differ in length, so each is
 the calendar that are short enough for any long common stretch to contain one. Only the signatures
 are joined, band by band. The series are moved once, for the distinct pairs whose signatures are
 close, and give those their exact correlation.
+
+Signatures agree only if both series have nearly the same days. So a series with gaps, like that of
+a thinly traded stock, is compared exactly with all others instead, by masked products in blocks.
 """
 
 import math
@@ -12,16 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.execution import materialize
+from tickerloom.execution import materialize, measured
 from tickerloom.operators.joins import lookup
 
 # The chance that one window misses a pair that lies right at the threshold.
 _MISS_RATE = 0.01
 # Within one window, a pair can be less alike than over all its common days.
 _WINDOW_ALLOWANCE = 0.95
+# A series is regular if no window of it departs from the calendar on a larger share of days.
+_MAX_GAP_SHARE = 0.08
+# Block products round otherwise than the exact check, so they let this much more through.
+_ROUNDING_MARGIN = 1e-6
 _MIN_BITS = 8
 _SIGNATURE_WORDS = 4
 _SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
@@ -44,9 +51,16 @@ def correlated_pairs(
         .selectExpr("ticker", "points.day AS days", "points.daily_return AS returns")
         .where("array_min(returns) < array_max(returns)")
     )
-    bits, bands = hashing_shape(series.count(), min_correlation, max(tile_size // 8, 1))
-    signed = materialize(_signatures(series, max(min_common_days // 3, 1), bits, bands))
+    calendar, stride = _trading_days(series), max(min_common_days // 3, 1)
+    series = series.withColumn("is_regular", _is_regular(calendar, 2 * stride))
+    series, sizes = measured(series, regular="is_regular", irregular="NOT is_regular")
+    bits, bands = hashing_shape(sizes["regular"], min_correlation, max(tile_size // 8, 1))
+    regular = series.where("is_regular").drop("is_regular")
+    signed = materialize(_signatures(regular, calendar, stride, bits, bands))
     candidates = _close_signatures(signed, min_correlation, tile_size)
+    if sizes["irregular"]:
+        blocks = _block_pairs(series, max(tile_size // 4, 1), **sizes)
+        candidates = candidates.union(_masked_matches(blocks, min_correlation, min_common_days))
     for side in "ab":
         key = f"ticker_{side}"
         candidates = lookup(candidates, series.toDF(key, f"days_{side}", f"returns_{side}"), key)
@@ -78,15 +92,74 @@ def _split_chance(correlation: float) -> float:
     return math.acos(correlation * _WINDOW_ALLOWANCE) / math.pi
 
 
-def _shared_days(series: DataFrame) -> np.ndarray:
-    """The days on which two or more tickers have a return. The calendar bounds their number."""
-    counts = series.select(F.explode("days").alias("day")).groupBy("day").count()
-    return np.sort(counts.where("count > 1").toArrow()["day"].to_numpy())
-
-
-def _signatures(series: DataFrame, stride: int, bits: int, bands: int) -> DataFrame:
+def _trading_days(series: DataFrame) -> np.ndarray:
+    """The days on which at least half of the series that span them have a return."""
+    ends = series.selectExpr("array_min(days) AS first", "array_max(days) AS last", "days")
+    per_day = ends.selectExpr("first", "last", "explode(days) AS day").groupBy("day")
+    totals = map(F.expr, ("count(*)", "count_if(day = first)", "count_if(day = last)"))
+    table = per_day.agg(*totals).toArrow().sort_by("day")
+    days, traded, started, ended = (column.to_numpy() for column in table.columns)
+    return days[2 * traded >= np.cumsum(started - ended) + ended]
+
+
+def _is_regular(calendar: np.ndarray, window: int) -> Column:
+    def keeps_to_calendar(days: np.ndarray) -> bool:
+        spanned = calendar[(calendar >= days.min()) & (calendar <= days.max())]
+        departures = calendar.searchsorted(np.setxor1d(days, spanned))
+        in_window = departures.searchsorted(departures + window) - np.arange(len(departures))
+        return bool(in_window.max(initial=0) <= _MAX_GAP_SHARE * window)
+
+    @F.arrow_udf("boolean")
+    def test(series: pa.Array) -> pa.Array:
+        return pa.array([keeps_to_calendar(days.values.to_numpy()) for days in series], pa.bool_())
+
+    return test("days")
+
+
+def _block_pairs(series: DataFrame, block_size: int, regular: int, irregular: int) -> DataFrame:
+    """Deal the series to `tile`s, which set each block of irregular ones against every block."""
+    few, many = (math.ceil(count / block_size) for count in (irregular, regular))
+    lot = "xxhash64(ticker)"
+    return series.selectExpr(
+        "*",
+        f"if(is_regular, {few} + pmod({lot}, {max(many, 1)}), pmod({lot}, {few})) AS block",
+        f"explode(sequence(0L, if(is_regular, {few}, {few + many}) - 1)) AS other",
+    ).withColumn("tile", F.sort_array(F.array("block", "other")))
+
+
+def _masked_matches(blocks: DataFrame, min_correlation: float, min_common_days: int) -> DataFrame:
+    """The pairs of each tile that qualify on their common days, or may do so but for rounding."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("ticker")
+        days, returns = (tile[name].combine_chunks() for name in ("days", "returns"))
+        calendar, places = np.unique(days.flatten().to_numpy(), return_inverse=True)
+        grid = np.full((len(tile), len(calendar)), np.nan)
+        grid[days.value_parent_indices().to_numpy(), places] = returns.flatten().to_numpy()
+        low, high = tile["tile"][0].as_py()
+        rows, columns = (np.flatnonzero(tile["block"].to_numpy() == n) for n in (low, high))
+        has_x, has_y = np.isfinite(grid[rows]) * 1.0, np.isfinite(grid[columns].T) * 1.0
+        x, y = np.where(has_x, grid[rows], 0), np.where(has_y, grid[columns].T, 0)
+
+        with np.errstate(all="ignore"):
+            n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+            squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y**2)
+            spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+            correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+            in_doubt = np.minimum(spread_x / squares_x, spread_y / squares_y) < _ROUNDING_MARGIN
+        is_close = in_doubt | (correlation >= min_correlation - _ROUNDING_MARGIN)
+        is_match = is_close & (n >= min_common_days)
+        a, b = np.nonzero(np.triu(is_match, 1) if low == high else is_match)
+        sides = np.sort([rows[a], columns[b]], 0)
+        return pa.table([tile["ticker"].take(side) for side in sides], ["ticker_a", "ticker_b"])
+
+    return blocks.groupBy("tile").applyInArrow(compare, "ticker_a string, ticker_b string")
+
+
+def _signatures(
+    series: DataFrame, calendar: np.ndarray, stride: int, bits: int, bands: int
+) -> DataFrame:
     """A ticker's `signature` and `buckets` in each `window` (two strides) that it trades in."""
-    calendar = _shared_days(series)
     chance = np.random.default_rng(_SEED)
     planes = chance.normal(size=(2 * stride, _SIGNATURE_BITS + bands * bits))
     windows = max(math.ceil(len(calendar) / stride) - 1, 1)
@@ -96,9 +169,7 @@ def _signatures(series: DataFrame, stride: int, bits: int, bands: int) -> DataFr
         is_shared = np.isin(days, calendar)
         grid[calendar.searchsorted(days[is_shared])] = returns[is_shared]
         values = np.lib.stride_tricks.sliding_window_view(grid, 2 * stride)[::stride]
-        has_enough = np.isfinite(values).sum(1) > max(stride // 4, 1)
-        varies = np.fmin.reduce(values, 1) < np.fmax.reduce(values, 1)
-        numbers = np.flatnonzero(has_enough & varies)
+        numbers = np.flatnonzero(np.fmin.reduce(values, 1) < np.fmax.reduce(values, 1))
         centred = values[numbers] - np.nanmean(values[numbers], 1, keepdims=True)
         return numbers, np.nan_to_num(centred) @ planes > 0
 

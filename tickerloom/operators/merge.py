@@ -52,11 +52,13 @@ def unseen(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     return _without_keys(rows, _known_keys(rows, stored, spec), spec)
 
 
-def with_new_flag(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add `is_new`, which is true for the rows that are `unseen`."""
-    known = _known_keys(rows, stored, spec).distinct().withColumn("is_new", F.lit(False))
-    flagged = rows.join(_renamed_keys(known, spec, "is_new"), _same_key(spec), "left")
-    return flagged.selectExpr(*_quoted(rows.columns), "coalesce(is_new, true) AS is_new")
+def with_new_flag(
+    rows: DataFrame, stored: DataFrame, spec: TableSpec, flag: str = "is_new"
+) -> DataFrame:
+    """Add the column `flag`, which is true for the rows that are `unseen`."""
+    known = _known_keys(rows, stored, spec).distinct().withColumn(flag, F.lit(False))
+    flagged = rows.join(_renamed_keys(known, spec, flag), _same_key(spec), "left")
+    return flagged.selectExpr(*_quoted(rows.columns), f"coalesce({flag}, true) AS {flag}")
 
 
 def with_action(

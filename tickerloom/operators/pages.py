@@ -31,16 +31,20 @@ def page_texts(requests: DataFrame) -> DataFrame:
     return pages.select("url", "request_id", "content")
 
 
+def lacking_text(articles: DataFrame) -> DataFrame:
+    """The `url` of each article without `content`."""
+    return articles.where(first_filled("content").isNull()).select("url")
+
+
 def missing_texts(articles: DataFrame, requests: DataFrame) -> DataFrame:
     """`url` and `page_text` for the articles without `content`.
 
     Their requests are found on narrow columns. Bodies are then read only in that range of ids and
     thinned out in the scan, so the one shuffle that they pass moves little but the wanted pages.
     """
-    lacking = articles.where(first_filled("content").isNull()).select("url")
     answered = requests.where("http_status < 400").select("url", "request_id")
     wanted = materialize(
-        lookup(answered, lacking, "url", "left_semi")
+        lookup(answered, lacking_text(articles), "url", "left_semi")
         .groupBy("url")
         .agg(F.min("request_id").alias("least"), F.max("request_id").alias("greatest"))
     )

@@ -11,11 +11,19 @@ RAW_EXCERPT_CHARACTERS = 10_000
 
 _CONTROL = r"\x00-\x08\x0e-\x1b\x7f"
 _BASE64 = "[A-Za-z0-9+/]"
+# How PDF, PNG, JPEG, GIF and ZIP files start in base64.
+_BASE64_FILE_STARTS = "JVBERi0|iVBORw0KGgo|/9j/|R0lGOD|UEsDB"
+# Length alone proves nothing, as a gene sequence or a serial number may be long too. Data has a
+# marker or a known start, or it is wrapped in lines of which the first mixes both letter cases.
+_BASE64_DATA = (
+    rf"(?<!{_BASE64})(?:(?:(?<=base64,)|(?={_BASE64_FILE_STARTS}))(?:{_BASE64}{{60,}}+\n?+)++"
+    rf"|(?=[A-Z0-9+/]*+[a-z])(?=[a-z0-9+/]*+[A-Z])(?:{_BASE64}{{60,76}}+\n){{3,}}+){_BASE64}*+=*+"
+)
 
 # Each kind of damage with the pattern of what is cut out to mend it, in the order applied.
 DAMAGE = {
     "uuencoded_file": r"(?md)^begin [0-7]{3,4} .*+(?:\n(?!</[A-Z])[ -`]*+$)*+(?:\nend$)?",
-    "base64_data": rf"(?<!{_BASE64})(?:{_BASE64}{{60,76}}+\n?+){{3,}}+{_BASE64}*+=*+",
+    "base64_data": _BASE64_DATA,
     "binary_data": f"[{_CONTROL}]++",
     # Left alone, an opening that is never closed would swallow the rest of the document.
     "unclosed_comment": r"<!--(?!(?:[^<-]++|<(?!!--)|-(?!->))*+-->)",

@@ -102,7 +102,7 @@ def _problems(lake: Lake, spec: TableSpec) -> DataFrame:
     rows = lake.table(spec).read()
     files = rows.inputFiles()
     as_written = lake.spark.read.parquet(*files, mergeSchema=True) if files else rows
-    check_schema(as_written.schema, spec)
+    check_schema(as_written.drop(*spec.hidden).schema, spec)
 
     (key,) = spec.keys
     checks = ", ".join(f"if({test}, '{name}', NULL)" for name, test in PROBLEMS[spec.name].items())

@@ -1,19 +1,22 @@
 """What the sources offer and what a merge would do with it. No table changes."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.execution import in_parallel, materialize
+from tickerloom.execution import in_parallel, materialize, scratch_folder
 from tickerloom.functions.dates import run_day
 from tickerloom.ingest import Source, filings_source, news_source, stock_source
 from tickerloom.lake import Data, Lake
-from tickerloom.operators.articles import ticker_matches
+from tickerloom.operators.articles import ticker_matches, with_url
 from tickerloom.operators.conform import accepted, conform
-from tickerloom.operators.merge import with_action
+from tickerloom.operators.merge import with_action, with_new_flag
 from tickerloom.operators.watchlist import listings
-from tickerloom.schemas import FORMS
+from tickerloom.schemas import FORMS, NEWS
+from tickerloom.store.key_index import stored_keys
+from tickerloom.store.table import Table
 
 _NEWS, _FILINGS = news_source(), filings_source(keys_only=True)
 _SOURCES = (stock_source(), _NEWS, _FILINGS)
@@ -35,6 +38,23 @@ def existing_key_split(spark: SparkSession, data: Data) -> DataFrame:
     return preview.selectExpr("doc_key AS url", "ticker_ord", "fetched_at", "action")
 
 
+def stored_url_lookup(spark: SparkSession, data: Data) -> DataFrame:
+    """Tell exactly, for every URL that the feeds delivered, whether the news table lacks it.
+
+    The URLs are looked up in the table's key buckets, so stored keys are not shuffled. A table that
+    has not been written yet gets its buckets in a scratch folder, one for each core.
+    """
+    lake = Lake.open(spark, data)
+    table, keys_per_bucket = lake.table(NEWS), None
+    if not table.version.folders:
+        urls, spec = table.read().select("url"), replace(NEWS, ddl="url string NOT NULL")
+        table = Table(spark, spec, scratch_folder(spark, "urls"))
+        keys_per_bucket = table.overwrite(urls).count() // spark.sparkContext.defaultParallelism + 1
+    sightings = with_url(lake.read("feed_entries")).groupBy("url")
+    asked = materialize(sightings.agg(F.min("fetched_at").alias("first_seen")))
+    return with_new_flag(asked, stored_keys(table, asked, keys_per_bucket=keys_per_bucket), NEWS)
+
+
 def ingest_run_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Count per source what a run would be offered and would save."""
     lake = Lake.open(spark, data)
@@ -89,7 +109,7 @@ def _preview(lake: Lake, source: Source) -> DataFrame:
     documents = accepted(conform(source.offers(lake), spec, spec.keys))
     documents = materialize(documents.withColumn("run_day", run_day()).select(sorted(needed)))
     offers = documents.join(listings(lake.read("watchlist")), "ticker")
-    return with_action(offers, lake.table(spec).read(), spec, order).select(
+    return with_action(offers, stored_keys(lake.table(spec), documents), spec, order).select(
         F.lit(source.label).alias("source"),
         F.col(*spec.keys).alias("doc_key"),
         "ticker_ord",

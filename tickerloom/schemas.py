@@ -1,7 +1,7 @@
 """The declared schemas of the landed tables and of the tables that ingestion maintains."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ class TableSpec:
         defaults: SQL expressions that stand in for absent or null values, by column.
         cluster_by: A column that readers filter on. When small writes are folded together they
             are ordered by it, so that a scan can skip whole files.
+        traced: Each row also keeps, hidden from readers, the `fetch_id` that it was made from. So
+            it can be found again when more of that fetch lands.
     """
 
     name: str
@@ -27,6 +29,7 @@ class TableSpec:
     mode: str = "skip"
     defaults: Mapping[str, str] = field(default_factory=dict)
     cluster_by: str | None = None
+    traced: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -40,6 +43,16 @@ class TableSpec:
     def replaces(self) -> bool:
         return bool(self.keys) and self.mode == "replace"
 
+    @property
+    def hidden(self) -> tuple[str, ...]:
+        return ("fetch_id",) if self.traced else ()
+
+    @cached_property
+    def as_stored(self) -> "TableSpec":
+        """The same table with its `hidden` columns as ordinary ones."""
+        ddl = ", ".join([self.ddl, *(f"{name} bigint" for name in self.hidden)])
+        return replace(self, ddl=ddl, traced=False)
+
 
 _UTC_NOW = "convert_timezone('UTC', localtimestamp())"
 
@@ -62,6 +75,7 @@ STOCKS = TableSpec(
     keys=("ticker",),
     mode="replace",
     defaults={"price_history": "array()", "fetched_at": _UTC_NOW, "source": "'yfinance'"},
+    traced=True,
 )
 
 NEWS = TableSpec(
@@ -86,6 +100,15 @@ FILINGS = TableSpec(
     defaults={"fetched_at": _UTC_NOW},
 )
 
+ARTICLE_PAGES = TableSpec(
+    "article_pages",
+    """
+    request_id bigint NOT NULL, url string NOT NULL, fetched_at timestamp_ntz NOT NULL,
+    http_status int, html string, encoding string
+    """,
+    keys=("request_id",),
+)
+
 _BAR_KEY = ("ticker", "trade_date")
 _BAR_COLUMNS = """
     ticker string NOT NULL, trade_date date NOT NULL,

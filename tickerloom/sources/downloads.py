@@ -6,14 +6,15 @@ A response does not say what was asked for or when, so its file name does::
 
 The time may have a fraction of six digits. The subject is the ticker, percent-encoded where
 needed; for a feed it is `<feed id>` or `<feed id>_<ticker>`. Files may lie in any sub-folder.
-Every file either gives rows or is reported with a reason.
+Files are listed first, and a job opens only those whose names show that it needs them. Every file
+that is opened either gives rows or is reported with a reason.
 """
 
 import codecs
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,48 +54,115 @@ class Landed(NamedTuple):
     unusable_files: Sequence[DataFrame] = ()
 
 
+class Input(NamedTuple):
+    """An input that has been found, but none of whose raw files has been opened.
+
+    Attributes:
+        index: A table's rows, or one row per raw file with the request that its name tells.
+        parse: Opens the files of some rows of the index. A table needs none.
+        misnamed: The raw files that cannot be placed, each with a `reject_reason` and `raw` path.
+    """
+
+    index: DataFrame
+    parse: Callable[[DataFrame], Landed] | None = None
+    misnamed: Sequence[DataFrame] = ()
+
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> Self:
+        """The same input with only the rows or files that `keep` leaves of the index."""
+        return self._replace(index=keep(self.index))
+
+    def open(self) -> Landed:
+        rows, unusable = (self.parse or Landed)(self.index)
+        return Landed(rows, [*self.misnamed, *unusable])
+
+
 def read_quote_files(spark: SparkSession, folder: str) -> Landed:
     """A folder of JSON responses as `quote_payloads`. An empty file is a null payload."""
-    files, misnamed = _responses(spark, folder, r"(.*)\.json")
-    payloads = files.select(
+    return list_downloads(spark, folder, "quote_payloads").open()
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> Landed:
+    """A folder of feed responses as `feed_documents`. An empty file is a null text."""
+    return list_downloads(spark, folder, "feed_documents").open()
+
+
+def read_bar_files(spark: SparkSession, folder: str) -> Landed:
+    """A folder of CSV price histories as `price_bars`."""
+    return list_downloads(spark, folder, "price_bars").open()
+
+
+def read_price_histories(spark: SparkSession, folder: str) -> Landed:
+    """A row per CSV file: its `path`, `fetch_id`, `ticker`, `fetched_at`, `status` and `bars`.
+
+    Columns are found by their headers, in any order and letter case, and others are ignored. The
+    status is 'empty', 'missing_column' or 'loaded'; only a loaded file has bars. A cell that is no
+    number reads as null, so that a flawed line is checked like any other bar.
+    """
+    listed = list_downloads(spark, folder, "price_bars")
+    return Landed(_histories(listed.index), listed.misnamed)
+
+
+def list_downloads(spark: SparkSession, folder: str, name: str) -> Input:
+    """The files below a folder as the input `name`, which is one of the `FORMATS`."""
+    return as_input(with_request(all_files(spark, Folder(spark, folder).uri), name), name)
+
+
+def with_request(files: DataFrame, name: str) -> DataFrame:
+    """Add the `fetch_id`, `fetched_at` and `subject` that a file's name tells, or else nulls."""
+    pattern = rf"{_REQUEST}{FORMATS[name].ending}\z"
+    parts = F.split(F.regexp_replace("name", pattern, _NAME_PARTS), "/")
+    fetch_id, time, subject = (F.get("parts", n) for n in range(3))
+    request = {
+        "fetch_id": fetch_id.try_cast("bigint"),
+        "fetched_at": time.try_cast("timestamp_ntz"),
+        "subject": F.try_url_decode(F.replace(F.upper(subject), F.lit("+"), F.lit("%2B"))),
+    }
+    return with_column_once(files, "parts", parts).withColumns(request).drop("parts")
+
+
+def as_input(files: DataFrame, name: str) -> Input:
+    """The files of `with_request` as the input `name`."""
+    is_misnamed = F.expr("fetch_id IS NULL OR fetched_at IS NULL OR subject IS NULL")
+    misnamed = files.where(is_misnamed).selectExpr(
+        "fetch_id", "subject AS ticker", "fetched_at", "'misnamed' AS reject_reason", "path AS raw"
+    )
+    return Input(files.where(~is_misnamed), FORMATS[name].parse, [misnamed])
+
+
+def _opened(files: DataFrame) -> DataFrame:
+    return dealt_by_path(files).withColumn("content", file_content("file_uri"))
+
+
+def _payloads(files: DataFrame) -> Landed:
+    payloads = _opened(files).select(
         "fetch_id",
         F.col("subject").alias("ticker"),
         "fetched_at",
         first_filled(decode_utf8("content")).alias("payload"),
     )
-    return Landed(payloads, [misnamed])
+    return Landed(payloads)
 
 
-def read_feed_files(spark: SparkSession, folder: str) -> Landed:
-    """A folder of feed responses as `feed_documents`. An empty file is a null text."""
-    files, misnamed = _responses(spark, folder, r"(-?\d{1,18}(?:_.*)?)\.(?:xml|rss|atom|rdf)")
+def _feed_documents(files: DataFrame) -> Landed:
     subject = F.split("subject", "_", 2)
-    documents = files.select(
+    documents = _opened(files).select(
         "fetch_id",
         F.get(subject, 0).try_cast("bigint").alias("feed_id"),
         F.get(subject, 1).alias("feed_ticker"),
         "fetched_at",
         first_filled(map_texts(_decode_feed, "content")).alias("rss_text"),
     )
-    return Landed(documents, [misnamed])
-
+    return Landed(documents)
 
-def read_bar_files(spark: SparkSession, folder: str) -> Landed:
-    """A folder of CSV price histories as `price_bars`."""
-    histories, misnamed = read_price_histories(spark, folder)
-    return Landed(bars_of(histories).drop("path"), [*misnamed, unusable_histories(histories)])
 
+def _bars(files: DataFrame) -> Landed:
+    histories = _histories(files)
+    return Landed(bars_of(histories).drop("path"), [unusable_histories(histories)])
 
-def read_price_histories(spark: SparkSession, folder: str) -> Landed:
-    """A row per CSV file: its `path`, `fetch_id`, `ticker`, `fetched_at`, `status` and `bars`.
 
-    Columns are found by their headers, in any order and letter case, and others are ignored. The
-    status is 'empty', 'missing_column' or 'loaded'; only a loaded file has bars. A cell that is no
-    number reads as null, so that a flawed line is checked like any other bar.
-    """
-    files, misnamed = _responses(spark, folder, r"(.*)\.csv")
+def _histories(files: DataFrame) -> DataFrame:
     records = F.regexp_extract_all(decode_utf8("content"), F.lit(_CSV_RECORD), 0)
-    files = with_column_once(files, "lines", F.transform(records, _csv_cells))
+    files = with_column_once(_opened(files), "lines", F.transform(records, _csv_cells))
     headers = F.transform(F.get("lines", 0), lambda cell: F.lower(F.trim(cell)))
     wanted = F.lit([header.lower() for header in BAR_HEADERS.values()])
     places = F.transform(wanted, lambda name: F.array_position(headers, name).cast("int") - 1)
@@ -114,7 +182,7 @@ def read_price_histories(spark: SparkSession, folder: str) -> Landed:
         status.otherwise("missing_column").alias("status"),
         F.when(is_loaded, F.transform(F.slice("lines", 2, F.size("lines")), as_bar)).alias("bars"),
     )
-    return Landed(materialize(histories), [misnamed])
+    return materialize(histories)
 
 
 def bars_of(histories: DataFrame) -> DataFrame:
@@ -150,22 +218,15 @@ def _decode_feed(data: bytes) -> str:
     return data.decode(errors="ignore")
 
 
-def _responses(spark: SparkSession, folder: str, ending: str) -> tuple[DataFrame, DataFrame]:
-    """The well-named files with `fetch_id`, `fetched_at`, `subject` and `content`, and the others.
+class _Format(NamedTuple):
+    """The pattern of a name's subject, as its first group, and suffix; and how files are read."""
 
-    `ending` is the pattern of a name's subject, as its first group, and of its suffix.
-    """
-    parts = F.split(F.regexp_replace("name", rf"{_REQUEST}{ending}\z", _NAME_PARTS), "/")
-    fetch_id, time, subject = (F.get("parts", n) for n in range(3))
-    request = {
-        "fetch_id": fetch_id.try_cast("bigint"),
-        "fetched_at": time.try_cast("timestamp_ntz"),
-        "subject": F.try_url_decode(F.replace(F.upper(subject), F.lit("+"), F.lit("%2B"))),
-    }
-    files = all_files(spark, Folder(spark, folder).uri)
-    files = with_column_once(files, "parts", parts).withColumns(request)
-    misnamed = files.where(" OR ".join(f"{name} IS NULL" for name in request)).selectExpr(
-        "fetch_id", "subject AS ticker", "fetched_at", "'misnamed' AS reject_reason", "path AS raw"
-    )
-    named = dealt_by_path(files.dropna(subset=list(request)))
-    return named.withColumn("content", file_content("file_uri")), misnamed
+    ending: str
+    parse: Callable[[DataFrame], Landed]
+
+
+FORMATS = {
+    "quote_payloads": _Format(r"(.*)\.json", _payloads),
+    "price_bars": _Format(r"(.*)\.csv", _bars),
+    "feed_documents": _Format(r"(-?\d{1,18}(?:_.*)?)\.(?:xml|rss|atom|rdf)", _feed_documents),
+}

@@ -2,77 +2,126 @@
 
     <root>/[<yyyy-MM-dd>/][sec-edgar-filings/]<ticker>/<form>/<accession number>/<file>
 
-The date names the run. A downloader writes none, but puts its own folder on top.
+The date names the run. A downloader writes none, but puts its own folder on top. What folders do not
+tell may stand in a file `.listing.json` beside a filing's files::
+
+    {"report.htm": {"fetched_at": "2025-06-03T09:05:00", "listing_seq": 17}}
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.execution import materialize
+from tickerloom.execution import materialize, measured
 from tickerloom.functions.dates import leading_date
 from tickerloom.functions.files import file_content
-from tickerloom.sources.listing import entries_in, top_level
+from tickerloom.operators.watchlist import watched
+from tickerloom.schemas import FORMS
+from tickerloom.sources.listing import dealt_by_path, entries_in, top_level
 from tickerloom.store.files import Folder
 
 logger = logging.getLogger(__name__)
 
 DOWNLOAD_FOLDER = "sec-edgar-filings"
+SIDE_FILE = ".listing.json"
 
 _RUN = r"/(\d{4}-\d\d-\d\d)(?![^/])"
 _ABOVE_TICKERS = rf"\A(?:{_RUN})?+(?:/{DOWNLOAD_FOLDER}(?![^/]))?+"
 _LEVELS = ("ticker", "filing_type", "accession_number", "file_name")
+_SIDE_FILE_TYPE = "map<string, struct<fetched_at: string, listing_seq: bigint>>"
 
 # An accession number is `<filer>-<two-digit year>-<sequence>`. Years from 90 on are of the 1990s.
 _ACCESSION = r"\A\d+-(\d\d)-(\d{1,9})\z"
 _CENTURY_PIVOT = 90
 
 
+class Scope(NamedTuple):
+    """The folders that a walk enters: those of the `ticker` of these symbols and of these forms."""
+
+    symbols: DataFrame
+    forms: Sequence[str] = FORMS
+
+
 def list_filing_tree(spark: SparkSession, root: str) -> DataFrame:
     """One row per file of a dated run that lies at exactly the depth of a filing's files.
 
     A missing root gives no rows. No file is opened.
     """
-    files = _filing_files(spark, Folder(spark, root).uri)
+    uri = Folder(spark, root).uri
+    files = _located(walk_filings(materialize(top_level(spark, uri)), uri))
     return files.dropna(subset="run_day").select("run_day", *_LEVELS, "size_bytes")
 
 
-def read_filing_tree(spark: SparkSession, root: str, run_time: datetime) -> DataFrame:
-    """The tree with the columns of `filing_files`, and each file's address as `file_uri`.
+def read_filing_tree(
+    spark: SparkSession, root: str, run_time: datetime, scope: Scope | None = None
+) -> DataFrame:
+    """The `filing_rows` of a whole tree, or of the part of it that is in `scope`.
 
-    Files outside a dated folder count as fetched at `run_time`, in UTC. A file is opened only by
-    plans that use `file_bytes`. Folders do not tell the provider's listing order, so the accession
-    number stands in for it. A tree that is not empty but holds no filing is warned about.
+    A tree that is not empty but holds no such filing is warned about.
     """
     folder = Folder(spark, root)
-    listed = _filing_files(spark, folder.uri).withColumn("file_id", F.monotonically_increasing_id())
-    listed = materialize(listed)
-    if listed.isEmpty() and not folder.is_empty():
-        logger.warning("%s holds no file at <ticker>/<form>/<accession number>/<file>", root)
-    uri = F.concat(F.lit(folder.uri), "path")
-    fetched_at = F.coalesce(F.col("run_day").cast("string"), F.lit(run_time.isoformat()))
-    return listed.select(
+    found = walk_filings(materialize(top_level(spark, folder.uri)), folder.uri, scope)
+    files = filing_rows(found, folder.uri, run_time)
+    if files.isEmpty() and not folder.is_empty():
+        place = "<watched ticker>/<wanted form>" if scope else "<ticker>/<form>"
+        logger.warning("%s holds no file at %s/<accession number>/<file>", root, place)
+    return files
+
+
+def walk_filings(entries: DataFrame, root: str, scope: Scope | None = None) -> DataFrame:
+    """The `path` and `size_bytes` of the filings' files below ticker folders or higher `entries`.
+
+    The ticker folders are joined with the symbols before any is entered. So a folder out of `scope`
+    is never listed, however long the watchlist is.
+    """
+    is_above = F.col("path").rlike(rf"{_ABOVE_TICKERS}\z")
+    second = materialize(entries_in(entries.where(is_above), root))
+    tickers = entries.union(second).where(~is_above).union(entries_in(second.where(is_above), root))
+    if scope:
+        named = tickers.withColumn("ticker", F.substring_index("path", "/", -1))
+        tickers = watched(named, scope.symbols)
+    accessions = entries_in(tickers, root, levels=2, through=scope and scope.forms)
+    return entries_in(accessions, root).where("NOT is_folder").drop("is_folder")
+
+
+def filing_rows(files: DataFrame, root: str, run_time: datetime) -> DataFrame:
+    """The files of `walk_filings` with the columns of `filing_files`, and their `file_uri`.
+
+    A filing's file is opened only by plans that use `file_bytes`. Unless a side file knows better,
+    it counts as fetched at the start of its run, or else at `run_time` (UTC), and its accession
+    number stands in for the provider's listing order. An unreadable side file says nothing.
+    """
+    is_side_file = f"file_name = '{SIDE_FILE}'"
+    addressed = _located(files).withColumn("file_uri", F.concat(F.lit(root), "path"))
+    numbered = addressed.withColumn("file_id", F.monotonically_increasing_id())
+    listed, found = measured(numbered, side_files=is_side_file)
+
+    entries = F.from_json(file_content("file_uri").cast("string"), _SIDE_FILE_TYPE)
+    told = dealt_by_path(listed.where(is_side_file)).select("path", F.explode(entries))
+    told = told.selectExpr(f"left(path, length(path) - {len(SIDE_FILE)}) || key AS path", "value.*")
+    told = materialize(told.dropDuplicates(["path"])) if found["side_files"] else told.limit(0)
+
+    times = F.col("fetched_at"), F.col("run_day").cast("string"), F.lit(run_time.isoformat())
+    described = listed.where(f"NOT {is_side_file}").join(told, "path", "left")
+    return described.select(
         "file_id",
         "file_path",
-        fetched_at.cast("timestamp_ntz").alias("fetched_at"),
-        _accession_order("accession_number").alias("listing_seq"),
+        F.coalesce(*(time.try_cast("timestamp_ntz") for time in times)).alias("fetched_at"),
+        F.coalesce("listing_seq", _accession_order("accession_number")).alias("listing_seq"),
         "size_bytes",
-        file_content(uri).alias("file_bytes"),
-        uri.alias("file_uri"),
+        file_content("file_uri").alias("file_bytes"),
+        "file_uri",
     )
 
 
-def _filing_files(spark: SparkSession, root: str) -> DataFrame:
-    is_above = F.col("path").rlike(rf"{_ABOVE_TICKERS}\z")
-    first = materialize(top_level(spark, root))
-    second = materialize(entries_in(first.where(is_above), root))
-    tickers = first.union(second).where(~is_above).union(entries_in(second.where(is_above), root))
-    files = entries_in(entries_in(tickers, root, levels=2), root).where("NOT is_folder")
+def _located(files: DataFrame) -> DataFrame:
     parts = (f"split_part(file_path, '/', {n}) AS {name}" for n, name in enumerate(_LEVELS, 1))
     return (
-        files.withColumn("run", F.regexp_extract("path", rf"\A{_RUN}", 1))
+        files.select("path", "size_bytes", F.regexp_extract("path", rf"\A{_RUN}", 1).alias("run"))
         .withColumn("run_day", leading_date("run"))
         .where("run = '' OR run_day IS NOT NULL")
         .withColumn("file_path", F.substring_index("path", "/", -len(_LEVELS)))

@@ -1,38 +1,48 @@
 """Finding an input in a landing folder, whichever way it was landed."""
 
+import re
+from collections.abc import Iterable
 from datetime import datetime
+from urllib.parse import unquote
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerloom.schemas import LANDED
-from tickerloom.sources.downloads import Landed, read_bar_files, read_feed_files, read_quote_files
-from tickerloom.sources.filing_tree import read_filing_tree
+from tickerloom.sources.downloads import FORMATS, Input, list_downloads
+from tickerloom.sources.filing_tree import Scope, read_filing_tree
+from tickerloom.sources.raw_pages import list_pages
 from tickerloom.store.files import Folder
 
-_RAW_READERS = {
-    "quote_payloads": read_quote_files,
-    "price_bars": read_bar_files,
-    "feed_documents": read_feed_files,
-}
-
 _file_streams: WeakSet[DataFrame] = WeakSet()
 
 
-def find_landed(spark: SparkSession, landing: str, name: str, run_time: datetime) -> Landed | None:
-    """Read `<name>.parquet`, else the folder `<name>` of raw downloads, else return None.
+def find_landed(
+    spark: SparkSession, landing: str, name: str, run_time: datetime, scope: Scope | None = None
+) -> Input | None:
+    """Find `<name>.parquet`, else list the folder `<name>` of raw downloads, else return None.
 
-    The built-in inputs are read with their declared schemas, any other with its files' own.
+    The built-in inputs are read with their declared schemas, any other with its files' own. Of a
+    filing tree, only the part in `scope` is listed.
     """
-    folder = Folder(spark, landing)
+    folder, path = Folder(spark, landing), f"{landing}/{name}"
     if folder.has(f"{name}.parquet"):
         reader = spark.read.schema(LANDED[name]) if name in LANDED else spark.read
-        return Landed(reader.parquet(f"{landing}/{name}.parquet"))
-    if name in _RAW_READERS and folder.has(name):
-        return _RAW_READERS[name](spark, f"{landing}/{name}")
-    if name in ("filing_files", "xbrl_files") and folder.has(name):
-        return Landed(read_filing_tree(spark, f"{landing}/{name}", run_time))
-    return None
+        return Input(reader.parquet(f"{path}.parquet"))
+    if not folder.has(name):
+        return None
+    if name in ("filing_files", "xbrl_files"):
+        return Input(read_filing_tree(spark, path, run_time, scope))
+    if name == "article_pages":
+        return list_pages(spark, path)
+    return list_downloads(spark, path, name) if name in FORMATS else None
+
+
+def read_parquet_files(spark: SparkSession, schema: StructType, uris: Iterable[str]) -> DataFrame:
+    """Read the files at addresses that Spark has reported. None is taken for a pattern."""
+    literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris)
+    return spark.read.schema(schema).parquet(*literal_paths)
 
 
 def landed_stream(

@@ -5,7 +5,7 @@ start with an underscore. Here the executors walk the tree level by level instea
 found are dealt out anew on the way down, so that one large branch spreads over all tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -13,10 +13,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.execution import materialize
+from tickerloom.execution import measured
 from tickerloom.functions.files import open_file_system
 
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
+ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
+ENTRY_COLUMNS = "path string, is_folder boolean, size_bytes bigint"
+
+# An empty file of this name says that nothing more will land in its folder.
+SEAL = "_SUCCESS"
 
 
 def top_level(spark: SparkSession, root: str) -> DataFrame:
@@ -24,8 +28,10 @@ def top_level(spark: SparkSession, root: str) -> DataFrame:
     return entries_in(spark.range(1).selectExpr("'' AS path", "true AS is_folder"), root)
 
 
-def entries_in(entries: DataFrame, root: str, levels: int = 1) -> DataFrame:
-    """What lies `levels` below the folders among `entries`.
+def entries_in(
+    entries: DataFrame, root: str, levels: int = 1, through: Collection[str] | None = None
+) -> DataFrame:
+    """What lies `levels` below the folders among `entries`, if need be only `through` these names.
 
     An entry has its `path` from the root, which starts with '/', `is_folder` and `size_bytes`.
     """
@@ -38,23 +44,30 @@ def entries_in(entries: DataFrame, root: str, levels: int = 1) -> DataFrame:
                 path, is_folder = f"{folder}/{entry.base_name}", entry.type == fs.FileType.Directory
                 if depth == 1:
                     yield {"path": path, "is_folder": is_folder, "size_bytes": entry.size}
-                elif is_folder:
+                elif is_folder and (through is None or entry.base_name in through):
                     yield from below(path, depth - 1)
 
         for batch in batches:
             found = [entry for path in batch["path"].to_pylist() for entry in below(path, levels)]
-            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+            yield pa.RecordBatch.from_pylist(found, ENTRY)
 
     folders = dealt_by_path(entries.where("is_folder").select("path"))
-    return folders.mapInArrow(list_batches, "path string, is_folder boolean, size_bytes bigint")
+    return folders.mapInArrow(list_batches, ENTRY_COLUMNS)
 
 
 def all_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative `path`, `name`, `size_bytes` and `file_uri` of all files below `root`."""
-    levels = [materialize(top_level(spark, root))]
-    while not levels[-1].where("is_folder").isEmpty():
-        levels.append(materialize(entries_in(levels[-1], root)))
-    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    """The `files_below` the folder at the address `root`."""
+    return files_below(top_level(spark, root), root)
+
+
+def files_below(entries: DataFrame, root: str) -> DataFrame:
+    """The relative `path`, `name`, `size_bytes` and `file_uri` of the files in or below these."""
+    levels, folders = [], 1
+    while folders:
+        level, found = measured(entries, folders="is_folder")
+        levels.append(level)
+        entries, folders = entries_in(level, root), found["folders"]
+    files = reduce(DataFrame.union, levels).where(f"NOT (is_folder OR endswith(path, '/{SEAL}'))")
     return files.withColumn("file_uri", F.concat(F.lit(root), "path")).selectExpr(
         "substr(path, 2) AS path", "split_part(path, '/', -1) AS name", "size_bytes", "file_uri"
     )

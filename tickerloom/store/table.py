@@ -66,12 +66,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. Later writes do not change what the returned frame reads."""
-        folders = self.version.folders
+        return self.read_traced().drop(*self.spec.hidden)
+
+    def read_traced(self) -> DataFrame:
+        """The rows with their hidden columns, which are null for rows that came without them."""
+        folders, spec = self.version.folders, self.spec.as_stored
         if not folders:
-            return empty_frame(self.spark, self.spec.ddl) if self._seed is None else self._seed
-        if len(folders) == 1 or not self.spec.replaces:
+            return self._traced(self._seed or empty_frame(self.spark, spec.ddl))
+        if len(folders) == 1 or not spec.replaces:
             return self._scan(*folders)
-        return overlay(self._scan(folders[0]), self._newest_rows(folders[1:]), self.spec)
+        return overlay(self._scan(folders[0]), self._newest_rows(folders[1:]), spec)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write, which are the whole table if that was a rewrite."""
@@ -112,7 +116,9 @@ class Table:
         """
         folders = self.version.folders
         if rewrite or self._seed is not None:
-            merged = self.read() if rows is None else overlay(self.read(), rows, self.spec)
+            merged = self.read_traced()
+            if rows is not None:
+                merged = overlay(merged, self._traced(rows), self.spec.as_stored)
             folders = [self._write(merged)]
         elif rows is not None:
             if len(folders) >= MAX_FOLDERS:
@@ -143,7 +149,11 @@ class Table:
 
     def _scan(self, *folders: str) -> DataFrame:
         paths = [f"{self.location}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        return self.spark.read.schema(self.spec.as_stored.ddl).parquet(*paths)
+
+    def _traced(self, rows: DataFrame) -> DataFrame:
+        absent = (name for name in self.spec.hidden if name not in rows.columns)
+        return rows.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in absent))
 
     def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
         if len(folders) == 1:
@@ -164,7 +174,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        rows.select(self.spec.columns).write.parquet(f"{self.location}/data/{folder}")
+        stored = self._traced(rows).select(self.spec.as_stored.columns)
+        stored.write.parquet(f"{self.location}/data/{folder}")
         return folder
 
     def _publish(

@@ -8,6 +8,7 @@ from tickerloom.lake import Lake
 from tickerloom.sources.landing import landed_stream
 from tickerloom.streaming.alerts import raise_price_alerts
 from tickerloom.streaming.coverage import count_mention_windows, track_news_bursts
+from tickerloom.streaming.downloads import stream_downloads
 from tickerloom.streaming.page_pairs import pair_entries_with_pages
 from tickerloom.streaming.tables import (
     stream_all_tables,
@@ -16,12 +17,13 @@ from tickerloom.streaming.tables import (
     stream_stocks,
 )
 
-# Each job with the inputs that it reads as streams.
+# Each job with the Parquet inputs that it reads as streams.
 STREAMS = {
     "stocks": (stream_stocks, "quote_payloads"),
     "news": (stream_news, "feed_entries"),
     "filings": (stream_filings, "filing_files"),
     "all_tables": (stream_all_tables, "quote_payloads", "feed_entries", "filing_files"),
+    "downloads": (stream_downloads,),
     "mention_windows": (count_mention_windows, "feed_entries"),
     "news_bursts": (track_news_bursts, "stored_news"),
     "entry_pages": (pair_entries_with_pages, "feed_entries", "article_pages"),
@@ -32,7 +34,7 @@ STREAMS = {
 def run_stream(
     lake: Lake, name: str, files_per_batch: int | None = None, **settings: Any
 ) -> DataFrame:
-    """Process the files added to the folders `<input>.parquet` since the job's last call."""
+    """Process the files that have landed for a job since its last call."""
     job, *inputs = STREAMS[name]
     streams = (
         landed_stream(lake.spark, f"{lake.landing}/{each}.parquet", each, files_per_batch)
