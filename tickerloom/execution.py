@@ -97,6 +97,13 @@ def unit_of_work() -> Iterator[None]:
             _remove(file_system, written_here)
 
 
+def next_stage(previous: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `next_pass` of a whole stage, whose own scratch folders go as soon as it is written."""
+    outside = copy_context()
+    with unit_of_work():
+        return outside.run(next_pass, previous, stage(previous))
+
+
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most narrow rows that a join may broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))

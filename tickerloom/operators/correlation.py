@@ -62,8 +62,8 @@ def correlated_pairs(
         blocks = _block_pairs(series, max(tile_size // 4, 1), **sizes)
         candidates = candidates.union(_masked_matches(blocks, min_correlation, min_common_days))
     for side in "ab":
-        key = f"ticker_{side}"
-        candidates = lookup(candidates, series.toDF(key, f"days_{side}", f"returns_{side}"), key)
+        own = (F.col(name).alias(f"{name}_{side}") for name in ("ticker", "days", "returns"))
+        candidates = lookup(candidates, series.select(*own), f"ticker_{side}")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
