@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import with_clashing_columns
 from tests.rows import frame, values
@@ -43,18 +44,39 @@ def test_search_is_exact_with_clusters_copies_and_odd_rows(spark):
     index = build_index(indexed, segment_bytes=20_000)
     asked = table(spark, "query_id", [*queries.items(), (0, queries[0]), *unusable])
     assert values(search(index, asked, k=7, block_size=10)) == brute_force(vectors, queries, 7)
-    assert max(index.cells["segments"].to_pylist()) > 1
+    assert max(index.shells["segments"].to_pylist()) > 1
 
 
 def test_only_finite_vectors_take_part_and_few_give_few_rows(spark, make_corpus):
     embeddings = [(0, [0.5, -0.0001]), (1, [1.0, 1.0]), (100, [math.nan, 1.0]), (200, None)]
-    embeddings += [(2, [-math.inf, 0.0]), (3, [None, 1.0]), (4, [3e38, 0.0])]
+    embeddings += [(2, [-math.inf, 0.0]), (3, [None, 1.0]), (4, [2.0**43, 0.0])]
     assert values(nearest_vectors(spark, make_corpus(embeddings=embeddings))) == [
-        (0, 1, 4, 2**63 - 1),
+        (0, 1, 4, 2**62),
         (0, 2, 1, 511 * 1024),
     ]
 
 
+@pytest.mark.parametrize("size", [1e7, 1e38])
+def test_scores_beyond_64_bits_are_refused_rather_than_misranked(spark, make_corpus, size):
+    embeddings = [(n, [factor * size, 0.0]) for n, factor in enumerate((1, 1, 3, 2))]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        nearest_vectors(spark, make_corpus(embeddings=embeddings)).collect()
+
+
+def test_routing_skips_the_far_shells_of_a_crowded_cell(spark, monkeypatch):
+    angles = np.linspace(0, 1, 3000)
+    arc = (100_000 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(int)
+    vectors = dict(enumerate(arc.tolist()))
+    queries = {n: vectors[n] for n in range(0, 3000, 100)}
+    index = build_index(table(spark, "vec_id", [*vectors.items()]), 100, 1, segment_bytes=3200)
+    routed, probe = [], vector_search._probe
+    monkeypatch.setattr(vector_search, "_probe", lambda *a: routed.append(a[1]) or probe(*a))
+    monkeypatch.setattr(vector_search, "_BLOCKS_PER_COPY", 5)
+    found = search(index, table(spark, "query_id", [*queries.items()]), k=3, block_size=2)
+    assert values(found) == brute_force(vectors, queries, 3)
+    assert len(index.shells) == 30 and routed[-1].count() < 5 * len(queries)
+
+
 def test_no_score_exceeds_its_cap():
     chance = np.random.default_rng(2)
     queries, vectors, pivot = (chance.integers(-99, 99, (n, 2)) for n in (200, 300, 1))

@@ -2,13 +2,15 @@
 
 Every vector is keyed by its nearest pivot and its distance from it. By the triangle inequality, a
 query at distance `d` from the pivot is at least `|d - r|` away from a vector at distance `r`. That
-caps the score of everything in a cell or an annulus, which is skipped if the cap is below the
-query's k-th best score so far. The pivots thus decide how much is skipped, never what is found.
+caps the score of everything in a range of distances, which is skipped if the cap is below the
+query's k-th best score so far: a cell's *shells* when queries are routed, and finer *annuli* within
+a task. The pivots thus decide how much is skipped, never what is found.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 from tickerloom.execution import materialize
 from tickerloom.llm.batches import owners, run_bounds
 from tickerloom.llm.corpus import sample_position
-from tickerloom.operators.joins import lookup
 from tickerloom.operators.picks import top_per_key
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_SEGMENT = ("pivot", "shell", "segment")
+_MAX_SHELLS = 32
 _ANNULI_PER_SEGMENT = 16
+# One copy of a segment serves so many blocks of queries at most, which splits up a popular one.
+_BLOCKS_PER_COPY = 256
 _QUERIES_AT_ONCE = 64
 _KMEANS_STEPS = 8
 
@@ -36,22 +41,28 @@ class PivotIndex:
 
     Attributes:
         pivots: A row per cell.
-        cells: Per non-empty cell: `pivot`, `inner` and `outer` distance, `longest` vector and
-            number of `segments`.
-        segments: A row per `pivot` and `segment`, with its `members` sorted by distance. A crowded
-            cell has many segments, even if all its vectors are equal.
+        shells: Per `pivot` and `shell`: the `inner` and `outer` distance, `longest` vector and
+            number of `segments`. A crowded cell is cut into up to 32 shells of equal size.
+        segments: A row per `pivot`, `shell` and `segment`, with its `members` sorted by distance. A
+            shell that is still crowded has many segments, even if all its vectors are equal.
     """
 
     pivots: np.ndarray
-    cells: pa.Table
+    shells: pa.Table
     segments: DataFrame
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """`floor(scale * x)` of each component; null if any is null, NaN or infinite."""
+    """`floor(scale * x)` of each component; null if any is null, NaN or infinite.
+
+    A component that does not fit 64 bits fails the job.
+    """
     doubles = vector.cast("array<double>")
     is_finite = F.forall(doubles, lambda x: F.abs(x) < math.inf)
-    return F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale)))
+    fits = F.forall(doubles, lambda x: F.abs(x * scale) < 2.0**63)
+    too_large = F.raise_error(f"A component times {scale} does not fit 64 bits")
+    steps = F.when(fits, F.transform(doubles, lambda x: F.floor(x * scale))).otherwise(too_large)
+    return F.when(is_finite, steps)
 
 
 def build_index(
@@ -63,7 +74,7 @@ def build_index(
     """Index every row of `vec_id` and `vector`, an array of integers.
 
     Rows with a null id, vector or component take no part, and repeated rows count once. A vector
-    that is shorter than another counts as padded with zeros.
+    that is shorter than another counts as padded with zeros. An empty table gives an empty index.
 
     Args:
         sample_size: The most vectors that are collected to place the pivots, by k-means.
@@ -86,29 +97,39 @@ def build_index(
     columns = "vec_id long, vector array<long>, pivot long, distance double, length double"
     keyed = materialize(vectors.mapInArrow(assign, columns))
     segment_size = segment_bytes // (8 * pivots.shape[1] + 16) + 1
+    parts = F.ceil(F.count("*") / segment_size)
+    quantiles = F.percentile_approx("distance", [n / _MAX_SHELLS for n in range(1, _MAX_SHELLS)])
     cells = keyed.groupBy("pivot").agg(
+        quantiles.alias("quantiles"), F.least(parts, F.lit(_MAX_SHELLS)).alias("shells")
+    )
+    shell = F.expr(f"size(filter(quantiles, bound -> bound < distance)) * shells DIV {_MAX_SHELLS}")
+    layered = keyed.join(F.broadcast(materialize(cells)), "pivot").withColumn("shell", shell)
+    shells = layered.groupBy("pivot", "shell").agg(
         F.min("distance").alias("inner"),
         F.max("distance").alias("outer"),
         F.max("length").alias("longest"),
-        F.ceil(F.count("*") / segment_size).alias("segments"),
+        parts.alias("segments"),
     )
+    shells = materialize(shells)
     segments = (
-        keyed.join(F.broadcast(cells), "pivot")
-        .groupBy("pivot", F.pmod(F.xxhash64("vec_id"), "segments").alias("segment"))
+        layered.join(F.broadcast(shells), ["pivot", "shell"])
+        .groupBy("pivot", "shell", F.pmod(F.xxhash64("vec_id"), "segments").alias("segment"))
         .agg(F.sort_array(F.collect_set(F.struct("distance", "vec_id", "vector"))).alias("members"))
     )
-    return PivotIndex(pivots, cells.toArrow(), materialize(segments))
+    return PivotIndex(pivots, shells.toArrow(), materialize(segments))
 
 
 def search(index: PivotIndex, queries: DataFrame, k: int = 10, block_size: int = 512) -> DataFrame:
     """The `k` highest inner products of each row of `query_id` and `vector`.
 
     A first pass over one segment of its own cell gives each query a floor. The second sends it only
-    to the cells that could reach that floor. Queries travel in blocks and are never collected.
+    to the shells that could reach that floor. Queries stream past a segment in blocks, and are
+    never collected.
 
     A query does not find the vector with its own id. Unusable and repeated queries are treated as
     in `build_index`. Ties go to the smaller `vec_id`, and a query has fewer rows if there are fewer
-    vectors. Scores are exact; one beyond 64 bits is held at that limit.
+    vectors. Without queries or vectors the result is empty. Scores are exact: meeting one that does
+    not fit 64 bits fails the job with an OverflowError, rather than ranking it wrongly.
 
     Returns:
         `query_id`, `rank` (from 1), `vec_id` and `score`.
@@ -117,10 +138,10 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10, block_size: int =
         raise ValueError("k must be at least 1")
     queries = _usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
     queries = materialize(queries)
-    blocks = queries.count() // block_size + 1
+    copies = queries.count() // (block_size * _BLOCKS_PER_COPY) + 1
 
     def best(rows: DataFrame, at_home: bool) -> DataFrame:
-        found = _probe(index, _route(index, rows, at_home), blocks, k)
+        found = _probe(index, _route(index, rows, at_home), copies, block_size, k)
         return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
     first = best(queries.withColumn("floor", F.lit(_LOWEST)), at_home=True)
@@ -188,44 +209,59 @@ def search_segment(
 
 
 def _route(index: PivotIndex, queries: DataFrame, at_home: bool) -> DataFrame:
-    """A row per query and segment to search: one of its own cell, or all that can matter."""
-    cells = {name: index.cells[name].to_numpy() for name in index.cells.schema.names}
-    pivots = index.pivots[cells["pivot"]]
+    """A row per query and segment to search: the likeliest of its cell, or all that can matter."""
+    shells = {name: index.shells[name].to_numpy() for name in index.shells.schema.names}
+    pivots, limits = index.pivots, (shells["inner"], shells["outer"], shells["longest"])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pa.table(whole).to_batches(_QUERIES_AT_ONCE):
                 rows = _matrix(batch["vector"], pivots.shape[1]).astype(float)
-                distances = _distances(rows, pivots)
+                distances = _distances(rows, pivots)[:, shells["pivot"]]
+                caps = score_caps(rows, distances, *limits)
                 if at_home:
-                    is_wanted = distances == distances.min(1, keepdims=True, initial=np.inf)
+                    caps[distances > distances.min(1, keepdims=True, initial=np.inf)] = -np.inf
+                    is_wanted = caps == caps.max(1, keepdims=True, initial=-np.inf)
+                    is_wanted &= is_wanted.cumsum(1) == 1
                 else:
-                    limits = cells["inner"], cells["outer"], cells["longest"]
-                    floors = batch["floor"].to_numpy()[:, None]
-                    is_wanted = score_caps(rows, distances, *limits) >= floors
-                asking, cell = np.nonzero(is_wanted)
-                routed = batch.take(asking).append_column("pivot", cells["pivot"][cell])
-                yield routed.append_column("segments", cells["segments"][cell])
-
-    columns = "query_id long, vector array<long>, floor long, pivot long, segments long"
+                    is_wanted = caps >= batch["floor"].to_numpy()[:, None]
+                asking, chosen = np.nonzero(is_wanted)
+                routed = batch.take(asking)
+                for name in ("pivot", "shell", "segments"):
+                    routed = routed.append_column(name, shells[name][chosen])
+                yield routed
+
+    columns = "query_id long, vector array<long>, floor long, pivot long, shell long, segments long"
     segment = "pmod(hash(query_id), segments)" if at_home else "explode(sequence(0, segments - 1))"
     return queries.mapInArrow(route, columns).withColumn("segment", F.expr(segment))
 
 
-def _probe(index: PivotIndex, routed: DataFrame, blocks: int, k: int) -> DataFrame:
+def _probe(index: PivotIndex, routed: DataFrame, copies: int, block_size: int, k: int) -> DataFrame:
+    """Sort each copy of a segment in front of its queries, so that Python gets it only once."""
     pivots = index.pivots
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = pivot = None
         for batch in batches:
-            for members, block, pivot in zip(*batch.columns, strict=True):
-                yield search_segment(members.values, block.values, pivots[pivot.as_py()], k)
-
-    grouped = routed.groupBy("pivot", "segment", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    blocked = grouped.agg(F.collect_list(F.struct("query_id", "vector", "floor")).alias("block"))
-    # Spark would size the blocks by the queries that they are copies of, and broadcast them.
-    work = lookup(blocked.hint("merge"), index.segments, ["pivot", "segment"])
-    work = work.select("members", "block", "pivot")
-    return work.mapInArrow(probe, "query_id long, vec_id long, score long")
+            is_segment = batch["query"].is_null().to_numpy(zero_copy_only=False)
+            for start, end in pairwise(run_bounds(is_segment)):
+                if is_segment[start]:
+                    members, pivot = batch["members"][end - 1], batch["pivot"][end - 1].as_py()
+                    continue
+                for first in range(start, end, block_size):
+                    block = batch["query"][first : min(first + block_size, end)]
+                    yield search_segment(members.values, block, pivots[pivot], k)
+
+    asked = routed.selectExpr(
+        *_SEGMENT,
+        f"pmod(xxhash64(query_id), {copies}) AS copy",
+        "struct(query_id, vector, floor) AS query",
+    )
+    offered = index.segments.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}))"))
+    work = offered.unionByName(asked, allowMissingColumns=True).repartition(*_SEGMENT, "copy")
+    work = work.sortWithinPartitions(*_SEGMENT, "copy", F.isnull("members"))
+    columns = "query_id long, vec_id long, score long"
+    return work.select("members", "query", "pivot").mapInArrow(probe, columns)
 
 
 def _usable(rows: DataFrame, key: str) -> DataFrame:
@@ -251,7 +287,10 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     a, b = left.astype(float), right.astype(float)
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
         return (a @ b.T).astype(np.int64)
-    return np.clip(left.astype(object) @ right.T.astype(object), _LOWEST, _HIGHEST).astype(np.int64)
+    products = left.astype(object) @ right.T.astype(object)
+    if products.min() < _LOWEST or products.max() > _HIGHEST:
+        raise OverflowError("An inner product does not fit 64 bits; quantize at a smaller scale")
+    return products.astype(np.int64)
 
 
 def _place_pivots(points: np.ndarray, count: int) -> np.ndarray:
