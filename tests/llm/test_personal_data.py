@@ -8,6 +8,7 @@ from collections import Counter
 
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose, read_rows
 from tests.rows import values
+from tickerloom.llm import personal_data
 from tickerloom.llm.personal_data import sanitize
 from tickerloom.llm.queries import personal_data_spans
 
@@ -99,6 +100,21 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
     assert dict(values(found, "text", "sanitized")) == cases
 
 
+def test_directory_page_costs_rows_in_proportion_to_its_length(spark, monkeypatch):
+    def corpus(people):
+        entries = [f"Name{n}q u{n}@mail.example" for n in range(people)]
+        return [" ".join(entries), *(f"ask {entry} about it" for entry in entries), *["it"] * 50]
+
+    found = values(sanitize(documents(spark, enumerate(corpus(60)))), "doc_id", "spans")
+    terms = [[span[:3] for span in spans if span.kind == "term"] for _, spans in sorted(found)]
+    assert terms == list(revealing(corpus(60))) and len(terms[0]) == 60
+
+    written, write = [], personal_data.materialize
+    monkeypatch.setattr(personal_data, "materialize", lambda r: written.append(r) or write(r))
+    sanitize(documents(spark, enumerate(corpus(20_000))))
+    assert max(rows.count() for rows in written if "longest" in rows.columns) < 10 * 20_000
+
+
 def test_report_of_the_generated_corpus(spark, sample):
     def listed(spans):
         return ",".join(":".join(map(str, span)) for span in spans)

@@ -188,11 +188,8 @@ def _revealing_spans(
         return F.log(together / F.col("n_entity") * total / F.col("n_term")) > F.col("allowed")
 
     # Most terms are too common to disclose enough even if they never occurred without the entity.
-    pairs = materialize(
-        lookup(uses.select("row_key", "term").distinct(), counts, "term")
-        .join(protected, "row_key")
-        .where(discloses(F.least("n_entity", "n_term")))
-    )
+    could_disclose = discloses(F.least("n_entity", "n_term"))
+    pairs = _co_occurrences(uses, counts, protected, could_disclose, min_support)
     together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     revealing = (
         lookup(pairs, together.where(F.col("n_both") >= min_support), ["entity", "term"])
@@ -213,6 +210,27 @@ def _revealing_spans(
     )
 
 
+def _co_occurrences(
+    uses: DataFrame, counts: DataFrame, protected: DataFrame, wanted: Column, min_support: int
+) -> DataFrame:
+    """A row per document, entity and term, for the `wanted` pairs that could reach the support.
+
+    A pair that needs two documents also occurs outside its entity's longest one. So that document
+    is not unfolded into pairs, but asked only about those found elsewhere. A directory of thousands
+    of addresses thus costs rows in proportion to its length, not to the square of it.
+    """
+    sized = protected.join(uses.groupBy("row_key").count(), "row_key").groupBy("entity")
+    longest = F.when(F.lit(min_support > 1), F.max_by("row_key", F.struct("count", "row_key")))
+    holdings = lookup(protected, sized.agg(longest.alias("longest")), "entity")
+    elsewhere = materialize(
+        lookup(uses.select("row_key", "term").distinct(), counts, "term")
+        .join(holdings.where("row_key IS DISTINCT FROM longest"), "row_key")
+        .where(wanted)
+    )
+    asked = elsewhere.withColumn("row_key", F.col("longest")).distinct()
+    return elsewhere.unionByName(materialize(asked.join(uses, ["row_key", "term"], "left_semi")))
+
+
 def _protected_entities(detected: DataFrame, min_support: int) -> DataFrame:
     """Each document's entities that enough documents hold: `row_key`, `entity` and `n_entity`.
 
