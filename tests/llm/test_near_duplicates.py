@@ -8,6 +8,7 @@ import pytest
 from tests.llm.all_pairs import all_links, brute_force, tricky_rows
 from tests.llm.corpora import assert_extras_survive, documents, prose
 from tests.rows import values
+from tickerloom.llm import near_duplicates
 from tickerloom.llm.near_duplicates import (
     count_links,
     drop_near_duplicates,
@@ -47,6 +48,17 @@ def test_join_lists_and_counts_the_links_of_all_pairs(spark, rows, tile_size):
     )
 
 
+def test_pages_of_one_template_are_ruled_out_without_being_compared(spark, monkeypatch):
+    dealt, deal = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *a: dealt.append(a[0]) or deal(*a))
+    own_words = [*[80] * 1500, *range(0, 60, 3)]
+    pages = [(n, f"{prose(1, 120)} {prose(10 + n, words)}") for n, words in enumerate(own_words)]
+    found = values(near_duplicate_groups(documents(spark, pages)))
+    assert sorted(found)[1490:] == sorted(brute_force(pages[1490:]))
+    assert all(doc_id == component for doc_id, _, component in found if doc_id < 1500)
+    assert max(values(dealt[0].groupBy("band", "centre").count(), "count")) <= (220,)
+
+
 def test_join_of_an_empty_table_is_empty(spark):
     joined = jaccard_join(documents(spark, []))
     assert joined.links.isEmpty() and count_links(joined).isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.execution import materialize, max_broadcast_rows, with_column_once
+from tickerloom.execution import materialize, max_broadcast_rows, measured, with_column_once
 from tickerloom.llm.batches import bounded, in_batches, rows_of
 from tickerloom.operators.joins import with_bloom_test
 from tickerloom.session import configure
@@ -71,17 +71,34 @@ def with_findings(
     count, elements = findings.agg(F.count("*"), F.sum(sum(map(F.size, arrays)))).first()
     table = findings.select("row_key", F.struct(*arrays).alias("found"))
 
+    is_small = (elements or 0) <= max_broadcast_rows(documents.sparkSession)
+    found = unused_name(documents, "found")
+    rows = _looked_up(documents, row_key(), table, count, is_small).toDF(*documents.columns, found)
+    return rows.withColumns(columns(F.col(found))).drop(found)
+
+
+def without(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is not in the one column of `unwanted`. Only suspects are shuffled."""
+    table, counted = measured(unwanted.toDF("row_key").distinct(), keys="1")
+    is_small = counted["keys"] <= max_broadcast_rows(documents.sparkSession)
+    marks = table.withColumn("found", F.lit(True))
+    rows = _looked_up(documents, key, marks, counted["keys"], is_small)
+    return rows.where("found IS NULL").drop("found").toDF(*documents.columns)
+
+
+def _looked_up(
+    documents: DataFrame, key: Column, table: DataFrame, count: int, is_small: bool
+) -> DataFrame:
+    """The documents' columns under plain names, and the `found` of their `key` in the table."""
     plain = [f"column_{n}" for n in range(len(documents.columns))]
-    keyed = documents.select("*", row_key()).toDF(*plain, "row_key")
-    if (elements or 0) <= max_broadcast_rows(documents.sparkSession):
+    keyed = documents.select("*", key).toDF(*plain, "row_key")
+    if is_small:
         joined = keyed.join(F.broadcast(table), "row_key", "left")
     else:
-        tested = with_bloom_test(keyed, findings, "row_key", count)
+        tested = with_bloom_test(keyed, table, "row_key", count)
         joined = tested.where("maybe_present").join(table, "row_key", "left")
         joined = joined.unionByName(tested.where("NOT maybe_present"), allowMissingColumns=True)
-    found = unused_name(documents, "found")
-    rows = joined.select(*plain, "found").toDF(*documents.columns, found)
-    return rows.withColumns(columns(F.col(found))).drop(found)
+    return joined.select(*plain, "found")
 
 
 def map_rows(

@@ -5,9 +5,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.execution import build_side, materialize, with_column_once
+from tickerloom.execution import materialize, with_column_once
 from tickerloom.functions.binding import let
-from tickerloom.llm.corpus import keyed_texts, row_key, text_or_empty, unused_name, with_findings
+from tickerloom.llm.corpus import keyed_texts, row_key, text_or_empty, with_findings, without
 from tickerloom.operators.joins import fetch, lookup
 
 # Words are separated by every ASCII character that is no letter or digit. Java tests a list of
@@ -28,7 +28,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     A null or empty text, of a document or an item, has no words. An item without id hits words but
     is not listed, and repeated items are listed once. Every document row is returned, repeated or
-    without `doc_id` or not. With an empty benchmark nothing is hit.
+    without `doc_id` or not. With an empty benchmark nothing is hit, and an empty table gives an
+    empty result.
 
     Returns:
         The documents with `n_words`, `n_hit`, the sorted `item_ids` whose windows occur, and
@@ -62,12 +63,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` would hit no word."""
-    key = unused_name(documents, "row_key")
+    """The rows, unchanged, in which `find_contamination` would hit no word.
+
+    So null and empty texts stay, repeated rows stay or go together, and a row without `doc_id` is
+    judged like any other. With an empty benchmark all rows stay, and an empty table stays empty.
+    """
     hits = _hits(documents, _item_windows(benchmark, window))
-    contaminated = hits.select(F.col("row_key").alias(key))
-    keyed = documents.withColumn(key, row_key())
-    return keyed.join(build_side(contaminated.distinct()), key, "left_anti").drop(key)
+    return without(documents, row_key(), hits.select("row_key"))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:

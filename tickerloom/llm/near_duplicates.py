@@ -5,7 +5,8 @@
 3. Each member is tried against the centre of a neighbourhood. That joins up most of a group of near
    copies, however large, at one comparison per member.
 4. Members that are still apart are compared by Hamming distance, in tiles of bounded size. Those
-   that are connected already need no comparison, as no link between them could change a group.
+   that are connected already need no comparison, as no link between them could change a group. In a
+   crowded neighbourhood, nor do those that share too few shingles with all the others together.
 
 Every link that the sketches allow is verified on the shingle sets before it counts. `jaccard_join`
 lists every link, so it leaves out step 3 and takes no members for connected in step 4.
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.execution import build_side, materialize
+from tickerloom.execution import materialize
 from tickerloom.llm.batches import bounded, offsets_of
-from tickerloom.llm.corpus import texts_of
+from tickerloom.llm.corpus import texts_of, without
 from tickerloom.llm.neighbourhoods import find_neighbourhoods, profile_sets
 from tickerloom.llm.parity_sketches import Similarity, bit_sketch
+from tickerloom.llm.shingles import linkable
 from tickerloom.operators.graph import connected_components
 from tickerloom.operators.joins import fetch, lookup
 
@@ -79,7 +81,7 @@ def jaccard_join(
     membership, members, sets = _neighbouring_sets(documents, similarity, hot_holders)
     apart = members.selectExpr("*", "doc_id AS component", "true AS is_out")
     whole_sets = sets.select("doc_id", "size", "shingles", F.inline("sketches"))
-    tiles = _tiles(apart, whole_sets, tile_size, _SHINGLES_PER_SLICE)
+    tiles = _tiles(_thinned(apart, sets, similarity), whole_sets, tile_size, _SHINGLES_PER_SLICE)
     return JaccardJoin(membership, materialize(_tile_links(tiles, similarity).distinct()))
 
 
@@ -123,7 +125,7 @@ def near_duplicate_groups(
     links = _verified(_centre_candidates(members, sketches, similarity), sets, similarity)
     components, has_more = connected_components(links), True
     while has_more:
-        placed = _with_components(members, components)
+        placed = _thinned(_with_components(members, components), sets, similarity)
         tiles = _tiles(placed, sketches, tile_size, _SKETCHED_PER_SLICE)
         candidates = materialize(_tile_candidates(tiles, similarity, partners_per_round))
         if candidates.isEmpty():
@@ -142,10 +144,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the least id of each of the `near_duplicate_groups`.
 
-    Rows without `doc_id` stay, and so do all rows that repeat a kept id.
+    Rows without `doc_id` stay, and so do all rows that repeat a kept id. An empty table stays
+    empty. Texts are shuffled only if they are suspected of going.
     """
     copies = near_duplicate_groups(documents, similarity).where("doc_id != component_id")
-    return documents.join(build_side(copies.select("doc_id")), "doc_id", "left_anti")
+    return without(documents, F.col("doc_id").cast("long"), copies.select("doc_id"))
 
 
 def _neighbouring_sets(
@@ -235,6 +238,17 @@ def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(members.withColumn("is_out", F.expr("component != central")))
 
 
+def _thinned(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out of crowded neighbourhoods those who cannot link, like the pages of one template."""
+    outsiders = members.where("is_out").groupBy(_NEIGHBOURHOOD).count()
+    crowded = materialize(outsiders.where(F.col("count") > _SMALL_SLICE).drop("count"))
+    if crowded.isEmpty():
+        return members
+    crowds = lookup(members, crowded, _NEIGHBOURHOOD, "left_semi")
+    able = linkable(crowds, sets, _NEIGHBOURHOOD, similarity.percent)
+    return materialize(lookup(members, crowded, _NEIGHBOURHOOD, "left_anti").unionByName(able))
+
+
 def _tiles(members: DataFrame, sketches: DataFrame, tile_size: int, shingles: int) -> DataFrame:
     """Deal the members of unsettled neighbourhoods to the tiles (`row`, `column`) that need them.
 

@@ -59,7 +59,7 @@ def linkable(members: DataFrame, sets: DataFrame, group: Sequence[str], percent:
         "doc_id", "component", "size", F.explode("shingles").alias("shingle")
     )
     spread = postings.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses"))
-    crossing = lookup(postings, spread.where("crosses").select("shingle"), "shingle", "left_semi")
+    crossing = lookup(postings, materialize(spread.where("crosses")), "shingle", "left_semi")
     shares = crossing.groupBy("doc_id", "size").agg(F.count("*").alias("shared"))
 
     shared, size = F.col("shared"), F.col("size")
