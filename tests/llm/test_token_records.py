@@ -4,6 +4,8 @@ import io
 import zlib
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
@@ -55,6 +57,20 @@ def test_records_come_back_in_order_and_shuffled(spark, tmp_path, vocabulary, en
     assert sorted(first) == [(doc_id, ids) for doc_id, _, ids in expected]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 50])
+def test_long_texts_are_cut_only_where_the_tokenizer_splits(
+    spark, vocabulary, encode, monkeypatch, piece_bytes
+):
+    monkeypatch.setattr(tokens, "_PIECE_BYTES", piece_bytes)
+    gaps = (",", "./", "'s:", "1;", "<|endoftext|>")
+    unspaced = [prose(1, 60).replace(" ", gap) for gap in gaps]
+    texts = [*TRICKY, *unspaced, "日本語。。本，\u0301" * 20, "", "short"]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    (encoded,) = tokens.batch_encoder(spark, vocabulary)([batch])
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoded["ids"].to_pylist()]
+    assert found == list(map(encode, texts))
+
+
 def test_words_are_encoded_right_when_few_can_be_remembered(
     spark, tmp_path, vocabulary, encode, monkeypatch
 ):

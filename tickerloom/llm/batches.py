@@ -114,7 +114,9 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 def code_points(words: pa.Array) -> np.ndarray:
     """The characters of all words in one array, with a space before and after each word."""
-    return np.frombuffer(" ".join(["", *decoded(words), ""]).encode("utf-32-le"), np.uint32)
+    padded = pa.concat_arrays([pa.array([""]), words, pa.array([""])])
+    (text,) = decoded(pc.binary_join(pa.ListArray.from_arrays([0, len(padded)], padded), " "))
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def map_characters(points: np.ndarray, convert: Callable[[str], int]) -> np.ndarray:

@@ -15,12 +15,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
-from tickerloom.llm.batches import bounded, code_points, map_characters, mix, owners, split_words
+from tickerloom.llm.batches import (
+    Words,
+    bounded,
+    code_points,
+    map_characters,
+    mix,
+    owners,
+    split_words,
+)
 from tickerloom.llm.corpus import FEATURE_BATCH_BYTES, sample_position, with_text_results
 
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 5
+_CHARACTERS_AT_ONCE = 1 << 20
 _HASHES = 3
 _SLOTS_PER_NGRAM = 16
 _MAX_LANGUAGES = 4096
@@ -90,26 +99,21 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     The score, from 0 to 1, is the share of the text's n-grams that the language has, less the share
     that its filter would claim by chance. Of equal scores, the language with more training
     documents wins. A text that is null or has no letter is `und` with score 0, as is every text if
-    no language was learned. Every row is returned, repeated or not.
+    no language was learned. Every row is returned, repeated or not, and an empty table stays empty.
+    A long text is scored whole, a stretch at a time, in up to about thirty times its size.
     """
     shared = documents.sparkSession.sparkContext.broadcast(filters.masks)
     names, rates = (*filters.languages, UNDETERMINED), filters.false_positive_rates
 
     def predict(texts: pa.Array) -> list[pa.Array]:
         words = split_words(texts)
-        ngrams, word_of_ngram = _ngrams(words.vocabulary)
         text_of_word = owners(words.offsets)
-
-        def count_per_text(of_words: np.ndarray) -> np.ndarray:
-            per_word = np.bincount(of_words, minlength=len(words.vocabulary))
-            return np.bincount(text_of_word, per_word[words.codes], len(texts))
-
-        masks = shared.value
-        found = np.bitwise_and.reduce([masks.take(at, 0) for at in _slots(ngrams, len(masks))])
-        totals = count_per_text(word_of_ngram)
+        *all_hits, totals = sum(
+            _hits(words, text_of_word, *some, shared.value, len(rates))
+            for some in _ngrams(words.vocabulary)
+        )
         best, scores = np.full(len(texts), len(rates)), np.full(len(texts), -1.0)
-        for language, rate in enumerate(rates):
-            hits = count_per_text(word_of_ngram[found[:, language // 8] & (1 << language % 8) > 0])
+        for language, (hits, rate) in enumerate(zip(all_hits, rates, strict=True)):
             share = np.clip((hits / np.maximum(totals, 1) - rate) / max(1 - rate, 1e-9), 0, 1)
             wins = (share > scores) & (totals > 0)
             best[wins], scores[wins] = language, share[wins]
@@ -118,23 +122,49 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     return with_text_results(documents, predict, lang_pred="string", score="double")
 
 
-def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words' n-grams, and the word of each.
+def _hits(
+    words: Words,
+    text_of_word: np.ndarray,
+    ngrams: np.ndarray,
+    word_of_ngram: np.ndarray,
+    masks: np.ndarray,
+    languages: int,
+) -> np.ndarray:
+    """Per text (a column), its uses of these n-grams that each language has, and last all uses."""
+    first, last = word_of_ngram.min(initial=len(words.vocabulary)), word_of_ngram.max(initial=0)
+    is_concerned = (words.codes >= first) & (words.codes <= last)
+    texts, codes = text_of_word[is_concerned], words.codes[is_concerned] - first
+
+    def per_text(of_words: np.ndarray) -> np.ndarray:
+        per_word = np.bincount(of_words - first, minlength=max(last - first, 0) + 1)
+        return np.bincount(texts, per_word[codes], len(words.offsets) - 1)
+
+    found = np.bitwise_and.reduce([masks.take(at, 0) for at in _slots(ngrams, len(masks))])
+    known = (word_of_ngram[found[:, n // 8] & (1 << n % 8) > 0] for n in range(languages))
+    return np.array([*map(per_text, known), per_text(word_of_ngram)])
+
+
+def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words' n-grams and the word of each, for a stretch of characters at a time.
 
-    An n-gram is two or more characters of a lower-cased run of letters with a space at each end.
+    An n-gram is two or more characters of a lower-cased run of letters with a space at each end. It
+    belongs to the stretch that it starts in, so none is lost even inside one endless word.
     """
-    points = code_points(words)
-    word_at = np.cumsum(points == _SPACE, dtype=np.int32) - 1
-    folded = map_characters(points, lambda char: ord(char.lower()[0]) if char.isalpha() else _SPACE)
-    is_letter = folded != _SPACE
-    hashes, found, starts = folded, [], []
-    is_whole = is_letter[:-1] | is_letter[1:]
-    for length in range(2, _LONGEST_NGRAM + 1):
-        hashes = hashes[:-1] * _STEP + folded[length - 1 :]
-        starts.append(np.flatnonzero(is_whole))
-        found.append(mix(hashes[starts[-1]]))
-        is_whole = is_whole[:-1] & is_letter[length - 1 : -1]
-    return np.concatenate(found), np.concatenate([word_at[at] for at in starts])
+    points, words_before = code_points(words), 0
+    for first in range(0, len(points), _CHARACTERS_AT_ONCE):
+        part = points[first : first + _CHARACTERS_AT_ONCE + _LONGEST_NGRAM - 1]
+        word_at = np.cumsum(part[:_CHARACTERS_AT_ONCE] == _SPACE, dtype=np.int32) + words_before - 1
+        folded = map_characters(part, lambda c: ord(c.lower()[0]) if c.isalpha() else _SPACE)
+        is_letter = folded != _SPACE
+        hashes, found, starts = folded, [], []
+        is_whole = is_letter[:-1] | is_letter[1:]
+        for length in range(2, _LONGEST_NGRAM + 1):
+            hashes = hashes[:-1] * _STEP + folded[length - 1 :]
+            starts.append(np.flatnonzero(is_whole[:_CHARACTERS_AT_ONCE]))
+            found.append(mix(hashes[starts[-1]]))
+            is_whole = is_whole[:-1] & is_letter[length - 1 : -1]
+        yield np.concatenate(found), np.concatenate([word_at[at] for at in starts])
+        words_before = word_at[-1] + 1
 
 
 def _slots(ngrams: np.ndarray, slots: int) -> Iterator[np.ndarray]:
@@ -149,11 +179,12 @@ def _typical_ngrams(sample: DataFrame, min_share: float) -> DataFrame:
         for batch in bounded(batches, max_bytes=2 * FEATURE_BATCH_BYTES):
             for language in pc.unique(batch["language"]):
                 words = split_words(batch["text"].filter(pc.equal(batch["language"], language)))
-                ngrams, word_of_ngram = _ngrams(words.vocabulary)
-                distinct = pa.array(ngrams.view(np.int64)).dictionary_encode()
-                uses = np.bincount(distinct.indices, np.bincount(words.codes)[word_of_ngram])
-                columns = [pa.repeat(language, len(uses)), distinct.dictionary, uses.astype(int)]
-                yield pa.record_batch(columns, ["language", "ngram", "uses"])
+                word_uses = np.bincount(words.codes)
+                for ngrams, word_of_ngram in _ngrams(words.vocabulary):
+                    distinct = pa.array(ngrams.view(np.int64)).dictionary_encode()
+                    uses = np.bincount(distinct.indices, word_uses[word_of_ngram]).astype(int)
+                    columns = [pa.repeat(language, len(uses)), distinct.dictionary, uses]
+                    yield pa.record_batch(columns, ["language", "ngram", "uses"])
 
     counts = sample.mapInArrow(count, "language int, ngram long, uses long")
     counts = materialize(counts.groupBy("language", "ngram").agg(F.sum("uses").alias("uses")))

@@ -42,7 +42,8 @@ def pack_documents(
 
     Every row is packed, also a repeated one or one without `doc_id`. A null or empty text is the
     end id alone. Pieces of equal length are placed in order of `doc_id` and `start`, so the result
-    does not depend on partitioning. An empty table gives no sequences.
+    does not depend on partitioning. An empty table gives no sequences. Encoding one long text takes
+    about ten times its size in memory, if the vocabulary has `cuts` in it.
 
     Args:
         pieces_per_pool: About the most pieces that a task holds at once.

@@ -55,6 +55,8 @@ def write_token_records(
     Texts are shuffled once, into ranges of ids; each task then encodes and frames one shard.
     A null or empty text is stored as the end id alone, a row without `doc_id` is left out, and
     repeated rows are all stored, next to each other. An empty table gives an empty data set.
+    Encoding one long text takes about ten times its size in memory, if the vocabulary has `cuts`
+    in it.
 
     Args:
         shards: The number of files. By default Spark sizes the ranges as for any shuffle.

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,12 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickerloom.llm.batches import bounded, decoded, hash_strings, offsets_of, split_words
+from tickerloom.llm.batches import as_bytes, bounded, decoded, hash_strings, offsets_of, split_words
 
 # Token ids are passed between operators as binary values of such integers.
 ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 4 << 20
+# The tokenizer needs up to 160 times the size of what it is given, so longer texts go in pieces.
+_PIECE_BYTES = 1 << 19
 _MAX_KNOWN_WORDS = 1_500_000
 _TEXTS_PER_CALL = 200
 _WORDS_PER_PHRASE = 32
@@ -41,6 +44,14 @@ _WORDWISE_SPLITTERS = (
     },
 )
 
+# Where a text in UTF-8 can be cut: at white space, and for a splitter that parts words from
+# punctuation also before these marks, if they follow an ASCII letter or digit or an ideograph.
+_MARKS = ",.;:/、。，"
+_AT_SPACE = rb"\s"
+_BEFORE_MARK = rb"(?:(?<=[A-Za-z0-9])|(?<=[\xe5-\xe8][\x80-\xbf]{2}))(?:%s)" % b"|".join(
+    re.escape(mark).encode() for mark in _MARKS
+)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -69,6 +80,16 @@ class Vocabulary:
             step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer])
         )
 
+    @cached_property
+    def cuts(self) -> re.Pattern[bytes] | None:
+        """Where the tokenizer is sure to split a text itself; None unless it is wordwise."""
+        if not self.is_wordwise:
+            return None
+        steps = json.loads(self.definition)
+        added = "".join(token["content"] for token in steps["added_tokens"])
+        keeps_marks = "WhitespaceSplit" in str(steps["pre_tokenizer"]) or set(added) & set(_MARKS)
+        return re.compile(_AT_SPACE if keeps_marks else _AT_SPACE + b"|" + _BEFORE_MARK)
+
 
 def batch_encoder(
     spark: SparkSession, vocabulary: Vocabulary
@@ -76,9 +97,10 @@ def batch_encoder(
     """A task function from batches of `doc_id` and non-null `text` to `doc_id` and `ids`.
 
     `ids` holds the whole text and then the end id, as values of `vocabulary.stored_type`. No other
-    special tokens are added.
+    special tokens are added. A long text is encoded in pieces, between the vocabulary's `cuts`, and
+    takes about ten times its size in memory. A stretch without any takes up to 160 times its size.
     """
-    settings = (vocabulary.end_id, vocabulary.stored_type, vocabulary.is_wordwise)
+    settings = (vocabulary.end_id, vocabulary.stored_type, vocabulary.cuts)
     shared = spark.sparkContext.broadcast({"definition": vocabulary.definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,19 +117,33 @@ def batch_encoder(
 class _Encoder:
     """Encodes batches of texts. Where that is exact, it encodes each distinct word only once."""
 
-    def __init__(self, definition: str, end_id: int, id_type: np.dtype, is_wordwise: bool):
+    def __init__(self, definition: str, end_id: int, id_type: np.dtype, cuts: re.Pattern | None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], id_type).tobytes()
         self._list_type = pa.list_(pa.from_numpy_dtype(id_type))
-        self._is_wordwise = is_wordwise
+        self._cuts = cuts
         self._known = _KnownWords(self._list_type)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        lists = self._by_word(texts) if self._is_wordwise else self._whole(texts)
-        return pa.array([ids.values.to_numpy().tobytes() + self._end for ids in lists], pa.binary())
+        if not self._cuts:
+            return pa.array([_packed(ids) + self._end for ids in self._whole(texts)], pa.binary())
+        is_long = pc.greater(pc.binary_length(texts), _PIECE_BYTES)
+        encoded = list(map(_packed, self._by_word(pc.if_else(is_long, "", texts))))
+        for place in np.flatnonzero(is_long):
+            (text,) = as_bytes(texts.slice(place, 1))
+            encoded[place] = b"".join(_packed(self._by_word(p)[0]) for p in self._pieces(text))
+        return pa.array([ids + self._end for ids in encoded], pa.binary())
+
+    def _pieces(self, text: bytes) -> Iterator[pa.Array]:
+        start = 0
+        while start < len(text):
+            cut = self._cuts.search(text, start + _PIECE_BYTES)
+            end = cut.start() if cut else len(text)
+            yield pa.array([text[start:end]], pa.binary()).view(pa.string())
+            start = end
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], self._list_type)]
@@ -143,6 +179,10 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, ids.flatten())
 
 
+def _packed(ids: pa.ListScalar) -> bytes:
+    return ids.values.to_numpy().tobytes()
+
+
 class _KnownWords:
     """The ids of a bounded number of words, in flat arrays that take about 40 bytes per word."""
 
