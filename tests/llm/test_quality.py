@@ -3,11 +3,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose, read_rows
 from tests.rows import frame, values
-from tickerloom.llm.quality import learn_quality, score_quality, vote
+from tickerloom.llm.quality import learn_quality, score_quality, term_bags, vote
 from tickerloom.llm.queries import quality_scores
 
 
@@ -24,7 +25,7 @@ def labels(spark, rows):
 
 def test_votes_are_weighted_by_similarity_and_ties_all_vote():
     cosines = np.array([[0.9, 0.3, 0.1, 0.2], [0.5, 0.5, 0.5, 0], [0.4, -1, -1, 0], [0, 0, -1, 0]])
-    scores = vote(cosines, np.array([1.0, 0, 0, 0]), neighbours=2)
+    scores = vote(cosines, np.array([1.0, 0, 0, 0]), neighbours=2, power=2)
     assert scores == pytest.approx([75 / 76, 1 / 3, 1, 0.25])
 
 
@@ -43,13 +44,38 @@ def test_junk_is_told_from_prose_over_whole_texts(spark):
     assert_extras_survive(scored)
 
 
-def test_empty_texts_follow_labelled_empty_texts_and_no_labels_give_a_half(spark):
+def test_empty_texts_fail_unless_labelled_and_no_labels_give_others_a_half(spark):
     table = documents(spark, [(1, ""), (2, None), (3, "Some words."), (3, "Some words.")])
     model = learn_quality(table, labels(spark, [(1, 0), (3, 1)]))
     assert len(model.labels) == 2
     assert values(score_quality(table, model), "score") == [(0,), (0,), (1,), (1,)]
     unlearned = learn_quality(table, labels(spark, []))
-    assert values(score_quality(table, unlearned), "score") == [(0.5,)] * 4
+    assert values(score_quality(table, unlearned), "score") == [(0,), (0,), (0.5,), (0.5,)]
+    for given, scores in (([(3, 1)], [0, 0, 1, 1]), ([(2, 1), (3, 1)], [1, 1, 1, 1])):
+        scored = score_quality(table, learn_quality(table, labels(spark, given)))
+        assert [score for (score,) in values(scored, "score")] == scores
+
+
+def test_scores_equal_a_plain_vote_of_all_labelled_texts(spark):
+    texts = [f"{text_of(n, 5 + n % 40)} {text_of(n + 1, n % 23)}" for n in range(400)]
+    marks = [int(n % 7 in (0, 2, 3, 4)) for n in range(90)]
+    table = documents(spark, enumerate(texts))
+    model = learn_quality(table, labels(spark, [*enumerate(marks)]))
+    latent = [term_bags(pa.array([text]))[0].astype(float) @ model.projection for text in texts]
+    units = [vector / np.linalg.norm(vector) for vector in latent]
+
+    def plain_vote(n, voters, power):
+        nearest = sorted(((units[n] @ units[m], marks[m]) for m in voters), reverse=True)[:15]
+        weighted = [(cosine / (1.05 - cosine) ** power, mark) for cosine, mark in nearest]
+        return sum(w * mark for w, mark in weighted) / sum(w for w, _ in weighted)
+
+    def error(power):
+        return sum((plain_vote(n, {*range(90)} - {n}, power) - marks[n]) ** 2 for n in range(90))
+
+    assert model.distance_power == min(range(4), key=error)
+    expected = {n: plain_vote(n, range(90), model.distance_power) for n in range(400)}
+    found = dict(values(score_quality(table, model), "doc_id", "score"))
+    assert found == pytest.approx(expected, abs=1e-4)
 
 
 def test_held_out_documents_are_right_and_their_labels_unused(spark, data_root, make_corpus):

@@ -29,8 +29,12 @@ from tickerloom.operators.joins import fetch
 _WORD_TERMS, _SHAPE_TERMS, _GAP_TERMS = 512, 496, 15
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _GAP_TERMS + 1
 _TEXTS_PER_BLOCK = 256
+_NEIGHBOURS = 15
 # Added to the cosine distance, so that one identical text cannot silence all other neighbours.
 _MIN_DISTANCE = 0.05
+_DISTANCE_POWERS = (0, 1, 2, 3)
+# So many labelled documents are each left out in turn to choose among these.
+_MAX_LEFT_OUT = 2048
 
 
 @dataclass(frozen=True)
@@ -41,11 +45,15 @@ class QualityModel:
         projection: Takes a bag of terms to its latent vector. It includes the terms' weights.
         vectors: The unit latent vector of each labelled document.
         labels: Their labels, from 0 to 1.
+        distance_power: How sharply a vote falls off with distance.
+        empty_score: The mean label of the labelled texts without words, or 0 if there is none.
     """
 
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    distance_power: int
+    empty_score: float
 
 
 def learn_quality(
@@ -54,7 +62,8 @@ def learn_quality(
     """Fit the latent space to labelled documents and place them in it.
 
     `labels` has `doc_id` and `quality`, 0 or 1. Labels that are null or have no document are
-    ignored, and several for one document are averaged. Repeated documents vote once.
+    ignored, and several for one document are averaged. Repeated documents vote once. The weighting
+    of votes is the one that best predicts these same labels, each from all the others.
 
     Args:
         max_examples: The most documents to learn from, picked by a hash of their ids. It bounds
@@ -86,41 +95,48 @@ def learn_quality(
     weighted = _unit_rows(bags * weights)
     _, directions = np.linalg.eigh(weighted.T @ weighted)
     projection = weights[:, None] * directions[:, ::-1][:, : min(dimensions, len(bags))]
-    return QualityModel(projection, _unit_rows(bags @ projection), examples["label"].to_numpy())
+    vectors, marks = _unit_rows(bags @ projection), examples["label"].to_numpy()
+    of_empty = marks[bags[:, -1] > 0]
+    empty_score = of_empty.mean() if len(of_empty) else 0.0
+    return QualityModel(projection, vectors, marks, _best_power(vectors, marks), empty_score)
 
 
-def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, neighbours: int = _NEIGHBOURS
+) -> DataFrame:
     """Add `score`: the mean label of a whole text's nearest neighbours, weighted by similarity.
 
     Every text is compared with every labelled vector, in blocks and without a shuffle. All that tie
-    with the last neighbour vote too. Null and empty texts have a term of their own, so they follow
-    labelled empty texts. A text that resembles no labelled one gets the mean label, and without
-    any labels the score is 0.5. Every row is returned, repeated or not.
+    with the last neighbour vote too. Null, empty and blank texts follow the labelled ones of their
+    kind, and score 0 without any. Another text that resembles no labelled one gets the mean label,
+    or 0.5 without any labels. Every row is returned, repeated or not, and an empty table stays
+    empty. One long text takes up to about thirty times its size in memory.
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast((model.projection, model.vectors, model.labels))
+    power, empty_score = model.distance_power, model.empty_score
 
     def score(texts: pa.Array) -> list[pa.Array]:
         projection, vectors, labels = shared.value
-        latent = _unit_rows(term_bags(texts) @ projection)
-        blocks = np.array_split(latent, len(latent) // _TEXTS_PER_BLOCK + 1)
-        votes = [vote(block @ vectors.T, labels, neighbours) for block in blocks]
-        return [pa.array(np.concatenate(votes))]
+        bags = term_bags(texts)
+        blocks = np.array_split(_unit_rows(bags @ projection), len(bags) // _TEXTS_PER_BLOCK + 1)
+        votes = [vote(block @ vectors.T, labels, neighbours, power) for block in blocks]
+        return [pa.array(np.where(bags[:, -1] > 0, empty_score, np.concatenate(votes)))]
 
     return with_text_results(documents, score, score="double")
 
 
-def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
+def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int, power: int) -> np.ndarray:
     """For each row of cosines, the weighted mean label of its highest positive ones.
 
-    A weight is the cosine over the squared distance, so a few close examples outvote distant ones.
+    A weight is the cosine over a `power` of the distance, so close examples outvote distant ones.
     """
     if not len(labels):
         return np.full(len(cosines), 0.5)
     last = max(len(labels) - neighbours, 0)
     least = np.maximum(np.partition(cosines, last)[:, [last]], 1e-6)
     rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(labels))
-    weights = cosines[rows, voters] / (1 - cosines[rows, voters] + _MIN_DISTANCE) ** 2
+    weights = cosines[rows, voters] / (1 - cosines[rows, voters] + _MIN_DISTANCE) ** power
     totals = np.bincount(rows, weights, len(cosines))
     in_favour = np.bincount(rows, weights * labels[voters], len(cosines))
     return np.divide(in_favour, totals, out=np.full(len(cosines), labels.mean()), where=totals > 0)
@@ -142,13 +158,26 @@ def term_bags(texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.column_stack([*counts, np.diff(words.offsets) == 0]), dtype=np.float32)
 
 
+def _best_power(vectors: np.ndarray, labels: np.ndarray) -> int:
+    """The power with the least squared error when labelled documents are scored by the others."""
+    left_out = np.arange(0, len(labels), len(labels) // _MAX_LEFT_OUT + 1)
+    errors = np.zeros(len(_DISTANCE_POWERS))
+    for rows in np.array_split(left_out, len(left_out) // _TEXTS_PER_BLOCK + 1):
+        cosines = vectors[rows] @ vectors.T
+        cosines[np.arange(len(rows)), rows] = -1
+        votes = np.array([vote(cosines, labels, _NEIGHBOURS, power) for power in _DISTANCE_POWERS])
+        errors += ((votes - labels[rows]) ** 2).sum(1)
+    return _DISTANCE_POWERS[errors.argmin()]
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """A hash of the classes of each word's first and last two characters."""
     points = code_points(words)
-    classes = map_characters(points, _character_class)
     spaces = np.flatnonzero(points == ord(" "))
     first, last = spaces[:-1] + 1, spaces[1:] - 1
-    return mix(classes[first] << 42 | classes[last - 1] << 21 | classes[last])
+    ends = points[np.concatenate([first, last - 1, last])]
+    initial, before_last, final = map_characters(ends, _character_class).reshape(3, -1)
+    return mix(initial << 42 | before_last << 21 | final)
 
 
 def _character_class(char: str) -> int:
