@@ -10,12 +10,13 @@ After a stop, the same command carries on behind the last stage that was finishe
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import build_session
-from tickerloom.execution import materialize
+from tickerloom.execution import next_stage
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.language_id import identify_languages, learn_languages
 from tickerloom.llm.line_dedup import dedup_lines
@@ -31,6 +32,8 @@ from tickerloom.llm.stages import run_stages
 
 # Prose in a learned language scores about 0.9, and an even mix of two about 0.55.
 MIN_LANGUAGE_SCORE = 0.3
+# A text that other documents hold three quarters of is about as much a copy as a near duplicate.
+MIN_OWN_SHARE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,23 +46,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     scored = identify_languages(_boxed(docs), filters)
-    return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    return _unboxed(scored.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each much repeated line to its last document. No document goes, even if emptied."""
-    cleaned = dedup_lines(_boxed(docs), keep="last")
-    row = F.col("row").withField("text", F.col("text"))
+def remove_repeated_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_own_share: float = MIN_OWN_SHARE
+) -> DataFrame:
+    """Leave each much repeated line to its last document, and drop the stubs that this leaves.
+
+    A stub has lost lines, and is now blank or has under `min_own_share` of its bytes. It is what
+    remains of a copy, but would no longer link with its original in the next stage.
+    """
+    cleaned = dedup_lines(_boxed(docs).withColumn("size", F.octet_length("text")), keep="last")
+    is_short = F.octet_length("text") < min_own_share * F.col("size")
+    cleaned = cleaned.where(~((F.col("n_dropped") > 0) & (is_short | ~F.col("text").rlike(r"\S"))))
+    row = F.col("row")
     if "n_chars" in docs.columns:
         shortened = F.when(F.col("n_dropped") > 0, F.length("text"))
         n_chars = F.coalesce(shortened.cast(docs.schema["n_chars"].dataType), "row.n_chars")
         row = row.withField("n_chars", n_chars)
-    return cleaned.select(row.alias("row")).select("row.*")
+    return _unboxed(cleaned.withColumn("row", row))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
-    return drop_near_duplicates(_boxed(docs)).select("row.*")
+    return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,13 +96,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus folder, writing each result as Parquet."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = next_stage(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and the whole `row`, in which no operator's result can replace a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """`doc_id`, `text` and the rest of the `row`, in which no operator can replace a column."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _unboxed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 if __name__ == "__main__":
