@@ -1,7 +1,10 @@
 """The corpus pipeline: planted cases are caught, and clean documents pass unchanged."""
 
+import re
+
 import corpus_pipeline
 from tests.llm.corpora import as_bytes, prose, with_clashing_columns
+from tests.plans import plan_of, shuffles_of
 from tests.rows import values
 from tickerloom.execution import materialize
 
@@ -41,6 +44,28 @@ def test_each_stage_removes_only_its_own_cases(spark, make_corpus):
     assert values(docs, "doc_id", "text", "n_chars", "row", "score", "n_lines") == sorted(
         ((n, text, len(text), "extra", -1, -2) for n, text in kept), key=repr
     )
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert values(pieces, "doc_id") == values(docs, "doc_id")
+
+
+def test_many_near_copies_leave_one_whole_document(spark, make_corpus, encode):
+    body = "\n".join(prose(200 + n, 30, "abcde") for n in range(6))
+    texts = [*(f"abc {prose(n, 3, 'abcde')}\n{body}" for n in range(8)), *[NOTICE + "\n \n"] * 6]
+    texts.append(prose(9, 300_000, "abcde"))
+    folder = make_corpus(documents=[(n, text, "aa", None, 0) for n, text in enumerate(texts)])
+    packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
+    assert dict(values(packed)) == {n: len(encode(texts[n])) for n in (7, 13, 14)}
+
+
+def test_only_suspected_texts_are_shuffled_and_only_once(spark, make_corpus, no_broadcasts):
+    folder = corpus(make_corpus)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id NOT BETWEEN 30 AND 33")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        kept = stage(spark, docs, folder)
+        plan, docs = plan_of(kept), materialize(kept)
+        (shuffle,) = shuffles_of("(?:text|column_1)", plan)
+        assert re.search(r"(?i)condition ?: .*word_0#\d+L & ", plan).start() < plan.index(shuffle)
+    assert dict(values(docs, "doc_id", "text")) == KEPT
 
 
 def test_run_packs_the_ids_of_the_kept_documents(spark, make_corpus, encode):
