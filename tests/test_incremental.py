@@ -144,9 +144,9 @@ def test_batches_meet_only_their_buckets_and_never_move_them(
 
     # Reading any other bucket than those of the three keys would now fail.
     few = everything.where("id IN (3, 1004, 5000)")
-    own = values(few.selectExpr("printf('_%05d.', pmod(hash(xxhash64(bigint(id), part)), 10))"))
+    own = values(few.selectExpr("pmod(hash(xxhash64(bigint(id), part)), 10) AS bucket"))
     files = list(Path(table.location).glob("keys/*/*.parquet"))
-    others = [file for file in files if not any(mark in file.name for (mark,) in own)]
+    others = [file for file in files if not any(f"_{n:05}." in file.name for (n,) in own)]
     for file in others:
         file.write_text("no Parquet")
     assert len(files) == 10 and len(others) >= 7
