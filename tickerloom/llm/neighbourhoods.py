@@ -158,6 +158,7 @@ def _shared_keys(
     return (
         texts.select("text")
         .mapInArrow(deal, "bucket long, keys binary, tags binary")
+        .repartition(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(share, "band long, holders long, label long, tag long")
     )
