@@ -10,10 +10,10 @@ from tickerloom.operators.ordered import value_ranks
 def monthly_holdings(days: DataFrame, score: Column, portfolios: int) -> DataFrame:
     """Which `portfolio` holds each `ticker` in each `hold_month`, and its `holding_return` there.
 
-    `days` has a row per `ticker` and `trade_date` with a `close`. Tickers are ranked by the score of
-    their last row of a month, highest first and ties by ticker, and dealt into `portfolios` equal
-    parts for the next month. Those without a score are left out, as is the last month. A ticker
-    without a close in the month held returns 0, so a delisting is never known beforehand.
+    `days` has a row per `ticker` and `trade_date` with a `close`. Tickers are ranked by the score
+    of their last row of a month, highest first and ties by ticker, and dealt into `portfolios`
+    equal parts for the next month. Those without a score are left out, as is the last month. A
+    ticker without a close in the month held returns 0, so a delisting is never known beforehand.
 
     A month's tickers are ranked in sorted blocks, so no task sees them all.
     """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.execution import materialize
 from tickerloom.ingest import news_source
+from tickerloom.ingest.page_files import pages_for
 from tickerloom.lake import Data, Lake
 from tickerloom.operators import pages
 from tickerloom.operators.mentions import mentions
@@ -61,7 +62,8 @@ def news_content_repair(spark: SparkSession, data: Data) -> DataFrame:
     """
     lake = Lake.open(spark, data)
     table = lake.table(NEWS)
-    texts = materialize(pages.missing_texts(table.read(), lake.read("article_pages")))
+    requests = pages_for(lake, pages.lacking_text(table.read()))
+    texts = materialize(pages.missing_texts(table.read(), requests))
     written = table.overwrite(pages.fill_texts(table.read(), texts))
     repaired = texts.selectExpr("url", "true AS repaired")
     return written.join(repaired, "url", "left").fillna({"repaired": False})
