@@ -2,8 +2,8 @@
 
     <root>/[<yyyy-MM-dd>/][sec-edgar-filings/]<ticker>/<form>/<accession number>/<file>
 
-The date names the run. A downloader writes none, but puts its own folder on top. What folders do not
-tell may stand in a file `.listing.json` beside a filing's files::
+The date names the run. A downloader writes none, but puts its own folder on top. What folders do
+not tell may stand in a file `.listing.json` beside a filing's files::
 
     {"report.htm": {"fetched_at": "2025-06-03T09:05:00", "listing_seq": 17}}
 """
