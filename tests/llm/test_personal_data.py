@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose, read_rows
 from tests.rows import values
 from tickerloom.llm import personal_data
@@ -100,19 +102,43 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, no_bro
     assert dict(values(found, "text", "sanitized")) == cases
 
 
-def test_directory_page_costs_rows_in_proportion_to_its_length(spark, monkeypatch):
+def masked_terms(spark, texts):
+    found = values(sanitize(documents(spark, enumerate(texts))), "doc_id", "spans")
+    return [[span[:3] for span in spans if span.kind == "term"] for _, spans in sorted(found)]
+
+
+@pytest.mark.parametrize("mirrors", [1, 3])
+def test_directory_pages_cost_rows_in_proportion_to_their_length(spark, monkeypatch, mirrors):
     def corpus(people):
         entries = [f"Name{n}q u{n}@mail.example" for n in range(people)]
-        return [" ".join(entries), *(f"ask {entry} about it" for entry in entries), *["it"] * 50]
+        mentions = [f"ask {entry} about it" for entry in entries]
+        return [*[" ".join(entries)] * mirrors, *mentions, *["it"] * 50]
 
-    found = values(sanitize(documents(spark, enumerate(corpus(60)))), "doc_id", "spans")
-    terms = [[span[:3] for span in spans if span.kind == "term"] for _, spans in sorted(found)]
+    terms = masked_terms(spark, corpus(60))
     assert terms == list(revealing(corpus(60))) and len(terms[0]) == 60
 
     written, write = [], personal_data.materialize
-    monkeypatch.setattr(personal_data, "materialize", lambda r: written.append(r) or write(r))
-    sanitize(documents(spark, enumerate(corpus(20_000))))
-    assert max(rows.count() for rows in written if "longest" in rows.columns) < 10 * 20_000
+    monkeypatch.setattr(
+        personal_data, "materialize", lambda rows: written.append(write(rows)) or written[-1]
+    )
+    found = sanitize(documents(spark, enumerate(corpus(20_000))))
+    assert found.where("doc_id = 0").first().sanitized.count("[EMAIL]") == 20_000
+    assert max(rows.count() for rows in written if "start" not in rows.columns) < (
+        10 * 20_000 * mirrors
+    )
+
+
+def test_overlapping_lists_and_short_mentions_are_counted_together(spark, no_broadcasts):
+    chance = random.Random(8)
+
+    def text(addresses, words):
+        people = [f"u{n}@mail.example" for n in chance.sample(range(150), addresses)]
+        return " ".join([*people, *(f"w{n}" for n in chance.sample(range(200), words))])
+
+    texts = [*(text(30, 40) for _ in range(8)), *(text(3, 4) for _ in range(150)), *["it"] * 300]
+    terms = masked_terms(spark, texts)
+    assert terms == list(revealing(texts))
+    assert 0 < sum(map(len, terms[:8])) < 8 * 40 and any(terms[8:])
 
 
 def test_report_of_the_generated_corpus(spark, sample):

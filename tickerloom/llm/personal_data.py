@@ -77,6 +77,9 @@ DETECTORS = (
 
 _TERM = Detector(TERM_KIND, r"[\p{L}\p{M}\p{N}]+")
 _STEM_CHARS = 3
+# A document with more entities is a list. The bound shapes the work and never changes the result.
+_FEW_ENTITIES = 16
+_CLASSES = ["entity_class", "term_class"]
 
 
 def sanitize(
@@ -183,20 +186,8 @@ def _revealing_spans(
     holders = fetch(texts, protected.select("row_key").distinct(), "row_key")
     uses = _matches(holders, [_TERM]).selectExpr("row_key", "lower(value) AS term", "start", "end")
     uses, counts = materialize(uses), materialize(_term_counts(texts, min_support))
-
-    def discloses(together: Column) -> Column:
-        return F.log(together / F.col("n_entity") * total / F.col("n_term")) > F.col("allowed")
-
-    # Most terms are too common to disclose enough even if they never occurred without the entity.
-    could_disclose = discloses(F.least("n_entity", "n_term"))
-    pairs = _co_occurrences(uses, counts, protected, could_disclose, min_support)
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    revealing = (
-        lookup(pairs, together.where(F.col("n_both") >= min_support), ["entity", "term"])
-        .where(discloses(F.col("n_both")))
-        .groupBy("row_key", "term")
-        .agg(F.min("allowed").alias("allowed"))
-    )
+    terms = materialize(lookup(uses.select("row_key", "term").distinct(), counts, "term"))
+    revealing = _revealing_terms(terms, protected, total, min_support)
 
     # A stem is at least as common as its commonest term, and discloses at most its own information.
     stem = F.substring("term", 1, _STEM_CHARS).alias("stem")
@@ -210,25 +201,60 @@ def _revealing_spans(
     )
 
 
-def _co_occurrences(
-    uses: DataFrame, counts: DataFrame, protected: DataFrame, wanted: Column, min_support: int
+def _revealing_terms(
+    terms: DataFrame, protected: DataFrame, total: int, min_support: int
 ) -> DataFrame:
-    """A row per document, entity and term, for the `wanted` pairs that could reach the support.
+    """Each `row_key` and `term` that discloses too much, with the least that was `allowed`.
 
-    A pair that needs two documents also occurs outside its entity's longest one. So that document
-    is not unfolded into pairs, but asked only about those found elsewhere. A directory of thousands
-    of addresses thus costs rows in proportion to its length, not to the square of it.
+    A document with few entities is unfolded into its pairs of entity and term. A list is not: the
+    entities that the very same lists hold form a class, as do the terms, and only classes are
+    paired. A pair's count is that of its other documents plus that of its classes. So a directory
+    and its mirrors cost rows in proportion to their length, not to the square of it.
     """
-    sized = protected.join(uses.groupBy("row_key").count(), "row_key").groupBy("entity")
-    longest = F.when(F.lit(min_support > 1), F.max_by("row_key", F.struct("count", "row_key")))
-    holdings = lookup(protected, sized.agg(longest.alias("longest")), "entity")
-    elsewhere = materialize(
-        lookup(uses.select("row_key", "term").distinct(), counts, "term")
-        .join(holdings.where("row_key IS DISTINCT FROM longest"), "row_key")
-        .where(wanted)
+
+    def discloses(together: Column) -> Column:
+        disclosure = F.log(together / F.col("n_entity") * total / F.col("n_term"))
+        return (together >= min_support) & (disclosure > F.col("allowed"))
+
+    def strictest(first: DataFrame, second: DataFrame, *keys: str) -> DataFrame:
+        both = first.select(*keys, "allowed").union(second.select(*keys, "allowed"))
+        return both.groupBy(*keys).agg(F.min("allowed").alias("allowed"))
+
+    sizes = protected.groupBy("row_key").count()
+    lists = materialize(sizes.where(F.col("count") > _FEW_ENTITIES).select("row_key"))
+    listed_terms, other_terms = _with_classes(terms, "term", lists)
+    listed_entities, other_entities = _with_classes(protected, "entity", lists)
+    meetings = materialize(
+        listed_terms.select("row_key", "term_class")
+        .distinct()
+        .join(listed_entities.select("row_key", "entity_class").distinct(), "row_key")
+    )
+    in_lists = meetings.groupBy(_CLASSES).agg(F.count("*").alias("n_lists"))
+    by_lists_alone = (
+        in_lists.where(F.col("n_lists") >= min_support)
+        .join(listed_entities.drop("row_key", "entity").distinct(), "entity_class")
+        .join(listed_terms.drop("row_key").distinct(), "term_class")
+        .where(discloses(F.col("n_lists")))
     )
-    asked = elsewhere.withColumn("row_key", F.col("longest")).distinct()
-    return elsewhere.unionByName(materialize(asked.join(uses, ["row_key", "term"], "left_semi")))
+
+    # Most terms are too common to disclose enough even if they never occurred without the entity.
+    could_disclose = discloses(F.least("n_entity", "n_term"))
+    pairs = materialize(other_terms.join(other_entities, "row_key").where(could_disclose))
+    elsewhere = pairs.groupBy(pairs.drop("row_key").columns).count()
+    counted = lookup(elsewhere, in_lists, _CLASSES, "left")
+    by_all = materialize(counted.where(discloses(F.expr("count + coalesce(n_lists, 0)"))))
+
+    of_lists = strictest(by_all, by_lists_alone, *_CLASSES, "term").join(meetings, _CLASSES)
+    of_others = lookup(pairs, by_all, ["entity", "term"], "left_semi")
+    return strictest(of_lists, of_others, "row_key", "term")
+
+
+def _with_classes(rows: DataFrame, name: str, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the lists and the others, with `<name>_class`: null if no list holds `name`."""
+    listed = materialize(rows.join(lists, "row_key", "left_semi"))
+    classes = listed.groupBy(name).agg(F.bit_xor(F.xxhash64("row_key")).alias(f"{name}_class"))
+    others = rows.join(lists, "row_key", "left_anti")
+    return lookup(listed, classes, name), lookup(others, classes, name, "left")
 
 
 def _protected_entities(detected: DataFrame, min_support: int) -> DataFrame:
