@@ -57,6 +57,15 @@ def test_records_come_back_in_order_and_shuffled(spark, tmp_path, vocabulary, en
     assert sorted(first) == [(doc_id, ids) for doc_id, _, ids in expected]
 
 
+@pytest.mark.parametrize("shards", [1, 3])
+def test_a_shard_is_read_by_many_tasks(spark, tmp_path, vocabulary, encode, shards):
+    rows, path = [*((n, prose(n, n)) for n in range(120)), *odd_rows()], str(tmp_path / "out")
+    write_token_records(documents(spark, rows), path, vocabulary, shards)
+    found = read_token_records(spark, path, span_bytes=300)
+    assert sorted(values(found)) == expected_records(rows, encode)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 50])
 def test_long_texts_are_cut_only_where_the_tokenizer_splits(
     spark, vocabulary, encode, monkeypatch, piece_bytes

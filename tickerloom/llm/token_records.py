@@ -28,7 +28,6 @@ from tickerloom.llm.corpus import map_rows, texts_of
 from tickerloom.llm.shards import (
     create_shard,
     new_folder,
-    open_shard,
     read_range,
     reader_count,
     shard_name,
@@ -80,30 +79,35 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_COLUMNS).parquet(f"{path}/index")
 
 
-def read_token_records(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the shards frame by frame. Damaged or missing frames raise an error.
+def read_token_records(spark: SparkSession, path: str, span_bytes: int = 4 << 20) -> DataFrame:
+    """Scan the shards frame by frame. Damaged, missing or surplus frames raise an error.
+
+    The index cuts each shard into spans of whole records, of about `span_bytes`, so a huge shard is
+    read in parallel. An empty data set gives no row.
 
     Returns:
         Each record's `doc_id`, its `start` (the number of ids in all records before it) and its
         `ids` as little-endian unsigned 32-bit integers.
     """
     folder = Folder(spark, path).uri
-    shards = read_index(spark, path).groupBy("shard")
-    shards = shards.agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n_tokens"))
-    # The one step that is not parallel sees one row per file.
-    placed = shards.withColumn("end", F.sum("n_tokens").over(Window.orderBy("first")))
 
     def scan(rows: Iterator[dict]) -> Iterator[dict]:
-        for shard in rows:
-            start = shard["end"] - shard["n_tokens"]
-            with open_shard(f"{folder}/{shard['shard']}") as file:
-                for doc_id, ids in read_frames(pa.BufferedInputStream(file, 1 << 20)):
+        with shard_opener(folder, max_open=1) as opened:
+            for span in rows:
+                file, start = opened(span["shard"]), span["end"] - span["n_tokens"]
+                mismatch = f"{span['shard']} does not hold the records of its index"
+                if file.size() != span["shard_bytes"]:
+                    raise ValueError(mismatch)
+                framed = read_range(file, span["offset"], span["length"])
+                for doc_id, ids in read_frames(pa.BufferReader(framed)):
                     yield {"doc_id": doc_id, "start": start, "ids": ids.tobytes()}
                     start += len(ids)
-            if start != shard["end"]:
-                raise ValueError(f"{shard['shard']} does not hold the records of its index")
+                if start != span["end"]:
+                    raise ValueError(mismatch)
 
-    return map_rows(placed.repartition(reader_count(spark)), scan, _SCANNED)
+    spans = _spans(read_index(spark, path), span_bytes)
+    dealt = spans.repartition(reader_count(spark), "shard", "offset")
+    return map_rows(dealt.sortWithinPartitions("shard", "offset"), scan, _SCANNED)
 
 
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
@@ -144,6 +148,26 @@ def read_frames(stream: BinaryIO) -> Iterator[tuple[int, np.ndarray]]:
         yield doc_id, np.frombuffer(payload[_PAYLOAD_HEAD_BYTES :], f"<u{width}").astype(ID_TYPE)
 
 
+def _spans(index: DataFrame, span_bytes: int) -> DataFrame:
+    """Runs of records: `shard`, `offset`, `length`, `n_tokens` and the ids up to their `end`."""
+    spans = index.groupBy("shard", F.floor(F.col("offset") / span_bytes).alias("span")).agg(
+        F.min("doc_id").alias("first"),
+        F.min("offset").alias("offset"),
+        F.sum("length").alias("length"),
+        F.sum("n_tokens").alias("n_tokens"),
+    )
+    shards = spans.groupBy("shard").agg(
+        F.min("first").alias("first"),
+        F.sum("length").alias("shard_bytes"),
+        F.sum("n_tokens").alias("n_tokens"),
+    )
+    # The one step that is not parallel sees one row per file.
+    before = F.sum("n_tokens").over(Window.orderBy("first")) - F.col("n_tokens")
+    within = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("offset"))
+    placed = spans.join(shards.select("shard", "shard_bytes", before.alias("before")), "shard")
+    return placed.withColumn("end", F.col("before") + within).drop("span", "first", "before")
+
+
 def _masked_checksum(data: bytes) -> bytes:
     crc = zlib.crc32(data)
     return struct.pack(_CHECKSUM, ((crc >> 15 | crc << 17) + _MASK_OFFSET) & 0xFFFFFFFF)
