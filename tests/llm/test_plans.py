@@ -35,3 +35,11 @@ def test_only_texts_that_may_lose_lines_are_moved(plans_of):
     assert not any(shuffles_of("text", plan) for plan in earlier)
     (shuffle,) = shuffles_of("column_1", last)
     assert re.search(r"(?i)condition ?: .*word_0#\d+L & ", last).start() < last.index(shuffle)
+
+
+def test_only_pages_that_may_be_revisits_are_moved(plans_of):
+    plans = plans_of(queries.archived_pages)
+    assert not any(shuffles_of(column, plan) for column in ("html", "payload") for plan in plans)
+    (writing,) = (plan for plan in plans if shuffles_of("column_2", plan))
+    (shuffle,) = shuffles_of("column_2", writing)
+    assert re.search(r"(?i)condition ?: .*word_0#\d+L & ", writing).start() < writing.index(shuffle)

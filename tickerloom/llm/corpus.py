@@ -77,6 +77,16 @@ def with_findings(
     return rows.withColumns(columns(F.col(found))).drop(found)
 
 
+def with_value(rows: DataFrame, name: str, key: Column, values: DataFrame) -> DataFrame:
+    """Add as the new column `name` what `values`, a table of key and value, has for a row's `key`.
+
+    It is null for most rows, and only those suspected of having a value are shuffled.
+    """
+    table, counted = measured(values.toDF("row_key", "found"), keys="1")
+    is_small = counted["keys"] <= max_broadcast_rows(rows.sparkSession)
+    return _looked_up(rows, key, table, counted["keys"], is_small).toDF(*rows.columns, name)
+
+
 def without(documents: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose `key` is not in the one column of `unwanted`. Only suspects are shuffled."""
     table, counted = measured(unwanted.toDF("row_key").distinct(), keys="1")

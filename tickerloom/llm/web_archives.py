@@ -16,12 +16,12 @@ from datetime import UTC, datetime
 from itertools import chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.execution import build_side, materialize
+from tickerloom.execution import materialize
 from tickerloom.llm.batches import rows_of
-from tickerloom.llm.corpus import map_rows, text_or_empty
+from tickerloom.llm.corpus import map_rows, text_or_empty, with_value
 from tickerloom.llm.shards import (
     create_shard,
     new_folder,
@@ -55,8 +55,8 @@ def write_packages(
     """Write a WARC record for each row of `page_id`, `url` and `html` to packages in a new folder.
 
     Of equal payloads of at least `min_revisit_bytes`, that with the largest `page_id` is a
-    response and the others are revisits of it. They are found by SHA-256 on narrow rows, so pages
-    are shuffled only if the revisits are too many to broadcast, and then evenly, by `page_id`.
+    response and the others are revisits of it. They are found by SHA-256 on narrow rows. If the
+    revisits are too many to broadcast, only the pages suspected of being one are shuffled, evenly.
 
     A null `html` is an empty payload, and a page without URL is recorded as `urn:page:<page_id>`.
     A row without `page_id` is left out. Repeated rows each get the same record. An empty table
@@ -78,7 +78,7 @@ def write_packages(
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         text_or_empty("html").cast("binary").alias("payload"),
     )
-    revisits = build_side(_revisits(payloads, min_revisit_bytes))
+    revisits = _revisits(payloads, min_revisit_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows_of(batches)
@@ -88,8 +88,7 @@ def write_packages(
                 _fill_package(file, chain([first], rows), date, package_bytes, compression)
             yield pa.record_batch({"name": [name]})
 
-    marked = payloads.withColumn("check", F.xxhash64("payload"))
-    marked = marked.join(revisits, ["page_id", "check"], "left")
+    marked = with_value(payloads, "refers_to", _page_key(), revisits)
     marked.mapInArrow(write, "name string").write.parquet(f"{folder}/packages")
     return list_packages(spark, path)
 
@@ -148,12 +147,17 @@ def read_records(entries: DataFrame, span_bytes: int = 4 << 20) -> DataFrame:
     return map_rows(dealt, records, RECORD)
 
 
+def _page_key() -> Column:
+    """What a revisit is found by. It tells apart payloads that share a `page_id`."""
+    return F.struct("page_id", F.xxhash64("payload").alias("check"))
+
+
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
-    """The pages that repeat another. `check` tells apart payloads that share a `page_id`."""
+    """The `key` of each page that repeats another, and the page that it `refers_to`."""
     digests = materialize(
         payloads.where(F.length("payload") >= min_bytes).select(
             "page_id",
-            F.xxhash64("payload").alias("check"),
+            _page_key().alias("key"),
             F.unhex(F.sha2("payload", 256)).alias("digest"),
         )
     )
@@ -163,7 +167,7 @@ def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
         .where("copies > 1")
     )
     repeats = lookup(digests, originals, "digest").where("page_id != refers_to")
-    return repeats.select("page_id", "check", "refers_to").distinct()
+    return repeats.select("key", "refers_to").distinct()
 
 
 def _fill_package(
