@@ -117,7 +117,8 @@ def near_duplicate_groups(
         tile_size: About the most members on each side of a tile.
         partners_per_round: How many of a member's closest candidates are verified at first. Any
             that the links found do not connect follow in further rounds, until none is left.
-        hot_holders: From how many holders a block key is spread over all tasks.
+        hot_holders: From about how many holders a block key is spread over all tasks, and from how
+            many copies a text's keys are shuffled only once.
     """
     membership, members, sets = _neighbouring_sets(documents, similarity, hot_holders)
     sketches = sets.select("doc_id", "size", F.inline("sketches"))
@@ -156,7 +157,7 @@ def _neighbouring_sets(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's representative, the members of the neighbourhoods, and those members' sets."""
     texts = texts_of(documents)
-    profiles = profile_sets(texts, similarity)
+    profiles = profile_sets(texts, similarity, hot_holders)
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     representatives = materialize(
         profiles.where(can_link)

@@ -7,15 +7,20 @@ hold no shared key, and a passage that many texts have in common comes too late
 No pairs are formed here. Each key gets a *label*, the least tag of the sets that hold it, and a set
 joins the *neighbourhood* of each label in its prefix. Near copies share hundreds of keys but only a
 few labels, so they meet a few times instead of once per key.
+
+Keys that very many sets hold are told from the sets with the least tags. Tags are hashes, so that
+is a fair sample wherever the holders lie, and it includes the holder that gives each key its label.
 """
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,7 +29,6 @@ from tickerloom.execution import materialize
 from tickerloom.llm.batches import bounded, run_bounds
 from tickerloom.llm.parity_sketches import BAND_MASK, Similarity
 
-_KEY_STATISTICS = pa.struct({"key": pa.int64(), "holders": pa.int64(), "label": pa.int64()})
 _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -32,37 +36,59 @@ _PROFILE = pa.schema(
         "fingerprint": pa.binary(),
         "tag": pa.int64(),
         "bands": pa.list_(pa.struct({"band": pa.int64(), "must_share": pa.int64()})),
-        "popular": pa.list_(_KEY_STATISTICS),
+        "sampled_keys": pa.list_(pa.int64()),
     }
 )
 _SHINGLES_PER_BUCKET = 2_000_000
-_POPULAR_IN_BATCH = 4
-_MAX_HOT_KEYS = 1_000_000
+# A key with five times the holders that make it hot has fewer in the sample once in 1e9 times.
+_HOT_IN_SAMPLE = 8
+# What is broadcast: at most 24 MB of keys and 3 MB of fingerprints.
+_MAX_HOT_KEYS, _MAX_HOT_SETS = 1_000_000, 100_000
+
+
+class HotSpots(NamedTuple):
+    """What would overfill a bucket. It decides how work is spread, never what is found.
+
+    Attributes:
+        keys: The commonest keys, each with an estimate of its `holders` and its exact `label`.
+        representatives: For the fingerprints of the most copied sets, the id that stands for all.
+    """
 
+    keys: pa.Table
+    representatives: dict[bytes, int]
 
-def profile_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return pc.is_in(keys, self.keys["key"]).to_numpy(zero_copy_only=False)
+
+    def is_spare_copy(self, doc_id: int | None, shingles: np.ndarray) -> bool:
+        return self.representatives.get(xxhash.xxh3_128_digest(shingles), doc_id) != doc_id
+
+
+def profile_sets(texts: DataFrame, similarity: Similarity, hot_holders: int) -> DataFrame:
     """A narrow row per text.
 
     It has `doc_id`, `n_shingles`, a 128-bit `fingerprint` and a 64-bit `tag` of the set, and its
-    `bands`, each with the number of keys that it `must_share` with a partner. The first row of a
-    batch also lists the keys that are `popular` in that batch.
+    `bands`, each with the number of keys that it `must_share` with a partner. The few sets with the
+    least tags also list their `sampled_keys`, once per batch.
     """
+    first_unsampled = (1 << 64) // _sets_per_sample(hot_holders) - (1 << 63)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            rows, keys_by_tag = [], {}
+            rows, sampled = [], set()
             sets = similarity.shingle_sets(batch["text"])
             for doc_id, shingles in zip(batch["doc_id"].to_pylist(), sets, strict=True):
                 size, tag = len(shingles), _tag(shingles)
-                keys_by_tag[tag] = _keys_by_band(shingles, similarity)
+                by_band = _keys_by_band(shingles, similarity)
                 bands = [
                     (band, len(keys) - similarity.max_difference(size, band))
-                    for band, keys in keys_by_tag[tag].items()
+                    for band, keys in by_band.items()
                 ]
                 identity = {"fingerprint": xxhash.xxh3_128_digest(shingles), "tag": tag}
                 rows.append({"doc_id": doc_id, "n_shingles": size, "bands": bands} | identity)
-            postings = _with_statistics(*_postings(keys_by_tag.items()), _POPULAR_IN_BATCH)
-            rows[0]["popular"] = postings.group_by(_KEY_STATISTICS.names).aggregate([]).to_pylist()
+                if tag < first_unsampled and tag not in sampled:
+                    sampled.add(tag)
+                    rows[-1]["sampled_keys"], _ = _postings([(tag, by_band)])
             yield pa.RecordBatch.from_pylist(rows, _PROFILE)
 
     return materialize(texts.mapInArrow(profile, from_arrow_schema(_PROFILE)))
@@ -78,12 +104,14 @@ def find_neighbourhoods(
     """Rows of `band`, `label`, `doc_id`, `n_shingles` and `centrality`.
 
     Two linked sets share a neighbourhood in the band of the larger. `representatives` holds one
-    profile per distinct set. A set is central if its keys are popular, as are those of the original
-    among its near copies.
+    profile per distinct set, with its number of `copies`. A set is central if its keys are popular,
+    as are those of the original among its near copies.
     """
+    context = texts.sparkSession.sparkContext
     shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = shingles // _SHINGLES_PER_BUCKET + texts.sparkSession.sparkContext.defaultParallelism
-    shared = _shared_keys(texts, similarity, buckets, _hot_keys(profiles, hot_holders))
+    buckets = shingles // _SHINGLES_PER_BUCKET + context.defaultParallelism
+    hot = context.broadcast(find_hot_spots(profiles, representatives, hot_holders))
+    shared = _shared_keys(deal_keys(texts, similarity, buckets, hot), hot)
     # Keys of equal holders and label are neighbours in the order, so only their number matters.
     runs = shared.groupBy("tag", "band", "holders", "label").agg(F.count("*").alias("keys"))
     sets = representatives.select("doc_id", "n_shingles", "tag", F.inline("bands"))
@@ -101,37 +129,45 @@ def find_neighbourhoods(
     )
 
 
-def _hot_keys(profiles: DataFrame, hot_holders: int) -> pa.Table:
-    """The commonest keys. Which are listed decides how work is spread, never what is found."""
-    return (
-        profiles.select(F.inline("popular"))
+def find_hot_spots(profiles: DataFrame, representatives: DataFrame, hot_holders: int) -> HotSpots:
+    """The keys that about `hot_holders` or more sets hold, and the sets with so many copies."""
+    holders = F.count_distinct("tag") * _sets_per_sample(hot_holders)
+    keys = (
+        profiles.select("tag", F.explode("sampled_keys").alias("key"))
         .groupBy("key")
-        .agg(F.sum("holders").alias("holders"), F.min("label").alias("label"))
+        .agg(holders.alias("holders"), F.min("tag").alias("label"))
         .where(F.col("holders") >= hot_holders)
         .orderBy(F.desc("holders"), "key")
         .limit(_MAX_HOT_KEYS)
-        .toArrow()
     )
+    sets = (
+        representatives.where(F.col("copies") >= hot_holders)
+        .orderBy(F.desc("copies"), "fingerprint")
+        .select("fingerprint", "doc_id")
+        .limit(_MAX_HOT_SETS)
+    )
+    return HotSpots(keys.toArrow(), {bytes(mark): doc_id for mark, doc_id in sets.collect()})
 
 
-def _shared_keys(
-    texts: DataFrame, similarity: Similarity, buckets: int, hot_keys: pa.Table
+def deal_keys(
+    texts: DataFrame, similarity: Similarity, buckets: int, hot: Broadcast[HotSpots]
 ) -> DataFrame:
-    """A row of `tag`, `band`, `holders` and `label` for each key that a set shares with another.
+    """Shuffle all sets' `keys`, packed with their `tags`, to a `bucket` of bounded size.
 
-    Keys are shuffled in packed arrays, to buckets of bounded size. A hot key's statistics are known
-    already, so its holders are spread over all buckets.
+    A hot key's statistics are known already, so its holders are spread over all buckets. Of a much
+    copied set, only the representative is dealt.
     """
-    hot = texts.sparkSession.sparkContext.broadcast(hot_keys)
-
-    def is_hot(keys: np.ndarray) -> np.ndarray:
-        return pc.is_in(keys, hot.value["key"]).to_numpy(zero_copy_only=False)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            sets = {_tag(shingles): shingles for shingles in similarity.shingle_sets(batch["text"])}
+            rows = batch["doc_id"].to_pylist(), similarity.shingle_sets(batch["text"])
+            sets = {
+                _tag(shingles): shingles
+                for doc_id, shingles in zip(*rows, strict=True)
+                if not hot.value.is_spare_copy(doc_id, shingles)
+            }
             keys, tags = _postings((tag, _keys_by_band(sets[tag], similarity)) for tag in sets)
-            targets = (np.where(is_hot(keys), tags, keys) >> 16) % buckets
+            targets = (np.where(hot.value.holds(keys), tags, keys) >> 16) % buckets
             order = np.argsort(targets, kind="stable")
             parts = [order[start:end] for start, end in pairwise(run_bounds(targets[order]))]
             yield pa.record_batch(
@@ -142,26 +178,32 @@ def _shared_keys(
                 }
             )
 
+    dealt = texts.mapInArrow(deal, "bucket long, keys binary, tags binary")
+    return dealt.repartition(buckets, "bucket")
+
+
+def _shared_keys(dealt: DataFrame, hot: Broadcast[HotSpots]) -> DataFrame:
+    """A row of `tag`, `band`, `holders` and `label` for each key that a set shares with another."""
+
     def share(bucket: pa.Table) -> pa.Table:
         keys, tags = (
             np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in ("keys", "tags")
         )
-        spread = is_hot(keys)
-        counted = _with_statistics(keys[~spread], tags[~spread], 2)
+        spread = hot.value.holds(keys)
+        counted = _with_statistics(keys[~spread], tags[~spread])
         held = pa.table({"key": keys, "tag": tags}).filter(spread)
         held = held.group_by(["key", "tag"], use_threads=False).aggregate([])
-        listed = hot.value.take(pc.index_in(held["key"], hot.value["key"]))
+        listed = hot.value.keys.take(pc.index_in(held["key"], hot.value.keys["key"]))
         listed = listed.append_column("tag", held["tag"]).cast(counted.schema)
         found = pa.concat_tables([counted, listed])
         return found.set_column(0, "band", pc.bit_wise_and(found["key"], BAND_MASK))
 
-    return (
-        texts.select("text")
-        .mapInArrow(deal, "bucket long, keys binary, tags binary")
-        .repartition(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(share, "band long, holders long, label long, tag long")
-    )
+    columns = "band long, holders long, label long, tag long"
+    return dealt.groupBy("bucket").applyInArrow(share, columns)
+
+
+def _sets_per_sample(hot_holders: int) -> int:
+    return max(hot_holders // _HOT_IN_SAMPLE, 1)
 
 
 def _tag(shingles: np.ndarray) -> int:
@@ -180,8 +222,8 @@ def _postings(sets: Iterable[tuple[int, dict[int, np.ndarray]]]) -> tuple[np.nda
     return np.concatenate([tags[:0], *(keys for _, keys in parts)]), tags
 
 
-def _with_statistics(keys: np.ndarray, tags: np.ndarray, min_holders: int) -> pa.Table:
-    """The distinct postings of the keys that enough sets hold: `key`, `holders`, `label`, `tag`."""
+def _with_statistics(keys: np.ndarray, tags: np.ndarray) -> pa.Table:
+    """The distinct postings of keys that several sets hold: `key`, `holders`, `label`, `tag`."""
     # A plain sort is far cheaper than an indirect one, and leaves few keys to look at.
     ordered = np.sort(keys)
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
@@ -192,4 +234,4 @@ def _with_statistics(keys: np.ndarray, tags: np.ndarray, min_holders: int) -> pa
     counts = np.diff(bounds)
     holders, labels = np.repeat(counts, counts), np.repeat(tags[bounds[:-1]], counts)
     postings = pa.table({"key": keys, "holders": holders, "label": labels, "tag": tags})
-    return postings.filter(holders >= min_holders)
+    return postings.filter(holders > 1)
