@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from tests.compare import run_sql
 from tests.rows import frame, values
+from tickerloom.execution import measured
 from tickerloom.learning.supervised import TERM_BUCKETS, with_term_features
 from tickerloom.learning.unsupervised import leading_directions
 from tickerloom.plans.catalog import standalone_sql
@@ -39,6 +40,13 @@ def sample_returns(sample):
     return run_sql(sample, standalone_sql("daily_returns")).to_pandas().sort_values("trade_date")
 
 
+@pytest.fixture
+def used_spark(spark):
+    """The session after it has observed metrics, as it has after any ingest."""
+    measured(spark.range(1), total="1")
+    return spark
+
+
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     positive = labels.astype(bool)
     return (scores.rank()[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
@@ -74,6 +82,17 @@ def test_buy_rating_is_predicted_for_held_out_stocks(spark, many_stocks):
     assert area_under_curve(test.is_buy, test.buy_probability) > 0.85
 
 
+def test_buy_rating_is_scored_in_a_session_that_observed_metrics(used_spark, make_lake):
+    stocks = [
+        rows.stock("B", recommendation="buy", revenue_growth=0.3),
+        rows.stock("C", recommendation="sell", revenue_growth=-0.2),
+        rows.stock("D", revenue_growth=0.4),
+    ]
+    scored = rating_from_fundamentals(used_spark, make_lake(stored_stocks=stocks))
+    found = dict(values(scored, "ticker", "buy_probability"))
+    assert found["C"] < 0.5 < found["B"] < found["D"]
+
+
 def test_models_answer_when_there_is_nothing_to_learn(spark, make_lake):
     measures = dict.fromkeys(PEER_MEASURES, 0.1)
     stocks = [rows.stock(ticker, recommendation="buy", **measures) for ticker in "BCD"]

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.execution import scratch_folder
 from tickerloom.functions.numbers import finite_or_null
+from tickerloom.store.files import hadoop_path
 
 # Terms are hashed into so many buckets. That bounds a text model, which every task holds a copy of,
 # without leaving any term out.
@@ -73,7 +75,8 @@ def with_probability(rows: DataFrame, label: str, name: str, penalty: float) ->
     total, positives = train.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, total) or not train.first().features.size:
         return rows.withColumn(name, F.lit((positives + 1) / (total + 2)))
-    scored = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(train).transform(rows)
+    model = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(train)
+    scored = _without_summary(model, rows.sparkSession).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
@@ -98,3 +101,20 @@ def with_linear_estimate(
         return rows.withColumn(name, F.lit(None).cast("double"))
     model = LinearRegression(solver="normal", regParam=0.001, predictionCol=name).fit(train)
     return model.transform(featured).drop("features")
+
+
+def _without_summary(
+    model: LogisticRegressionModel, spark: SparkSession
+) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, and would travel to the tasks with the model. A session that has
+    ever observed metrics cannot be serialized, so scoring would depend on what ran before it.
+    """
+    folder = scratch_folder(spark, "model")
+    file_system, written_here = hadoop_path(spark, folder)
+    try:
+        model.write().session(spark).save(folder)
+        return LogisticRegressionModel.read().session(spark).load(folder)
+    finally:
+        file_system.delete(written_here, True)
