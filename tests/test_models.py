@@ -125,6 +125,17 @@ def test_tone_predicts_later_price_moves(spark, sample):
     assert found.tone.between(0, 1).all() and (titled.groupby("title").tone.nunique() == 1).all()
 
 
+def test_tone_is_scored_in_a_session_that_observed_metrics(used_spark, make_lake):
+    moves = {"UP": ("Shares soar", 11.0), "DOWN": ("Shares slump", 9.0)}
+    news, bars = [], []
+    for n, (ticker, (title, close)) in enumerate(moves.items()):
+        news.append(rows.article(ticker, [ticker], title=title, published_at="2025-03-04T12:00:00"))
+        bars += [rows.bar(n, ticker, "2025-03-03"), rows.bar(n, ticker, "2025-03-04", close)]
+    lake = make_lake(watchlist=rows.watchlist(*moves), stored_news=news, price_bars=bars)
+    found = dict(values(headline_tone_model(used_spark, lake, min_headlines=1), "ticker", "tone"))
+    assert found["DOWN"] < 0.5 < found["UP"]
+
+
 def test_false_tags_are_told_from_unlisted_companies(spark, sample):
     found = symbol_disambiguation(spark, sample).toPandas()
     false_tags = found[found.tag.isin(["Q", "EPS", "R", "D", "I", "M", "KY", "EW"])]
