@@ -144,6 +144,14 @@ def test_false_tags_are_told_from_unlisted_companies(spark, sample):
     assert len(unseen_companies) > 100 and unseen_companies.is_company.mean() > 0.95
 
 
+def test_symbols_are_scored_in_a_session_that_observed_metrics(used_spark, make_lake):
+    titles = ["Shares of BBB soar", "Weak EPS figures"]
+    news = [rows.article(title, [], title=title) for title in titles]
+    lake = make_lake(watchlist=rows.watchlist("BBB"), stored_news=news)
+    scored = symbol_disambiguation(used_spark, lake, min_uses=1)
+    assert values(scored, "tag", "is_company") == [("BBB", True), ("EPS", False)]
+
+
 def test_volatility_forecast_beats_the_mean(spark, sample, sample_returns):
     is_test = sample_returns.trade_date >= sorted(set(sample_returns.trade_date))[-20]
     before, during = (sample_returns[m].groupby("ticker").daily_return for m in (~is_test, is_test))
