@@ -91,6 +91,14 @@ def test_costly_expressions_are_evaluated_once(large_plan):
         assert operators_in(large_plan(name)).count("ArrowEvalPython") == 1
 
 
+def test_indicator_tasks_hold_a_bounded_share_of_the_closes(spark, sample, monkeypatch):
+    monkeypatch.setattr("tickerloom.operators.bars._BARS_PER_TASK", 1000, raising=False)
+    indicators = jobs()["price_indicators"](spark, sample)
+    shares = indicators.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+    assert len(shares) > 20_000 and shares.value_counts().max() < 2500
+    assert operators_in(plan_of(indicators)).count("Sort") <= 6
+
+
 def test_hot_key_is_split_when_joined_with_an_aggregate(spark):
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

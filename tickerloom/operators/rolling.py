@@ -11,8 +11,6 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.bars import ticker_timeline
-
 
 def with_moving_averages(closes: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Add `average_<n>`, the mean of the last n closes; null while there are fewer.
@@ -60,6 +58,7 @@ def with_trailing_range(closes: DataFrame, days: int, high: str, low: str) -> Da
 
 def _joined_sums(spans: Sequence[int]) -> Column:
     """The sum over adjacent stretches of these lengths, counted back from the current row."""
-    timeline = ticker_timeline()
+    # Windows that are ordered by a plain column share one sort.
+    timeline = Window.partitionBy("ticker").orderBy("trade_date")
     parts = (F.lag(f"_sum_{span}", sum(spans[:n])).over(timeline) for n, span in enumerate(spans))
     return reduce(add, parts)

@@ -22,7 +22,7 @@ def price_indicators(spark: SparkSession, data: Data) -> DataFrame:
     One row per ticker and day with a close, using only that day and earlier ones, so that the
     values are safe for back-testing. An average is null until it has its full number of closes.
     """
-    closes = bars.closes(Lake.open(spark, data).read("price_bars"))
+    closes = bars.close_histories(Lake.open(spark, data).read("price_bars"))
     days = bars.with_daily_return(closes.select("ticker", "trade_date", "close"))
     averaged = with_moving_averages(days, [50, 200])
     return with_trailing_range(averaged, _DAYS_IN_52_WEEKS, "high_52w", "low_52w")
@@ -57,7 +57,7 @@ def risk_profile(spark: SparkSession, data: Data, min_returns: int = 20) -> Data
     lake = Lake.open(spark, data)
     drawdown = 1 - F.col("close") / F.max("close").over(bars.ticker_timeline())
     days = materialize(
-        bars.with_daily_return(bars.closes(lake.read("price_bars")))
+        bars.with_daily_return(bars.close_histories(lake.read("price_bars")))
         .select("ticker", "trade_date", "daily_return", drawdown.alias("drawdown"))
         .where("daily_return IS NOT NULL")
     )
