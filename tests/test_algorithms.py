@@ -14,7 +14,9 @@ import pytest
 
 from tests import rows
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import plan_of
 from tests.rows import frame, values
+from tickerloom.execution import next_pass
 from tickerloom.operators import graph, ordered, rolling
 from tickerloom.operators.correlation import correlated_pairs, hashing_shape
 from tickerloom.plans.catalog import with_steps
@@ -127,6 +129,20 @@ def test_rank_solves_the_linear_system(spark, make_lake):
     assert [row[2] for row in found] == pytest.approx(exact, rel=1e-8)
 
 
+def test_rank_steps_broadcast_nothing(spark, monkeypatch):
+    plans = []
+
+    def recorded(previous, state):
+        state.collect()
+        plans.append(plan_of(state))
+        return next_pass(previous, state)
+
+    monkeypatch.setattr(graph, "next_pass", recorded)
+    ring = frame(spark, [([n, (n + 1) % 4], 1) for n in range(4)], "nodes array<int>, weight long")
+    assert dict(values(graph.page_rank(ring))) == pytest.approx(dict.fromkeys(range(4), 0.25))
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_long_tag_lists_give_every_pair_once(spark, make_lake):
     names = [f"T{n:03}" for n in range(150)]
     tag_lists = [names, names[::-1], names[60:130]]

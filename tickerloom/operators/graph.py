@@ -15,7 +15,7 @@ from tickerloom.execution import materialize, next_pass
 from tickerloom.operators.joins import lookup
 
 _RANK_STEPS_PER_PASS = 4
-_OWN_GROUP = "unhex(md5(to_json(array(node))))"
+_OWN_GROUP = "-1 - monotonically_increasing_id()"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         raise ValueError("PageRank converges only for 0 <= damping < 1 and tolerance >= 1e-12")
     shared = materialize(
         groups.toDF("nodes", "weight")
-        .withColumn("group_id", F.unhex(F.md5(F.to_json("nodes"))))
+        .withColumn("group_id", F.monotonically_increasing_id())
         .withColumn("others", F.size("nodes") - 1)
     ).withColumn("node", F.explode("nodes"))
     totals = shared.groupBy("node").agg(
@@ -110,8 +110,11 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _rank_step(members: DataFrame, state: DataFrame, damping: float) -> DataFrame:
-    """Each node's new `score`, and the one `before`."""
-    pooled = lookup(members, state, "node").groupBy("group_id")
+    """Each node's new `score`, and the one `before`.
+
+    Both joins are shuffled. A broadcast would pass the graph through the driver in every step.
+    """
+    pooled = lookup(members, state.hint("shuffle_hash"), "node").groupBy("group_id")
     pooled = pooled.agg(
         F.expr("sum(score / strength) AS pool"),
         *(F.expr(f"max(if(is_own, {name}, NULL)) AS {name}") for name in ("score", "before")),
@@ -119,7 +122,7 @@ def _rank_step(members: DataFrame, state: DataFrame, damping: float) -> DataFram
     plain = 1 - damping + damping * F.expr("sum(weight * pool)")
     momentum, before = 2 / (1 + math.sqrt(1 - damping**2)), F.max("before")
     return (
-        lookup(members, pooled, "group_id")
+        lookup(members, pooled.hint("shuffle_hash"), "group_id")
         .groupBy("node")
         .agg((before + momentum * (plain - before)).alias("score"), F.max("score").alias("before"))
     )
