@@ -14,7 +14,7 @@ import pytest
 
 from tests import rows
 from tests.compare import assert_same_rows, run_sql
-from tests.plans import plan_of
+from tests.plans import plan_of, shuffles_of
 from tests.rows import frame, values
 from tickerloom.execution import next_pass
 from tickerloom.operators import graph, ordered, rolling
@@ -221,6 +221,29 @@ def test_every_pair_of_a_thinly_traded_ticker_is_found(spark):
     assert len(set(found)) == len(found) >= 0.97 * len(expected)
 
 
+def test_common_market_moves_no_series_per_pair(spark, no_broadcasts):
+    chance = np.random.default_rng(11)
+    series = 1.3 * chance.normal(size=(260, 1)) + chance.normal(size=(260, 200))
+    series[:, 1::2] = series[:, ::2] + chance.normal(size=(260, 100))
+    series[chance.random(series.shape) < 0.02] = np.nan
+    # Late listings, and jumps that dwarf all other returns on a day that the partner lacks.
+    series[:50, ::7] = np.nan
+    series[100, :40:2], series[100, 1:40:2] = np.logspace(1, 20, 20), np.nan
+    table = pd.DataFrame(series, pd.date_range("2025-01-01", periods=260).date).add_prefix("T")
+    exact = table.corr(min_periods=200).stack()
+    expected = [
+        (a, b, int((table[a] + table[b]).count()), float(r))
+        for (a, b), r in exact.items()
+        if a < b and r >= 0.8
+    ]
+
+    given = [(*key, value) for key, value in table.stack().dropna().items()]
+    returns = frame(spark, given, "trade_date date, ticker string, daily_return double")
+    found = correlated_pairs(returns, 0.8, 200, tile_size=40)
+    assert not shuffles_of(r"\w+", plan_of(found)) and len(expected) > 50
+    assert_same_rows(values(found), expected)
+
+
 def test_long_history_does_not_hide_a_pair(spark):
     swings = np.random.default_rng(3).normal(size=20_000)
     days = [date(1970, 1, 1) + timedelta(n - 100) for n in range(len(swings))]

@@ -1,4 +1,4 @@
-"""Finding closely correlated return series without comparing every ticker with every other.
+"""Finding closely correlated return series without writing out the pairs that are not.
 
 Correlation is the cosine between centred series, so correlated tickers mostly lie on the same side
 of a random hyperplane (Charikar, 2002). Histories differ in length, so each is signed in windows of
@@ -8,10 +8,13 @@ close, and give those their exact correlation.
 
 Signatures agree only if both series have nearly the same days. So a series with gaps, like that of
 a thinly traded stock, is compared exactly with all others instead, by masked products in blocks.
+So are all series where a common market makes too many signatures close. That takes time for every
+pair, but the blocks are written only once, and only the pairs that qualify leave a task.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,16 @@ _WINDOW_ALLOWANCE = 0.95
 _MAX_GAP_SHARE = 0.08
 # Block products round otherwise than the exact check, so they let this much more through.
 _ROUNDING_MARGIN = 1e-6
+_SINGLE_PRECISION_MARGIN = 1e-3
+# Two series are moved for each pair of close signatures, which pays only up to so many a series.
+_MAX_CLOSE_PAIRS = 16
+# The series of a block times the trading days, at most.
+_BLOCK_CELLS = 1 << 20
+_STRIP_ROWS = 16
+_PAIR = pa.schema(
+    {"ticker_a": "string", "ticker_b": "string", "common_days": "int64", "correlation": "double"}
+)
+_PAIR_COLUMNS = "ticker_a string, ticker_b string, common_days bigint, correlation double"
 _MIN_BITS = 8
 _SIGNATURE_WORDS = 4
 _SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
@@ -45,7 +58,8 @@ def correlated_pairs(
     `tile_size` signatures is cut into tiles, so crowding costs time but neither memory nor pairs.
     """
     series = materialize(
-        returns.groupBy("ticker")
+        returns.where("ticker IS NOT NULL")
+        .groupBy("ticker")
         .agg(F.expr("collect_list(struct(unix_date(trade_date) AS day, daily_return)) AS points"))
         .where(F.size("points") >= min_common_days)
         .selectExpr("ticker", "points.day AS days", "points.daily_return AS returns")
@@ -56,28 +70,26 @@ def correlated_pairs(
     series, sizes = measured(series, regular="is_regular", irregular="NOT is_regular")
     bits, bands = hashing_shape(sizes["regular"], min_correlation, max(tile_size // 8, 1))
     regular = series.where("is_regular").drop("is_regular")
-    signed = materialize(_signatures(regular, calendar, stride, bits, bands))
-    candidates = _close_signatures(signed, min_correlation, tile_size)
-    if sizes["irregular"]:
-        blocks = _block_pairs(series, max(tile_size // 4, 1), **sizes)
-        candidates = candidates.union(_masked_matches(blocks, min_correlation, min_common_days))
-    for side in "ab":
-        own = (F.col(name).alias(f"{name}_{side}") for name in ("ticker", "days", "returns"))
-        candidates = lookup(candidates, series.select(*own), f"ticker_{side}")
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(*batch.drop_columns(["ticker_a", "ticker_b"]).columns, strict=True)
-            found = np.array([_pearson(*(part.values.to_numpy() for part in p)) for p in pairs])
-            days, correlations = found.reshape(-1, 2).T
-            checked = batch.select(["ticker_a", "ticker_b"])
-            checked = checked.append_column("common_days", pa.array(days.astype(np.int64)))
-            checked = checked.append_column("correlation", pa.array(correlations))
-            yield checked.filter((days >= min_common_days) & (correlations >= min_correlation))
 
-    return candidates.select(
-        "ticker_a", "ticker_b", "days_a", "returns_a", "days_b", "returns_b"
-    ).mapInArrow(check, "ticker_a string, ticker_b string, common_days bigint, correlation double")
+    def close_pairs(some: DataFrame) -> DataFrame:
+        signed = materialize(_signatures(some, calendar, stride, bits, bands))
+        return _close_signatures(signed, min_correlation, tile_size)
+
+    def compared_in_blocks(is_hashed: Column, hashed: int) -> DataFrame:
+        size = max(min(2 * tile_size, _BLOCK_CELLS // max(len(calendar), 1)), 1)
+        marked = series.withColumn("is_hashed", is_hashed)
+        blocks = _blocks(marked, size, hashed, sum(sizes.values()) - hashed)
+        return _block_matches(blocks, min_correlation, min_common_days)
+
+    # One series in `step` shows one pair in its square. That chooses the way, never the pairs.
+    step = max(math.isqrt(sizes["regular"]) // 8, 1)
+    probed = close_pairs(regular.where(f"pmod(xxhash64(ticker), {step}) = 0")).count()
+    if probed * step**2 > _MAX_CLOSE_PAIRS * sizes["regular"]:
+        return compared_in_blocks(F.lit(False), 0)
+    found = _checked(close_pairs(regular), series, min_correlation, min_common_days)
+    if sizes["irregular"]:
+        found = found.union(compared_in_blocks(F.col("is_regular"), sizes["regular"]))
+    return found
 
 
 def hashing_shape(tickers: int, min_correlation: float, bucket_size: int) -> tuple[int, int]:
@@ -116,44 +128,162 @@ def _is_regular(calendar: np.ndarray, window: int) -> Column:
     return test("days")
 
 
-def _block_pairs(series: DataFrame, block_size: int, regular: int, irregular: int) -> DataFrame:
-    """Deal the series to `tile`s, which set each block of irregular ones against every block."""
-    few, many = (math.ceil(count / block_size) for count in (irregular, regular))
-    lot = "xxhash64(ticker)"
-    return series.selectExpr(
-        "*",
-        f"if(is_regular, {few} + pmod({lot}, {max(many, 1)}), pmod({lot}, {few})) AS block",
-        f"explode(sequence(0L, if(is_regular, {few}, {few + many}) - 1)) AS other",
-    ).withColumn("tile", F.sort_array(F.array("block", "other")))
+def _checked(
+    candidates: DataFrame, series: DataFrame, min_correlation: float, min_common_days: int
+) -> DataFrame:
+    """The candidate pairs that qualify, with their exact values."""
+    for side in "ab":
+        own = (F.col(name).alias(f"{name}_{side}") for name in ("ticker", "days", "returns"))
+        candidates = lookup(candidates, series.select(*own), f"ticker_{side}")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(*batch.drop_columns(["ticker_a", "ticker_b"]).columns, strict=True)
+            found = np.array([_pearson(*(part.values.to_numpy() for part in p)) for p in pairs])
+            days, correlations = found.reshape(-1, 2).T
+            checked = batch.select(["ticker_a", "ticker_b"])
+            checked = checked.append_column("common_days", pa.array(days.astype(np.int64)))
+            checked = checked.append_column("correlation", pa.array(correlations))
+            yield checked.filter((days >= min_common_days) & (correlations >= min_correlation))
+
+    return candidates.select(
+        "ticker_a", "ticker_b", "days_a", "returns_a", "days_b", "returns_b"
+    ).mapInArrow(check, _PAIR_COLUMNS)
+
 
+def _blocks(series: DataFrame, block_size: int, hashed: int, others: int) -> DataFrame:
+    """One row per `block` of series. Those that are marked `is_hashed` have blocks of their own.
 
-def _masked_matches(blocks: DataFrame, min_correlation: float, min_common_days: int) -> DataFrame:
-    """The pairs of each tile that qualify on their common days, or may do so but for rounding."""
+    A block has its `tickers`, the `calendar` of their days, a bit for each ticker and day that was
+    `traded`, and the `returns` of those bits.
+    """
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("ticker")
-        days, returns = (tile[name].combine_chunks() for name in ("days", "returns"))
+    def pack(members: pa.Table) -> pa.Table:
+        days, returns = (members[name].combine_chunks() for name in ("days", "returns"))
         calendar, places = np.unique(days.flatten().to_numpy(), return_inverse=True)
-        grid = np.full((len(tile), len(calendar)), np.nan)
-        grid[days.value_parent_indices().to_numpy(), places] = returns.flatten().to_numpy()
-        low, high = tile["tile"][0].as_py()
-        rows, columns = (np.flatnonzero(tile["block"].to_numpy() == n) for n in (low, high))
-        has_x, has_y = np.isfinite(grid[rows]) * 1.0, np.isfinite(grid[columns].T) * 1.0
-        x, y = np.where(has_x, grid[rows], 0), np.where(has_y, grid[columns].T, 0)
-
-        with np.errstate(all="ignore"):
-            n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-            squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y**2)
-            spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-            correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
-            in_doubt = np.minimum(spread_x / squares_x, spread_y / squares_y) < _ROUNDING_MARGIN
-        is_close = in_doubt | (correlation >= min_correlation - _ROUNDING_MARGIN)
-        is_match = is_close & (n >= min_common_days)
-        a, b = np.nonzero(np.triu(is_match, 1) if low == high else is_match)
-        sides = np.sort([rows[a], columns[b]], 0)
-        return pa.table([tile["ticker"].take(side) for side in sides], ["ticker_a", "ticker_b"])
-
-    return blocks.groupBy("tile").applyInArrow(compare, "ticker_a string, ticker_b string")
+        owners = days.value_parent_indices().to_numpy()
+        traded = np.zeros((len(members), len(calendar)), bool)
+        grid = np.zeros(traded.shape)
+        traded[owners, places], grid[owners, places] = True, returns.flatten().to_numpy()
+        block = {
+            **{name: members[name][0].as_py() for name in ("is_hashed", "block")},
+            "tickers": members["ticker"].to_pylist(),
+            "calendar": calendar.tolist(),
+            "traded": np.packbits(traded).tobytes(),
+            "returns": grid[traded].tobytes(),
+        }
+        return pa.Table.from_pylist([block])
+
+    few, many = (max(math.ceil(count / block_size), 1) for count in (others, hashed))
+    lot = "xxhash64(ticker)"
+    number = F.expr(f"if(is_hashed, {few} + pmod({lot}, {many}), pmod({lot}, {few}))")
+    columns = """
+        is_hashed boolean, block long, tickers array<string>, calendar array<long>,
+        traded binary, returns binary
+    """
+    dealt = series.select("is_hashed", number.alias("block"), "ticker", "days", "returns")
+    return materialize(dealt.groupBy("is_hashed", "block").applyInArrow(pack, columns))
+
+
+class _Block(NamedTuple):
+    """A row per ticker and a column per day. A return is NaN on a day that was not `traded`."""
+
+    tickers: list[str]
+    traded: np.ndarray
+    returns: np.ndarray
+
+
+def _unpacked(block: pa.StructScalar, days: np.ndarray) -> _Block:
+    """A row of `_blocks` on some days of its calendar."""
+    tickers, calendar = block["tickers"].as_py(), block["calendar"].values.to_numpy()
+    bits = np.frombuffer(block["traded"].as_buffer(), np.uint8)
+    traded = np.unpackbits(bits, count=len(tickers) * len(calendar)).view(bool)
+    returns = np.full(traded.shape, np.nan)
+    returns[traded] = np.frombuffer(block["returns"].as_buffer())
+    grids = (cells.reshape(len(tickers), -1) for cells in (traded, returns))
+    return _Block(tickers, *(grid.take(calendar.searchsorted(days), 1) for grid in grids))
+
+
+def _block_matches(blocks: DataFrame, min_correlation: float, min_common_days: int) -> DataFrame:
+    """Every qualifying pair but those of two hashed series, with its exact values."""
+
+    def matches(low: pa.StructScalar, high: pa.StructScalar) -> Iterator[pa.RecordBatch]:
+        days = np.intersect1d(*(block["calendar"].values.to_numpy() for block in (low, high)))
+        if len(days) < max(min_common_days, 2):
+            return
+        x, y = _unpacked(low, days), _unpacked(high, days)
+        is_open = _may_qualify(x.returns, y.returns, min_correlation, min_common_days)
+        is_open = np.triu(is_open, 1) if low["block"] == high["block"] else is_open
+        open_rows = np.flatnonzero(is_open.any(1))
+        for start in range(0, len(open_rows), _STRIP_ROWS):
+            rows = open_rows[start : start + _STRIP_ROWS]
+            columns = np.flatnonzero(is_open[rows].any(0))
+            is_match = is_open[np.ix_(rows, columns)] & _masked_matches(
+                x.returns[rows], y.returns[columns], min_correlation, min_common_days
+            )
+            found = []
+            for row, column in np.argwhere(is_match):
+                a, b = rows[row], columns[column]
+                both = x.traded[a] & y.traded[b]
+                correlation = _correlation(x.returns[a, both], y.returns[b, both])
+                if correlation >= min_correlation:
+                    found.append((*sorted([x.tickers[a], y.tickers[b]]), both.sum(), correlation))
+            if found:
+                yield pa.record_batch(list(zip(*found, strict=True)), _PAIR)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in zip(*batch.columns, strict=True):
+                yield from matches(low, high)
+
+    # The tasks of a product read both sides from the files, so no block is shuffled or broadcast.
+    lows = blocks.where("NOT is_hashed").select(F.struct("*").alias("low"))
+    highs = blocks.select(F.struct("*").alias("high")).hint("shuffle_replicate_nl")
+    return lows.join(highs, F.expr("low.block <= high.block")).mapInArrow(compare, _PAIR_COLUMNS)
+
+
+def _may_qualify(
+    x: np.ndarray, y: np.ndarray, min_correlation: float, min_common_days: int
+) -> np.ndarray:
+    """For each row of `x` and of `y`, false only if they cannot correlate so strongly.
+
+    Take both centred and of length 1. Let L be a row's sum of squares on the days that the other
+    lacks, and g its days beyond the fewest common ones, as a share of those. On the common days its
+    squared spread is at least 1 - (1 + g) L, and centring anew adds at most the mean of both g L to
+    the product. That bound is linear in L, so one product of matrices tests all pairs.
+    """
+
+    def parts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        has = np.isfinite(rows)
+        days, rows = has.sum(1, keepdims=True), np.where(has, rows, 0)
+        # Scaling by a power of two keeps the squares finite and rounds nothing.
+        rows *= np.ldexp(1.0, -np.frexp(np.abs(rows).max(1, keepdims=True))[1])
+        rows -= rows.sum(1, keepdims=True) / days
+        rows *= has
+        unit = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+        spare = np.maximum(days / max(min_common_days, 1) - 1, 0).astype(np.float32)
+        return unit, (max(min_correlation, 0) * (1 + spare) + spare / 2) * unit**2, ~has
+
+    with np.errstate(all="ignore"):
+        (unit_x, loss_x, lacks_x), (unit_y, loss_y, lacks_y) = parts(x), parts(y)
+        bound = np.hstack([unit_x, loss_x, lacks_x]) @ np.hstack([unit_y, lacks_y, loss_y]).T
+    return ~(bound < min_correlation - _SINGLE_PRECISION_MARGIN)
+
+
+def _masked_matches(
+    x: np.ndarray, y: np.ndarray, min_correlation: float, min_common_days: int
+) -> np.ndarray:
+    """For each row of `x` and of `y`, whether they qualify, or may do so but for rounding."""
+    has_x, has_y = np.isfinite(x) * 1.0, np.isfinite(y.T) * 1.0
+    x, y = np.where(has_x, x, 0), np.where(has_y, y.T, 0)
+    with np.errstate(all="ignore"):
+        n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+        squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y**2)
+        spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+        correlation = (n * (x @ y) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+        in_doubt = np.minimum(spread_x / squares_x, spread_y / squares_y) < _ROUNDING_MARGIN
+    is_close = in_doubt | (correlation >= min_correlation - _ROUNDING_MARGIN)
+    return is_close & (n >= min_common_days)
 
 
 def _signatures(
@@ -216,8 +346,11 @@ def _pearson(
 ) -> tuple[int, float]:
     """The number of common days and the correlation over them; NaN if a side is constant."""
     common, x_places, y_places = np.intersect1d(x_days, y_days, True, return_indices=True)
-    x, y = x[x_places], y[y_places]
-    if not len(common) or x.min() == x.max() or y.min() == y.max():
-        return len(common), math.nan
+    return len(common), _correlation(x[x_places], y[y_places])
+
+
+def _correlation(x: np.ndarray, y: np.ndarray) -> float:
+    if not len(x) or x.min() == x.max() or y.min() == y.max():
+        return math.nan
     x, y = x - x.mean(), y - y.mean()
-    return len(common), min(x @ y / (np.linalg.norm(x) * np.linalg.norm(y)), 1.0)
+    return min(x @ y / (np.linalg.norm(x) * np.linalg.norm(y)), 1.0)
