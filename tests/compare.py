@@ -13,18 +13,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickerloom.schemas import LANDED
 
 
-def connect(landing: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each landed table."""
+def connect(landing: Path | str, *others: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view of each landed table, and of these `others` beside them."""
     connection = duckdb.connect()
-    for name in LANDED:
+    for name in (*LANDED, *others):
         path = Path(landing, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 
-def run_sql(landing: Path | str, sql: str) -> pa.Table:
-    with connect(landing) as connection:
+def run_sql(landing: Path | str, sql: str, *others: str) -> pa.Table:
+    with connect(landing, *others) as connection:
         return pa.table(connection.sql(sql))
 
 
