@@ -4,18 +4,22 @@ import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import rows
 from tests.compare import assert_same
-from tests.files import bar_file, quote_file, write_files
+from tests.files import BAR_HEADER, bar_file, quote_file, write_files
+from tests.plans import plan_of, shuffles_of
 from tests.rows import land, values
 from tickerloom import Lake
 from tickerloom.ingest import Registry, ingest, rss_source, summaries
 from tickerloom.ingest.rejects import rejects_of
 from tickerloom.schemas import FILINGS, NEWS, STOCKS
 from tickerloom.sources.download_stream import DeliveryReader
+from tickerloom.sources.downloads import read_bar_files
 from tickerloom.store.table import Table
 from tickerloom.streaming.catalog import run_stream
+from tickerloom.streaming.downloads import stored_documents
 
 TABLES = (STOCKS, NEWS, FILINGS)
 
@@ -55,6 +59,39 @@ def test_offsets_skip_sealed_deliveries_in_whatever_order_they_come(tmp_path):
     assert visit(second, ["in/loose"])[1] == ["/in/loose"]
 
 
+def test_bars_are_parsed_as_rows_however_their_file_is_spelt(spark, tmp_path, written_plans):
+    plain = f"{BAR_HEADER}\n2025-06-01,1,2,3,4,5,0,0\n,x"
+    quoted = plain.replace("Date", '"Date"').replace(",4,", ',"4",')
+    texts = [quoted, f"\ufeff{plain}", *(plain.replace("\n", end) for end in ("\n", "\r\n", "\r"))]
+    barless = [BAR_HEADER, "", "Date"]
+    files = {f"{n}_20250602T090000_A.csv": text for n, text in enumerate(texts + barless)}
+    bars, (_, unusable) = read_bar_files(spark, write_files(tmp_path, files))
+    assert values(bars, "fetch_id", "bar_time", "close_price") == [
+        (n, *bar) for n in range(len(texts)) for bar in [("", None), ("2025-06-01", 4)]
+    ]
+    assert values(unusable, "reject_reason", "raw") == [
+        ("empty", "6_20250602T090000_A.csv"),
+        ("missing_column", "7_20250602T090000_A.csv"),
+    ]
+    casts = [line for line in written_plans[-1].splitlines() if "as double" in line]
+    assert casts and not any("lambdafunction" in line for line in casts)
+
+
+def test_report_counts_the_newest_bars_without_shuffling_them(spark, make_lake, no_broadcasts):
+    lake = make_lake(stored_stocks=[rows.stock(ticker) for ticker in "ABC"])
+    table, first = lake.table(STOCKS), lake.stocks()
+    table.compact()
+    for bars, tickers in enumerate(["AB", "B", "B"], 1):
+        history = F.array_repeat(F.get("price_history", 0), bars)
+        table.add(first.where(first.ticker.isin(*tickers)).withColumn("price_history", history))
+    report = stored_documents(lake)
+    assert values(report, "doc_key", "bars") == [("A", 1), ("B", 3), ("C", 0)]
+    assert not shuffles_of("price_history", plan_of(report))
+    # A replaced row stays hidden when the row that replaced it is trimmed away.
+    short = table.read_traced(lambda stocks: stocks.where("size(price_history) < 3"))
+    assert values(short, "ticker") == [("A",), ("C",)]
+
+
 def test_streamed_files_give_the_batch_tables_across_a_crash(spark, lake, accesses, monkeypatch):
     first = quote_file(1, "AAA", 2, "a/") | quote_file(4, "CCC", 3, "a/") | quote_file(7, "ZZZ", 2)
     # The bars of fetch 2 are early, those of fetch 1 will be late, and nobody watches ZZZ.
